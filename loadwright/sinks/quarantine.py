@@ -1,0 +1,26 @@
+"""Keeping what a load refuses, so that it can be looked at and offered again."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from loadwright.storage import exists
+
+
+def quarantine(rejects: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Add rejects to the Parquet folder at `path`. Copies and keys that it holds are left out.
+
+    Earlier rejects stay, and neither a rerun nor a redelivery adds anything twice.
+    """
+    spark = rejects.sparkSession
+    fresh = rejects.distinct()
+    if exists(spark, path):
+        fresh = fresh.join(spark.read.schema(rejects.schema).parquet(path), list(key), "left_anti")
+    fresh.select(*rejects.columns).write.mode("append").parquet(path)
+
+
+def quarantine_responses(screened: DataFrame, path: str) -> None:
+    """Quarantine the responses that have a `reason` to be refused, with their raw body."""
+    rejects = screened.where("reason is not null")
+    columns = ["response_id", "fetched_at", "status", "reason", "body"]
+    quarantine(rejects.select(*columns), path, ["response_id"])

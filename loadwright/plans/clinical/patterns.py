@@ -3,12 +3,12 @@
 import math
 from datetime import date
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.clustering import mean_profiles, segment_sets
 from loadwright.operators.cooccurrence import cooccurrence_counts
+from loadwright.operators.itemsets import frequent_itemsets
 from loadwright.operators.suggestions import suggest_items
 from loadwright.plans.clinical.links import catalogued_links, disease_sets, read_patients
 from loadwright.session import cached, spread
@@ -36,13 +36,11 @@ def frequent_disease_sets(
 ) -> DataFrame:
     """Find all sets of diseases that at least `min_patients`, and one in `one_in`, have in full."""
     sets = materialize(_all_disease_sets(spark, data_dir).select("disease_ids"))
-    patients = sets.count()
-    needed = max(min_patients, math.ceil(patients / one_in))
-    found = FPGrowth(itemsCol="disease_ids", minSupport=min((needed - 0.5) / patients, 1.0)).fit(spread(sets)).freqItemsets
-    return found.where(F.col("freq") >= needed).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("disease_ids"),
+    needed = max(min_patients, math.ceil(sets.count() / one_in))
+    return frequent_itemsets(sets, "disease_ids", needed).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("disease_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("patients"),
+        F.col("baskets").alias("patients"),
     )
 
 

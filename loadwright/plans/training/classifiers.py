@@ -6,85 +6,78 @@ from a link to the disease in question.
 
 from functools import partial
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    NaiveBayes,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.aggregations import passes
 from loadwright.operators.joins import lookup
-from loadwright.operators.projections import union_batches
 from loadwright.plans.clinical.links import CATARACT, read_diseases, read_links, read_patients
 from loadwright.plans.training.verdicts import ACCURACY_GATE
-from loadwright.session import cached, together
-from loadwright.storage import output_folder, publish
+from loadwright.session import together
+from loadwright.storage import materialize, output_folder, publish
 
 HELD_OUT_EVERY = 5
 
-# Other diseases are hashed into this many features, which fixes the size of the linear model.
-DISEASE_FEATURES = 4096
-
 
 def labelled_patients(spark: SparkSession, data_dir: str, disease: str = CATARACT) -> DataFrame:
-    """Every patient with `held_out`, `label` and two feature vectors.
-
-    `traits` is small and dense; `features` adds an indicator for each of the other diseases.
-    """
+    """Give every patient's `held_out` flag, `label` and numeric `traits`. None is ever null."""
     targets = read_diseases(spark, data_dir).select(
         "disease_id", F.col("disease_name").eqNullSafe(disease).alias("target")
     )
+    links = read_links(spark, data_dir).select("patient_id", "disease_id")
     histories = (
-        lookup(read_links(spark, data_dir).select("patient_id", "disease_id"), targets, "disease_id", "inner")
+        lookup(links, targets, "disease_id", "inner")
         .groupBy("patient_id")
         .agg(
             F.bool_or("target").alias("label"),
-            F.collect_set(F.when(~F.col("target"), F.col("disease_id"))).alias("others"),
+            F.size(F.collect_set(F.when(~F.col("target"), F.col("disease_id")))).alias("others"),
         )
     )
-    others = F.coalesce("others", F.array())
-    # Each trait is brought near unit scale by constants, so scoring needs no fitted scaler.
+    # Numbers are centred on a typical value, so that the 0 of a missing one is neutral.
     traits = [
-        (F.year("birth_date") - 1970) / 25,
+        F.year("birth_date") - 1970,
         F.isnull("birth_date"),
         F.upper(F.trim("sex")) == "F",
         F.col("insured"),
-        (F.col("weight_kg") - 70) / 20,
-        F.log1p(F.size(others)),
+        F.col("weight_kg") - 70,
+        F.log1p("others"),
     ]
-    filled = F.array(*[F.coalesce(trait.cast("double"), F.lit(0.0)) for trait in traits])
-    patients = (
+    filled = [F.coalesce(trait.cast("double"), F.lit(0.0)) for trait in traits]
+    return (
         read_patients(spark, data_dir, "birth_date", "sex", "insured", "weight_kg")
         .join(histories, "patient_id", "left")
         .select(
             "patient_id",
             (F.col("patient_id") % HELD_OUT_EVERY == 0).alias("held_out"),
             F.coalesce("label", F.lit(False)).alias("label"),
-            array_to_vector(filled).alias("traits"),
-            others.alias("others"),
+            F.array(*filled).alias("traits"),
         )
     )
-    hashing = HashingTF(numFeatures=DISEASE_FEATURES, binary=True, inputCol="others", outputCol="has")
-    assembling = VectorAssembler(inputCols=["traits", "has"], outputCol="features")
-    sized = patients.withMetadata("traits", {"ml_attr": {"num_attrs": len(traits)}})
-    return (
-        assembling.transform(hashing.transform(sized))
-        .withColumn("answer", F.col("label").cast("double"))
-        .withMetadata("answer", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        .drop("others", "has")
-    )
 
 
 def cataract_risk_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, disease: str = CATARACT
 ) -> DataFrame:
-    """Fit and store a logistic regression, and score every patient with the stored model."""
-    out = output_folder(spark, out_dir)
-    with cached(labelled_patients(spark, data_dir, disease)) as patients:
-        scored = _fit_and_apply(_regression(patients), patients, f"{out}/risk_model")
-        score = vector_to_array(F.col("probability"))[1].alias("score")
-        return publish(scored.select("patient_id", "held_out", "label", score), f"{out}/risk_scores")
+    """Fit and store a logistic regression, and score every patient with the stored model.
+
+    Without anyone to learn from, no model is stored and every score is one half.
+    """
+    patients = _as_examples(labelled_patients(spark, data_dir, disease))
+    training, score = patients.where("not held_out"), F.lit(0.5)
+    if not training.isEmpty():
+        path = f"{output_folder(spark, out_dir)}/risk_model"
+        _fit_and_store(_regression(), training, path)
+        patients = LogisticRegressionModel.load(path).transform(patients)
+        score = vector_to_array(F.col("probability"))[1]
+    return patients.select("patient_id", "held_out", "label", score.alias("score"))
 
 
 def three_model_training(
@@ -92,50 +85,66 @@ def three_model_training(
 ) -> DataFrame:
     """Train three kinds of classifier side by side, test them and apply the accuracy gate.
 
-    The models and their held-out predictions are stored; the accuracies come from the latter.
+    The models and their held-out predictions are stored, and the accuracies are computed from the
+    latter. Without anyone to learn from or to test on, the accuracies are null.
     """
     out = output_folder(spark, out_dir)
-    with cached(labelled_patients(spark, data_dir, disease)) as patients:
-        train_rows = patients.where("not held_out").count()
-        estimators = {
-            "model_a": _regression(patients),
-            "model_b": DecisionTreeClassifier(
-                featuresCol="traits", labelCol="answer", maxDepth=4, minInstancesPerNode=20, seed=0
-            ),
-            "model_c": NaiveBayes(featuresCol="traits", labelCol="answer", modelType="gaussian"),
-        }
-
-        def train(name: str) -> DataFrame:
-            applied = _fit_and_apply(estimators[name], patients, f"{out}/models/{name}")
-            predictions = applied.where("held_out").select(
-                F.lit(name).alias("model"), "patient_id", "label", (F.col("prediction") == 1).alias("predicted")
-            )
-            return publish(predictions, f"{out}/predictions/{name}").agg(
-                F.lit(name).alias("model"),
-                F.lit(train_rows).cast("bigint").alias("train_rows"),
-                F.count("*").alias("test_rows"),
-                F.count_if("label").alias("test_positives"),
-                F.avg((F.col("label") == F.col("predicted")).cast("int")).alias("accuracy"),
-            )
-
-        results = union_batches(*together(spark, *[partial(train, name) for name in estimators]))
-    passed = F.bool_or(passes(F.col("accuracy"), ACCURACY_GATE))
-    return results.agg(
-        F.collect_list(F.struct("*")).alias("models"),
-        F.when(passed, "accurate").otherwise("inaccurate").alias("verdict"),
-    ).select(F.inline("models"), "verdict")
-
-
-def _regression(patients: DataFrame) -> LogisticRegression:
-    """The penalty is that of a fixed prior, so it fades as the training set grows."""
-    penalty = 10 / max(patients.where("not held_out").count(), 1)
-    return LogisticRegression(
-        labelCol="answer", regParam=penalty, standardization=False, maxIter=30, tol=1e-4
+    estimators = {
+        "model_a": _regression(),
+        "model_b": DecisionTreeClassifier(
+            labelCol="answer", maxDepth=4, minInstancesPerNode=20, seed=0
+        ),
+        "model_c": NaiveBayes(labelCol="answer", modelType="gaussian"),
+    }
+    patients = _as_examples(labelled_patients(spark, data_dir, disease))
+    training = patients.where("not held_out")
+    train_rows = training.count()
+    tested = patients.where("held_out").withColumns(
+        dict.fromkeys(estimators, F.lit(None).cast("boolean"))
     )
+    if train_rows:
+        fits = [
+            partial(_fit_and_store, estimator, training, f"{out}/models/{name}")
+            for name, estimator in estimators.items()
+        ]
+        for name, model in zip(estimators, together(spark, *fits)):
+            predicted = model.transform(tested).withColumn(name, F.col("prediction") == 1)
+            tested = predicted.select(*tested.columns)
+    predictions = publish(tested.select("patient_id", "label", *estimators), f"{out}/predictions")
+    return _accuracies(predictions, list(estimators), train_rows)
+
+
+def _as_examples(patients: DataFrame) -> DataFrame:
+    """Store the patients for repeated reading, with `features` and `answer` as MLlib wants them."""
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return materialize(patients).select(
+        "*",
+        array_to_vector(F.col("traits")).alias("features"),
+        F.col("label").cast("double").alias("answer", metadata=two_classes),
+    )
+
 
+def _regression() -> LogisticRegression:
+    return LogisticRegression(labelCol="answer", regParam=1e-4, maxIter=30, tol=1e-4)
 
-def _fit_and_apply(estimator: Estimator, patients: DataFrame, path: str) -> DataFrame:
-    """Fit on the training patients, store the model, and apply the stored model to all patients."""
-    model = estimator.fit(patients.where("not held_out"))
+
+def _fit_and_store(estimator: Estimator, training: DataFrame, path: str) -> Model:
+    model = estimator.fit(training)
     model.write().overwrite().save(path)
-    return type(model).load(path).transform(patients)
+    return model
+
+
+def _accuracies(predictions: DataFrame, models: list[str], train_rows: int) -> DataFrame:
+    totals = predictions.agg(
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
+        F.count("*").alias("test_rows"),
+        F.count_if("label").alias("test_positives"),
+        *[F.avg((F.col(name) == F.col("label")).cast("int")).alias(name) for name in models],
+    )
+    verdict = F.when(passes(F.greatest(*models), ACCURACY_GATE), "accurate").otherwise("inaccurate")
+    sizes = ["train_rows", "test_rows", "test_positives"]
+    return (
+        totals.withColumn("verdict", verdict)
+        .unpivot([*sizes, "verdict"], models, "model", "accuracy")
+        .select("model", *sizes, "accuracy", "verdict")
+    )

@@ -17,7 +17,14 @@ from loadwright.operators.numbering import Order, serial_id
 from loadwright.session import together
 from loadwright.sources.delimited import DIALECT, csv_scan
 
-RECORDS_PER_FILE = 2_000_000
+_WRITING = DIALECT | {
+    "maxRecordsPerFile": 2_000_000,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    # A first value that starts with the comment character is quoted. Left bare, this one would be
+    # taken for a byte order mark and dropped by whoever reads the file.
+    "comment": "\ufeff",
+}
 
 
 def csv_export(rows: DataFrame, path: str) -> DataFrame:
@@ -49,11 +56,6 @@ def _export(rows: DataFrame, path: str, sep: str, header: bool) -> DataFrame:
         if isinstance(column.dataType, ArrayType | MapType | StructType)
     }
     flat = rows.withColumns({name: F.to_json(named(name), KEEP_NULLS) for name in nested})
-    (
-        flat.write.options(**DIALECT, maxRecordsPerFile=RECORDS_PER_FILE)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .csv(path, mode="overwrite", sep=sep, header=header)
-    )
+    flat.write.options(**_WRITING).csv(path, mode="overwrite", sep=sep, header=header)
     written = csv_scan(rows.sparkSession, path, flat.schema, sep, header)
     return written.withColumns({name: F.from_json(named(name), kind) for name, kind in nested.items()})

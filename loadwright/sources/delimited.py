@@ -25,7 +25,8 @@ def csv_scan(
     Values may hold line breaks, so each file is read by one task; writers bound the files' size.
     """
     # Spark turns unquoted empty fields into `nullValue` and then all fields equal to it into null.
-    # With a value that no file holds, quoted empty text stays what it is.
+    # With a value that no file holds, quoted empty text stays what it is. The escape character's
+    # own escape defaults to NUL, which would drop that character from quoted text.
     return spark.read.options(**DIALECT).csv(
         path,
         schema=schema,
@@ -33,5 +34,6 @@ def csv_scan(
         header=header,
         multiLine=True,
         nullValue=uuid.uuid4().hex,
+        charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
     )

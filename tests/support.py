@@ -1,9 +1,13 @@
 """Comparing results, and building small data folders."""
 
+import io
 import json
 import math
+import os
 from collections import Counter
+from contextlib import redirect_stdout
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -42,11 +46,43 @@ def assert_matches_sql(frame: DataFrame, data_dir, statement: str) -> None:
     assert_same_rows(rows_of(frame), expected)
 
 
-def write_part(data_dir, name: str, table: pa.Table) -> None:
-    """Land one more file in a table."""
+def land(data_dir, name: str, rows: list[dict]) -> None:
+    """Add one file to a table. Columns that a row leaves out are null."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):05d}.parquet")
+    model = pq.ParquetDataset(Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
+    part = folder / f"part-{len(list(folder.iterdir())):05d}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, model.schema), part)
+
+
+def write_tables(data_dir, files: int = 1, **tables: list[dict]) -> str:
+    """Make a data folder from the given rows. The other tables are empty."""
+    for name in SCHEMAS:
+        for nth in range(files):
+            land(data_dir, name, tables.get(name, [])[nth::files])
+    return str(data_dir)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+class Stop(BaseException):
+    """Stands for the process being killed, which no `except Exception` can tidy up after."""
+
+
+def stop_at(monkeypatch, module, function: str, call: int = 1) -> None:
+    """Make the nth call of a module's function stop the job. Other calls work as usual."""
+    real, calls = getattr(module, function), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == call:
+            raise Stop
+        return real(*arguments, **options)
+
+    monkeypatch.setattr(module, function, stopping)
 
 
 def data_files(folder) -> dict[Path, int]:

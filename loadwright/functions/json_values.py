@@ -16,8 +16,8 @@ Reader = Callable[[Column], Column]
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def parse_complete(text: Column) -> Column:
-    """The VARIANT of text that is exactly one JSON value, else null.
+def parse_complete(text: Column, kind: str = "variant") -> Column:
+    """The VARIANT of text that is exactly one JSON value, cast to `kind`; else null.
 
     `try_parse_json` ignores whatever follows the first value. The text is therefore parsed as the
     first element of a list whose second element must turn out to be the text's own hash.
@@ -28,7 +28,7 @@ def parse_complete(text: Column) -> Column:
         sealed,
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "bigint") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
+            F.try_variant_get(pair, "$[0]", kind),
         ),
     )
 

@@ -1,44 +1,34 @@
 """Opening service responses of the form `{"results": [record, ...]}`.
 
-Responses are rows with an HTTP `status` and a text `body`. Records come out as VARIANT values, so
-no schema is assumed and one faulty record cannot spoil its neighbours.
+Responses are rows with an HTTP `status` and a text `body`. One faulty record never spoils its
+neighbours, nor one faulty field its record.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from loadwright.functions.columns import first_that_applies, is_success
+from loadwright.functions.columns import bind, first_that_applies, is_success
 from loadwright.functions.json_values import as_list, field, parse_complete
-from loadwright.operators.projections import compute_once
+from loadwright.functions.typed_json import has_wrong_type, parse_conforming, strictly_typed
 
 USABLE = ("ok", "empty")
 
 
-def validate_envelope(responses: DataFrame, key: str = "results", strict: bool = False) -> DataFrame:
+def validate_envelope(
+    responses: DataFrame, record: str = "variant", key: str = "results", strict: bool = False
+) -> DataFrame:
     """Add each response's `outcome` and, if that is ok or empty, its list of `results`.
 
     The outcome is the first that applies of http_error, no_body, malformed, no_results, not_a_list,
     empty and ok. With `strict`, an unusable response fails the job instead of being labelled.
+
+    `record` is the SQL type of the list's elements. A field whose JSON type differs is null, and
+    sets the response's `wrong_types`. A VARIANT, at any level, takes whatever is there.
     """
-    succeeded, body, results = is_success(F.col("status")), F.col("body"), F.col("results")
-    outcome = first_that_applies(
-        {
-            "http_error": ~succeeded,
-            "no_body": body.isNull() | (body == ""),
-            "malformed": F.col("_document").isNull(),
-            "no_results": F.col("_content").isNull(),
-            "not_a_list": results.isNull(),
-            "empty": F.size(results) == 0,
-            "ok": F.lit(True),
-        }
-    )
-    opened = (
-        responses.withColumn("_document", F.when(succeeded, parse_complete(body)))
-        .withColumn("_content", field(F.col("_document"), key))
-        .withColumn("results", as_list(F.col("_content")))
-    )
-    judged = compute_once(opened, {"outcome": outcome, "results": results})
-    judged = judged.drop("_document", "_content")
+    judged = responses.select("*", F.inline(F.array(_opened(record, key))))
     return _require_outcome(judged, USABLE) if strict else judged
 
 
@@ -54,6 +44,41 @@ def explode_results(envelopes: DataFrame) -> DataFrame:
     return envelopes.select("*", F.posexplode("results").alias("position", "record")).drop("results")
 
 
+@cache
+def _opened(record: str, key: str) -> Column:
+    """The struct of `outcome`, `results` and `wrong_types`, with each parse done at most once."""
+    kind = DataType.fromDDL(record)
+    succeeded = is_success(F.col("status"))
+    body = F.when(succeeded, F.col("body"))
+
+    def opened(results: Column, wrong_types: Column, refusals: dict[str, Column]) -> Column:
+        outcome = first_that_applies(refusals | {"empty": F.size(results) == 0, "ok": F.lit(True)})
+        return F.struct(
+            outcome.alias("outcome"), results.alias("results"), wrong_types.alias("wrong_types")
+        )
+
+    def carefully(document: Column) -> Column:
+        elements = as_list(field(document, key))
+        return opened(
+            F.transform(elements, lambda element: strictly_typed(element, kind)),
+            F.exists(elements, lambda element: has_wrong_type(element, kind)),
+            {
+                "http_error": ~succeeded,
+                "no_body": body.isNull() | (body == ""),
+                "malformed": document.isNull(),
+                "no_results": field(document, key).isNull(),
+                "not_a_list": elements.isNull(),
+            },
+        )
+
+    return bind(
+        parse_conforming(body, StructType().add(key, ArrayType(kind)))[key],
+        lambda results: F.when(results.isNotNull(), opened(results, F.lit(False), {})).otherwise(
+            bind(parse_complete(body), carefully)
+        ),
+    )
+
+
 def _require_outcome(envelopes: DataFrame, allowed: tuple[str, ...]) -> DataFrame:
     # The guard is a filter because an unused column would be pruned and never fire.
     refusal = F.raise_error(F.concat(F.lit("unusable response: "), F.col("outcome")))

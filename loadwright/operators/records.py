@@ -1,6 +1,6 @@
 """Moving between typed columns and the text forms in which records travel."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from loadwright.functions.array_literals import from_array_literal, to_array_literal
 from loadwright.functions.columns import bind, named
-from loadwright.functions.json_values import KEEP_NULLS, Reader, as_list, field, parse_complete
+from loadwright.functions.json_values import KEEP_NULLS, Reader, parse_complete
 from loadwright.functions.python_literals import literal_to_json
+from loadwright.functions.typed_json import record_type
 from loadwright.operators.projections import compute_once
 
 # What a database client prints around the single value of a `json_agg` query.
@@ -24,9 +25,9 @@ def parse_json_payloads(rows: DataFrame, column: str, schema: str | StructType)
 
 
 def read_fields(rows: DataFrame, fields: Mapping[str, tuple[str, Reader]]) -> DataFrame:
-    """Replace the VARIANT column `record` by typed columns, each given as (path, reader)."""
-    values = {name: read(field(F.col("record"), path)) for name, (path, read) in fields.items()}
-    return compute_once(rows, values).drop("record")
+    """Replace `record`, a struct of VARIANT values, by typed columns given as (path, reader)."""
+    values = {name: read(F.col(f"record.{path}")) for name, (path, read) in fields.items()}
+    return rows.withColumns(values).drop("record")
 
 
 def rows_to_json(
@@ -47,29 +48,25 @@ def decode_array_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: from_array_literal(named(name)) for name in columns})
 
 
-def repair_repr_dumps(dumps: DataFrame, column: str = "dump") -> DataFrame:
+def repair_repr_dumps(dumps: DataFrame, column: str = "dump", paths: Iterable[str] = ()) -> DataFrame:
     """Recover the records of printed query results, whatever their columns.
 
     Adds `outcome` (repaired, no_rows or unreadable) and, for repaired dumps, their strict `json`
-    text and their `results` as a list of VARIANT records.
+    text and their `results`: one struct per record, with the VARIANT at each of the `paths`.
     """
-    dump = named(column)
+    dump, repaired = named(column), F.col("results").isNotNull()
     wrapped = dump.startswith(DUMP_PREFIX) & dump.endswith(DUMP_SUFFIX)
     inner_length = F.length(dump) - len(DUMP_PREFIX) - len(DUMP_SUFFIX)
     literal = F.when(wrapped, dump.substr(F.lit(len(DUMP_PREFIX) + 1), inner_length))
-
-    def only_records(elements):
-        is_record = F.forall(elements, lambda value: value.try_cast("struct<>").isNotNull())
-        return F.when(is_record, elements)
-
-    rewritten = compute_once(dumps, {"json": bind(literal, literal_to_json)})
-    parsed = compute_once(
-        rewritten, {"results": bind(as_list(parse_complete(F.col("json"))), only_records)}
-    )
-    repaired = F.col("results").isNotNull()
+    # The cast turns every element that is not a record into null.
+    elements = parse_complete(F.col("json"), f"array<{record_type(paths, 'variant')}>")
+    records = bind(elements, lambda found: F.when(F.forall(found, F.isnotnull), found))
     outcome = (
         F.when(repaired, "repaired")
         .when(dump == f"{DUMP_PREFIX}None{DUMP_SUFFIX}", "no_rows")
         .otherwise("unreadable")
     )
-    return parsed.withColumns({"outcome": outcome, "json": F.when(repaired, F.col("json"))})
+    rewritten = compute_once(dumps, {"json": bind(literal, literal_to_json)})
+    return compute_once(rewritten, {"results": records}).withColumns(
+        {"outcome": outcome, "json": F.when(repaired, F.col("json"))}
+    )

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.json_values import as_integer, as_text
 from loadwright.operators.envelopes import explode_results, first_result, validate_envelope
 from loadwright.operators.records import (
     decode_array_columns,
     encode_array_columns,
     parse_json_payloads,
-    read_fields,
     repair_repr_dumps,
     rows_to_json,
 )
@@ -20,7 +18,7 @@ from loadwright.sources.datasets import read_for_parsing, read_table
 
 def daily_envelope_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's city responses by the outcome of their envelope check."""
-    judged = validate_envelope(read_once(spark, data_dir))
+    judged = validate_envelope(read_once(spark, data_dir), record="struct<>")
     return judged.groupBy("run_date", "outcome").agg(F.count("*").alias("responses"))
 
 
@@ -32,16 +30,17 @@ def connection_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetched_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the email in the first record of every user response that has a record."""
-    envelopes = validate_envelope(read_for_parsing(spark, data_dir, "user_responses"))
-    firsts = first_result(envelopes.where("outcome = 'ok'").select("response_id", "results"))
-    return read_fields(firsts, {"email": ("email", as_text)}).distinct()
+    responses = read_for_parsing(spark, data_dir, "user_responses")
+    envelopes = validate_envelope(responses, "struct<email: string>").where("outcome = 'ok'")
+    return first_result(envelopes).select("response_id", "record.email").distinct()
 
 
 def city_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the number of measuring stations in every record of the city responses."""
-    envelopes = validate_envelope(read_once(spark, data_dir)).select("response_id", "results")
-    fields = {"city": ("city", as_text), "stations": ("locations", as_integer)}
-    return read_fields(explode_results(envelopes), fields)
+    record = "struct<city: string, locations: bigint>"
+    return explode_results(validate_envelope(read_once(spark, data_dir), record)).select(
+        "response_id", "position", "record.city", F.col("record.locations").alias("stations")
+    )
 
 
 def patients_as_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,38 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import bind, first_that_applies
-from loadwright.functions.json_values import as_integer, as_text, as_text_list, is_missing
+from loadwright.functions.columns import first_that_applies
 from loadwright.operators.constraints import TableSpec
 from loadwright.operators.envelopes import USABLE, validate_envelope
-from loadwright.operators.projections import compute_once
 from loadwright.sources.datasets import read_for_parsing, read_table
 
 CITY_TYPES = {"city": "string", "country": "string", "count": "int", "parameters": "array<string>"}
 CITY_COLUMNS = tuple(CITY_TYPES)
 REQUIRED = ("city", "country", "count")
 
+# `count` is read wider than it is stored, so that an overflow can be told from a missing value.
+CITY_RECORD = "struct<city: string, country: string, count: bigint, parameters: array<string>>"
+
 CITIES = TableSpec({"id": "bigint"} | CITY_TYPES, key=("id",), required=REQUIRED)
 
 # Of two listings of a city, the one that sorts last by these columns is the newer.
 RECENCY = ("fetched_at", "response_id", "position")
 
 
-def typed_city(record: Column) -> Column:
-    """A record's four values, each null unless it has its JSON type. `count` is still 64 bits wide."""
-    raw_fields = ", ".join(f"{name}: variant" for name in CITY_COLUMNS)
-    return bind(
-        record.try_cast(f"struct<{raw_fields}>"),
-        lambda raw: F.struct(
-            as_text(raw["city"]).alias("city"),
-            as_text(raw["country"]).alias("country"),
-            as_integer(raw["count"]).alias("count"),
-            as_text_list(raw["parameters"]).alias("parameters"),
-            is_missing(raw["parameters"]).alias("without_parameters"),
-        ),
-    )
-
-
 def city_problem(city: Column) -> Column:
     """Why the city table would refuse a typed city, or null if it would not."""
     return first_that_applies(
@@ -44,9 +30,9 @@ def city_problem(city: Column) -> Column:
 
 
 def with_cities(responses: DataFrame) -> DataFrame:
-    """Add each response's `outcome` and its typed `cities`. The request's country is `requested`."""
-    envelopes = validate_envelope(responses.withColumnRenamed("country", "requested"))
-    return compute_once(envelopes, {"cities": F.transform("results", typed_city)}).drop("results")
+    """Open each response into its typed `cities`. The request's country becomes `requested`."""
+    envelopes = validate_envelope(responses, CITY_RECORD)
+    return envelopes.withColumnsRenamed({"country": "requested", "results": "cities"})
 
 
 def screen_responses(responses: DataFrame) -> DataFrame:
@@ -55,14 +41,12 @@ def screen_responses(responses: DataFrame) -> DataFrame:
     One faulty record spoils its response, as it would fail a bulk load. The body is kept only where
     there is a reason, for the quarantine.
     """
-
-    def fault(city: Column) -> Column:
-        unreadable = city["parameters"].isNull() & ~city["without_parameters"]
-        return F.coalesce(city_problem(city), F.when(unreadable, "bad_parameters"))
-
-    first_fault = F.get(F.array_compact(F.transform("cities", fault)), 0)
-    reason = F.when(F.col("outcome").isin(*USABLE), first_fault).otherwise(F.col("outcome"))
-    screened = compute_once(with_cities(responses), {"reason": reason}).drop("outcome")
+    reason = F.coalesce(
+        F.when(~F.col("outcome").isin(*USABLE), F.col("outcome")),
+        F.array_min(F.transform("cities", city_problem)),
+        F.when(F.col("wrong_types"), "bad_parameters"),
+    )
+    screened = with_cities(responses).withColumn("reason", reason).drop("outcome", "wrong_types")
     return screened.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 

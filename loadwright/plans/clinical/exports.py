@@ -59,7 +59,8 @@ def patient_dumps_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     """Turn printed dumps of patients into a flat, indexed CSV, quarantining the unsound ones."""
     out = output_folder(spark, out_dir)
     unsound = F.col("outcome") == "unreadable"
-    repaired = repair_repr_dumps(read_for_parsing(spark, data_dir, "patient_dumps")).select(
+    dumps = read_for_parsing(spark, data_dir, "patient_dumps")
+    repaired = repair_repr_dumps(dumps, paths=DUMP_FIELDS).select(
         "dump_id", "outcome", "results", F.when(unsound, F.col("dump")).alias("dump")
     )
     with cached(repaired):

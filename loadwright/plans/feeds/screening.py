@@ -1,22 +1,26 @@
 """Checking and profiling what both services have sent, before anything is loaded."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.json_values import is_missing
+from loadwright.functions.typed_json import record_type
 from loadwright.operators.constraints import check_not_null
 from loadwright.operators.envelopes import USABLE, explode_results, first_result, validate_envelope
 from loadwright.operators.profiling import leaf_profile
 from loadwright.operators.projections import union_batches
-from loadwright.operators.records import read_fields
 from loadwright.plans.cities.records import REQUIRED
 from loadwright.plans.users.records import USER_PATHS
 from loadwright.sources.datasets import read_table
-from loadwright.storage import output_folder
+from loadwright.storage import output_folder, publish
 
 # Each feed's name and the table that its responses land in.
 FEEDS = {"users": "user_responses", "cities": "city_responses"}
 
+_KEPT = ("response_id", "fetched_at", "status", "body")
+
 
 def envelope_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every response by whether its envelope can be used.
@@ -24,46 +28,46 @@ def envelope_validation(spark: SparkSession, data_dir: str, out_dir: str | None
     One write sorts the responses, with their outcome and raw body, into an accepted and a
     quarantined folder.
     """
-    judged = _envelopes(spark, data_dir, *FEEDS).withColumns(
-        {
-            "records": F.array_size("results"),
-            "folder": F.when(F.col("outcome").isin(*USABLE), "accepted").otherwise("quarantined"),
-        }
-    ).drop("results")
-    path = f"{output_folder(spark, out_dir)}/responses"
-    judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("folder").parquet(path)
-    return spark.read.schema(judged.schema).parquet(path).select("feed", "response_id", "outcome", "records")
+    usable = F.col("outcome").isin(*USABLE)
+    judged = validate_envelope(_responses(spark, data_dir, *FEEDS), record="struct<>").select(
+        "feed",
+        *_KEPT,
+        "outcome",
+        F.array_size("results").alias("records"),
+        F.when(usable, "accepted").otherwise("quarantined").alias("folder"),
+    )
+    written = publish(judged, f"{output_folder(spark, out_dir)}/responses", partition_by=["folder"])
+    return written.select("feed", "response_id", "outcome", "records")
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the candidate users and cities that lack a value, for every required column."""
 
-    def presence(value: Column) -> Column:
-        return F.when(~is_missing(value), True)
-
-    def findings(target: str, records: DataFrame, paths: dict[str, str]) -> DataFrame:
-        present = read_fields(records, {name: (path, presence) for name, path in paths.items()})
-        return check_not_null(present, list(paths)).select(F.lit(target).alias("target"), "*")
+    def findings(feed: str, paths: dict[str, str], candidates: Callable) -> DataFrame:
+        any_values = record_type(paths.values(), "variant")
+        envelopes = validate_envelope(_responses(spark, data_dir, feed), any_values)
+        present = candidates(envelopes.where("outcome = 'ok'")).withColumns(
+            {name: F.when(~is_missing(F.col(f"record.{path}")), 1) for name, path in paths.items()}
+        )
+        return check_not_null(present, list(paths)).select(F.lit(feed).alias("target"), "*")
 
-    users = first_result(_envelopes(spark, data_dir, "users").where("outcome = 'ok'"))
-    cities = explode_results(_envelopes(spark, data_dir, "cities"))
     return union_batches(
-        findings("users", users, USER_PATHS),
-        findings("cities", cities, {name: name for name in REQUIRED}),
+        findings("users", USER_PATHS, first_result),
+        findings("cities", {name: name for name in REQUIRED}, explode_results),
     )
 
 
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the flattened columns and value types that each service sends, and since when."""
-    records = explode_results(_envelopes(spark, data_dir, *FEEDS))
-    return leaf_profile(records.withColumn("day", F.col("fetched_at").cast("date")), ["feed"], "day")
+    records = explode_results(validate_envelope(_responses(spark, data_dir, *FEEDS)))
+    dated = records.withColumn("day", F.col("fetched_at").cast("date"))
+    return leaf_profile(dated, ["feed"], "day")
 
 
-def _envelopes(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    """The opened envelopes of the feeds' responses, without redeliveries."""
-    columns = ["response_id", "fetched_at", "status", "body"]
+def _responses(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    """The feeds' responses without redeliveries."""
     responses = [
-        read_table(spark, data_dir, FEEDS[feed]).select(F.lit(feed).alias("feed"), *columns)
+        read_table(spark, data_dir, FEEDS[feed]).select(F.lit(feed).alias("feed"), *_KEPT)
         for feed in feeds
     ]
-    return validate_envelope(union_batches(*responses).distinct())
+    return union_batches(*responses).distinct()

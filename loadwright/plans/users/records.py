@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import first_that_applies
-from loadwright.functions.json_values import as_text
+from loadwright.functions.typed_json import record_type
 from loadwright.operators.constraints import TableSpec
 from loadwright.operators.envelopes import first_result, validate_envelope
-from loadwright.operators.records import read_fields
 from loadwright.sinks.loads import ensure_table
 from loadwright.sinks.quarantine import quarantine
 from loadwright.sinks.tables import Table
@@ -47,12 +46,12 @@ def screen_responses(responses: DataFrame) -> DataFrame:
 
     The body is kept only where there is a reason, for the quarantine.
     """
-    fields = {name: (path, as_text) for name, path in USER_PATHS.items()}
-    users = read_fields(first_result(validate_envelope(responses)), fields)
+    users = first_result(validate_envelope(responses, record_type(USER_PATHS.values(), "string")))
+    users = users.withColumns({name: F.col(f"record.{path}") for name, path in USER_PATHS.items()})
     reason = F.when(F.col("outcome") != "ok", F.col("outcome")).otherwise(
         first_that_applies({f"no_{name}": F.isnull(name) for name in USER_COLUMNS})
     )
-    screened = users.withColumn("reason", reason).drop("outcome")
+    screened = users.withColumn("reason", reason).drop("outcome", "wrong_types", "record")
     return screened.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 

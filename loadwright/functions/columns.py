@@ -1,6 +1,7 @@
 """General helpers for naming columns and building expressions."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def integer_list(values: Iterable[int]) -> Column:
+    """A constant list, passed as one piece of text rather than as an expression per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+
+
 def first_that_applies(cases: dict[str, Column]) -> Column:
     """The name of the first true condition, or null if there is none."""
     return F.coalesce(*[F.when(condition, name) for name, condition in cases.items()])

@@ -1,84 +1,103 @@
 """k-means over sets of items, where a set's profile is its unit-length 0/1 vector.
 
-The centres are a table with one row per item, so their size is no limit. Sums are kept in fixed
-point and the start is chosen from the data, so the same sets always give the same segments, however
-they are partitioned. MLlib's randomly started k-means does not promise that.
+Sums are kept in fixed point and the start is chosen from the data, so the same sets always give the
+same segments, however they are partitioned. MLlib's randomly started k-means does not promise that.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import lookup
-from loadwright.storage import materialize
+# Items are folded onto this many dimensions by their remainder, which fixes the centres' size.
+DIMENSIONS = 8191
 
 # The fixed-point form of 1.
 _ONE = 1 << 16
 
 
 def segment_sets(
-    sets: DataFrame, key: str, items: str, segments: int, max_passes: int = 20, min_gain: float = 0.005
+    sets: DataFrame, items: str, segments: int, max_passes: int = 20, min_gain: float = 0.005
 ) -> DataFrame:
-    """Add a `segment` to each non-empty set. `sets` is read in every pass and should be cached.
+    """Add a `segment` to each non-empty, ascending list of ids. `sets` is read in every pass.
 
     Passes end when one explains less than `min_gain` more of the profiles' total squared length.
     """
-    entries = sets.select(key, F.explode(items).alias("item"))
-    commonest = entries.groupBy("item").count().orderBy(F.desc("count"), "item").head(segments - 1)
-    # At first a set goes with the rarest of the commonest items that it holds.
-    by_item = [F.when(F.array_contains(items, row.item), nth) for nth, row in enumerate(commonest)]
-    assigned = sets.withColumn("segment", F.coalesce(*reversed(by_item), F.lit(segments - 1)))
-    explained = 0.0
-    for _ in range(max_passes if commonest else 0):
-        sums = materialize(_segment_sums(assigned, items, segments))
-        sizes, norms = _sizes_and_norms(sums, segments)
-        assigned = _nearest(entries, sums, sizes, norms, key, items)
-        before, explained = explained, sum(sizes[n] * norms[n] for n in sizes) / sum(sizes.values())
+    centres, explained = _first_centres(sets, items, segments), 0.0
+    for _ in range(max_passes):
+        sums, sizes = _segment_sums(sets.select(items), centres)
+        used = sizes > 0
+        centres = np.where(used[:, None], sums / np.maximum(sizes, 1)[:, None], centres)
+        before, explained = explained, sizes @ (centres**2).sum(axis=1) / max(sizes.sum(), 1)
         if explained - before < min_gain:
             break
-    return assigned
+
+    @F.arrow_udf("int")
+    def segment(lists: pa.Array) -> pa.Array:
+        return pa.array(_nearest(*_entries(lists), centres), pa.int32())
+
+    return sets.withColumn("segment", segment(items))
 
 
 def mean_profiles(assigned: DataFrame, items: str) -> DataFrame:
     """The non-zero entries of each segment's mean profile: `segment`, `item` and `mean`."""
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("members"))
-    sums = (
-        assigned.select("segment", (1 / F.sqrt(F.size(items))).alias("weight"), F.explode(items).alias("item"))
+    weight = 1 / F.sqrt(F.size(items))
+    return (
+        assigned.select("segment", weight.alias("weight"), F.explode(items).alias("item"))
         .groupBy("segment", "item")
         .agg(F.sum("weight").alias("sum"))
+        .join(F.broadcast(assigned.groupBy("segment").count()), "segment")
+        .select("segment", "item", (F.col("sum") / F.col("count")).alias("mean"))
     )
-    return sums.join(sizes, "segment").select("segment", "item", (F.col("sum") / F.col("members")).alias("mean"))
 
 
-def _segment_sums(assigned: DataFrame, items: str, segments: int) -> DataFrame:
-    """Per item and segment, the summed weight and the number of sets that begin with the item."""
-    weight = (_ONE / F.sqrt(F.size(items))).cast("bigint").alias("weight")
-    entries = assigned.select("segment", weight, F.posexplode(items).alias("position", "item"))
-    return entries.groupBy("item").agg(
-        *[F.expr(f"sum(if(segment = {n}, weight, 0)) as sum_{n}") for n in range(segments)],
-        *[F.expr(f"count_if(segment = {n} and position = 0) as sets_{n}") for n in range(segments)],
+def _first_centres(sets: DataFrame, items: str, segments: int) -> np.ndarray:
+    """Centres leaning towards one of the commonest items each, and one at the origin for the rest.
+
+    The rarer the item, the stronger the lean, so that the commonest does not take all shared sets.
+    """
+    counts = sets.select(F.explode(items).alias("item")).groupBy("item").count()
+    centres = np.zeros((segments, DIMENSIONS))
+    for nth, row in enumerate(counts.orderBy(F.desc("count"), "item").head(segments - 1)):
+        centres[nth, row.item % DIMENSIONS] = 0.01 * (1 + nth / segments)
+    return centres
+
+
+def _segment_sums(lists: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the profiles nearest to each centre, and their number."""
+    cells = (
+        lists.mapInArrow(partial(_sum_partition, centres=centres), "cell bigint, sum bigint")
+        .groupBy("cell")
+        .agg(F.sum("sum").alias("sum"))
+        .toArrow()
     )
+    table = np.zeros((len(centres), DIMENSIONS + 1))
+    table.flat[cells["cell"].to_numpy()] = cells["sum"].to_numpy()
+    return table[:, :DIMENSIONS] / _ONE, table[:, DIMENSIONS]
 
 
-def _sizes_and_norms(sums: DataFrame, segments: int) -> tuple[dict[int, int], dict[int, float]]:
-    """The number of sets in each segment that has any, and the squared length of its centre."""
-    totals = sums.selectExpr(
-        *[f"sum(sets_{n})" for n in range(segments)],
-        *[f"sum(cast(sum_{n} as decimal(19, 0)) * sum_{n})" for n in range(segments)],
-    ).first()
-    sizes = {n: totals[n] for n in range(segments) if totals[n]}
-    return sizes, {n: int(totals[segments + n]) / (size * _ONE) ** 2 for n, size in sizes.items()}
+def _sum_partition(
+    batches: Iterator[pa.RecordBatch], centres: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The cells of a table with one row per segment; its last column counts the sets."""
+    table = np.zeros((len(centres), DIMENSIONS + 1), np.int64)
+    for batch in batches:
+        dimensions, lengths = _entries(batch.column(0))
+        nearest, weights = _nearest(dimensions, lengths, centres), _ONE / np.sqrt(lengths)
+        cells = (np.repeat(nearest, lengths), dimensions)
+        np.add.at(table, cells, np.repeat(weights.astype(np.int64), lengths))
+        table[:, DIMENSIONS] += np.bincount(nearest, minlength=len(centres))
+    yield pa.record_batch({"cell": np.flatnonzero(table), "sum": table[table != 0]})
 
 
-def _nearest(
-    entries: DataFrame, sums: DataFrame, sizes: dict, norms: dict, key: str, items: str
-) -> DataFrame:
-    def distance(n: int) -> Column:
-        overlap = F.sum(f"sum_{n}") / F.sqrt(F.count("*")) / float(sizes[n] * _ONE)
-        return F.struct((norms[n] - 2 * overlap).alias("distance"), F.lit(n).alias("segment"))
+def _entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return lists.flatten().to_numpy() % DIMENSIONS, lists.value_lengths().to_numpy()
 
-    nearest = F.array_min(F.array(*[distance(n) for n in sizes]))["segment"]
-    return (
-        lookup(entries, sums, "item", "inner")
-        .groupBy(key)
-        .agg(F.collect_list("item").alias(items), nearest.alias("segment"))
-    )
+
+def _nearest(dimensions: np.ndarray, lengths: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    overlaps = np.add.reduceat(centres[:, dimensions], np.cumsum(lengths) - lengths, axis=1)
+    distances = (centres**2).sum(axis=1, keepdims=True) - 2 * overlaps / np.sqrt(lengths)
+    return distances.argmin(axis=0)

@@ -2,18 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
 from loadwright.functions.columns import named
 from loadwright.operators.projections import union_batches
-from loadwright.session import broadcast_limit, estimated_bytes, shuffle_partitions
-from loadwright.storage import materialize
-
-ROWS_PER_SPLIT = 10_000
-SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 10_000
+from loadwright.operators.skew import hot_keys, salt
+from loadwright.session import fits_broadcast
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -25,7 +20,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    if estimated_bytes(dimension) <= broadcast_limit(facts.sparkSession):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     return _salted_join(facts, dimension, key, how)
 
@@ -44,43 +39,11 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
-    # Both sides must see the same list, so it is written down rather than sampled twice.
-    hot_keys = F.broadcast(materialize(_hot_keys(facts, key)))
-
-    def with_splits(rows: DataFrame) -> DataFrame:
-        return rows.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-
-    splits = F.coalesce("_splits", F.lit(1))
-    # The input partition separates exact copies. Unlike a random salt it is the same on a retry.
-    row_hash = F.xxhash64(*_hashable_columns(facts), F.spark_partition_id())
-    salted = with_splits(facts).withColumn("_salt", F.pmod(row_hash, splits))
-    repeated = with_splits(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), splits - 1)))
-    helpers = ("_hot_key", "_splits")
-    return salted.drop(*helpers).join(repeated.drop(*helpers), [key, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
-    """The most frequent keys, null included, and the number of parts to cut each into.
-
-    The list only steers placement. A key that the sample misses is joined like any other.
-    """
-    needed = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SPLIT))
-    useful = F.lit(4 * shuffle_partitions(facts.sparkSession))
-    return (
-        facts.select(F.col(key).alias("_hot_key"))
-        .sample(fraction=SAMPLE_FRACTION, seed=0)
-        .groupBy("_hot_key")
-        .agg(needed.alias("_splits"))
-        .where(F.col("_splits") > 1)
-        .orderBy(F.desc("_splits"))
-        .limit(MAX_HOT_KEYS)
-        .withColumn("_splits", F.least("_splits", useful))
-    )
+    hot, splits = hot_keys(facts, key), F.coalesce("_splits", F.lit(1))
 
+    def salted(rows: DataFrame, value: Column) -> DataFrame:
+        marked = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn("_salt", value).drop(*hot.columns)
 
-def _hashable_columns(rows: DataFrame) -> list:
-    return [
-        named(column.name)
-        for column in rows.schema
-        if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, VariantType)
-    ]
+    repeated = salted(dimension, F.explode(F.sequence(F.lit(0), splits - 1)))
+    return salted(facts, salt(facts, splits)).join(repeated, [key, "_salt"], how).drop("_salt")

@@ -4,14 +4,13 @@ The rows are cut into sorted ranges of similar size. Each range is numbered on i
 one subtotal per range is needed to line the ranges up.
 """
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import named
+from loadwright.functions.columns import integer_list, named
 from loadwright.storage import materialize
 
 RANGE = "_range"
@@ -89,5 +88,4 @@ def _total_before_range(ranged: DataFrame, amount: Column) -> Column:
     """The sum of `amount` over all earlier ranges. One number per shuffle partition is collected."""
     subtotals = dict(ranged.groupBy(RANGE).agg(F.sum(amount)).collect())
     in_order = [subtotals.get(number, 0) for number in range(max(subtotals, default=0))]
-    offsets = json.dumps(list(accumulate(in_order, initial=0)))
-    return F.from_json(F.lit(offsets), "array<bigint>")[F.col(RANGE)]
+    return integer_list(accumulate(in_order, initial=0))[F.col(RANGE)]

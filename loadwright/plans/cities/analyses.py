@@ -47,11 +47,9 @@ def city_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         ["run_date", "requested", "page"],
         ["fetched_at", "response_id"],
     )
-    compared = (
-        listings(pages, "run_date", "response_id")
-        .withColumn("day", F.explode(F.array("run_date", F.try_element_at(following, "run_date"))))
-        .where(F.col("day") > F.lit(min(days, default=None)))
-    )
+    both_days = F.array("run_date", F.try_element_at(following, "run_date"))
+    pages = pages.withColumn("day", F.explode(both_days)).where(F.col("day").isin(days[1:]))
+    compared = listings(pages, "day", "run_date", "response_id")
 
     def state(on_side: Column) -> Column:
         precedence = F.when(on_side, F.struct("response_id", "position"))

@@ -11,7 +11,7 @@ from loadwright.operators.cooccurrence import cooccurrence_counts
 from loadwright.operators.itemsets import frequent_itemsets
 from loadwright.operators.suggestions import suggest_items
 from loadwright.plans.clinical.links import catalogued_links, disease_sets, read_patients
-from loadwright.session import cached, spread
+from loadwright.session import spread
 from loadwright.storage import materialize, output_folder, publish
 
 
@@ -49,9 +49,8 @@ def patient_segments(
 ) -> DataFrame:
     """Group patients with similar sets of diseases, and store each segment's mean profile."""
     out = output_folder(spark, out_dir)
-    with cached(_all_disease_sets(spark, data_dir)) as sets:
-        assigned = segment_sets(sets, "patient_id", "disease_ids", segments)
-        assigned = publish(assigned, f"{out}/patient_segments")
+    sets = materialize(_all_disease_sets(spark, data_dir))
+    assigned = publish(segment_sets(sets, "disease_ids", segments), f"{out}/patient_segments")
     profiles = mean_profiles(assigned, "disease_ids").withColumnRenamed("item", "disease_id")
     publish(profiles, f"{out}/segment_profiles")
     return assigned.select("patient_id", F.size("disease_ids").alias("diseases"), "segment")

@@ -1,8 +1,10 @@
 """Checking and profiling what both services have sent, before anything is loaded."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import getitem
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.json_values import is_missing
@@ -13,7 +15,7 @@ from loadwright.operators.profiling import leaf_profile
 from loadwright.operators.projections import union_batches
 from loadwright.plans.cities.records import REQUIRED
 from loadwright.plans.users.records import USER_PATHS
-from loadwright.sources.datasets import read_table
+from loadwright.sources.datasets import read_for_parsing, read_table
 from loadwright.storage import output_folder, publish
 
 # Each feed's name and the table that its responses land in.
@@ -41,15 +43,25 @@ def envelope_validation(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the candidate users and cities that lack a value, for every required column."""
+    """Count the candidate users and cities that lack a value, for every required column.
+
+    Records are reduced to flags before redeliveries are dropped, so no body is shuffled for that.
+    """
 
     def findings(feed: str, paths: dict[str, str], candidates: Callable) -> DataFrame:
-        any_values = record_type(paths.values(), "variant")
-        envelopes = validate_envelope(_responses(spark, data_dir, feed), any_values)
-        present = candidates(envelopes.where("outcome = 'ok'")).withColumns(
-            {name: F.when(~is_missing(F.col(f"record.{path}")), 1) for name, path in paths.items()}
+        def presence(record: Column) -> Column:
+            values = {name: reduce(getitem, path.split("."), record) for name, path in paths.items()}
+            return F.struct(*[F.when(~is_missing(value), True).alias(name) for name, value in values.items()])
+
+        responses = read_for_parsing(spark, data_dir, FEEDS[feed])
+        flags = (
+            validate_envelope(responses, record_type(paths.values(), "variant"))
+            .where("outcome = 'ok'")
+            .select("response_id", F.transform("results", presence).alias("results"))
+            .distinct()
         )
-        return check_not_null(present, list(paths)).select(F.lit(feed).alias("target"), "*")
+        found = check_not_null(candidates(flags).select("record.*"), list(paths))
+        return found.select(F.lit(feed).alias("target"), "*")
 
     return union_batches(
         findings("users", USER_PATHS, first_result),

@@ -7,14 +7,20 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.ui.enabled": "false",
+}
+
 # Below the first size a shuffle costs more than it saves; above the second, files split anyway.
 _WORTH_SPREADING = range(256 << 10, 1 << 30)
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to the cluster's settings."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(settings or {}))
+    return builder.getOrCreate()
 
 
 @contextmanager
@@ -56,17 +62,20 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(scan: DataFrame) -> bool:
+    """Whether stored rows are within the size that the session allows to send to every executor."""
+    settings = scan.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(scan) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores. Anything larger is left where it is."""
+    if estimated_bytes(scan) not in _WORTH_SPREADING:
+        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(scan) in _WORTH_SPREADING and 2 * len(scan.inputFiles()) <= cores:
-        return scan.repartition(cores)
-    return scan
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest table, in bytes, that the session allows to be sent to every executor."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    # A stream's batch does not tell its files.
+    pieces = len(scan.inputFiles()) or scan.rdd.getNumPartitions()
+    return scan.repartition(cores) if 2 * pieces <= cores else scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,21 +1,37 @@
 """Parquet tables with one `day=YYYY-MM-DD` folder per day, and the loads that fill them.
 
-A day counts as loaded once its folder holds a marker, which is put there after the write has been
-committed. A day that a stop left half-written has none: readers skip it and the next run redoes it.
+A day counts as loaded once the table's ledger lists it, which happens after its write has been
+committed. A day that a stop left half-written is not listed: readers skip it, and the next run
+writes it again. A table has one writer at a time.
 """
 
+import json
+import math
 import re
 from collections.abc import Collection
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.functions.columns import integer_list
+from loadwright.operators.skew import salt
 from loadwright.session import cached
-from loadwright.storage import OwnFolder, exists, marked_folders, touch
+from loadwright.storage import OwnFolder, list_names, marked_folders, read_text, touch, write_text
 
-LOADED = "_LOADED"
+ROWS_PER_FILE = 2_000_000
+
+STAGED = "_STAGED"
+
+
+class Ledger(NamedTuple):
+    """What a table holds. Every change is recorded in a new file, and the highest number counts."""
+
+    number: int
+    days: set[date]
+    deliveries: set[str]
 
 
 class DailyTable:
@@ -26,10 +42,6 @@ class DailyTable:
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
-    def loaded_days(self) -> set[date]:
-        names = marked_folders(self.spark, self.path, LOADED)
-        return {date.fromisoformat(name.removeprefix("day=")) for name in names}
-
     def due_days(self, start: date, as_of: date, catchup: bool = True) -> set[date]:
         """The days from `start` up to, not including, `as_of` that are not loaded.
 
@@ -37,33 +49,21 @@ class DailyTable:
         """
         first = start if catchup else max(start, as_of - timedelta(days=1))
         covered = {first + timedelta(days=nth) for nth in range((as_of - first).days)}
-        return covered - self.loaded_days()
+        return covered - self._ledger().days
 
     def read(self) -> DataFrame:
         """The rows of all loaded days."""
-        days = self.loaded_days()
+        days = self._ledger().days
         if not days:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return stored.where(_day_in(days)).select(*self.schema.names)
+        return self._scan(self.path).where(_day_in(days))
 
     def write_days(self, rows: DataFrame) -> set[date]:
         """Replace the days that occur in `rows`, and return them. Other days are not touched."""
-        days = _days_of(rows)
-        if not days:
-            return days
-        # Rebalancing gathers a small day in one file and splits a large one over several tasks.
-        (
-            rows.select(*self.schema.names)
-            .hint("rebalance", "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.path)
-        )
-        for day in days:
-            touch(self.spark, f"{self.path}/day={day.isoformat()}/{LOADED}")
-        return days
+        sizes = _rows_per_day(rows)
+        if sizes:
+            self._overwrite(rows, sizes, deliveries=set())
+        return set(sizes)
 
     def merge_delivery(self, rows: DataFrame, delivery: str) -> None:
         """Rewrite the days that a delivery touches so that they hold old and new rows.
@@ -73,33 +73,50 @@ class DailyTable:
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", delivery):
             raise ValueError(f"a delivery is named by letters, digits, - and _ only: {delivery!r}")
-        staging = f"{self.path}/_staging"
-        for name in marked_folders(self.spark, staging, "_SUCCESS"):
-            self._finish(self._read_staged(f"{staging}/{name}"), name.split(".")[0])
-        if exists(self.spark, self._receipt(delivery)):
+        self._finish_staged()
+        ledger = self._ledger()
+        if delivery in ledger.deliveries:
             return
-        incoming = rows.withColumn("delivery", F.lit(delivery))
-        occupied = self.loaded_days()
-        occupied = occupied and occupied & _days_of(rows)
-        if not occupied:
-            self._finish(incoming, delivery)
+        incoming, sizes = rows.withColumn("delivery", F.lit(delivery)), _rows_per_day(rows)
+        if ledger.days.isdisjoint(sizes):
+            self._overwrite(incoming, sizes, {delivery})
             return
-        stored = self.read().where(_day_in(occupied) & (F.col("delivery") != delivery))
-        staged = OwnFolder(self.spark, staging, delivery)
-        stored.unionByName(incoming).write.parquet(staged.path)
-        self._finish(self._read_staged(staged.path), delivery)
+        staged = OwnFolder(self.spark, f"{self.path}/_staging", delivery)
+        self.read().where(_day_in(sizes)).unionByName(incoming).write.parquet(staged.path)
+        touch(self.spark, f"{staged.path}/{STAGED}")
+        self._finish_staged()
         staged.remove()
 
-    def _finish(self, whole_days: DataFrame, delivery: str) -> None:
-        if not exists(self.spark, self._receipt(delivery)):
-            self.write_days(whole_days)
-            touch(self.spark, self._receipt(delivery))
-
-    def _read_staged(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def _receipt(self, delivery: str) -> str:
-        return f"{self.path}/_deliveries/{delivery}"
+    def _finish_staged(self) -> None:
+        for name in marked_folders(self.spark, f"{self.path}/_staging", STAGED):
+            delivery = name.split(".")[0]
+            if delivery not in self._ledger().deliveries:
+                whole_days = self._scan(f"{self.path}/_staging/{name}")
+                self._overwrite(whole_days, _rows_per_day(whole_days), {delivery})
+
+    def _overwrite(self, rows: DataFrame, sizes: dict[date, int], deliveries: set[str]) -> None:
+        ledger = self._ledger()
+        if not ledger.days.isdisjoint(sizes):
+            self._record(ledger.days - set(sizes), ledger.deliveries)
+        if sizes:
+            writer = _in_even_files(rows.select(*self.schema.names), sizes).write.partitionBy("day")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        self._record(ledger.days | set(sizes), ledger.deliveries | deliveries)
+
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
+
+    def _ledger(self) -> Ledger:
+        names = list_names(self.spark, f"{self.path}/_ledger/*.json")
+        if not names:
+            return Ledger(0, set(), set())
+        entry = json.loads(read_text(self.spark, f"{self.path}/_ledger/{names[-1]}"))
+        days = set(map(date.fromisoformat, entry["days"]))
+        return Ledger(int(names[-1].removesuffix(".json")), days, set(entry["deliveries"]))
+
+    def _record(self, days: set[date], deliveries: set[str]) -> None:
+        entry = json.dumps({"days": sorted(map(str, days)), "deliveries": sorted(deliveries)})
+        write_text(self.spark, f"{self.path}/_ledger/{self._ledger().number + 1:010d}.json", entry)
 
 
 def on_days(rows: DataFrame, time: str, days: Collection[date]) -> DataFrame:
@@ -122,12 +139,22 @@ def daily_backfill(
         return target.write_days(missing)
 
 
-def _days_of(rows: DataFrame) -> set[date]:
-    """The days that occur, of which the calendar allows only so many."""
-    days = {row.day for row in rows.select("day").distinct().collect()}
-    if None in days:
+def _rows_per_day(rows: DataFrame) -> dict[date, int]:
+    """One count for each day that occurs, of which the calendar allows only so many."""
+    sizes = dict(rows.groupBy("day").count().collect())
+    if None in sizes:
         raise ValueError("rows without a day cannot be stored by day")
-    return days
+    return sizes
+
+
+def _in_even_files(rows: DataFrame, sizes: dict[date, int]) -> DataFrame:
+    """Gather each small day in one task, and split each large one over as many as it needs."""
+    total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / ROWS_PER_FILE), min(len(sizes), cores))
+    first, last = min(sizes), max(sizes)
+    calendar = [first + timedelta(days=nth) for nth in range((last - first).days + 1)]
+    splits = integer_list([math.ceil(sizes.get(day, 0) * tasks / total) for day in calendar])
+    return rows.repartition(tasks, "day", salt(rows, splits[F.datediff("day", F.lit(first))]))
 
 
 def _day_in(days: Collection[date]) -> Column:

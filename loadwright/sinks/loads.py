@@ -10,8 +10,10 @@ from loadwright.operators.aggregations import first_per_key, last_per_key
 from loadwright.operators.constraints import TableSpec
 from loadwright.operators.numbering import Order, serial_id
 from loadwright.operators.records import decode_array_columns
+from loadwright.session import fits_broadcast
 from loadwright.sinks.tables import Table
 from loadwright.sources.delimited import csv_scan
+from loadwright.storage import materialize
 
 
 def ensure_table(
@@ -37,8 +39,8 @@ def keyed_append(
     if on_conflict != "skip":
         raise ValueError(f"on_conflict must be 'error' or 'skip', not {on_conflict!r}")
     key = list(table.spec.key)
-    firsts = first_per_key(rows, key, order_by or rows.columns)
-    return table.append(firsts.join(table.read(), key, "left_anti"))
+    firsts, stored = _face_to_face(first_per_key(rows, key, order_by or rows.columns), table)
+    return table.append(firsts.join(stored, key, "left_anti"), check_key=False)
 
 
 def merge_by_order(rows: DataFrame, table: Table, order_by: Sequence[str], keep: str) -> int:
@@ -53,9 +55,9 @@ def merge_by_order(rows: DataFrame, table: Table, order_by: Sequence[str], keep:
         "first": (first_per_key, position < stored_position),
         "last": (last_per_key, position > stored_position),
     }[keep]
-    stored = table.read().select(*key, position.alias("_stored"))
-    candidates = choose(table.spec.conform(rows), key, order_by).join(stored, key, "left")
-    return table.upsert(candidates.where(stored_position.isNull() | beats_stored))
+    best, stored = _face_to_face(choose(table.spec.conform(rows), key, order_by), table)
+    rivals = best.join(stored.select(*key, position.alias("_stored")), key, "left")
+    return table.upsert(rivals.where(stored_position.isNull() | beats_stored), check_key=False)
 
 
 def add_counts(counts: DataFrame, table: Table, label: str) -> None:
@@ -64,11 +66,10 @@ def add_counts(counts: DataFrame, table: Table, label: str) -> None:
         return
     key = list(table.spec.key)
     measures = [name for name in table.spec.columns if name not in key]
-    both = counts.withColumn("_new", F.lit(True)).unionByName(table.read(), allowMissingColumns=True)
-    totals = both.groupBy(*key).agg(
-        F.bool_or("_new").alias("_touched"), *[F.sum(named(name)).alias(name) for name in measures]
-    )
-    table.upsert(totals.where("_touched"), label)
+    counts, stored = _face_to_face(counts, table)
+    both = counts.join(stored.select(*key, F.struct(*measures).alias("_stored")), key, "left")
+    totals = {name: named(name) + F.coalesce(F.col("_stored")[name], F.lit(0)) for name in measures}
+    table.upsert(both.withColumns(totals), label, check_key=False)
 
 
 def append_with_serial(rows: DataFrame, table: Table, order_by: Order) -> int:
@@ -98,3 +99,15 @@ def bulk_load_csv(
     if replace:
         return table.replace(serial_id(rows, list(line_order), *table.spec.key))
     return append_with_serial(rows, table, list(line_order))
+
+
+def _face_to_face(incoming: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The incoming rows, and the stored rows that they must be compared with.
+
+    Against a large table the batch is written down first, because its size decides the join.
+    """
+    stored = table.read()
+    if fits_broadcast(stored):
+        return incoming, stored
+    incoming = materialize(incoming)
+    return incoming, table.read_for(incoming)

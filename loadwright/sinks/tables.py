@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.aggregations import last_per_key
 from loadwright.operators.constraints import TableSpec, enforce
 from loadwright.operators.projections import union_batches
+from loadwright.session import fits_broadcast
 from loadwright.storage import OwnFolder, marked_folders, touch
 
 PUBLISHED = "_PUBLISHED"
@@ -64,31 +65,46 @@ class Table:
         """The rows of every published load, including those that later loads replaced."""
         return self._scan(*[load.path for load in self.loads()])
 
-    def append(self, rows: DataFrame, label: str = "") -> int:
-        """Add rows whose keys are all new. Returns their number."""
-        return self._publish(rows, "append", label, self.read() if self.exists() else None)
+    def read_for(self, incoming: DataFrame) -> DataFrame:
+        """The current rows, or at least those with a key among the stored rows `incoming`.
 
-    def replace(self, rows: DataFrame, label: str = "") -> int:
+        A small batch is sent to a large table as a filter, so the table is scanned, not shuffled.
+        """
+        current, keys = self.read(), incoming.select(*self.spec.key)
+        if fits_broadcast(current) or not fits_broadcast(keys):
+            return current
+        return current.join(F.broadcast(keys), keys.columns, "left_semi")
+
+    def append(self, rows: DataFrame, label: str = "", check_key: bool = True) -> int:
+        """Add rows whose keys are all new. Returns their number.
+
+        A caller that has just made the keys unique and new can spare the shuffle of `check_key`.
+        """
+        return self._publish(rows, "append", label, check_key)
+
+    def replace(self, rows: DataFrame, label: str = "", check_key: bool = True) -> int:
         """Make `rows` the whole table. Returns their number."""
-        return self._publish(rows, "replace", label)
+        return self._publish(rows, "replace", label, check_key)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> int:
+    def upsert(self, rows: DataFrame, label: str = "", check_key: bool = True) -> int:
         """Add rows in place of stored rows with the same key. Only `rows` are written."""
-        written = self._publish(rows, "upsert" if self.exists() else "append", label)
+        written = self._publish(rows, "upsert" if self.exists() else "append", label, check_key)
         _, pending = _in_effect(self.loads())
         if len(pending) >= MAX_PENDING_LOADS:
-            self.replace(self.read())
+            self.compact()
         return written
 
+    def compact(self) -> None:
+        """Rewrite the current rows as a single load."""
+        self.replace(self.read(), check_key=False)
+
     def superseded(self) -> list[str]:
         """Folders whose data files no longer count, for a retention job to clear."""
         loads = self.loads()
         settled, pending = _in_effect(loads)
         return [load.path for load in loads[: len(loads) - len(settled) - len(pending)]]
 
-    def _publish(
-        self, rows: DataFrame, kind: str, label: str, existing: DataFrame | None = None
-    ) -> int:
+    def _publish(self, rows: DataFrame, kind: str, label: str, check_key: bool) -> int:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may hold letters, digits, - and _ only: {label!r}")
         loads = self.loads()
@@ -96,7 +112,7 @@ class Table:
         folder = OwnFolder(self.spark, self.path, f"{number:010d}.{kind}.{label}")
         try:
             self.spec.conform(rows).write.parquet(folder.path)
-            written = enforce(self._scan(folder.path), self.spec, existing)
+            written = self._check(self._scan(folder.path), kind, check_key)
         except Exception:
             folder.remove()
             raise
@@ -106,6 +122,11 @@ class Table:
             folder.remove()
         return written
 
+    def _check(self, rows: DataFrame, kind: str, check_key: bool) -> int:
+        if not (check_key and self.spec.key):
+            return enforce(rows, TableSpec(self.spec.columns, required=tuple(self.spec.not_null)))
+        return enforce(rows, self.spec, self.read_for(rows) if kind == "append" else None)
+
     def _scan(self, *paths: str) -> DataFrame:
         if not paths:
             return self.spec.conform(self.spark.range(0).select().limit(0))

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,11 +65,31 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears under its name only once it is complete."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match a pattern."""
+    return sorted(path.getName() for path in _glob(spark, pattern))
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The sorted names of the folders in `parent` that hold a file called `marker`."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{marker}")
-    found = file_system.globStatus(pattern) or []
-    return sorted(status.getPath().getParent().getName() for status in found)
+    return sorted(path.getParent().getName() for path in _glob(spark, f"{parent}/*/{marker}"))
 
 
 class OwnFolder:
@@ -83,6 +104,11 @@ class OwnFolder:
         file_system.delete(location, True)
 
 
+def _glob(spark: SparkSession, pattern: str) -> list:
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath() for status in file_system.globStatus(location) or []]
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

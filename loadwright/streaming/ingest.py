@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright.operators.constraints import TableSpec
 from loadwright.plans.cities import records as cities
 from loadwright.plans.users import records as users
-from loadwright.session import cached
+from loadwright.session import cached, spread
 from loadwright.sinks.loads import merge_by_order
 from loadwright.sinks.quarantine import quarantine_responses
 from loadwright.sinks.tables import Table
@@ -32,7 +32,7 @@ def user_ingest_stream(
     table = users.open_user_table(spark, data_dir, out)
 
     def load_batch(responses: DataFrame, _: int) -> None:
-        with cached(users.screen_responses(responses)) as screened:
+        with cached(users.screen_responses(spread(responses))) as screened:
             quarantine_responses(screened, f"{out}/quarantine/user_responses")
             merge_by_order(users.yielded(screened), table, ["landed_at", "response_id"], keep="first")
 
@@ -49,7 +49,7 @@ def city_latest_stream(
     table = Table(spark, f"{out}/latest_cities", LATEST_CITIES)
 
     def load_batch(responses: DataFrame, _: int) -> None:
-        with cached(cities.screen_responses(responses)) as screened:
+        with cached(cities.screen_responses(spread(responses))) as screened:
             quarantine_responses(screened, f"{out}/quarantine/city_responses")
             listed = cities.listings(cities.good(screened), "fetched_at", "response_id")
             merge_by_order(listed, table, cities.RECENCY, keep="last")

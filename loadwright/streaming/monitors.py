@@ -1,4 +1,4 @@
-"""Watching training runs and the health of the services, with state kept per key."""
+"""Watching training runs and the health of the services."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from loadwright.operators.constraints import TableSpec
 from loadwright.operators.projections import union_batches
 from loadwright.plans.feeds.screening import FEEDS
 from loadwright.plans.training.verdicts import ACCURACY_GATE
+from loadwright.sinks.loads import add_counts
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_stream
-from loadwright.storage import output_folder
+from loadwright.storage import materialize, output_folder
 from loadwright.streaming.runner import catch_up
 
 MODELS_PER_RUN = 3
@@ -26,6 +27,11 @@ RUN_VERDICTS = TableSpec(
     key=("run_id",),
 )
 
+SEEN_RESPONSES = TableSpec(
+    {"feed": "string", "response_id": "bigint", "fetched_at": "timestamp_ntz"},
+    key=("feed", "response_id"),
+)
+
 HOURLY_HEALTH = TableSpec(
     {"feed": "string", "hour_start": "timestamp_ntz"}
     | dict.fromkeys(["responses", "timeouts", "http_errors", "late"], "bigint"),
@@ -40,32 +46,32 @@ def model_verdict_stream(
     files_per_batch: int | None = None,
     gate: float = ACCURACY_GATE,
 ) -> DataFrame:
-    """Decide each run as its scores arrive; it is pending while a missing model could still pass."""
+    """Decide each run as its scores arrive; it is pending while a missing model could still pass.
+
+    A run's state is its set of model names and one time, however many reports it gets.
+    """
     out = output_folder(spark, out_dir)
     table = Table(spark, f"{out}/run_verdicts", RUN_VERDICTS)
-    # A report states up to two facts: that its model has reported, and that the run passed at some
-    # time. With repeats of a fact dropped, counting the first kind counts distinct models.
-    facts = F.array(
-        F.struct("model", F.lit(None).alias("passed_at")),
-        F.when(
-            passes(F.col("accuracy"), gate),
-            F.struct(F.lit(None).alias("model"), F.col("reported_at").alias("passed_at")),
-        ),
-    )
     verdict = (
         F.when(F.col("first_pass_at").isNotNull(), "accurate")
         .when(F.col("models_reported") >= MODELS_PER_RUN, "inaccurate")
         .otherwise("pending")
     )
+    passed_at = F.when(passes(F.col("accuracy"), gate), F.col("reported_at"))
     runs = (
         read_stream(spark, data_dir, "model_metrics", files_per_batch)
-        .select("run_id", F.inline(F.array_compact(facts)))
-        .dropDuplicates()
         .groupBy("run_id")
-        .agg(F.count("model").alias("models_reported"), F.min("passed_at").alias("first_pass_at"))
+        .agg(
+            F.size(F.collect_set("model")).alias("models_reported"),
+            F.min(passed_at).alias("first_pass_at"),
+        )
         .withColumn("verdict", verdict)
     )
-    catch_up(runs, f"{out}/progress/run_verdicts", lambda changed, _: table.upsert(changed))
+
+    def store(changed: DataFrame, _: int) -> None:
+        table.upsert(changed, check_key=False)
+
+    catch_up(runs, f"{out}/progress/run_verdicts", store)
     return table.read()
 
 
@@ -74,26 +80,39 @@ def api_health_stream(
 ) -> DataFrame:
     """Count each service's responses, timeouts, errors and late arrivals per hour.
 
-    The id of every response is remembered, so a redelivery is ignored however late it comes.
+    A redelivery is ignored however late it comes, so every response is remembered for good. That is
+    done in a table rather than in the stream's state: a copy has its original's time, and so a batch
+    need only be compared with the stored responses of its own span of time.
     """
     out = output_folder(spark, out_dir)
-    table = Table(spark, f"{out}/hourly_health", HOURLY_HEALTH)
+    seen = Table(spark, f"{out}/seen_responses", SEEN_RESPONSES)
+    hours = Table(spark, f"{out}/hourly_health", HOURLY_HEALTH)
+
+    def count_batch(delivered: DataFrame, batch: int) -> None:
+        fresh = materialize(delivered.distinct())
+        if seen.exists():
+            span = fresh.selectExpr("string(min(fetched_at))", "string(max(fetched_at))").first()
+            start, end = (F.lit(moment).cast("timestamp_ntz") for moment in span)
+            earlier = seen.read_for(fresh).where(F.col("fetched_at").between(start, end))
+            fresh = materialize(fresh.join(earlier, list(SEEN_RESPONSES.key), "left_anti"))
+        # In this order, a batch repeated after a stop finds the same responses fresh, or is done.
+        add_counts(_hourly_health(fresh), hours, f"batch-{batch}")
+        seen.append(fresh, check_key=False)
+
     columns = ["response_id", "fetched_at", "landed_at", "status"]
     feeds = [
         read_stream(spark, data_dir, name, files_per_batch).select(F.lit(feed).alias("feed"), *columns)
         for feed, name in FEEDS.items()
     ]
+    catch_up(union_batches(*feeds), f"{out}/progress/hourly_health", count_batch)
+    return hours.read()
+
+
+def _hourly_health(responses: DataFrame) -> DataFrame:
     delay = F.col("landed_at") - F.col("fetched_at")
-    hours = (
-        union_batches(*feeds)
-        .dropDuplicates(["feed", "response_id"])
-        .groupBy("feed", hour_start(F.col("fetched_at")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(F.isnull("status")).alias("timeouts"),
-            F.count_if(~F.col("status").between(200, 299)).alias("http_errors"),
-            F.count_if(delay > F.expr("interval 1 hour")).alias("late"),
-        )
+    return responses.groupBy("feed", hour_start(F.col("fetched_at")).alias("hour_start")).agg(
+        F.count("*").alias("responses"),
+        F.count_if(F.isnull("status")).alias("timeouts"),
+        F.count_if(~F.col("status").between(200, 299)).alias("http_errors"),
+        F.count_if(delay > F.expr("interval 1 hour")).alias("late"),
     )
-    catch_up(hours, f"{out}/progress/hourly_health", lambda changed, _: table.upsert(changed))
-    return table.read()

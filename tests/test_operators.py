@@ -18,6 +18,7 @@ from loadwright.operators.history import change_history
 from loadwright.operators.itemsets import frequent_itemsets
 from loadwright.operators.joins import lookup, side_by_side
 from loadwright.operators.key_summary import screen_keys, summarize_keys
+from loadwright.operators.nesting import nest_as_json
 from loadwright.operators.numbering import (
     RANGE,
     number_within,
@@ -159,6 +160,20 @@ def test_numbers_within_a_group_cross_ranges(distributed):
         assert numbers == list(range(len(numbers)))
 
 
+def test_a_crowded_parent_gets_all_its_children_in_order(distributed):
+    children = distributed.range(60_000).selectExpr(
+        "if(id % 3 = 0, id % 50, 7) as key", "nullif(-id, 0) as turn", "string(id) as children"
+    )
+    nested = nest_as_json(distributed.range(51).toDF("key"), children, "key", ["turn"], "children")
+    expected = defaultdict(list)
+    for child in reversed(range(60_000)):
+        expected[child % 50 if child % 3 == 0 else 7].append(child)
+    assert "Union" in plan_of(nested)
+    assert sorted((key, text and json.loads(text)) for key, text in nested.collect()) == [
+        (key, expected.get(key)) for key in range(51)
+    ]
+
+
 @pytest.mark.parametrize("changing", [0.002, 0.02, 0.7])
 def test_history_is_stitched_across_ranges(distributed, changing):
     pick, state, seen = random.Random(0), {}, []

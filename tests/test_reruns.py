@@ -37,13 +37,13 @@ STOPS = {
     user_loads.user_ingest_staged: (tables, "touch", 2),
     user_loads.user_ingest_fanout: (tables, "touch", 2),
     user_loads.user_upsert: (tables, "touch", 2),
-    user_loads.user_daily_catchup: (daily, "touch", 2),
+    user_loads.user_daily_catchup: (daily, "write_text", 2),
     documents.user_index_upsert: (tables, "touch", 2),
     city_loads.city_table_refresh: (tables, "touch", 1),
     city_loads.city_refresh_all_countries: (tables, "touch", 1),
     city_loads.city_bulk_load: (tables, "touch", 1),
-    clinical_loads.diagnosis_latest_day_load: (daily, "touch", 1),
-    clinical_loads.diagnosis_late_day_rewrite: (daily, "touch", 3),
+    clinical_loads.diagnosis_latest_day_load: (daily, "write_text", 1),
+    clinical_loads.diagnosis_late_day_rewrite: (daily, "write_text", 3),
     clinical_loads.disease_counts_incremental: (tables, "touch", 3),
     fetching.http_user_fanout: (tables, "touch", 1),
     reports.clinical_reports_run: (delimited, "csv_scan", 2),

@@ -13,7 +13,7 @@ from loadwright.plans.cities import analyses as city_analyses
 from loadwright.plans.cities import loads as city_loads
 from loadwright.plans.clinical import analyses, exports, loads, patterns, reports
 from loadwright.plans.database import transfers
-from loadwright.plans.feeds import fetching, screening
+from loadwright.plans.feeds import collecting, fetching, screening
 from loadwright.plans.search import documents
 from loadwright.plans.training import classifiers, verdicts
 from loadwright.plans.users import audits
@@ -21,11 +21,12 @@ from loadwright.plans.users import loads as user_loads
 from loadwright.session import build_session
 from loadwright.sinks.search_index import SearchCluster
 from loadwright.sources.database import Database
+from loadwright.sources.http import HttpService
 from loadwright.streaming import clinical, ingest, monitors
 
 JOB_MODULES = (
     *(reports, analyses, exports, loads, patterns),
-    *(user_loads, audits, city_loads, city_analyses, screening, fetching),
+    *(user_loads, audits, city_loads, city_analyses, collecting, fetching, screening),
     *(documents, transfers, verdicts, classifiers),
     *(clinical, ingest, monitors),
     *(views, payloads, outputs),
@@ -121,6 +122,7 @@ _OPTION_READING = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "*"},
+    HttpService: {"type": HttpService, "metavar": "URL"},
     Database: {"type": _database, "metavar": "JDBC_URL"},
     SearchCluster: {"type": _search_cluster, "metavar": "HOST,HOST"},
 }

@@ -19,14 +19,15 @@ from loadwright.plans.cities.records import (
     REQUIRED,
     good,
     listings,
+    newest_cities,
     read_once,
     read_screened,
     screen_responses,
 )
 from loadwright.session import cached, together
 from loadwright.sinks.delimited import delimited_export
+from loadwright.sinks.folders import quarantine, quarantine_responses
 from loadwright.sinks.loads import append_with_serial, bulk_load_csv
-from loadwright.sinks.quarantine import quarantine, quarantine_responses
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_for_parsing
 from loadwright.storage import materialize, output_folder
@@ -46,7 +47,7 @@ def city_ingest(
     """
     out = output_folder(spark, out_dir)
     table = Table(spark, f"{out}/cities", CITIES)
-    cities = _newest_cities(spark, data_dir, out, country)
+    cities = newest_cities(spark, data_dir, out, country)
     if cities is None:
         return table.read().limit(0)
     table.replace(cities)
@@ -63,7 +64,7 @@ def city_table_refresh(
     """
     out = output_folder(spark, out_dir)
     table, staging = Table(spark, f"{out}/cities", CITIES), f"{out}/staging/cities"
-    cities = _newest_cities(spark, data_dir, out, country)
+    cities = newest_cities(spark, data_dir, out, country)
     if cities is None:
         return table.read().limit(0)
     delimited_export(encode_array_columns(cities, ["parameters"]), staging, SEPARATOR)
@@ -77,7 +78,7 @@ def city_refresh_all_countries(
     """Rebuild the city table from the last good response for every page of every country."""
     out = output_folder(spark, out_dir)
     with cached(read_screened(spark, data_dir)) as screened:
-        quarantine_responses(screened, f"{out}/quarantine/city_responses")
+        quarantine_responses(screened, out, "city_responses")
         page = ["requested", "page"]
         pages = last_per_key(good(screened), page, ["run_date", "fetched_at", "response_id"])
         numbered = serial_id(listings(pages, *page, "run_date"), [*page, "position"])
@@ -136,21 +137,7 @@ def city_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         accepted = decode_array_columns(lookup(lines, left_out, "file_id", "left_anti"), ["parameters"])
         together(
             spark,
-            lambda: quarantine(bad_lines, f"{out}/quarantine/city_files", ["file_id", "line_no"]),
+            lambda: quarantine(bad_lines, out, "city_files", ["file_id", "line_no"]),
             lambda: append_with_serial(accepted.drop("outcome", "problem"), table, ["file_id", "line_no"]),
         )
     return table.read().drop("file_id")
-
-
-def _newest_cities(
-    spark: SparkSession, data_dir: str, out_dir: str, country: str
-) -> DataFrame | None:
-    """The numbered cities of a country's last day with a good response, if there is such a day."""
-    with cached(read_screened(spark, data_dir).where(F.col("requested") == country)) as screened:
-        quarantine_responses(screened, f"{out_dir}/quarantine/city_responses")
-        newest = good(screened).agg(F.max("run_date")).first()[0]
-        if newest is None:
-            return None
-        of_day = good(screened).where(F.col("run_date") == newest)
-        pages = last_per_key(of_day, ["page"], ["fetched_at", "response_id"])
-        return CITIES.conform(serial_id(listings(pages, "page"), ["page", "position"]))

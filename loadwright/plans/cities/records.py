@@ -4,8 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import first_that_applies
+from loadwright.operators.aggregations import last_per_key
 from loadwright.operators.constraints import TableSpec
 from loadwright.operators.envelopes import USABLE, validate_envelope
+from loadwright.operators.numbering import serial_id
+from loadwright.session import cached
+from loadwright.sinks.folders import quarantine_responses
 from loadwright.sources.datasets import read_for_parsing, read_table
 
 CITY_TYPES = {"city": "string", "country": "string", "count": "int", "parameters": "array<string>"}
@@ -69,3 +73,20 @@ def listings(responses: DataFrame, *kept: str) -> DataFrame:
     listed = responses.select(*kept, F.posexplode("cities").alias("position", "listed"))
     values = [F.col("listed")[name].try_cast(kind).alias(name) for name, kind in CITY_TYPES.items()]
     return listed.select(*kept, "position", *values)
+
+
+def newest_cities(
+    spark: SparkSession, data_dir: str, out_dir: str, country: str
+) -> DataFrame | None:
+    """The numbered cities of a country's last day with a good response, if there is such a day.
+
+    The country's other responses are quarantined if they are not good.
+    """
+    with cached(read_screened(spark, data_dir).where(F.col("requested") == country)) as screened:
+        quarantine_responses(screened, out_dir, "city_responses")
+        newest = good(screened).agg(F.max("run_date")).first()[0]
+        if newest is None:
+            return None
+        of_day = good(screened).where(F.col("run_date") == newest)
+        pages = last_per_key(of_day, ["page"], ["fetched_at", "response_id"])
+        return CITIES.conform(serial_id(listings(pages, "page"), ["page", "position"]))

@@ -12,7 +12,7 @@ from loadwright.operators.records import read_fields, repair_repr_dumps
 from loadwright.plans.clinical.links import catalogued_links, known_pairs, read_patients
 from loadwright.session import cached
 from loadwright.sinks.delimited import csv_export, csv_export_indexed
-from loadwright.sinks.quarantine import quarantine
+from loadwright.sinks.folders import quarantine
 from loadwright.sources.datasets import read_for_parsing, table_scan
 from loadwright.storage import output_folder
 
@@ -64,11 +64,8 @@ def patient_dumps_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None
         "dump_id", "outcome", "results", F.when(unsound, F.col("dump")).alias("dump")
     )
     with cached(repaired):
-        quarantine(
-            repaired.where(unsound).select("dump_id", "dump"),
-            f"{out}/quarantine/patient_dumps",
-            ["dump_id"],
-        )
+        rejects = repaired.where(unsound).select("dump_id", "dump")
+        quarantine(rejects, out, "patient_dumps", ["dump_id"])
         records = explode_results(repaired.select("dump_id", "results"))
         flat = read_fields(
             records.withColumnRenamed("position", "row_index"),

@@ -16,9 +16,10 @@ from loadwright.plans.clinical.links import (
     read_patients,
 )
 from loadwright.sinks.daily import DailyTable, on_days
+from loadwright.sinks.folders import publish
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import SCHEMAS
-from loadwright.storage import materialize, output_folder, publish
+from loadwright.storage import materialize, output_folder
 
 RECORDED_BY_DAY = (
     "day date, patient_id bigint, disease_id bigint, disease_name string, "
@@ -31,7 +32,7 @@ DISEASE_TOTALS = TableSpec(
     {"delivery": "date", "disease_id": "bigint", "added": "bigint", "total": "bigint"}
 )
 
-# 2^14 registers take at most 8 KB and give a standard error of 0.8%.
+# 2^14 registers take at most 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
@@ -49,9 +50,13 @@ def diagnosis_details(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def diagnosis_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the keyless links a gap-free `id` in order of arrival, with nulls last."""
-    order = ["recorded_at", "patient_id", "disease_id", "diagnosed_at"]
-    return serial_id(read_links(spark, data_dir), [F.asc_nulls_last(name) for name in order])
+    """Give the keyless links a gap-free `id` in order of arrival, with nulls last.
+
+    Equal rows are ordered by their place in their file, so any number of copies is shared out evenly.
+    """
+    links = read_links(spark, data_dir).select("*", "_metadata.row_index")
+    order = ["recorded_at", "patient_id", "disease_id", "diagnosed_at", "row_index"]
+    return serial_id(links, [F.asc_nulls_last(name) for name in order]).drop("row_index")
 
 
 def diagnosis_latest_day_load(

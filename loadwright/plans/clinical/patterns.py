@@ -12,7 +12,8 @@ from loadwright.operators.itemsets import frequent_itemsets
 from loadwright.operators.suggestions import suggest_items
 from loadwright.plans.clinical.links import catalogued_links, disease_sets, read_patients
 from loadwright.session import spread
-from loadwright.storage import materialize, output_folder, publish
+from loadwright.sinks.folders import publish
+from loadwright.storage import materialize, output_folder
 
 
 def disease_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

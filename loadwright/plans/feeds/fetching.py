@@ -25,8 +25,8 @@ def http_city_fetch(
     """Ask once for the city list of each day, country and page, and land whatever comes back."""
     responses = _recordings(spark, data_dir, "city_responses", CITY_REQUEST)
     replay = RecordedService(last_per_key(responses, CITY_REQUEST, RECORDING_ORDER), RECORDING_ORDER)
-    path = f"{output_folder(spark, out_dir)}/landed/cities"
-    return land_answers(responses.select(*CITY_REQUEST), service or replay, path).drop("attempts")
+    landed = _land(responses.select(*CITY_REQUEST), service or replay, out_dir, "cities")
+    return landed.drop("attempts")
 
 
 def http_user_fanout(
@@ -35,8 +35,7 @@ def http_user_fanout(
     """Send every run's user requests in parallel, retry failures and land each final answer."""
     responses = _recordings(spark, data_dir, "user_responses", USER_REQUEST)
     replay = RecordedService(responses.distinct(), RECORDING_ORDER)
-    path = f"{output_folder(spark, out_dir)}/landed/users"
-    return land_answers(responses.select(*USER_REQUEST), service or replay, path)
+    return _land(responses.select(*USER_REQUEST), service or replay, out_dir, "users")
 
 
 def fetch_first_pages(
@@ -46,8 +45,7 @@ def fetch_first_pages(
     responses = read_table(spark, data_dir, "city_responses")
     newest = last_per_key(responses.where("page = 1"), ["country"], RECORDING_ORDER)
     replay = RecordedService(newest, RECORDING_ORDER)
-    path = f"{output_folder(spark, out_dir)}/landed/first_pages"
-    return land_answers(responses.select("country"), service or replay, path)
+    return _land(responses.select("country"), service or replay, out_dir, "first_pages")
 
 
 def fetch_users_once(
@@ -57,8 +55,7 @@ def fetch_users_once(
     responses = _recordings(spark, data_dir, "user_responses", USER_REQUEST)
     firsts = first_per_key(responses, USER_REQUEST, RECORDING_ORDER)
     replay = RecordedService(firsts, RECORDING_ORDER)
-    path = f"{output_folder(spark, out_dir)}/landed/first_answers"
-    return land_answers(responses.select(*USER_REQUEST), service or replay, path)
+    return _land(responses.select(*USER_REQUEST), service or replay, out_dir, "first_answers")
 
 
 def live_api_landing(
@@ -91,5 +88,11 @@ def land_both_feeds(
     return answers.groupBy("feed", "status", "succeeded").agg(F.count("*").alias("requests"))
 
 
+def _land(requests: DataFrame, service: Service, out_dir: str | None, name: str) -> DataFrame:
+    """The landed answers without their time, which would differ from replay to replay."""
+    path = f"{output_folder(requests.sparkSession, out_dir)}/landed/{name}"
+    return land_answers(requests, service, path).drop("fetched_at")
+
+
 def _recordings(spark: SparkSession, data_dir: str, table: str, request: list[str]) -> DataFrame:
     return read_table(spark, data_dir, table).select(*request, *RECORDING_ORDER, "status", "body")

@@ -15,8 +15,9 @@ from loadwright.operators.profiling import leaf_profile
 from loadwright.operators.projections import union_batches
 from loadwright.plans.cities.records import REQUIRED
 from loadwright.plans.users.records import USER_PATHS
+from loadwright.sinks.folders import publish
 from loadwright.sources.datasets import read_for_parsing, read_table
-from loadwright.storage import output_folder, publish
+from loadwright.storage import output_folder
 
 # Each feed's name and the table that its responses land in.
 FEEDS = {"users": "user_responses", "cities": "city_responses"}

@@ -22,7 +22,8 @@ from loadwright.operators.joins import lookup
 from loadwright.plans.clinical.links import CATARACT, read_diseases, read_links, read_patients
 from loadwright.plans.training.verdicts import ACCURACY_GATE
 from loadwright.session import together
-from loadwright.storage import materialize, output_folder, publish
+from loadwright.sinks.folders import publish
+from loadwright.storage import materialize, output_folder
 
 HELD_OUT_EVERY = 5
 

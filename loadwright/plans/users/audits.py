@@ -13,8 +13,9 @@ from loadwright.operators.key_summary import screen_keys, summarize_keys
 from loadwright.operators.projections import union_batches
 from loadwright.operators.records import read_fields
 from loadwright.plans.users.records import USER_COLUMNS, read_screened, yielded
+from loadwright.sinks.folders import publish
 from loadwright.sources.datasets import read_for_parsing, read_table
-from loadwright.storage import materialize, output_folder, publish
+from loadwright.storage import materialize, output_folder
 
 # Everything that the service has ever sent in a record, except for the password.
 RECORD_FIELDS = {

@@ -25,11 +25,11 @@ from loadwright.plans.users.records import (
 from loadwright.session import cached, together
 from loadwright.sinks.daily import DailyTable, daily_backfill
 from loadwright.sinks.delimited import delimited_export
+from loadwright.sinks.folders import publish, quarantine, quarantine_responses
 from loadwright.sinks.loads import bulk_load_csv, keyed_append, merge_by_order
-from loadwright.sinks.quarantine import quarantine, quarantine_responses
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_table
-from loadwright.storage import materialize, output_folder, publish
+from loadwright.storage import materialize, output_folder
 
 USERS_BY_DAY = f"response_id bigint, day date, {PLAIN_USERS.schema}"
 
@@ -76,7 +76,7 @@ def user_ingest_fanout(spark: SparkSession, data_dir: str, out_dir: str | None =
     incomplete = runs.where(~complete).select("run_id", "missing_slots")
     together(
         spark,
-        lambda: quarantine(incomplete, f"{out}/quarantine/incomplete_runs", ["run_id"]),
+        lambda: quarantine(incomplete, out, "incomplete_runs", ["run_id"]),
         lambda: keyed_append(runs.where(complete).select(F.inline("users")), table, "skip", FETCH_ORDER),
     )
     return table.read().where("run_id is not null").select("run_id", "slot", *USER_COLUMNS)
@@ -188,6 +188,6 @@ def _prepare_load(screened: DataFrame, data_dir: str, out_dir: str) -> Table:
     table, _ = together(
         spark,
         lambda: open_user_table(spark, data_dir, out_dir),
-        lambda: quarantine_responses(screened, f"{out_dir}/quarantine/user_responses"),
+        lambda: quarantine_responses(screened, out_dir, "user_responses"),
     )
     return table

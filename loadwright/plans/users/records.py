@@ -7,8 +7,8 @@ from loadwright.functions.columns import first_that_applies
 from loadwright.functions.typed_json import record_type
 from loadwright.operators.constraints import TableSpec
 from loadwright.operators.envelopes import first_result, validate_envelope
+from loadwright.sinks.folders import quarantine
 from loadwright.sinks.loads import ensure_table
-from loadwright.sinks.quarantine import quarantine
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_for_parsing, read_table
 
@@ -79,7 +79,7 @@ def quarantine_skipped(offered: DataFrame, loaded: DataFrame, out_dir: str) -> N
         .distinct()
         .join(loaded, "response_id", "left_anti")
     )
-    quarantine(skipped, f"{out_dir}/quarantine/repeated_emails", ["response_id"])
+    quarantine(skipped, out_dir, "repeated_emails", ["response_id"])
 
 
 def gather_runs(screened: DataFrame) -> DataFrame:

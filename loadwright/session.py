@@ -13,6 +13,9 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# A table this small is broadcast even in a session that has automatic broadcasts switched off.
+TINY_BYTES = 64 << 10
+
 # Below the first size a shuffle costs more than it saves; above the second, files split anyway.
 _WORTH_SPREADING = range(256 << 10, 1 << 30)
 
@@ -65,7 +68,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_broadcast(scan: DataFrame) -> bool:
     """Whether stored rows are within the size that the session allows to send to every executor."""
     settings = scan.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(scan) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(scan) <= max(settings.autoBroadcastJoinThreshold(), TINY_BYTES)
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_copies: ContextVar[list | None] = ContextVar("scoped_copies", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may do without one."""
@@ -36,21 +39,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and continue from the written copy.
 
     This cuts lineage in a way that outlives executors, pins values that a recomputation could
-    change, and gives the optimizer a true size. The copy is removed when the application ends.
+    change, and gives the optimizer a true size. The copy is removed when the application ends, or
+    with the enclosing `short_lived_copies`.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "intermediate")
-    file_system, location = _locate(spark, folder)
-    rows.write.parquet(folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as the Parquet output at `path`, replacing an earlier run's, and read it back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(spark, f"{shared_root(spark)}/loadwright", "intermediate")
+    rows.write.parquet(folder.path)
+    if (scope := _scoped_copies.get()) is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove what a block materializes as soon as it ends, so that a long stream piles nothing up."""
+    copies = []
+    token = _scoped_copies.set(copies)
+    try:
+        yield
+    finally:
+        _scoped_copies.reset(token)
+        for folder in copies:
+            folder.remove()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -103,6 +115,10 @@ class OwnFolder:
         file_system, location = _locate(self._spark, self.path)
         file_system.delete(location, True)
 
+    def remove_on_exit(self) -> None:
+        file_system, location = _locate(self._spark, self.path)
+        file_system.deleteOnExit(location)
+
 
 def _glob(spark: SparkSession, pattern: str) -> list:
     file_system, location = _locate(spark, pattern)

@@ -18,7 +18,7 @@ from loadwright.sinks.search_index import DOCUMENTS_PER_FILE, bulk_entries, bulk
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_stream
 from loadwright.storage import output_folder
-from loadwright.streaming.runner import catch_up
+from loadwright.streaming.runner import SMALL_STATE, catch_up
 
 # The row of unknown diseases has a null id, so the report has no key in the SQL sense.
 DISEASE_REPORT = TableSpec(
@@ -53,7 +53,7 @@ def disease_counts_stream(
         totals = [F.sum("diagnoses").alias("diagnoses"), F.max("last_recorded_at").alias("last_recorded_at")]
         report.replace(total_by_dimension(subtotals, diseases, "disease_id", *totals))
 
-    catch_up(counts, f"{out}/progress/disease_report", republish, mode="complete")
+    catch_up(counts, f"{out}/progress/disease_report", republish, "complete", SMALL_STATE)
     return report.read()
 
 

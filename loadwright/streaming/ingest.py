@@ -6,8 +6,8 @@ from loadwright.operators.constraints import TableSpec
 from loadwright.plans.cities import records as cities
 from loadwright.plans.users import records as users
 from loadwright.session import cached, spread
+from loadwright.sinks.folders import quarantine_responses
 from loadwright.sinks.loads import merge_by_order
-from loadwright.sinks.quarantine import quarantine_responses
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_stream
 from loadwright.storage import output_folder
@@ -33,7 +33,7 @@ def user_ingest_stream(
 
     def load_batch(responses: DataFrame, _: int) -> None:
         with cached(users.screen_responses(spread(responses))) as screened:
-            quarantine_responses(screened, f"{out}/quarantine/user_responses")
+            quarantine_responses(screened, out, "user_responses")
             merge_by_order(users.yielded(screened), table, ["landed_at", "response_id"], keep="first")
 
     landed = read_stream(spark, data_dir, "user_responses", files_per_batch)
@@ -50,7 +50,7 @@ def city_latest_stream(
 
     def load_batch(responses: DataFrame, _: int) -> None:
         with cached(cities.screen_responses(spread(responses))) as screened:
-            quarantine_responses(screened, f"{out}/quarantine/city_responses")
+            quarantine_responses(screened, out, "city_responses")
             listed = cities.listings(cities.good(screened), "fetched_at", "response_id")
             merge_by_order(listed, table, cities.RECENCY, keep="last")
 

@@ -13,7 +13,7 @@ from loadwright.sinks.loads import add_counts
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_stream
 from loadwright.storage import materialize, output_folder
-from loadwright.streaming.runner import catch_up
+from loadwright.streaming.runner import LARGE_STATE, catch_up
 
 MODELS_PER_RUN = 3
 
@@ -71,7 +71,7 @@ def model_verdict_stream(
     def store(changed: DataFrame, _: int) -> None:
         table.upsert(changed, check_key=False)
 
-    catch_up(runs, f"{out}/progress/run_verdicts", store)
+    catch_up(runs, f"{out}/progress/run_verdicts", store, settings=LARGE_STATE)
     return table.read()
 
 

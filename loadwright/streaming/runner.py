@@ -1,39 +1,45 @@
 """Running a stream until it has caught up."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from loadwright.session import overriding
 from loadwright.sinks.loads import keyed_append
 from loadwright.sinks.tables import Table
+from loadwright.storage import short_lived_copies
 
-# State that grows with the number of keys belongs on the executors' disks, not on their heaps.
-_STATE_ON_DISK = {
+# State that grows with the data belongs on the executors' disks, not on their heaps.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# State the size of a catalogue needs few stores. Each one costs a file per batch, even when empty.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def catch_up(
     stream: DataFrame,
     checkpoint: str,
     apply: Callable[[DataFrame, int], object],
     mode: str = "update",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand each micro-batch's output to `apply`, with the batch's number.
 
-    After a stop the last batch is handed over again, so `apply` must be safe to repeat.
+    After a stop the last batch is handed over again, so `apply` must be safe to repeat. The
+    `settings` hold for this stream only.
     """
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .foreachBatch(apply)
+        .foreachBatch(short_lived_copies()(apply))
     )
-    with overriding(stream.sparkSession, _STATE_ON_DISK):
+    with overriding(stream.sparkSession, settings or {}):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -33,12 +33,13 @@ from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
-def distributed(spark):
+def distributed(spark, monkeypatch):
     """The session with nothing broadcast and no partitions merged, as if the rows were many."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
+    monkeypatch.setattr("loadwright.session.TINY_BYTES", -1)
     with overriding(spark, settings):
         yield spark
 

@@ -103,7 +103,9 @@ def _plain_type(parameter: inspect.Parameter):
 
 def _database(url: str) -> Database:
     """Logins come from the environment, so that they show up in no process list."""
-    login = {name: os.getenv(f"LOADWRIGHT_DATABASE_{name.upper()}") for name in ("user", "password")}
+    login = {
+        name: os.getenv(f"LOADWRIGHT_DATABASE_{name.upper()}") for name in ("user", "password")
+    }
     return Database(url, {name: value for name, value in login.items() if value})
 
 

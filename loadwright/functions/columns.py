@@ -32,6 +32,11 @@ def first_that_applies(cases: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(condition, name) for name, condition in cases.items()])
 
 
+def without_quotes(text: Column) -> Column:
+    """Text without its first and last character."""
+    return text.substr(F.lit(2), F.length(text) - 2)
+
+
 def hour_start(moment: Column) -> Column:
     """Truncate a zoneless timestamp to its hour without passing through the session's zone."""
     return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))

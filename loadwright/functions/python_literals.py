@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import bind
+from loadwright.functions.columns import bind, without_quotes
 
 # Python's keywords and their JSON spelling.
 _KEYWORDS = {"None": "null", "True": "true", "False": "false"}
@@ -58,7 +58,7 @@ def literal_to_json(literal: Column) -> Column:
 
 
 def _json_string(token: Column) -> Column:
-    pieces = F.regexp_extract_all(token.substr(F.lit(2), F.length(token) - 2), F.lit(_STRING_PIECE), 0)
+    pieces = F.regexp_extract_all(without_quotes(token), F.lit(_STRING_PIECE), 0)
     return F.concat(F.lit('"'), F.array_join(F.transform(pieces, _json_piece), ""), F.lit('"'))
 
 

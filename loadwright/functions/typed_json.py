@@ -42,7 +42,10 @@ def record_type(paths: Iterable[str], leaf: str) -> str:
     for path in paths:
         name, _, rest = path.partition(".")
         below[name] += [rest] if rest else []
-    parts = [f"{quoted(name)}: {record_type(rest, leaf) if rest else leaf}" for name, rest in below.items()]
+    parts = [
+        f"{quoted(name)}: {record_type(rest, leaf) if rest else leaf}"
+        for name, rest in below.items()
+    ]
     return f"struct<{', '.join(parts)}>"
 
 
@@ -55,7 +58,8 @@ def parse_conforming(text: Column, kind: StructType) -> Column:
 
     def if_certain(parsed: Column) -> Column:
         value, seal = (F.get(parsed["sealed pair"], nth) for nth in (0, 1))
-        return F.when(parsed["fault"].isNull() & seal["seal intact"] & ~_doubtful(value, kind), value)
+        complete = parsed["fault"].isNull() & seal["seal intact"]
+        return F.when(complete & ~_doubtful(value, kind), value)
 
     return bind(F.from_json(sealed, wrapper, _STANDARD_JSON), if_certain)
 
@@ -81,9 +85,9 @@ def _doubtful(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return _any(_doubtful(value[part.name], part.dataType) for part in kind)
     if isinstance(kind, ArrayType):
-        return F.exists(value, lambda element: _doubtful(element, kind.elementType)).eqNullSafe(True)
+        return value.isNotNull() & F.exists(value, lambda item: _doubtful(item, kind.elementType))
     if isinstance(kind, StringType):
-        return value.rlike(_OTHER_JSON).eqNullSafe(True)
+        return value.isNotNull() & value.rlike(_OTHER_JSON)
     return F.lit(False)
 
 

@@ -1,4 +1,4 @@
-"""Grouped reductions. All of them combine rows before the shuffle, so hot keys cost nothing extra."""
+"""Grouped reductions. Rows are combined before the shuffle, so a hot key costs nothing extra."""
 
 from collections.abc import Callable, Mapping, Sequence
 

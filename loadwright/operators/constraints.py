@@ -58,7 +58,7 @@ def check_primary_key(
 ) -> DataFrame:
     """The keys that are `incoming` more than once or `already_stored` in the keyed `existing`."""
     counts = rows.groupBy(*key).agg(F.count("*").alias("incoming"))
-    return mark_stored(counts, key, existing).where((F.col("incoming") > 1) | F.col("already_stored"))
+    return mark_stored(counts, key, existing).where("incoming > 1 or already_stored")
 
 
 def mark_stored(rows: DataFrame, key: Sequence[str], existing: DataFrame | None) -> DataFrame:

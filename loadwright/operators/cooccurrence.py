@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Basket entries that a task multiplies at a time, and subtotals that it holds before passing them on.
+# Basket entries that a task multiplies at a time, and the most subtotals that it holds back.
 ENTRIES_PER_BLOCK = 4_000_000
 
 
@@ -68,4 +68,5 @@ def _product_rows(items: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         rest = np.repeat(starts - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
         histogram = np.bincount(codes[rest] - code)
         partners = np.flatnonzero(histogram)
-        yield np.full(len(partners), vocabulary[code]), vocabulary[partners + code], histogram[partners]
+        item = np.full(len(partners), vocabulary[code])
+        yield item, vocabulary[partners + code], histogram[partners]

@@ -41,7 +41,8 @@ def first_result(envelopes: DataFrame, strict: bool = False) -> DataFrame:
 
 def explode_results(envelopes: DataFrame) -> DataFrame:
     """One row per element of `results`, with its `position` from 0 and the `record` itself."""
-    return envelopes.select("*", F.posexplode("results").alias("position", "record")).drop("results")
+    element = F.posexplode("results").alias("position", "record")
+    return envelopes.select("*", element).drop("results")
 
 
 @cache

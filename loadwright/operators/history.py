@@ -52,8 +52,9 @@ def _stitch_slices(changes: DataFrame, key: str, time: str) -> DataFrame:
         F.max_by("_state", PLACE).alias("_last_state"),
     )
     forward = Window.partitionBy(key).orderBy(RANGE)
+    backward = Window.partitionBy(key).orderBy(F.desc(RANGE))
     before = forward.rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(key).orderBy(F.desc(RANGE)).rowsBetween(Window.unboundedPreceding, -1)
+    after = backward.rowsBetween(Window.unboundedPreceding, -1)
     carried = F.lag("_last_state").over(forward).eqNullSafe(F.col("_head._state"))
     opening = F.when(F.col("_carried") == 1, F.col("_head._until")).otherwise(F.col("_head._from"))
     opened = F.col("_changes") - F.col("_carried")

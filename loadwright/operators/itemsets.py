@@ -82,7 +82,7 @@ def _count_candidates(
             part = slice(start, start + _CANDIDATES_AT_ONCE)
             shared = np.bitwise_and.reduce(bitmaps[codes[part].T])
             counts[part] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-    lists = pa.FixedSizeListArray.from_arrays(sets.ravel(), sets.shape[1]).cast(pa.list_(pa.int64()))
+    lists = pa.ListArray.from_arrays(np.arange(len(sets) + 1) * sets.shape[1], sets.ravel())
     yield pa.record_batch({"items": lists, "baskets": counts}).filter(pa.array(counts > 0))
 
 

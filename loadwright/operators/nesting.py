@@ -23,8 +23,8 @@ def nest_as_json(
     crowded, is_crowded = hot_keys(children, key), F.col(key) == F.col("_hot_key")
 
     def nested(side: str, texts: DataFrame) -> DataFrame:
-        array = F.concat(F.lit("["), element, F.lit("]"))
-        return parents.join(crowded, is_crowded, side).join(texts, key, "left").withColumn(element, array)
+        joined = parents.join(crowded, is_crowded, side).join(texts, key, "left")
+        return joined.withColumn(element, F.concat(F.lit("["), element, F.lit("]")))
 
     few = children.join(crowded, is_crowded, "left_anti")
     ordinary = nested("left_anti", few.groupBy(key).agg(_joined_in_order(element, order)))

@@ -85,7 +85,7 @@ def number_within(rows: DataFrame, group: str, order_by: Order, name: str) -> Da
 
 
 def _total_before_range(ranged: DataFrame, amount: Column) -> Column:
-    """The sum of `amount` over all earlier ranges. One number per shuffle partition is collected."""
+    """The sum of `amount` over all earlier ranges. One number per range is collected."""
     subtotals = dict(ranged.groupBy(RANGE).agg(F.sum(amount)).collect())
     in_order = [subtotals.get(number, 0) for number in range(max(subtotals, default=0))]
     return integer_list(accumulate(in_order, initial=0))[F.col(RANGE)]

@@ -24,7 +24,9 @@ def leaf_profile(records: DataFrame, group_by: Sequence[str], day: str) -> DataF
         F.max("last_day").alias("last_day"),
     ]
     nodes = (
-        records.withColumns({"occurrences": F.lit(1), "first_day": F.col(day), "last_day": F.col(day)})
+        records.withColumns(
+            {"occurrences": F.lit(1), "first_day": F.col(day), "last_day": F.col(day)}
+        )
         .groupBy(*group_by, F.schema_of_variant("record").alias("shape"))
         .agg(F.first("record").alias("value"), *totals)
         .drop("shape")

@@ -48,7 +48,9 @@ def decode_array_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: from_array_literal(named(name)) for name in columns})
 
 
-def repair_repr_dumps(dumps: DataFrame, column: str = "dump", paths: Iterable[str] = ()) -> DataFrame:
+def repair_repr_dumps(
+    dumps: DataFrame, column: str = "dump", paths: Iterable[str] = ()
+) -> DataFrame:
     """Recover the records of printed query results, whatever their columns.
 
     Adds `outcome` (repaired, no_rows or unreadable) and, for repaired dumps, their strict `json`

@@ -48,8 +48,8 @@ def suggest_items(
         shares /= frequency[:, None] + PRIOR_BASKETS
         # An item rules itself out for every basket that holds it.
         shares[band, band - start] = -np.inf
-        model = spark.sparkContext.broadcast((vocabulary, vocabulary[band], shares.astype(np.float32)))
-        scorer = partial(_best_of_band, model=model, count=count)
+        model = (vocabulary, vocabulary[band], shares.astype(np.float32))
+        scorer = partial(_best_of_band, model=spark.sparkContext.broadcast(model), count=count)
         best.append(baskets.select(key, items).mapInArrow(scorer, schema))
     ranked = union_batches(*best)
     if len(vocabulary) > width:

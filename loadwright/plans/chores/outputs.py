@@ -42,7 +42,8 @@ def export_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "model_metrics"
 ) -> DataFrame:
     """Publish an input table as CSV with a header."""
-    return csv_export(table_scan(spark, data_dir, table), f"{output_folder(spark, out_dir)}/{table}")
+    path = f"{output_folder(spark, out_dir)}/{table}"
+    return csv_export(table_scan(spark, data_dir, table), path)
 
 
 def export_connection_list(
@@ -79,7 +80,8 @@ def index_run_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write each training run's verdict as a search document under the run's id."""
     docs = rows_to_json(verdicts.model_run_verdicts(spark, data_dir))
     path = f"{output_folder(spark, out_dir)}/bulk/verdicts"
-    return bulk_export(docs.withColumnRenamed("run_id", "doc_id"), path, "verdicts").drop("doc_type")
+    written = bulk_export(docs.withColumnRenamed("run_id", "doc_id"), path, "verdicts")
+    return written.drop("doc_type")
 
 
 def create_user_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

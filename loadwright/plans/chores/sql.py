@@ -66,7 +66,9 @@ MODEL_DAY_VERDICTS = """
     from model_metrics group by model, day
 """
 
-NUMBERED_USERS = "select row_number() over (order by email) as id, email, username from stored_users"
+NUMBERED_USERS = """
+    select row_number() over (order by email) as id, email, username from stored_users
+"""
 
 NEWEST_DIAGNOSES = """
     select row_number() over (order by recorded_at desc nulls last, patient_id desc nulls last,

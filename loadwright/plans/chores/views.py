@@ -69,7 +69,9 @@ def named_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     links = read_links(spark, data_dir)
     patients = read_patients(spark, data_dir, F.col("name").alias("patient_name"))
     dimensions = [(patients, "patient_id"), (read_diseases(spark, data_dir), "disease_id")]
-    return bridge_left_join(links, dimensions).select(*links.columns, "disease_name", "patient_name")
+    return bridge_left_join(links, dimensions).select(
+        *links.columns, "disease_name", "patient_name"
+    )
 
 
 def clinical_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ def city_records_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each day's full refresh adds, removes and changes against the refresh before it.
 
-    Each listing counts as the new state of its own day and as the old state of the next, so a single
-    grouping compares all days at once.
+    Each listing counts as the new state of its own day and as the old state of the next, so a
+    single grouping compares all days at once.
     """
     run_dates = read_table(spark, data_dir, "city_responses").select("run_date").distinct()
     days = sorted(row.run_date for row in run_dates.collect())

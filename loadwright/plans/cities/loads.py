@@ -11,7 +11,7 @@ from loadwright.functions.delimited_lines import split_fields, strict_int
 from loadwright.operators.aggregations import last_per_key
 from loadwright.operators.joins import lookup
 from loadwright.operators.numbering import serial_id
-from loadwright.operators.projections import compute_once
+from loadwright.operators.projections import compute_once, union_batches
 from loadwright.operators.records import decode_array_columns, encode_array_columns
 from loadwright.plans.cities.records import (
     CITIES,
@@ -24,7 +24,7 @@ from loadwright.plans.cities.records import (
     read_screened,
     screen_responses,
 )
-from loadwright.session import cached, together
+from loadwright.session import cached
 from loadwright.sinks.delimited import delimited_export
 from loadwright.sinks.folders import quarantine, quarantine_responses
 from loadwright.sinks.loads import append_with_serial, bulk_load_csv
@@ -34,6 +34,8 @@ from loadwright.storage import materialize, output_folder
 
 SEPARATOR = ";"
 
+LINE = ("file_id", "line_no")
+
 DATED_CITIES = replace(CITIES, columns=CITIES.columns | {"run_date": "date"})
 DELIVERED_CITIES = replace(CITIES, columns=CITIES.columns | {"file_id": "bigint"})
 
@@ -87,7 +89,9 @@ def city_refresh_all_countries(
     return table.read()
 
 
-def city_staging_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def city_staging_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the cities of all good responses as staging files, and return what those hold."""
     cities = listings(good(screen_responses(read_once(spark, data_dir)))).select(*CITY_COLUMNS)
     path = f"{output_folder(spark, out_dir)}/staging/all_cities"
@@ -108,7 +112,7 @@ def staging_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
             "ok": F.lit(True),
         }
     )
-    judged = compute_once(split, {"number": strict_int(texts["count"])}).withColumn("outcome", outcome)
+    judged = split.withColumn("number", strict_int(texts["count"])).withColumn("outcome", outcome)
     values = texts | {"count": F.col("number")}
     return judged.select(
         "file_id",
@@ -132,12 +136,10 @@ def city_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         )
     )
     with cached(staging_file_scan(spark, data_dir).withColumn("problem", problem)) as lines:
-        bad_lines = lines.where("problem is not null").select("file_id", "line_no", "problem")
-        left_out = materialize(bad_lines.select("file_id").union(table.read().select("file_id")).distinct())
-        accepted = decode_array_columns(lookup(lines, left_out, "file_id", "left_anti"), ["parameters"])
-        together(
-            spark,
-            lambda: quarantine(bad_lines, out, "city_files", ["file_id", "line_no"]),
-            lambda: append_with_serial(accepted.drop("outcome", "problem"), table, ["file_id", "line_no"]),
-        )
+        bad_lines = lines.where("problem is not null").select(*LINE, "problem")
+        quarantine(bad_lines, out, "city_files", LINE)
+        bad_or_loaded = union_batches(bad_lines, table.read()).select("file_id").distinct()
+        accepted = lookup(lines, materialize(bad_or_loaded), "file_id", "left_anti")
+        cities = decode_array_columns(accepted.select(*LINE, *CITY_COLUMNS), ["parameters"])
+        append_with_serial(cities, table, LINE)
     return table.read().drop("file_id")

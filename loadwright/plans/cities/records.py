@@ -59,7 +59,7 @@ def good(screened: DataFrame) -> DataFrame:
 
 
 def read_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The responses without redeliveries. Copies go before parsing, as bodies are the smaller form."""
+    """The responses without redeliveries. Bodies are smaller before parsing than after."""
     return read_table(spark, data_dir, "city_responses").distinct()
 
 

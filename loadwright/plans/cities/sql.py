@@ -49,7 +49,8 @@ CITY_TABLE_REFRESH = f"""
     {WITH_GOOD},
     pages as (
         select * from good
-        where requested = 'PT' and run_date = (select max(run_date) from good where requested = 'PT')
+        where requested = 'PT'
+            and run_date = (select max(run_date) from good where requested = 'PT')
         qualify row_number() over (partition by page order by fetched_at desc, response_id desc) = 1
     )
     select row_number() over (order by page, position) as id, {CITY}

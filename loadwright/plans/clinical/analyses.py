@@ -80,8 +80,9 @@ def diagnosis_geography_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("country", "sex")
         .agg(F.sum("count").alias("diagnoses"), F.count("patient_id").alias("patients"))
     )
+    countries = read_table(spark, data_dir, "countries")
     return (
-        finest.join(read_table(spark, data_dir, "countries"), F.col("country") == F.col("iso"), "left")
+        finest.join(countries, F.col("country") == F.col("iso"), "left")
         .rollup("continent", "iso", "sex")
         .agg(
             (3 - F.bit_count(F.grouping_id())).alias("level"),
@@ -111,12 +112,9 @@ def disease_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     timeline = Window.partitionBy("disease_id").orderBy("week_start")
     follows_directly = F.lag("week_start").over(timeline) == F.date_sub("week_start", 7)
-    return weeks.withColumns(
-        {
-            "previous_week": F.when(follows_directly, F.lag("diagnoses").over(timeline)).otherwise(0),
-            "running_total": F.sum("diagnoses").over(timeline),
-        }
-    )
+    previous_week = F.when(follows_directly, F.lag("diagnoses").over(timeline)).otherwise(0)
+    running_total = F.sum("diagnoses").over(timeline)
+    return weeks.withColumns({"previous_week": previous_week, "running_total": running_total})
 
 
 def disease_patient_samples(

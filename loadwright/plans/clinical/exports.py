@@ -41,7 +41,9 @@ def patient_sample_export(
     return _with_plain_names(csv_export(flatten_records(sample), path))
 
 
-def patient_full_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def patient_full_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish all patients as flat CSV files with one gap-free row index across them."""
     patients = flatten_records(table_scan(spark, data_dir, "patient"))
     path = f"{output_folder(spark, out_dir)}/patients"
@@ -55,7 +57,9 @@ def dump_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select("dump_id", "outcome", records.alias("records"), "json")
 
 
-def patient_dumps_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def patient_dumps_to_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Turn printed dumps of patients into a flat, indexed CSV, quarantining the unsound ones."""
     out = output_folder(spark, out_dir)
     unsound = F.col("outcome") == "unreadable"

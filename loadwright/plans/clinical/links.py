@@ -41,7 +41,7 @@ def catalogued_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def known_pairs(links: DataFrame, patients: DataFrame) -> DataFrame:
-    """The distinct pairs among catalogued links whose patient exists, with the patient's columns."""
+    """The distinct pairs in catalogued links whose patient exists, with the patient's columns."""
     return links.select("patient_id", "disease_id").distinct().join(patients, "patient_id")
 
 

@@ -52,7 +52,7 @@ def diagnosis_details(spark: SparkSession, data_dir: str, out_dir: str | None =
 def diagnosis_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the keyless links a gap-free `id` in order of arrival, with nulls last.
 
-    Equal rows are ordered by their place in their file, so any number of copies is shared out evenly.
+    Equal rows are ordered by their place in their file, so that many copies are shared out evenly.
     """
     links = read_links(spark, data_dir).select("*", "_metadata.row_index")
     order = ["recorded_at", "patient_id", "disease_id", "diagnosed_at", "row_index"]
@@ -72,8 +72,8 @@ def diagnosis_latest_day_load(
     as_of = as_of or links.agg(F.max("recorded_at").cast("date")).first()[0]
     if as_of:
         due = target.due_days(date.min, as_of, catchup=False)
-        named_links = lookup(on_days(links, "recorded_at", due), read_diseases(spark, data_dir), "disease_id")
-        target.write_days(named_links)
+        recorded = on_days(links, "recorded_at", due)
+        target.write_days(lookup(recorded, read_diseases(spark, data_dir), "disease_id"))
     return target.read()
 
 

@@ -23,7 +23,8 @@ def disease_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         "disease_a", "disease_b", "patients"
     )
     own = counts.where("disease_a = disease_b").drop("disease_b")
-    lift = F.col("patients") * float(sets.count()) / (F.col("with_a").cast("double") * F.col("with_b"))
+    product = F.col("with_a").cast("double") * F.col("with_b")
+    lift = F.col("patients") * float(sets.count()) / product
     return (
         counts.where("disease_a < disease_b")
         .join(own.toDF("disease_a", "with_a"), "disease_a")
@@ -60,9 +61,10 @@ def patient_segments(
 def next_diagnosis_suggestions(
     spark: SparkSession, data_dir: str, cutoff: date = date(2020, 3, 1), count: int = 5
 ) -> DataFrame:
-    """Suggest each patient's likeliest new diseases, learning only from diagnoses before `cutoff`."""
+    """Suggest each patient's likeliest new diseases, from the diagnoses before `cutoff`."""
     earlier = F.col("diagnosed_at") < F.lit(cutoff).cast("timestamp_ntz")
-    history = disease_sets(catalogued_links(spark, data_dir).where(earlier), read_patients(spark, data_dir))
+    links = catalogued_links(spark, data_dir).where(earlier)
+    history = disease_sets(links, read_patients(spark, data_dir))
     suggested = suggest_items(spread(materialize(history)), "patient_id", "disease_ids", count)
     return suggested.withColumnRenamed("item", "disease_id")
 

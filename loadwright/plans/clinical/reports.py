@@ -59,10 +59,13 @@ def disease_by_sex(spark: SparkSession, data_dir: str, disease: str = CATARACT)
 
 def countries_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the country table as CSV without its technical columns."""
-    return csv_export(_public_countries(spark, data_dir), f"{output_folder(spark, out_dir)}/data_countries")
+    path = f"{output_folder(spark, out_dir)}/data_countries"
+    return csv_export(_public_countries(spark, data_dir), path)
 
 
-def clinical_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clinical_reports_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the cataract, disease and country reports, and account for what the files hold.
 
     Every run writes all three anew, so running again after a stop completes them.

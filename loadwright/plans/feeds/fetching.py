@@ -24,7 +24,8 @@ def http_city_fetch(
 ) -> DataFrame:
     """Ask once for the city list of each day, country and page, and land whatever comes back."""
     responses = _recordings(spark, data_dir, "city_responses", CITY_REQUEST)
-    replay = RecordedService(last_per_key(responses, CITY_REQUEST, RECORDING_ORDER), RECORDING_ORDER)
+    newest = last_per_key(responses, CITY_REQUEST, RECORDING_ORDER)
+    replay = RecordedService(newest, RECORDING_ORDER)
     landed = _land(responses.select(*CITY_REQUEST), service or replay, out_dir, "cities")
     return landed.drop("attempts")
 
@@ -83,7 +84,8 @@ def land_both_feeds(
         lambda: http_city_fetch(spark, data_dir, out_dir, cities),
     )
     answers = union_batches(
-        user_answers.withColumn("feed", F.lit("users")), city_answers.withColumn("feed", F.lit("cities"))
+        user_answers.withColumn("feed", F.lit("users")),
+        city_answers.withColumn("feed", F.lit("cities")),
     )
     return answers.groupBy("feed", "status", "succeeded").agg(F.count("*").alias("requests"))
 

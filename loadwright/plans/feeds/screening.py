@@ -25,7 +25,9 @@ FEEDS = {"users": "user_responses", "cities": "city_responses"}
 _KEPT = ("response_id", "fetched_at", "status", "body")
 
 
-def envelope_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def envelope_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Classify every response by whether its envelope can be used.
 
     One write sorts the responses, with their outcome and raw body, into an accepted and a
@@ -50,15 +52,11 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def findings(feed: str, paths: dict[str, str], candidates: Callable) -> DataFrame:
-        def presence(record: Column) -> Column:
-            values = {name: reduce(getitem, path.split("."), record) for name, path in paths.items()}
-            return F.struct(*[F.when(~is_missing(value), True).alias(name) for name, value in values.items()])
-
         responses = read_for_parsing(spark, data_dir, FEEDS[feed])
         flags = (
             validate_envelope(responses, record_type(paths.values(), "variant"))
             .where("outcome = 'ok'")
-            .select("response_id", F.transform("results", presence).alias("results"))
+            .select("response_id", _presence(paths).alias("results"))
             .distinct()
         )
         found = check_not_null(candidates(flags).select("record.*"), list(paths))
@@ -77,6 +75,18 @@ def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaf_profile(dated, ["feed"], "day")
 
 
+def _presence(paths: dict[str, str]) -> Column:
+    """Each record of `results` as a flat struct: true where a path holds a value, else null."""
+
+    def flag(record: Column, path: str) -> Column:
+        return F.when(~is_missing(reduce(getitem, path.split("."), record)), True)
+
+    return F.transform(
+        "results",
+        lambda record: F.struct(*[flag(record, path).alias(name) for name, path in paths.items()]),
+    )
+
+
 def _responses(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
     """The feeds' responses without redeliveries."""
     responses = [

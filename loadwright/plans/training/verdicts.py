@@ -14,9 +14,12 @@ PERCENTS = (5, 25, 50, 75, 95)
 QUANTILE_ACCURACY = 4000
 
 
-def model_run_verdicts(spark: SparkSession, data_dir: str, gate: float = ACCURACY_GATE) -> DataFrame:
+def model_run_verdicts(
+    spark: SparkSession, data_dir: str, gate: float = ACCURACY_GATE
+) -> DataFrame:
     """Judge every run: accurate if any of its scores is strictly above the gate."""
-    return threshold_gate(read_table(spark, data_dir, "model_metrics"), ["run_id"], "accuracy", gate)
+    scores = read_table(spark, data_dir, "model_metrics")
+    return threshold_gate(scores, ["run_id"], "accuracy", gate)
 
 
 def best_model_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,9 @@ def best_model_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_daily_summary(spark: SparkSession, data_dir: str, gate: float = ACCURACY_GATE) -> DataFrame:
+def model_daily_summary(
+    spark: SparkSession, data_dir: str, gate: float = ACCURACY_GATE
+) -> DataFrame:
     """Count the runs that began on each day, those that pass, and their share over seven days.
 
     Each day's counts are handed to the six days after it, which needs no window over all days.
@@ -54,7 +59,9 @@ def model_daily_summary(spark: SparkSession, data_dir: str, gate: float = ACCURA
             F.bool_or(passes(F.col("accuracy"), gate)).alias("accurate"),
         )
     )
-    days = runs.groupBy("begun").agg(F.count("*").alias("all"), F.count_if("accurate").alias("good"))
+    days = runs.groupBy("begun").agg(
+        F.count("*").alias("all"), F.count_if("accurate").alias("good")
+    )
     own = F.col("day") == F.col("begun")
     return (
         days.withColumn("day", F.explode(F.array(*[F.date_add("begun", n) for n in range(7)])))
@@ -71,19 +78,14 @@ def model_daily_summary(spark: SparkSession, data_dir: str, gate: float = ACCURA
 def accuracy_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each model's score distribution from summaries that merge across tasks."""
     shares = [percent / 100 for percent in PERCENTS]
+    quantiles = F.percentile_approx("accuracy", shares, QUANTILE_ACCURACY)
+    by_percent = F.map_from_arrays(F.lit(list(PERCENTS)), quantiles)
     return (
         read_table(spark, data_dir, "model_metrics")
         .where(_is_score())
         .groupBy("model")
-        .agg(
-            F.count("*").alias("scores"),
-            F.percentile_approx("accuracy", shares, QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        .select(
-            "model",
-            "scores",
-            F.explode(F.map_from_arrays(F.lit(list(PERCENTS)), "quantiles")).alias("percent", "accuracy"),
-        )
+        .agg(F.count("*").alias("scores"), by_percent.alias("quantiles"))
+        .select("*", F.explode("quantiles").alias("percent", "accuracy"))
         .select("model", "percent", "scores", "accuracy")
     )
 

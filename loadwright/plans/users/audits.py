@@ -104,7 +104,9 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_email_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stored_email_screen(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Screen incoming emails against a stored Bloom filter, so only suspects need the key check."""
     summary = publish(
         summarize_keys(read_table(spark, data_dir, "stored_users"), "email"),
@@ -124,7 +126,8 @@ def user_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Each email is linked to the lowest email with its username rather than to all of them, which
     gives the same clusters from one link per account.
     """
-    everyone = union_batches(yielded(read_screened(spark, data_dir)), read_table(spark, data_dir, "stored_users"))
+    fetched = yielded(read_screened(spark, data_dir))
+    everyone = union_batches(fetched, read_table(spark, data_dir, "stored_users"))
     accounts = materialize(everyone.select("email", "username").distinct())
     shared = materialize(
         accounts.groupBy("username")

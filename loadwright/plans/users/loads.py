@@ -45,8 +45,9 @@ def user_ingest(
     out = output_folder(spark, out_dir)
     with cached(read_screened(spark, data_dir)) as screened:
         table = _prepare_load(screened, data_dir, out)
-        users = yielded(screened)
-        keyed_append(users if on_conflict == "skip" else users.distinct(), table, on_conflict, FETCH_ORDER)
+        # A redelivery is no conflict. Skipping drops its copy anyway.
+        users = yielded(screened) if on_conflict == "skip" else yielded(screened).distinct()
+        keyed_append(users, table, on_conflict, FETCH_ORDER)
     return table.read().where("response_id is not null").select(*USER_COLUMNS)
 
 
@@ -73,11 +74,12 @@ def user_ingest_fanout(spark: SparkSession, data_dir: str, out_dir: str | None =
         lambda: materialize(gather_runs(read_screened(spark, data_dir))),
     )
     complete = F.size("missing_slots") == 0
+    users = runs.where(complete).select(F.inline("users"))
     incomplete = runs.where(~complete).select("run_id", "missing_slots")
     together(
         spark,
         lambda: quarantine(incomplete, out, "incomplete_runs", ["run_id"]),
-        lambda: keyed_append(runs.where(complete).select(F.inline("users")), table, "skip", FETCH_ORDER),
+        lambda: keyed_append(users, table, "skip", FETCH_ORDER),
     )
     return table.read().where("run_id is not null").select("run_id", "slot", *USER_COLUMNS)
 
@@ -143,7 +145,9 @@ def user_daily_catchup(
     return user_daily_load(spark, data_dir, out, start)
 
 
-def user_change_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def user_change_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write every version of each fetched user with its period of validity."""
     details = [name for name in USER_COLUMNS if name != "email"]
     users = yielded(read_screened(spark, data_dir)).select(*FETCH_ORDER, *USER_COLUMNS).distinct()
@@ -152,17 +156,10 @@ def user_change_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def user_runs_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the runs in order, where one repeated email rejects a whole run, and write the table."""
+    """Replay the runs in order into a new table, where one repeated email rejects a whole run."""
     stored = read_table(spark, data_dir, "stored_users")
     runs = materialize(gather_runs(read_screened(spark, data_dir)))
-    sound = runs.select("run_id", "started_at", F.array_distinct("users.email").alias("emails")).where(
-        F.size("emails") == len(SLOTS)
-    )
-    claims = sound.select("run_id", F.explode("emails").alias("email"))
-    blocked = lookup(claims, stored.select("email"), "email", "left_semi")
-    contenders = sound.join(blocked, "run_id", "left_anti")
-    committed = admit_in_order(contenders, "run_id", "emails", ["started_at"])
-
+    committed = _committed_runs(runs, stored)
     outcome = (
         F.when(F.size("missing_slots") > 0, "incomplete")
         .when(F.isnull("added"), "conflict")
@@ -179,7 +176,18 @@ def user_runs_replay(spark: SparkSession, data_dir: str, out_dir: str | None = N
         stored.count,
         lambda: running_total(judged, ["started_at", "run_id"], F.col("added"), "so_far"),
     )
-    return counted.select("run_id", "outcome", (F.col("so_far") + stored_count).alias("users_after"))
+    users_after = F.col("so_far") + stored_count
+    return counted.select("run_id", "outcome", users_after.alias("users_after"))
+
+
+def _committed_runs(runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The runs with five different emails that are neither stored nor taken by an earlier run."""
+    emails = F.array_distinct("users.email").alias("emails")
+    sound = runs.select("run_id", "started_at", emails).where(F.size("emails") == len(SLOTS))
+    claims = sound.select("run_id", F.explode("emails").alias("email"))
+    blocked = lookup(claims, stored.select("email"), "email", "left_semi")
+    contenders = sound.join(blocked, "run_id", "left_anti")
+    return admit_in_order(contenders, "run_id", "emails", ["started_at"])
 
 
 def _prepare_load(screened: DataFrame, data_dir: str, out_dir: str) -> Table:

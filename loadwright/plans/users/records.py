@@ -33,7 +33,9 @@ ORIGIN = {
     "landed_at": "timestamp_ntz",
 }
 
-PLAIN_USERS = TableSpec(dict.fromkeys(USER_COLUMNS, "string"), key=("email",), required=USER_COLUMNS)
+PLAIN_USERS = TableSpec(
+    dict.fromkeys(USER_COLUMNS, "string"), key=("email",), required=USER_COLUMNS
+)
 USERS = TableSpec(PLAIN_USERS.columns | ORIGIN, key=("email",), required=USER_COLUMNS)
 
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -69,7 +71,8 @@ def read_screened(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_user_table(spark: SparkSession, data_dir: str, out_dir: str) -> Table:
     """The user table in the output folder. If it is absent, it starts as the stored users."""
-    return ensure_table(spark, f"{out_dir}/users", USERS, read_table(spark, data_dir, "stored_users"))
+    stored = read_table(spark, data_dir, "stored_users")
+    return ensure_table(spark, f"{out_dir}/users", USERS, stored)
 
 
 def quarantine_skipped(offered: DataFrame, loaded: DataFrame, out_dir: str) -> None:

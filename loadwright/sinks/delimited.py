@@ -58,4 +58,6 @@ def _export(rows: DataFrame, path: str, sep: str, header: bool) -> DataFrame:
     flat = rows.withColumns({name: F.to_json(named(name), KEEP_NULLS) for name in nested})
     flat.write.options(**_WRITING).csv(path, mode="overwrite", sep=sep, header=header)
     written = csv_scan(rows.sparkSession, path, flat.schema, sep, header)
-    return written.withColumns({name: F.from_json(named(name), kind) for name, kind in nested.items()})
+    return written.withColumns(
+        {name: F.from_json(named(name), kind) for name, kind in nested.items()}
+    )

@@ -33,4 +33,5 @@ def quarantine(rejects: DataFrame, out_dir: str, name: str, key: Sequence[str])
 def quarantine_responses(screened: DataFrame, out_dir: str, name: str) -> None:
     """Quarantine the responses that have a `reason` to be refused, with their raw body."""
     columns = ["response_id", "fetched_at", "status", "reason", "body"]
-    quarantine(screened.where("reason is not null").select(*columns), out_dir, name, ["response_id"])
+    rejects = screened.where("reason is not null").select(*columns)
+    quarantine(rejects, out_dir, name, ["response_id"])

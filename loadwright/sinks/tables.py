@@ -57,9 +57,8 @@ class Table:
     def read(self) -> DataFrame:
         """The table's current rows. Later loads do not change the returned DataFrame."""
         settled, pending = _in_effect(self.loads())
-        return self._merged(
-            self._scan(*[load.path for load in settled]), [self._scan(load.path) for load in pending]
-        )
+        base = self._scan(*[load.path for load in settled])
+        return self._merged(base, [self._scan(load.path) for load in pending])
 
     def history(self) -> DataFrame:
         """The rows of every published load, including those that later loads replaced."""

@@ -54,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_copies() -> Iterator[None]:
-    """Remove what a block materializes as soon as it ends, so that a long stream piles nothing up."""
+    """Remove what a block materializes when it ends, so that a long stream piles nothing up."""
     copies = []
     token = _scoped_copies.set(copies)
     try:

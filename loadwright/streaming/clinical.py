@@ -37,7 +37,10 @@ DAILY_BY_SEX = TableSpec(
 
 
 def disease_counts_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the diagnoses per disease current. The stream's state is one count per disease id."""
     out = output_folder(spark, out_dir)
@@ -50,7 +53,10 @@ def disease_counts_stream(
 
     def republish(subtotals: DataFrame, _: int) -> None:
         diseases = read_diseases(spark, data_dir).withColumnRenamed("disease_name", "name")
-        totals = [F.sum("diagnoses").alias("diagnoses"), F.max("last_recorded_at").alias("last_recorded_at")]
+        totals = [
+            F.sum("diagnoses").alias("diagnoses"),
+            F.max("last_recorded_at").alias("last_recorded_at"),
+        ]
         report.replace(total_by_dimension(subtotals, diseases, "disease_id", *totals))
 
     catch_up(counts, f"{out}/progress/disease_report", republish, "complete", SMALL_STATE)
@@ -91,7 +97,10 @@ def cataract_daily_stream(
 
 
 def patient_index_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream patients into bulk files, and return the written documents with some of their values.
 

@@ -13,6 +13,8 @@ from loadwright.sources.datasets import read_stream
 from loadwright.storage import output_folder
 from loadwright.streaming.runner import catch_up
 
+ARRIVAL_ORDER = ("landed_at", "response_id")
+
 LATEST_CITIES = TableSpec(
     cities.CITY_TYPES | {"fetched_at": "timestamp_ntz", "response_id": "bigint", "position": "int"},
     key=("country", "city"),
@@ -21,7 +23,10 @@ LATEST_CITIES = TableSpec(
 
 
 def user_ingest_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Add each new email's first arrival to the user table, and return the table.
 
@@ -34,7 +39,7 @@ def user_ingest_stream(
     def load_batch(responses: DataFrame, _: int) -> None:
         with cached(users.screen_responses(spread(responses))) as screened:
             quarantine_responses(screened, out, "user_responses")
-            merge_by_order(users.yielded(screened), table, ["landed_at", "response_id"], keep="first")
+            merge_by_order(users.yielded(screened), table, ARRIVAL_ORDER, keep="first")
 
     landed = read_stream(spark, data_dir, "user_responses", files_per_batch)
     catch_up(landed, f"{out}/progress/users", load_batch)
@@ -42,7 +47,10 @@ def user_ingest_stream(
 
 
 def city_latest_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each city's newest values. A late response never overwrites a newer one."""
     out = output_folder(spark, out_dir)

@@ -76,12 +76,15 @@ def model_verdict_stream(
 
 
 def api_health_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count each service's responses, timeouts, errors and late arrivals per hour.
 
     A redelivery is ignored however late it comes, so every response is remembered for good. That is
-    done in a table rather than in the stream's state: a copy has its original's time, and so a batch
+    done in a table rather than in the stream's state: a copy has its original's time, so a batch
     need only be compared with the stored responses of its own span of time.
     """
     out = output_folder(spark, out_dir)
@@ -99,12 +102,12 @@ def api_health_stream(
         add_counts(_hourly_health(fresh), hours, f"batch-{batch}")
         seen.append(fresh, check_key=False)
 
-    columns = ["response_id", "fetched_at", "landed_at", "status"]
     feeds = [
-        read_stream(spark, data_dir, name, files_per_batch).select(F.lit(feed).alias("feed"), *columns)
+        read_stream(spark, data_dir, name, files_per_batch).withColumn("feed", F.lit(feed))
         for feed, name in FEEDS.items()
     ]
-    catch_up(union_batches(*feeds), f"{out}/progress/hourly_health", count_batch)
+    columns = ["feed", "response_id", "fetched_at", "landed_at", "status"]
+    catch_up(union_batches(*feeds).select(*columns), f"{out}/progress/hourly_health", count_batch)
     return hours.read()
 
 

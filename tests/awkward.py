@@ -33,8 +33,14 @@ BROKEN_BODIES = [
     *('<html>"results"</html>', '{"results": [', '{"results": []} x', '{"results": []}{}'),
     *('{"results": []}]', "{'results': []}", '{"Results": []}', '{"error": {"results": []}}'),
     *('{"results": null}', '{"results": "[]"}', '{"results": {}}', '{"results": 0}'),
-    *('{"results": []}', ' {"r\\u0065sults" :[ ]}\n', '{"results": [null]}', '{"results": [1, []]}'),
-    '{"results": [{"a": {"b": {"c": {"d": {"e": {"f": {"g": 1, "h": {}}}}}}}, "a.b": 2, "": {"": 3}}]}',
+    *(
+        '{"results": []}',
+        ' {"r\\u0065sults" :[ ]}\n',
+        '{"results": [null]}',
+        '{"results": [1, []]}',
+    ),
+    '{"results": [{"a": {"b": {"c": {"d": {"e": {"f": {"g": 1, "h": {}}}}}}}}]}',
+    '{"results": [{"a": {"b": 1}, "a.b": 2, "": {"": 3}}]}',
 ]
 
 WRONG_VALUES = [None, 12, 2.5, True, ["x"], {"first": "x"}, 2**31, 2**64]
@@ -133,21 +139,38 @@ def _link(pick: random.Random, patients: list[dict]) -> dict:
 
 def _dumps(pick: random.Random) -> list[str | None]:
     def record() -> dict:
-        values = _patient(pick, pick.randrange(99)) | {"birth_date": "1980-02-29", "weight_kg": 75.0}
+        values = _patient(pick, pick.randrange(99)) | {
+            "birth_date": "1980-02-29",
+            "weight_kg": 75.0,
+        }
         values[pick.choice(list(values))] = pick.choice([*WRONG_VALUES, "7", [1, "a", None], 1e-07])
         del values[pick.choice(list(values))]
         return values
 
     literals = [repr([record() for _ in range(pick.randint(1, 3))]) for _ in range(40)]
     literals += [literal[: pick.randrange(len(literal))] for literal in literals[:10]]
-    literals += ["None", "[]", "[{}]", "[1]", "[None]", "{}", "[{'a': nan}]", "[{'a': null}]", "[] []"]
+    literals += [
+        "None",
+        "[]",
+        "[{}]",
+        "[1]",
+        "[None]",
+        "{}",
+        "[{'a': nan}]",
+        "[{'a': null}]",
+        "[] []",
+    ]
     wrapped = [f"[RealDictRow([('json_agg', {literal})])]" for literal in literals]
     return [*wrapped, wrapped[0], wrapped[1][:-1], f" {wrapped[2]}", f"{wrapped[3]}\n", "", None]
 
 
 def _stored_user(pick: random.Random, email: str) -> dict:
     details = {name: pick.choice(TEXTS) for name in ("first_name", "last_name", "password")}
-    return details | {"email": email, "country": pick.choice(["Twin", ""]), "username": email or "u1"}
+    return details | {
+        "email": email,
+        "country": pick.choice(["Twin", ""]),
+        "username": email or "u1",
+    }
 
 
 def _landed(pick: random.Random, response_id: int, records: list) -> dict:
@@ -168,7 +191,9 @@ def _landed(pick: random.Random, response_id: int, records: list) -> dict:
 def _spoil(pick: random.Random, record: dict, chance: float) -> dict:
     """Now and then, drop one value at some depth or give it a wrong type."""
     if pick.random() < chance:
-        parent = pick.choice([record, *[value for value in record.values() if isinstance(value, dict)]])
+        parent = pick.choice(
+            [record, *[value for value in record.values() if isinstance(value, dict)]]
+        )
         key = pick.choice(list(parent))
         parent[key] = pick.choice([*WRONG_VALUES, "12", [1]])
         if pick.random() < 0.2:
@@ -181,7 +206,11 @@ def _user_responses(pick: random.Random) -> list[dict]:
         rare = f"e{pick.randrange(400)}"
         details = {
             "name": {"first": pick.choice(["Ana", "Ana", "ana"]), "last": "O'Neil"},
-            "location": {"city": _text(pick), "country": "Twin", "postcode": pick.choice([7, "07"])},
+            "location": {
+                "city": _text(pick),
+                "country": "Twin",
+                "postcode": pick.choice([7, "07"]),
+            },
             "login": {"username": "demo", "password": "made-up"},
             "email": pick.choice(["hot", pick.choice(["E1", "e2", *TEXTS]), *[rare] * 10]),
             "age": 30,
@@ -195,7 +224,8 @@ def _user_responses(pick: random.Random) -> list[dict]:
     requests = [(run, slot) for run in range(70) for slot in range(1, 6)]
     requests += [(pick.randrange(72), pick.randint(0, 6)) for _ in range(250)]
     return [
-        _landed(pick, n, [record() for _ in range(pick.choice([1, 1, 2]))]) | {"run_id": run, "slot": slot}
+        _landed(pick, n, [record() for _ in range(pick.choice([1, 1, 2]))])
+        | {"run_id": run, "slot": slot}
         for n, (run, slot) in enumerate(requests)
     ]
 
@@ -229,7 +259,8 @@ def _staging_lines(pick: random.Random) -> list[dict]:
     ]
     broken = [
         *("", ";;;", "city;country;count;parameters", "a;b;1", "a;b;1;{};", 'a"b;c;1;', '"a;b;1;'),
-        *('"a"b;c;1;', ' "a";b;1;', "a;b; 1;", "a;b;1\n;", "a;b;1.0;", "a;b;2147483648;", 'a;b;"";'),
+        *('"a"b;c;1;', ' "a";b;1;', "a;b; 1;", "a;b;1\n;", "a;b;1.0;", "a;b;2147483648;"),
+        'a;b;"";',
         *("a;b;٣;", ";b;1;", "a;b;;", "a;b;1;None", "a;b;1;{a", "a;b;1;{a,}", "a;b;1;{'a}"),
         *("a;b;1;{{a}}", "a;b;1;{a} ", 'a;b;1;""', "a;b;1;{'a'b}"),
     ]

@@ -36,7 +36,9 @@ def replay(data_dir) -> tuple[list[dict], set[str]]:
     """Each run's outcome, and the final table's emails, by playing the runs one by one."""
     started, slots = {}, defaultdict(dict)
     for row in table_rows(data_dir, "user_responses"):
-        started[row["run_id"]] = min(row["fetched_at"], started.get(row["run_id"], row["fetched_at"]))
+        started[row["run_id"]] = min(
+            row["fetched_at"], started.get(row["run_id"], row["fetched_at"])
+        )
     for user in run_sql(data_dir, f"{YIELDED} order by fetched_at, response_id"):
         slots[user["run_id"]][user["slot"]] = user["email"]
     table, outcomes = {row["email"] for row in table_rows(data_dir, "stored_users")}, []

@@ -1,4 +1,4 @@
-"""Opening responses, against Python's JSON parser. All corrupted bodies are made up for the test."""
+"""Opening responses, against Python's parser. All corrupted bodies are made up for the test."""
 
 import json
 import random
@@ -22,10 +22,16 @@ def made_up_body(pick: random.Random) -> str:
         return {"text": mostly(pick.choice(TEXTS)), "inner": mostly(inner), "codes": mostly(codes)}
 
     document = {"results": mostly([mostly(record()) for _ in range(pick.randrange(3))]), "more": 1}
-    layout = pick.choice([{}, {"indent": 1}, {"separators": (" , ", " : ")}, {"ensure_ascii": False}])
+    layout = pick.choice(
+        [{}, {"indent": 1}, {"separators": (" , ", " : ")}, {"ensure_ascii": False}]
+    )
     body = json.dumps(document, **layout)
     cut = pick.randrange(len(body))
-    damaged = [body[:cut], body + pick.choice("x]},"), body[:cut] + pick.choice('",}]') + body[cut:]]
+    damaged = [
+        body[:cut],
+        body + pick.choice("x]},"),
+        body[:cut] + pick.choice('",}]') + body[cut:],
+    ]
     return pick.choice([body] * 9 + damaged)
 
 

@@ -30,7 +30,9 @@ def mixed_text(pick: random.Random) -> str:
 def test_only_one_complete_json_value_parses(spark):
     complete = ["{}", " [1, 2]\n", "null", "7", '"a"']
     broken = [None, "", " ", "{} x", "{}{}", "{}]", "1,2", "1],[2", '{"a": 1', "{'a': 1}", "NaN"]
-    parsed = evaluate(spark, lambda text: json_values.parse_complete(text).isNotNull(), complete + broken)
+    parsed = evaluate(
+        spark, lambda text: json_values.parse_complete(text).isNotNull(), complete + broken
+    )
     assert parsed == [True] * len(complete) + [False] * len(broken)
 
 
@@ -63,7 +65,9 @@ def test_array_literals_read_back_unchanged(spark):
     pick = random.Random(0)
     lists = [[pick.choice([None, mixed_text(pick)]) for _ in range(n % 5)] for n in range(2000)]
     lists += [["\\" * 200_000], ["a"] * 100_000]
-    decoded = evaluate(spark, lambda values: from_array_literal(to_array_literal(values)), lists, "array<string>")
+    decoded = evaluate(
+        spark, lambda values: from_array_literal(to_array_literal(values)), lists, "array<string>"
+    )
     assert decoded == lists
 
 
@@ -90,8 +94,16 @@ def test_fields_split_as_the_csv_module_joins_them(spark):
 
 
 def test_empty_fields_and_bad_quoting(spark):
-    lines = {'|""| ': [None, "", " "], "": [None], '"a': None, 'a"': None, '"a"b': None, '"""': None}
-    assert evaluate(spark, lambda line: split_fields(line, "|"), list(lines)) == list(lines.values())
+    lines = {
+        '|""| ': [None, "", " "],
+        "": [None],
+        '"a': None,
+        'a"': None,
+        '"a"b': None,
+        '"""': None,
+    }
+    fields = evaluate(spark, lambda line: split_fields(line, "|"), list(lines))
+    assert fields == list(lines.values())
 
 
 def test_integers_are_plain_digits(spark):
@@ -109,7 +121,8 @@ def test_printed_values_become_the_same_json(spark):
             return [value(depth - 1) for _ in range(pick.randrange(4))]
         if kind == 4:
             return {mixed_text(pick): value(depth - 1) for _ in range(pick.randrange(4))}
-        return mixed_text(pick) if kind else pick.choice([None, True, False, -1, 75.0, 1e-07, 10**30])
+        scalars = [None, True, False, -1, 75.0, 1e-07, 10**30]
+        return mixed_text(pick) if kind else pick.choice(scalars)
 
     values = [[value(3)] for _ in range(3000)] + [["'\\\"" * 50_000], [None, "a"] * 50_000]
     texts = evaluate(spark, literal_to_json, [repr(value) for value in values])
@@ -129,4 +142,5 @@ def test_what_is_no_literal_gives_no_json(spark):
 
 def test_hours_ignore_the_sessions_daylight_saving(spark):
     skipped_in_new_york = [datetime(2020, 3, 8, 2, 59, 59)]
-    assert evaluate(spark, hour_start, skipped_in_new_york, "timestamp_ntz") == [datetime(2020, 3, 8, 2)]
+    hours = evaluate(spark, hour_start, skipped_in_new_york, "timestamp_ntz")
+    assert hours == [datetime(2020, 3, 8, 2)]

@@ -26,8 +26,12 @@ def labels(data_dir) -> dict[int, bool]:
 
 def with_links(data_dir, folder, change, files: int = 1) -> str:
     """A copy of the clinical tables with changed links."""
-    tables = {name: table_rows(data_dir, name) for name in ("patient", "disease", "patient_disease")}
-    return write_tables(folder, files, **tables | {"patient_disease": change(tables["patient_disease"])})
+    tables = {
+        name: table_rows(data_dir, name) for name in ("patient", "disease", "patient_disease")
+    }
+    return write_tables(
+        folder, files, **tables | {"patient_disease": change(tables["patient_disease"])}
+    )
 
 
 @pytest.fixture(params=["small_dir", "sample_dir"])
@@ -53,7 +57,9 @@ def test_held_out_labels_do_not_influence_scores(spark, small_dir, tmp_path):
 
     def hide(links):
         return [
-            link for link in links if link["disease_id"] not in cataracts or (link["patient_id"] or 0) % 5
+            link
+            for link in links
+            if link["disease_id"] not in cataracts or (link["patient_id"] or 0) % 5
         ]
 
     plain, hidden = (
@@ -72,7 +78,7 @@ def test_missing_values_exclude_nobody_from_scoring(spark, awkward_dir):
 def test_three_models_beat_the_commoner_label(spark, data_dir, out):
     truth = labels(data_dir)
     held_out = {patient: label for patient, label in truth.items() if patient % 5 == 0}
-    commoner = Counter(label for patient, label in truth.items() if patient % 5).most_common(1)[0][0]
+    commoner = np.mean([label for patient, label in truth.items() if patient % 5]) > 0.5
     results = sorted(three_model_training(spark, data_dir, out).collect())
     assert [row.model for row in results] == ["model_a", "model_b", "model_c"]
     for row in results:
@@ -80,7 +86,9 @@ def test_three_models_beat_the_commoner_label(spark, data_dir, out):
         assert row.accuracy > np.mean([label == commoner for label in held_out.values()])
         assert row.verdict == "accurate"
         stored = spark.read.parquet(f"{out}/predictions").select("patient_id", row.model).collect()
-        assert row.accuracy == pytest.approx(np.mean([said == held_out[key] for key, said in stored]))
+        assert row.accuracy == pytest.approx(
+            np.mean([said == held_out[key] for key, said in stored])
+        )
         assert data_files(Path(out, "models", row.model))
 
 
@@ -97,14 +105,20 @@ def test_suggestions_beat_popularity(spark, data_dir):
     assert all(len(frequency.keys() & set(suggested[p]) - history[p]) == 5 for p in history)
 
     def hits(choose) -> int:
-        return sum(bool(later[patient] & set(choose(patient))) for patient in history.keys() & later)
+        return sum(
+            bool(later[patient] & set(choose(patient))) for patient in history.keys() & later
+        )
 
-    assert hits(suggested.get) > 1.1 * hits(lambda p: [d for d in popular if d not in history[p]][:5])
+    assert hits(suggested.get) > 1.1 * hits(
+        lambda p: [d for d in popular if d not in history[p]][:5]
+    )
 
 
 def test_later_diagnoses_do_not_influence_suggestions(spark, small_dir, tmp_path):
     def earlier(links):
-        return [link for link in links if (link["diagnosed_at"] or datetime.max) < datetime(2020, 3, 1)]
+        return [
+            link for link in links if (link["diagnosed_at"] or datetime.max) < datetime(2020, 3, 1)
+        ]
 
     assert_same_rows(
         rows_of(next_diagnosis_suggestions(spark, with_links(small_dir, tmp_path, earlier))),
@@ -115,7 +129,9 @@ def test_later_diagnoses_do_not_influence_suggestions(spark, small_dir, tmp_path
 def test_segments_are_tight_and_their_means_are_stored(spark, data_dir, out):
     sets = by_hand.disease_sets(data_dir)
     found = patient_segments(spark, data_dir, out).collect()
-    assert sorted(row[:2] for row in found) == sorted((p, len(diseases)) for p, diseases in sets.items())
+    assert sorted(row[:2] for row in found) == sorted(
+        (p, len(diseases)) for p, diseases in sets.items()
+    )
     segments = np.array([row.segment for row in found])
     assert set(segments) == set(range(8))
     assert len({(frozenset(sets[row.patient_id]), row.segment) for row in found}) == len(
@@ -125,7 +141,8 @@ def test_segments_are_tight_and_their_means_are_stored(spark, data_dir, out):
     for profile, row in zip(profiles, found):
         profile[list(sets[row.patient_id])] = row.diseases**-0.5
     means = np.array([profiles[segments == segment].mean(axis=0) for segment in range(8)])
-    assert ((profiles - means[segments]) ** 2).sum() <= 0.9 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    overall = ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert ((profiles - means[segments]) ** 2).sum() <= 0.9 * overall
     stored = np.zeros_like(means)
     for segment, disease, mean in spark.read.parquet(f"{out}/segment_profiles").collect():
         stored[segment, disease] = mean
@@ -134,10 +151,14 @@ def test_segments_are_tight_and_their_means_are_stored(spark, data_dir, out):
 
 def test_segments_ignore_repeats_and_layout(spark, small_dir, tmp_path):
     repeated = with_links(small_dir, tmp_path, lambda links: (links + links[::3])[::-1], files=5)
-    assert_same_rows(rows_of(patient_segments(spark, repeated)), rows_of(patient_segments(spark, small_dir)))
+    assert_same_rows(
+        rows_of(patient_segments(spark, repeated)), rows_of(patient_segments(spark, small_dir))
+    )
 
 
-@pytest.mark.parametrize("job", [patient_segments, next_diagnosis_suggestions, cataract_risk_scores])
+@pytest.mark.parametrize(
+    "job", [patient_segments, next_diagnosis_suggestions, cataract_risk_scores]
+)
 def test_no_patients_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 

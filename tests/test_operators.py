@@ -63,7 +63,9 @@ def test_unknown_columns_are_refused(spark):
 
 
 def test_flattening_keeps_lists_whole_and_null_parents_as_nulls(spark):
-    rows = spark.createDataFrame([(((1,), [2]),), (None,)], "`a b` struct<c: struct<d: int>, e: array<int>>")
+    rows = spark.createDataFrame(
+        [(((1,), [2]),), (None,)], "`a b` struct<c: struct<d: int>, e: array<int>>"
+    )
     assert rows_of(projections.flatten_records(rows)) == [
         {"a b.c.d": 1, "a b.e": [2]},
         {"a b.c.d": None, "a b.e": None},
@@ -78,8 +80,16 @@ def test_json_arrays_keep_nulls_and_are_null_without_rows(spark):
 
 
 def test_only_scores_strictly_above_the_gate_pass(spark):
-    runs = {1: [0.36, 0.63], 2: [0.47, 0.03], 3: [0.5, 0.5], 4: [float("nan"), None, 0.1], 5: [None]}
-    rows = spark.createDataFrame([(run, x) for run, xs in runs.items() for x in xs], "run int, x double")
+    runs = {
+        1: [0.36, 0.63],
+        2: [0.47, 0.03],
+        3: [0.5, 0.5],
+        4: [float("nan"), None, 0.1],
+        5: [None],
+    }
+    rows = spark.createDataFrame(
+        [(run, x) for run, xs in runs.items() for x in xs], "run int, x double"
+    )
     verdicts = dict(aggregations.threshold_gate(rows, ["run"], "x").collect())
     assert verdicts == {1: "accurate"} | dict.fromkeys([2, 3, 4, 5], "inaccurate")
 
@@ -209,7 +219,9 @@ def test_components_of_chains_stars_and_loose_edges(spark, final_edges):
 def test_admission_equals_playing_batches_in_order(spark, played_per_pass):
     pick = random.Random(0)
     chain = [(n, n, [1000 + n, 1001 + n]) for n in range(60)]
-    others = [(n, pick.randrange(40), pick.sample(range(300), pick.randint(1, 4))) for n in range(60, 300)]
+    others = [
+        (n, pick.randrange(40), pick.sample(range(300), pick.randint(1, 4))) for n in range(60, 300)
+    ]
     taken, expected = set(), []
     for batch, _, keys in sorted(chain + others, key=lambda row: (row[1], row[0])):
         if taken.isdisjoint(keys):
@@ -222,7 +234,9 @@ def test_admission_equals_playing_batches_in_order(spark, played_per_pass):
 
 def test_cooccurrence_equals_counting_every_pair(spark):
     baskets = [*random_baskets(200, 30), []]
-    expected = Counter(pair for basket in baskets for pair in combinations_with_replacement(basket, 2))
+    expected = Counter(
+        pair for basket in baskets for pair in combinations_with_replacement(basket, 2)
+    )
     rows = spark.createDataFrame([(basket,) for basket in baskets], "items array<bigint>")
     assert {(a, b): n for a, b, n in cooccurrence_counts(rows, "items").collect()} == expected
 

@@ -19,6 +19,7 @@ from loadwright.plans.search import documents
 from loadwright.plans.users import loads as user_loads
 from loadwright.sinks import daily, delimited, tables
 from loadwright.sinks.tables import Table
+from loadwright.sources.datasets import SCHEMAS
 from tests.awkward import city_body, response, user_body
 from tests.stated import STATED
 from tests.support import (
@@ -58,17 +59,26 @@ def test_a_restart_and_a_rerun_give_the_usual_result(spark, awkward_dir, out, mo
     set_aside = []
     for _ in range(2):
         assert_matches_sql(job(spark, awkward_dir, out), awkward_dir, STATED[job])
-        set_aside.append([spark.read.parquet(str(path)).count() for path in Path(out).glob("quarantine/*")])
+        set_aside.append(
+            [spark.read.parquet(str(path)).count() for path in Path(out).glob("quarantine/*")]
+        )
     assert set_aside[0] == set_aside[1]
 
 
 @pytest.mark.parametrize(
-    "job", [user_loads.user_upsert, user_loads.user_daily_catchup, clinical_loads.diagnosis_latest_day_load]
+    "job",
+    [
+        user_loads.user_upsert,
+        user_loads.user_daily_catchup,
+        clinical_loads.diagnosis_latest_day_load,
+    ]
 )
 def test_a_rerun_touches_no_table_file(spark, small_dir, out, job):
     def table_files():
         job(spark, small_dir, out)
-        return {path: time for path, time in data_files(out).items() if "quarantine" not in path.parts}
+        return {
+            path: time for path, time in data_files(out).items() if "quarantine" not in path.parts
+        }
 
     assert table_files() == table_files()
 
@@ -81,12 +91,17 @@ def test_every_user_response_is_loaded_or_set_aside(spark, tmp_path, out):
         response(4, "<html>"),
         response(5, user_body("b"), status=500),
     ]
-    table = user_loads.user_ingest_staged(spark, write_tables(tmp_path, user_responses=responses * 2), out)
-    assert [tuple(row) for row in table.collect()] == [("Ana", "O'Neil", "Twin", "someone", "made-up[1]", "a")]
+    table = user_loads.user_ingest_staged(
+        spark, write_tables(tmp_path, user_responses=responses * 2), out
+    )
+    assert [tuple(row) for row in table.collect()] == [
+        ("Ana", "O'Neil", "Twin", "someone", "made-up[1]", "a")
+    ]
     assert text_of(f"{out}/staging/users").startswith("Ana,O'Neil,Twin,someone,made-up[1],a")
     rejects = spark.read.parquet(f"{out}/quarantine/user_responses").select("response_id", "reason")
     assert sorted(rejects.collect()) == [(3, "no_email"), (4, "malformed"), (5, "http_error")]
-    assert spark.read.parquet(f"{out}/quarantine/repeated_emails").select("response_id").collect() == [(2,)]
+    skipped = spark.read.parquet(f"{out}/quarantine/repeated_emails")
+    assert skipped.select("response_id").collect() == [(2,)]
 
 
 def test_a_strict_load_refuses_a_repeated_email(spark, tmp_path):
@@ -98,8 +113,9 @@ def test_a_strict_load_refuses_a_repeated_email(spark, tmp_path):
 
 
 def test_incomplete_runs_are_set_aside_with_their_missing_slots(spark, tmp_path, out):
-    responses = [response(n, user_body(f"e{n}"), slot=n) for n in (1, 2, 4, 6)] + [response(9, None, run_id=2)]
-    assert user_loads.user_ingest_fanout(spark, write_tables(tmp_path, user_responses=responses), out).isEmpty()
+    responses = [response(n, user_body(f"e{n}"), slot=n) for n in (1, 2, 4, 6)]
+    data_dir = write_tables(tmp_path, user_responses=[*responses, response(9, None, run_id=2)])
+    assert user_loads.user_ingest_fanout(spark, data_dir, out).isEmpty()
     runs = dict(spark.read.parquet(f"{out}/quarantine/incomplete_runs").collect())
     assert runs == {1: [3, 5], 2: [1, 2, 3, 4, 5]}
 
@@ -110,16 +126,26 @@ def test_a_city_refresh_replaces_the_table_only_with_good_data(spark, tmp_path,
     table = Table(spark, f"{out}/cities", CITIES)
 
     def refreshed(country: str = "US") -> list[tuple]:
-        return list(map(tuple, city_loads.city_table_refresh(spark, data_dir, out, country).collect()))
+        return list(
+            map(tuple, city_loads.city_table_refresh(spark, data_dir, out, country).collect())
+        )
 
     assert refreshed() == [(1, "007", "US", 1372, ["pm25"])]
     assert "007;US;1372;{pm25}\n" in text_of(f"{out}/staging/cities")
     overflowing = city_body(("A", "US", 1, []), ("B", "US", 3_000_000_000, []))
-    land(data_dir, "city_responses", [response(2, overflowing, country="US", run_date=date(2020, 1, 3))])
+    land(
+        data_dir,
+        "city_responses",
+        [response(2, overflowing, country="US", run_date=date(2020, 1, 3))],
+    )
     assert refreshed() == [(1, "007", "US", 1372, ["pm25"])]
     assert spark.read.parquet(f"{out}/quarantine/city_responses").first().reason == "count_overflow"
     assert refreshed("ES") == [] and table.read().count() == 1
-    land(data_dir, "city_responses", [response(3, city_body(), country="US", run_date=date(2020, 1, 4))])
+    land(
+        data_dir,
+        "city_responses",
+        [response(3, city_body(), country="US", run_date=date(2020, 1, 4))],
+    )
     assert refreshed() == [] and table.read().count() == 0
 
 
@@ -127,7 +153,9 @@ def test_later_city_files_continue_the_ids(spark, tmp_path, out):
     def file(file_id: int, *lines: str) -> list[dict]:
         return [{"file_id": file_id, "line_no": n, "line": line} for n, line in enumerate(lines, 1)]
 
-    data_dir = write_tables(tmp_path, city_staging=file(5, "a;PT;1;", "b;PT;2;") + file(6, "c;PT;3;", "d;PT"))
+    data_dir = write_tables(
+        tmp_path, city_staging=file(5, "a;PT;1;", "b;PT;2;") + file(6, "c;PT;3;", "d;PT")
+    )
     city_loads.city_bulk_load(spark, data_dir, out)
     land(data_dir, "city_staging", file(4, "e;PT;5;{}"))
     loaded = city_loads.city_bulk_load(spark, data_dir, out).select("id", "city")
@@ -138,8 +166,8 @@ def test_later_city_files_continue_the_ids(spark, tmp_path, out):
 def test_late_diagnoses_rewrite_only_their_days(spark, out):
     def deliver(name: str, *days: int | None):
         rows = [(1, 1, day and datetime(2020, 1, day), None) for day in days]
-        schema = "patient_id long, disease_id long, diagnosed_at timestamp_ntz, recorded_at timestamp_ntz"
-        return clinical_loads.merge_late_diagnoses(spark.createDataFrame(rows, schema), name, out)
+        links = spark.createDataFrame(rows, SCHEMAS["patient_disease"])
+        return clinical_loads.merge_late_diagnoses(links, name, out)
 
     target = deliver("first", 1, 2, None)
     kept = data_files(f"{target.path}/day=2020-01-01")
@@ -147,7 +175,8 @@ def test_late_diagnoses_rewrite_only_their_days(spark, out):
     after = data_files(target.path)
     deliver("second", 2, 2, 3, None)
     assert kept.items() <= after.items() and data_files(target.path) == after
-    assert sorted(row.day.day for row in spark.read.parquet(target.path).collect()) == [1, 2, 2, 2, 3]
+    stored = spark.read.parquet(target.path).collect()
+    assert sorted(row.day.day for row in stored) == [1, 2, 2, 2, 3]
     assert spark.read.parquet(f"{out}/quarantine/undated_diagnoses").count() == 2
 
 
@@ -155,7 +184,9 @@ def test_report_files_have_their_published_headers(spark, awkward_dir, out):
     for row in reports.clinical_reports_run(spark, awkward_dir, out).collect():
         assert text_of(f"{out}/{row.report}").startswith(f"{row.header}\n")
     exports.patient_sample_export(spark, awkward_dir, out)
-    assert text_of(f"{out}/patient_sample").startswith("row_index,id,sex,name,birth_date,address.city,")
+    assert text_of(f"{out}/patient_sample").startswith(
+        "row_index,id,sex,name,birth_date,address.city,"
+    )
 
 
 def test_the_json_report_is_one_array_or_null(spark, awkward_dir, empty_dir, out):
@@ -166,7 +197,9 @@ def test_the_json_report_is_one_array_or_null(spark, awkward_dir, empty_dir, out
     assert text_of(f"{out}/disease_counts_csv") == "name_disease,number_pacients\n"
 
 
-def test_a_missing_technical_column_fails_before_anything_is_written(spark, small_dir, tmp_path, out):
+def test_a_missing_technical_column_fails_before_anything_is_written(
+    spark, small_dir, tmp_path, out
+):
     countries = spark.read.parquet(f"{small_dir}/countries.parquet")
     countries.drop("tld").write.parquet(str(tmp_path / "countries.parquet"))
     with pytest.raises(KeyError, match="tld"):
@@ -178,7 +211,8 @@ def test_responses_are_sorted_into_two_folders_with_their_bodies(spark, awkward_
     screening.envelope_validation(spark, awkward_dir, out)
     bodies = {row["response_id"]: row["body"] for row in table_rows(awkward_dir, "user_responses")}
     for folder in ("accepted", "quarantined"):
-        for row in spark.read.parquet(f"{out}/responses/folder={folder}").where("feed = 'users'").collect():
+        written = spark.read.parquet(f"{out}/responses/folder={folder}")
+        for row in written.where("feed = 'users'").collect():
             assert (row.outcome in ("ok", "empty")) == (folder == "accepted")
             assert row.body == bodies.pop(row.response_id)
     assert not bodies
@@ -188,5 +222,6 @@ def test_responses_are_sorted_into_two_folders_with_their_bodies(spark, awkward_
 def test_no_secret_reaches_an_index(spark, awkward_dir, out, job):
     job(spark, awkward_dir, out)
     for path in data_files(out):
-        text = str(spark.read.parquet(str(path)).collect()) if path.suffix == ".parquet" else path.read_text()
+        read = spark.read.parquet if path.suffix == ".parquet" else spark.read.text
+        text = str(read(str(path)).collect())
         assert "made-up" not in text and "password" not in text

@@ -38,7 +38,9 @@ def test_reports_on_rows_counted_by_hand(spark, tmp_path):
         tmp_path,
         disease=[{"id": key, "name": name} for key, name in enumerate(names, 1)],
         patient=[{"id": key, "sex": sex} for key, sex in enumerate(["F", "M", None, "F"], 1)],
-        patient_disease=[{"patient_id": patient, "disease_id": disease} for patient, disease in links],
+        patient_disease=[
+            {"patient_id": patient, "disease_id": disease} for patient, disease in links
+        ],
     )
     counts = Counter(map(tuple, reports.disease_counts(spark, data_dir).collect()))
     assert counts == {("Cataract", 5): 1, ("Glaucoma", 1): 2, ("cataract", 1): 1, (None, 2): 1}
@@ -72,11 +74,19 @@ def test_dumped_patients_reach_the_csv_unharmed(spark, data_dir, out):
         unsound += [row] * (outcome == "unreadable")
         for index, record in enumerate(records or []):
             key, address = typed(record.get("id"), int), typed(record.get("address"), dict) or {}
-            weight, allergies = typed(record.get("weight_kg"), int, float), typed(record.get("allergies"), list)
+            weight, allergies = typed(
+                record.get("weight_kg"), int, float
+            ), typed(record.get("allergies"), list)
             expected.append(
                 {"dump_id": row["dump_id"], "row_index": index}
-                | {name: typed(record.get(name), str) for name in ("sex", "name", "birth_date", "note")}
-                | {f"address_{name}": typed(address.get(name), str) for name in ("city", "postcode", "country")}
+                | {
+                    name: typed(record.get(name), str)
+                    for name in ("sex", "name", "birth_date", "note")
+                }
+                | {
+                    f"address_{name}": typed(address.get(name), str)
+                    for name in ("city", "postcode", "country")
+                }
                 | {
                     "id": key if key is not None and abs(key) < 2**63 else None,
                     "insured": typed(record.get("insured"), bool),
@@ -97,7 +107,8 @@ def test_runs_commit_as_if_played_one_by_one(spark, data_dir, out):
 
 def test_clusters_are_the_chains_of_shared_usernames(spark, data_dir):
     accounts = run_sql(
-        data_dir, f"select email, username from ({YIELDED}) union select email, username from stored_users"
+        data_dir,
+        f"select email, username from ({YIELDED}) union select email, username from stored_users",
     )
     expected = []
     for group in by_hand.components(tuple(account.items()) for account in accounts):
@@ -122,7 +133,9 @@ def test_samples_are_full_ordered_and_from_the_population(spark, data_dir):
         for disease in diseases:
             populations[disease].add(patient)
     for row in sorted(analyses.disease_patient_samples(spark, data_dir).collect()):
-        assert (row.row_index, row.population) == (len(samples[row.disease_id]), len(populations[row.disease_id]))
+        assert (row.row_index, row.population) == (
+            len(samples[row.disease_id]), len(populations[row.disease_id])
+        )
         samples[row.disease_id].append(row.patient_id)
     for disease, population in populations.items():
         assert samples[disease] == sorted(population & set(samples[disease]))
@@ -130,7 +143,12 @@ def test_samples_are_full_ordered_and_from_the_population(spark, data_dir):
 
 
 def test_samples_are_fair_and_independent_of_layout(spark, tmp_path):
-    links = [{"patient_id": p, "disease_id": d} for p in range(40) for d in range(400) for _ in range(1 + p % 3)]
+    links = [
+        {"patient_id": p, "disease_id": d}
+        for p in range(40)
+        for d in range(400)
+        for _ in range(1 + p % 3)
+    ]
     tables = {"patient": [{"id": p} for p in range(40)], "disease": [{"id": d} for d in range(400)]}
     one = write_tables(tmp_path / "one", patient_disease=links, **tables)
     many = write_tables(tmp_path / "many", files=5, patient_disease=links[::-1], **tables)
@@ -146,15 +164,18 @@ def test_patient_estimates_are_close(spark, data_dir):
         data_dir,
         """
         select disease_id, period, count(*) as diagnoses, count(distinct patient_id) as patients
-        from (select *, unnest([strftime(diagnosed_at, '%Y-%m'), 'all']) as period from patient_disease)
-        where disease_id in (select id from disease) and patient_id is not null and diagnosed_at is not null
+        from (select *, unnest([strftime(diagnosed_at, '%Y-%m'), 'all']) as period
+            from patient_disease)
+        where disease_id in (select id from disease)
+            and patient_id is not null and diagnosed_at is not null
         group by all order by all
         """,
     )
     estimates = sorted(loads.disease_patients_approx(spark, data_dir).collect())
     assert [tuple(row)[:3] for row in estimates] == [tuple(row.values())[:3] for row in exact]
     for estimate, truth in zip(estimates, exact):
-        assert abs(estimate.patients_estimate - truth["patients"]) <= max(2, 0.05 * truth["patients"])
+        error = abs(estimate.patients_estimate - truth["patients"])
+        assert error <= max(2, 0.05 * truth["patients"])
 
 
 def check_quantiles(spark, data_dir):
@@ -162,9 +183,12 @@ def check_quantiles(spark, data_dir):
     for row in run_sql(data_dir, "from model_metrics where not isnan(accuracy) order by accuracy"):
         scores[row["model"]].append(row["accuracy"])
     found = accuracy_quantiles_approx(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(m, p) for m in sorted(scores) for p in (5, 25, 50, 75, 95)]
+    assert sorted(row[:2] for row in found) == [
+        (m, p) for m in sorted(scores) for p in (5, 25, 50, 75, 95)
+    ]
     for model, percent, count, accuracy in found:
-        first, last = bisect_left(scores[model], accuracy) + 1, bisect_right(scores[model], accuracy)
+        first = bisect_left(scores[model], accuracy) + 1
+        last = bisect_right(scores[model], accuracy)
         slack = 0.001 * count + 1
         assert count == len(scores[model]) and first <= last
         assert first - slack <= percent * count / 100 <= last + slack

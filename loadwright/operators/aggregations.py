@@ -45,20 +45,20 @@ def conditional_counts(rows: DataFrame, column: str, values: Mapping[str, object
     )
 
 
-def json_array(record: Column, order_by: Sequence[str]) -> Column:
-    """An aggregate: a group's records as one ordered JSON array, or null without records.
+def ordered_list(value: Column, order_by: Sequence[str | Column]) -> Column:
+    """An aggregate: a group's values as one list in the given order.
 
-    The array is a single value, so groups must be bounded: a page, a sample or a finished report.
+    The list is a single value, so groups must be bounded: a page, a sample or a finished report.
     """
-    position = F.struct(*[named(name) for name in order_by])
-    collected = F.sort_array(F.collect_list(F.struct(position, record.alias("record"))))
-    return F.when(F.count("*") > 0, F.to_json(collected["record"], KEEP_NULLS))
+    entry = F.struct(F.struct(*order_by), value.alias("value"))
+    return F.sort_array(F.collect_list(entry))["value"]
 
 
 def json_agg(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
-    """The rows of each bounded group as a JSON array of objects, in the column `json`."""
+    """Each bounded group's rows as a `json` array of objects. No rows at all give one null."""
     record = F.struct(*[named(name) for name in rows.columns if name not in group_by])
-    return rows.groupBy(*group_by).agg(json_array(record, order_by).alias("json"))
+    array = F.to_json(ordered_list(record, [named(name) for name in order_by]), KEEP_NULLS)
+    return rows.groupBy(*group_by).agg(F.when(F.count("*") > 0, array).alias("json"))
 
 
 def passes(score: Column, threshold: float) -> Column:

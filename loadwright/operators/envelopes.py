@@ -4,7 +4,7 @@ Responses are rows with an HTTP `status` and a text `body`. One faulty record ne
 neighbours, nor one faulty field its record.
 """
 
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ def validate_envelope(
     `record` is the SQL type of the list's elements. A field whose JSON type differs is null, and
     sets the response's `wrong_types`. A VARIANT, at any level, takes whatever is there.
     """
-    judged = responses.select("*", F.inline(F.array(_opened(record, key))))
+    opened = _opened(record, key, responses.sparkSession.sparkContext.applicationId)
+    judged = responses.select("*", F.inline(F.array(opened)))
     return _require_outcome(judged, USABLE) if strict else judged
 
 
@@ -45,9 +46,12 @@ def explode_results(envelopes: DataFrame) -> DataFrame:
     return envelopes.select("*", element).drop("results")
 
 
-@cache
-def _opened(record: str, key: str) -> Column:
-    """The struct of `outcome`, `results` and `wrong_types`, with each parse done at most once."""
+@lru_cache
+def _opened(record: str, key: str, application: str) -> Column:
+    """The struct of `outcome`, `results` and `wrong_types`, with each parse done at most once.
+
+    The expression is slow to build, so it is kept for as long as its `application` runs.
+    """
     kind = DataType.fromDDL(record)
     succeeded = is_success(F.col("status"))
     body = F.when(succeeded, F.col("body"))

@@ -21,14 +21,14 @@ def change_history(
         observations.select(key, time, *tie_break, F.struct(*values).alias("_state")),
         [key, time, *tie_break],
     )
-    in_slice = Window.partitionBy(key, RANGE).orderBy(PLACE)
-    changes = (
-        ranged.withColumn("_same", F.lag("_state").over(in_slice).eqNullSafe(F.col("_state")))
-        .where(~F.col("_same"))
-        .withColumns({"_nth": F.row_number().over(in_slice), "_until": F.lead(time).over(in_slice)})
-    )
+    # Only a key that opens a range can span ranges, so there are at most two summaries per range.
+    openers = ranged.where(F.col(PLACE) == 0).select(key)
+    spanning = ranged.join(F.broadcast(openers), key, "left_semi")
+    seams = _stitch_slices(_changes(spanning, key, time), key, time)
     return (
-        changes.join(_stitch_slices(changes, key, time), [key, RANGE])
+        _changes(ranged, key, time)
+        .join(F.broadcast(seams), [key, RANGE], "left")
+        .fillna(0, ["_carried", "_earlier"])
         .where(F.col("_nth") > F.col("_carried"))
         .select(
             key,
@@ -40,6 +40,16 @@ def change_history(
     )
 
 
+def _changes(ranged: DataFrame, key: str, time: str) -> DataFrame:
+    """Each slice's first row and those that differ from the row before, numbered by `_nth`."""
+    in_slice = Window.partitionBy(key, RANGE).orderBy(PLACE)
+    return (
+        ranged.withColumn("_same", F.lag("_state").over(in_slice).eqNullSafe(F.col("_state")))
+        .where(~F.col("_same"))
+        .withColumns({"_nth": F.row_number().over(in_slice), "_until": F.lead(time).over(in_slice)})
+    )
+
+
 def _stitch_slices(changes: DataFrame, key: str, time: str) -> DataFrame:
     """What each slice must know about its neighbours.
 

@@ -39,7 +39,7 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
 
 
 def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
-    hot, splits = hot_keys(facts, key), F.coalesce("_splits", F.lit(1))
+    hot, splits = F.broadcast(hot_keys(facts, key)), F.coalesce("_splits", F.lit(1))
 
     def salted(rows: DataFrame, value: Column) -> DataFrame:
         marked = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.operators.aggregations import ordered_list
 from loadwright.operators.numbering import PLACE, RANGE, sorted_ranges
 from loadwright.operators.skew import hot_keys
 
@@ -20,7 +21,8 @@ def nest_as_json(
     """
     order = [part for name in order_by for part in (F.isnull(name), F.col(name))]
     children = children.where(F.col(key).isNotNull())
-    crowded, is_crowded = hot_keys(children, key), F.col(key) == F.col("_hot_key")
+    hot = hot_keys(children, key)
+    crowded, is_crowded = F.broadcast(hot), F.col(key) == F.col("_hot_key")
 
     def nested(side: str, texts: DataFrame) -> DataFrame:
         joined = parents.join(crowded, is_crowded, side).join(texts, key, "left")
@@ -28,7 +30,7 @@ def nest_as_json(
 
     few = children.join(crowded, is_crowded, "left_anti")
     ordinary = nested("left_anti", few.groupBy(key).agg(_joined_in_order(element, order)))
-    if crowded.isEmpty():
+    if hot.isEmpty():
         return ordinary
     stretches = (
         sorted_ranges(children.join(crowded, is_crowded, "left_semi"), [key, *order])
@@ -40,4 +42,4 @@ def nest_as_json(
 
 
 def _joined_in_order(text: str, order: Sequence[str | Column]) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], ",").alias(text)
+    return F.array_join(ordered_list(F.col(text), order), ",").alias(text)

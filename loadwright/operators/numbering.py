@@ -79,7 +79,7 @@ def number_within(rows: DataFrame, group: str, order_by: Order, name: str) -> Da
         .agg(F.count("*").alias("_size"), F.min(PLACE).alias("_first"))
         .select(group, RANGE, shift.alias("_shift"))
     )
-    return ranged.join(shifts, [group, RANGE]).select(
+    return ranged.join(materialize(shifts), [group, RANGE]).select(
         *[named(column) for column in rows.columns], (F.col(PLACE) + F.col("_shift")).alias(name)
     )
 

@@ -33,7 +33,7 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
         .limit(MAX_HOT_KEYS)
         .withColumn("_splits", F.least("_splits", useful))
     )
-    return F.broadcast(materialize(commonest))
+    return materialize(commonest)
 
 
 def salt(rows: DataFrame, splits: Column) -> Column:

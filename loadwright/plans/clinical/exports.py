@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.json_values import as_boolean, as_integer, as_number, as_text, list_of
-from loadwright.operators.aggregations import json_array
+from loadwright.functions.json_values import (
+    KEEP_NULLS,
+    as_boolean,
+    as_integer,
+    as_number,
+    as_text,
+    list_of,
+)
+from loadwright.operators.aggregations import ordered_list
 from loadwright.operators.envelopes import explode_results
 from loadwright.operators.numbering import first_rows, number_within
 from loadwright.operators.projections import flatten_records
@@ -12,7 +19,7 @@ from loadwright.operators.records import read_fields, repair_repr_dumps
 from loadwright.plans.clinical.links import catalogued_links, known_pairs, read_patients
 from loadwright.session import cached
 from loadwright.sinks.delimited import csv_export, csv_export_indexed
-from loadwright.sinks.folders import quarantine
+from loadwright.sinks.folders import quarantine, replacing
 from loadwright.sources.datasets import read_for_parsing, table_scan
 from loadwright.storage import output_folder
 
@@ -95,12 +102,14 @@ def disease_patient_json_pages(
             F.count("*").cast("int").alias("patients"),
             F.min("patient_id").alias("first_id"),
             F.max("patient_id").alias("last_id"),
-            json_array(patient, ["patient_id"]).alias("json"),
+            ordered_list(patient, ["patient_id"]).alias("json"),
         )
     )
     path = f"{output_folder(spark, out_dir)}/disease_patient_pages"
-    pages.write.mode("overwrite").json(path)
-    return spark.read.schema(pages.schema).json(path, mode="FAILFAST")
+    replacing(pages, path).options(**KEEP_NULLS).json(path)
+    # Declared as text, the array is read back as it stands in the file.
+    schema = pages.drop("json").schema.add("json", "string")
+    return spark.read.json(path, schema, mode="FAILFAST")
 
 
 def _with_plain_names(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from loadwright.plans.clinical.links import (
     totals_by_sex,
 )
 from loadwright.sinks.delimited import csv_export, multi_export
+from loadwright.sinks.folders import replacing
 from loadwright.sources.datasets import table_scan
 from loadwright.storage import output_folder
 
@@ -110,8 +111,9 @@ def disease_counts_json_export(
     report = rename_columns(_diagnoses_per_disease(spark, data_dir), JSON_KEYS)
     records = csv_export(report, f"{out}/disease_counts_csv")
     array = json_agg(records, order_by=records.columns).select(F.coalesce("json", F.lit("null")))
-    array.write.mode("overwrite").text(f"{out}/disease_counts_json")
-    written = spark.read.text(f"{out}/disease_counts_json", lineSep="\n")
+    path = f"{out}/disease_counts_json"
+    replacing(array, path).text(path)
+    written = spark.read.text(path, lineSep="\n")
     return written.select(F.inline(F.from_json("value", f"array<{records.schema.simpleString()}>")))
 
 

@@ -71,14 +71,15 @@ def fits_broadcast(scan: DataFrame) -> bool:
     return estimated_bytes(scan) <= max(settings.autoBroadcastJoinThreshold(), TINY_BYTES)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores. Anything larger is left where it is."""
-    if estimated_bytes(scan) not in _WORTH_SPREADING:
-        return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    # A stream's batch does not tell its files.
-    pieces = len(scan.inputFiles()) or scan.rdd.getNumPartitions()
-    return scan.repartition(cores) if 2 * pieces <= cores else scan
+def spread(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan of a few small Parquet files out to all cores. Anything larger stays where it is.
+
+    A stream cannot be measured, so it is judged by `like`, a batch scan of the same files.
+    """
+    measured, cores = like or scan, scan.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(measured) in _WORTH_SPREADING and 2 * len(measured.inputFiles()) <= cores:
+        return scan.repartition(cores, "_metadata.row_index")
+    return scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -15,6 +15,7 @@ from loadwright.functions.columns import named
 from loadwright.functions.json_values import KEEP_NULLS
 from loadwright.operators.numbering import Order, serial_id
 from loadwright.session import together
+from loadwright.sinks.folders import replacing
 from loadwright.sources.delimited import DIALECT, csv_scan
 
 _WRITING = DIALECT | {
@@ -56,7 +57,7 @@ def _export(rows: DataFrame, path: str, sep: str, header: bool) -> DataFrame:
         if isinstance(column.dataType, ArrayType | MapType | StructType)
     }
     flat = rows.withColumns({name: F.to_json(named(name), KEEP_NULLS) for name in nested})
-    flat.write.options(**_WRITING).csv(path, mode="overwrite", sep=sep, header=header)
+    replacing(flat, path).options(**_WRITING).csv(path, sep=sep, header=header)
     written = csv_scan(rows.sparkSession, path, flat.schema, sep, header)
     return written.withColumns(
         {name: F.from_json(named(name), kind) for name, kind in nested.items()}

@@ -2,15 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from loadwright.storage import exists
+from loadwright.storage import exists, list_names
+
+# A finished or an interrupted write leaves at least one of these in its folder.
+_LEFT_BY_SPARK = "{_SUCCESS,_temporary,__magic*,part-00000-*}"
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at `path`. Any other folder is refused."""
+    spark = rows.sparkSession
+    if not list_names(spark, f"{path}/{_LEFT_BY_SPARK}") and list_names(spark, f"{path}/*"):
+        raise FileExistsError(f"{path} is not an earlier output, so it will not be replaced")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows as the output at `path`, in place of an earlier run's, and read them back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    replacing(rows, path).parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

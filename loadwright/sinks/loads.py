@@ -40,7 +40,7 @@ def keyed_append(
         raise ValueError(f"on_conflict must be 'error' or 'skip', not {on_conflict!r}")
     key = list(table.spec.key)
     firsts, stored = _face_to_face(first_per_key(rows, key, order_by or rows.columns), table)
-    return table.append(firsts.join(stored, key, "left_anti"), check_key=False)
+    return table.append(firsts.join(stored, key, "left_anti"))
 
 
 def merge_by_order(rows: DataFrame, table: Table, order_by: Sequence[str], keep: str) -> int:
@@ -76,7 +76,8 @@ def append_with_serial(rows: DataFrame, table: Table, order_by: Order) -> int:
     """Append rows, filling the table's serial key from after the highest stored value."""
     (serial,) = table.spec.key
     highest = table.read().agg(F.max(serial)).first()[0] if table.exists() else None
-    return table.append(serial_id(rows, order_by, serial, start=(highest or 0) + 1))
+    numbered = serial_id(rows, order_by, serial, start=(highest or 0) + 1)
+    return table.append(numbered, check_key=False)
 
 
 def bulk_load_csv(

@@ -52,12 +52,20 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of the files that have landed in it."""
+    """An input table as a stream of its files. By default a batch takes a gigabyte per core."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", 256 << 30)
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism << 30)
     # By default a file is skipped if it is a week older than the newest one; here none is too late.
     # The braces make the path a pattern, which may match a single file as well as a folder.
     return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def stream_for_parsing(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like `read_stream`, for rows that are costly to convert and should keep all cores busy."""
+    stream = read_stream(spark, data_dir, name, files_per_batch)
+    return spread(stream, like=read_table(spark, data_dir, name))

@@ -16,7 +16,7 @@ from loadwright.plans.clinical.links import (
 from loadwright.sinks.loads import add_counts
 from loadwright.sinks.search_index import DOCUMENTS_PER_FILE, bulk_entries, bulk_scan
 from loadwright.sinks.tables import Table
-from loadwright.sources.datasets import read_stream
+from loadwright.sources.datasets import read_stream, stream_for_parsing
 from loadwright.storage import output_folder
 from loadwright.streaming.runner import SMALL_STATE, catch_up
 
@@ -107,7 +107,7 @@ def patient_index_stream(
     Spark's file sink logs the files of each finished batch, so readers see every document once.
     """
     out = output_folder(spark, out_dir)
-    patients = read_stream(spark, data_dir, "patient", files_per_batch)
+    patients = stream_for_parsing(spark, data_dir, "patient", files_per_batch)
     entries = bulk_entries(rows_to_json(patients).withColumnRenamed("id", "doc_id"), "patients")
     (
         entries.select("entry")

@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright.operators.constraints import TableSpec
 from loadwright.plans.cities import records as cities
 from loadwright.plans.users import records as users
-from loadwright.session import cached, spread
+from loadwright.session import cached
 from loadwright.sinks.folders import quarantine_responses
 from loadwright.sinks.loads import merge_by_order
 from loadwright.sinks.tables import Table
-from loadwright.sources.datasets import read_stream
+from loadwright.sources.datasets import stream_for_parsing
 from loadwright.storage import output_folder
 from loadwright.streaming.runner import catch_up
 
@@ -37,11 +37,11 @@ def user_ingest_stream(
     table = users.open_user_table(spark, data_dir, out)
 
     def load_batch(responses: DataFrame, _: int) -> None:
-        with cached(users.screen_responses(spread(responses))) as screened:
+        with cached(users.screen_responses(responses)) as screened:
             quarantine_responses(screened, out, "user_responses")
             merge_by_order(users.yielded(screened), table, ARRIVAL_ORDER, keep="first")
 
-    landed = read_stream(spark, data_dir, "user_responses", files_per_batch)
+    landed = stream_for_parsing(spark, data_dir, "user_responses", files_per_batch)
     catch_up(landed, f"{out}/progress/users", load_batch)
     return table.read().select(*users.USER_COLUMNS)
 
@@ -57,11 +57,11 @@ def city_latest_stream(
     table = Table(spark, f"{out}/latest_cities", LATEST_CITIES)
 
     def load_batch(responses: DataFrame, _: int) -> None:
-        with cached(cities.screen_responses(spread(responses))) as screened:
+        with cached(cities.screen_responses(responses)) as screened:
             quarantine_responses(screened, out, "city_responses")
             listed = cities.listings(cities.good(screened), "fetched_at", "response_id")
             merge_by_order(listed, table, cities.RECENCY, keep="last")
 
-    landed = read_stream(spark, data_dir, "city_responses", files_per_batch)
+    landed = stream_for_parsing(spark, data_dir, "city_responses", files_per_batch)
     catch_up(landed, f"{out}/progress/latest_cities", load_batch)
     return table.read().select("country", "city", "count", "parameters", "fetched_at")

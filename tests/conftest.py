@@ -60,4 +60,4 @@ def database(spark) -> Database:
     """An empty embedded database that lives in the session's own process."""
     system = getattr(spark._jvm, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", readers=3, writers=3)

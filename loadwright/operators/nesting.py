@@ -17,28 +17,22 @@ def nest_as_json(
 
     The children's column `element` holds their JSON text, and the array takes the same name. A
     parent with very many children has them sorted and joined in ranges by many tasks, and only the
-    finished stretches of text meet in its row. The array itself must fit in one value, below 2 GB.
+    finished stretches of text meet in its row. The finished array must fit in memory.
     """
     order = [part for name in order_by for part in (F.isnull(name), F.col(name))]
     children = children.where(F.col(key).isNotNull())
     hot = hot_keys(children, key)
     crowded, is_crowded = F.broadcast(hot), F.col(key) == F.col("_hot_key")
-
-    def nested(side: str, texts: DataFrame) -> DataFrame:
-        joined = parents.join(crowded, is_crowded, side).join(texts, key, "left")
-        return joined.withColumn(element, F.concat(F.lit("["), element, F.lit("]")))
-
     few = children.join(crowded, is_crowded, "left_anti")
-    ordinary = nested("left_anti", few.groupBy(key).agg(_joined_in_order(element, order)))
-    if hot.isEmpty():
-        return ordinary
-    stretches = (
-        sorted_ranges(children.join(crowded, is_crowded, "left_semi"), [key, *order])
-        .groupBy(key, RANGE)
-        .agg(_joined_in_order(element, [PLACE]))
-    )
-    whole = stretches.groupBy(key).agg(_joined_in_order(element, [RANGE]))
-    return ordinary.unionByName(nested("left_semi", whole))
+    whole = few.groupBy(key).agg(_joined_in_order(element, order))
+    nested = parents.join(crowded, is_crowded, "left_anti").join(whole, key, "left")
+    if not hot.isEmpty():
+        many = sorted_ranges(children.join(crowded, is_crowded, "left_semi"), [key, *order])
+        stretches = many.groupBy(key, RANGE).agg(_joined_in_order(element, [PLACE]))
+        by_parent = parents.join(crowded, is_crowded, "left_semi").join(stretches, key)
+        stitched = by_parent.groupBy(*parents.columns).agg(_joined_in_order(element, [RANGE]))
+        nested = nested.unionByName(stitched)
+    return nested.withColumn(element, F.concat(F.lit("["), element, F.lit("]")))
 
 
 def _joined_in_order(text: str, order: Sequence[str | Column]) -> Column:

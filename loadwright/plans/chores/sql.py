@@ -1,5 +1,6 @@
 """What the one-step jobs return, in DuckDB SQL."""
 
+from loadwright.plans.clinical.sql import FLAT_PATIENT
 from loadwright.plans.feeds.sql import (
     CITY_ENVELOPES,
     CITY_RECORDS,
@@ -7,7 +8,6 @@ from loadwright.plans.feeds.sql import (
     integer_at,
     text_at,
 )
-from loadwright.plans.search.sql import PUBLIC_CONNECTIONS
 from loadwright.plans.training.sql import MODEL_DAILY_SUMMARY, MODEL_RUN_VERDICTS
 from loadwright.plans.users.sql import USER
 
@@ -17,6 +17,10 @@ ALL_SCORES = "select * from model_metrics"
 
 STORED_USERS = f"select {USER} from stored_users"
 
+PUBLIC_CONNECTIONS = "select * exclude (password, extra) from service_connections"
+
+FLAT_PATIENTS = f"select {FLAT_PATIENT} from patient"
+
 PATIENT_ADDRESSES = """
     select id as patient_id, address.city as city, address.country as country from patient
 """

@@ -13,13 +13,11 @@ _KNOWN_PAIRS = f"""
     where known_disease is not null and known_patient is not null
 """
 
-_FLAT_PATIENT = """
+FLAT_PATIENT = """
     id, sex, name, birth_date, address.city as address_city, address.postcode as address_postcode,
     address.country as address_country, insured, weight_kg, allergies, note
 """
 
-FLAT_PATIENTS = f"select {_FLAT_PATIENT} from patient"
-
 DIAGNOSES_PER_DISEASE = f"""
     select known_disease as disease_id, disease_name as name_disease, count(*) as number_pacients
     from ({LINKS}) group by known_disease, disease_name
@@ -135,7 +133,7 @@ LINK_INTEGRITY_AUDIT = f"""
 """
 
 PATIENT_FULL_EXPORT = f"""
-    select row_number() over (order by id) - 1 as row_index, {_FLAT_PATIENT} from patient
+    select row_number() over (order by id) - 1 as row_index, {FLAT_PATIENT} from patient
 """
 
 PATIENT_SAMPLE_EXPORT = f"{PATIENT_FULL_EXPORT} order by id limit 20"

@@ -71,17 +71,22 @@ def live_api_landing(
     """Call both live services for the tables' requests, land the answers and sum up how it went."""
     users = HttpService(user_url, timeout=timeout)
     cities = HttpService(city_url, parameters=("country", "page"), timeout=timeout, max_attempts=1)
-    return land_both_feeds(spark, data_dir, output_folder(spark, out_dir), users, cities)
+    return land_both_feeds(spark, data_dir, out_dir, users, cities)
 
 
 def land_both_feeds(
-    spark: SparkSession, data_dir: str, out_dir: str, users: Service | None, cities: Service | None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    users: Service | None = None,
+    cities: Service | None = None,
 ) -> DataFrame:
     """Land both feeds side by side, and count the `requests` of each feed by final `status`."""
+    out = output_folder(spark, out_dir)
     user_answers, city_answers = together(
         spark,
-        lambda: http_user_fanout(spark, data_dir, out_dir, users),
-        lambda: http_city_fetch(spark, data_dir, out_dir, cities),
+        lambda: http_user_fanout(spark, data_dir, out, users),
+        lambda: http_city_fetch(spark, data_dir, out, cities),
     )
     answers = union_batches(
         user_answers.withColumn("feed", F.lit("users")),

@@ -2,12 +2,10 @@
 
 from loadwright.plans.users.sql import NEWEST_USERS
 
-PUBLIC_CONNECTIONS = "select * exclude (password, extra) from service_connections"
-
-CONNECTIONS_INDEX_EXPORT = f"""
+CONNECTIONS_INDEX_EXPORT = """
     select 'connections' as index_name, 'external' as doc_type, shown.*,
         to_json(shown)::varchar as doc
-    from ({PUBLIC_CONNECTIONS}) shown
+    from (select * exclude (password, extra) from service_connections) shown
 """
 
 CONNECTION_ENDPOINTS = """

@@ -69,11 +69,15 @@ def cataract_risk_scores(
 ) -> DataFrame:
     """Fit and store a logistic regression, and score every patient with the stored model.
 
-    Without anyone to learn from, no model is stored and every score is one half.
+    Unless the training patients have both labels there is nothing to learn. Then no model is
+    stored, and the score is the one label that occurs, or one half if none does.
     """
     patients = _as_examples(labelled_patients(spark, data_dir, disease))
-    training, score = patients.where("not held_out"), F.lit(0.5)
-    if not training.isEmpty():
+    training = patients.where("not held_out")
+    labels = _label_counts(training)
+    if len(labels) < 2:
+        score = F.lit(float(next(iter(labels), 0.5)))
+    else:
         path = f"{output_folder(spark, out_dir)}/risk_model"
         _fit_and_store(_regression(), training, path)
         patients = LogisticRegressionModel.load(path).transform(patients)
@@ -87,7 +91,7 @@ def three_model_training(
     """Train three kinds of classifier side by side, test them and apply the accuracy gate.
 
     The models and their held-out predictions are stored, and the accuracies are computed from the
-    latter. Without anyone to learn from or to test on, the accuracies are null.
+    latter. If all training patients have one label, it is predicted without fitting any model.
     """
     out = output_folder(spark, out_dir)
     estimators = {
@@ -99,20 +103,20 @@ def three_model_training(
     }
     patients = _as_examples(labelled_patients(spark, data_dir, disease))
     training = patients.where("not held_out")
-    train_rows = training.count()
-    tested = patients.where("held_out").withColumns(
-        dict.fromkeys(estimators, F.lit(None).cast("boolean"))
-    )
-    if train_rows:
+    tested, labels = patients.where("held_out"), _label_counts(training)
+    if len(labels) < 2:
+        only_label = F.lit(next(iter(labels), None)).cast("boolean")
+        tested = tested.withColumns(dict.fromkeys(estimators, only_label))
+    else:
         fits = [
             partial(_fit_and_store, estimator, training, f"{out}/models/{name}")
             for name, estimator in estimators.items()
         ]
         for name, model in zip(estimators, together(spark, *fits)):
-            predicted = model.transform(tested).withColumn(name, F.col("prediction") == 1)
-            tested = predicted.select(*tested.columns)
+            predicted = (F.col("prediction") == 1).alias(name)
+            tested = model.transform(tested).select(*tested.columns, predicted)
     predictions = publish(tested.select("patient_id", "label", *estimators), f"{out}/predictions")
-    return _accuracies(predictions, list(estimators), train_rows)
+    return _accuracies(predictions, list(estimators), sum(labels.values()))
 
 
 def _as_examples(patients: DataFrame) -> DataFrame:
@@ -125,6 +129,10 @@ def _as_examples(patients: DataFrame) -> DataFrame:
     )
 
 
+def _label_counts(training: DataFrame) -> dict[bool, int]:
+    return dict(training.groupBy("label").count().collect())
+
+
 def _regression() -> LogisticRegression:
     return LogisticRegression(labelCol="answer", regParam=1e-4, maxIter=30, tol=1e-4)
 

@@ -1,5 +1,6 @@
 """What the streaming jobs return once they have caught up, in DuckDB SQL."""
 
+from loadwright.plans.cities.sql import NEWEST_CITIES
 from loadwright.plans.clinical.sql import LINKS
 from loadwright.plans.training.sql import PASSES
 from loadwright.plans.users.sql import USER, YIELDED
@@ -34,6 +35,8 @@ FIRST_ARRIVALS = f"""
     )
 """
 
+LATEST_CITIES = NEWEST_CITIES
+
 RUN_VERDICTS = f"""
     select run_id,
         case when bool_or({PASSES}) then 'accurate'

@@ -166,3 +166,15 @@ def test_no_patients_give_no_rows(spark, empty_dir, job):
 def test_models_without_patients_have_no_accuracy(spark, empty_dir):
     results = three_model_training(spark, empty_dir).collect()
     assert [tuple(row)[1:] for row in results] == [(0, 0, 0, None, "inaccurate")] * 3
+
+
+@pytest.mark.parametrize("label", [False, True])
+def test_models_cope_with_one_label_and_no_varying_trait(spark, tmp_path, label):
+    data_dir = write_tables(
+        tmp_path,
+        patient=[{"id": key} for key in (1, 2, 5)],
+        disease=[{"id": 1, "name": "Cataract"}],
+        patient_disease=[{"patient_id": key, "disease_id": 1} for key in (1, 2, 5) if label],
+    )
+    assert {row.score for row in cataract_risk_scores(spark, data_dir).collect()} == {float(label)}
+    assert [row.accuracy for row in three_model_training(spark, data_dir).collect()] == [1.0] * 3

@@ -26,6 +26,7 @@ from loadwright.operators.numbering import (
     serial_id,
     sorted_ranges,
 )
+from loadwright.operators.records import rows_to_json
 from loadwright.operators.suggestions import suggest_items
 from loadwright.session import overriding
 from tests import by_hand
@@ -79,6 +80,13 @@ def test_json_arrays_keep_nulls_and_are_null_without_rows(spark):
     assert aggregations.json_agg(rows.limit(0), ["id"]).first().json is None
 
 
+def test_rows_become_compact_or_indented_json_with_their_nulls(spark):
+    rows = spark.createDataFrame([("007", None)], "`a.b` string, c int")
+    compact, indented = (rows_to_json(rows, pretty=pretty).first().doc for pretty in (False, True))
+    assert compact == '{"a.b":"007","c":null}'
+    assert "\n" in indented and json.loads(indented) == json.loads(compact)
+
+
 def test_only_scores_strictly_above_the_gate_pass(spark):
     runs = {
         1: [0.36, 0.63],

@@ -39,7 +39,7 @@ def keyed_append(
     if on_conflict != "skip":
         raise ValueError(f"on_conflict must be 'error' or 'skip', not {on_conflict!r}")
     key = list(table.spec.key)
-    firsts, stored = _face_to_face(first_per_key(rows, key, order_by or rows.columns), table)
+    firsts, stored = _with_stored_rows(first_per_key(rows, key, order_by or rows.columns), table)
     return table.append(firsts.join(stored, key, "left_anti"))
 
 
@@ -55,7 +55,7 @@ def merge_by_order(rows: DataFrame, table: Table, order_by: Sequence[str], keep:
         "first": (first_per_key, position < stored_position),
         "last": (last_per_key, position > stored_position),
     }[keep]
-    best, stored = _face_to_face(choose(table.spec.conform(rows), key, order_by), table)
+    best, stored = _with_stored_rows(choose(table.spec.conform(rows), key, order_by), table)
     rivals = best.join(stored.select(*key, position.alias("_stored")), key, "left")
     return table.upsert(rivals.where(stored_position.isNull() | beats_stored), check_key=False)
 
@@ -66,7 +66,7 @@ def add_counts(counts: DataFrame, table: Table, label: str) -> None:
         return
     key = list(table.spec.key)
     measures = [name for name in table.spec.columns if name not in key]
-    counts, stored = _face_to_face(counts, table)
+    counts, stored = _with_stored_rows(counts, table)
     both = counts.join(stored.select(*key, F.struct(*measures).alias("_stored")), key, "left")
     totals = {name: named(name) + F.coalesce(F.col("_stored")[name], F.lit(0)) for name in measures}
     table.upsert(both.withColumns(totals), label, check_key=False)
@@ -102,7 +102,7 @@ def bulk_load_csv(
     return append_with_serial(rows, table, list(line_order))
 
 
-def _face_to_face(incoming: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+def _with_stored_rows(incoming: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """The incoming rows, and the stored rows that they must be compared with.
 
     Against a large table the batch is written down first, because its size decides the join.

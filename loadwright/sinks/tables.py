@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.aggregations import last_per_key
 from loadwright.operators.constraints import TableSpec, enforce
-from loadwright.operators.projections import union_batches
-from loadwright.session import fits_broadcast
+from loadwright.session import estimated_bytes, fits_broadcast
 from loadwright.storage import OwnFolder, marked_folders, touch
 
 PUBLISHED = "_PUBLISHED"
 
-# Reading merges upserts into the rows before them. After this many they are folded in for good.
-MAX_PENDING_LOADS = 8
+# Reading merges upserts into the rows before them. They are folded in for good once they are this
+# many and this large beside those rows, so that small upserts never rewrite a large table.
+COMPACT_AT_LOADS = 8
+COMPACT_AT_SHARE = 0.1
 
 
 class Load(NamedTuple):
@@ -57,15 +58,22 @@ class Table:
     def read(self) -> DataFrame:
         """The table's current rows. Later loads do not change the returned DataFrame."""
         settled, pending = _in_effect(self.loads())
-        base = self._scan(*[load.path for load in settled])
-        return self._merged(base, [self._scan(load.path) for load in pending])
+        if not pending:
+            return self._scan(*settled)
+        key, changes = list(self.spec.key), self._scan(*pending)
+        untouched = self._scan(*settled).join(changes, key, "left_anti")
+        if len(pending) > 1:
+            # Folder names start with their number, so the greatest path is in the latest load.
+            located = changes.withColumn("_path", F.col("_metadata.file_path"))
+            changes = last_per_key(located, key, ["_path"]).drop("_path")
+        return changes.unionByName(untouched)
 
     def history(self) -> DataFrame:
         """The rows of every published load, including those that later loads replaced."""
         return self._scan(*[load.path for load in self.loads()])
 
     def read_for(self, incoming: DataFrame) -> DataFrame:
-        """The current rows, or at least those with a key among the stored rows `incoming`.
+        """The current rows, or at least those whose key is in `incoming`, a written batch.
 
         A small batch is sent to a large table as a filter, so the table is scanned, not shuffled.
         """
@@ -88,8 +96,7 @@ class Table:
     def upsert(self, rows: DataFrame, label: str = "", check_key: bool = True) -> int:
         """Add rows in place of stored rows with the same key. Only `rows` are written."""
         written = self._publish(rows, "upsert" if self.exists() else "append", label, check_key)
-        _, pending = _in_effect(self.loads())
-        if len(pending) >= MAX_PENDING_LOADS:
+        if self._worth_compacting():
             self.compact()
         return written
 
@@ -126,25 +133,23 @@ class Table:
             return enforce(rows, TableSpec(self.spec.columns, required=tuple(self.spec.not_null)))
         return enforce(rows, self.spec, self.read_for(rows) if kind == "append" else None)
 
+    def _worth_compacting(self) -> bool:
+        settled, pending = _in_effect(self.loads())
+        if len(pending) < COMPACT_AT_LOADS:
+            return False
+        base, changes = (estimated_bytes(self._scan(*paths)) for paths in (settled, pending))
+        return changes >= COMPACT_AT_SHARE * base
+
     def _scan(self, *paths: str) -> DataFrame:
         if not paths:
             return self.spec.conform(self.spark.range(0).select().limit(0))
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
-    def _merged(self, settled: DataFrame, pending: list[DataFrame]) -> DataFrame:
-        if not pending:
-            return settled
-        key = list(self.spec.key)
-        changes = pending[0]
-        if len(pending) > 1:
-            numbered = [load.withColumn("_load", F.lit(nth)) for nth, load in enumerate(pending)]
-            changes = last_per_key(union_batches(*numbered), key, ["_load"]).drop("_load")
-        return changes.unionByName(settled.join(changes, key, "left_anti"))
-
 
-def _in_effect(loads: list[Load]) -> tuple[list[Load], list[Load]]:
-    """The loads since the last replacement: those before the first upsert, and the rest."""
+def _in_effect(loads: list[Load]) -> tuple[list[str], list[str]]:
+    """The folders since the last replacement: those before the first upsert, and the rest."""
     start = max((nth for nth, load in enumerate(loads) if load.kind == "replace"), default=0)
     current = loads[start:]
     split = next((nth for nth, load in enumerate(current) if load.kind == "upsert"), len(current))
-    return current[:split], current[split:]
+    paths = [load.path for load in current]
+    return paths[:split], paths[split:]

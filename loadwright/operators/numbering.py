@@ -7,10 +7,12 @@ one subtotal per range is needed to line the ranges up.
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import integer_list, named
+from loadwright.operators.joins import lookup
 from loadwright.storage import materialize
 
 RANGE = "_range"
@@ -51,6 +53,23 @@ def serial_id(rows: DataFrame, order_by: Order, name: str = "id", start: int = 1
     return ranged.select(number.alias(name), *[named(column) for column in rows.columns])
 
 
+def serial_id_by_file(scan: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
+    """Like `serial_id`, by file name and then by line, for a scan that reads each file in one task.
+
+    The rows are in order already and need no shuffle. One count per file is collected.
+    """
+    place = {"_file": F.input_file_name(), PLACE: F.monotonically_increasing_id()}
+    placed = materialize(scan.withColumns(place))
+    files = placed.groupBy("_file").agg(F.count("*").alias("size"), F.min(PLACE).alias("first"))
+    files = files.toArrow().sort_by("_file")
+    sizes = files["size"].to_numpy()
+    shift = start + sizes.cumsum() - sizes - files["first"].to_numpy()
+    shifts = scan.sparkSession.createDataFrame(pa.table({"_file": files["_file"], "_shift": shift}))
+    return lookup(placed, shifts, "_file", "inner").select(
+        (F.col(PLACE) + F.col("_shift")).alias(name), *[named(column) for column in scan.columns]
+    )
+
+
 def first_rows(rows: DataFrame, count: int, order_by: Order, name: str) -> DataFrame:
     """The first `count` rows in the given order, led by an index from 0.
 

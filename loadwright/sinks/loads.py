@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.columns import named
 from loadwright.operators.aggregations import first_per_key, last_per_key
 from loadwright.operators.constraints import TableSpec
-from loadwright.operators.numbering import Order, serial_id
+from loadwright.operators.numbering import Order, serial_id, serial_id_by_file
 from loadwright.operators.records import decode_array_columns
 from loadwright.session import fits_broadcast
 from loadwright.sinks.tables import Table
@@ -74,9 +74,7 @@ def add_counts(counts: DataFrame, table: Table, label: str) -> None:
 
 def append_with_serial(rows: DataFrame, table: Table, order_by: Order) -> int:
     """Append rows, filling the table's serial key from after the highest stored value."""
-    (serial,) = table.spec.key
-    highest = table.read().agg(F.max(serial)).first()[0] if table.exists() else None
-    numbered = serial_id(rows, order_by, serial, start=(highest or 0) + 1)
+    numbered = serial_id(rows, order_by, *table.spec.key, start=_next_serial(table))
     return table.append(numbered, check_key=False)
 
 
@@ -92,14 +90,14 @@ def bulk_load_csv(
     lists = [name for name, kind in types.items() if kind.lower().startswith("array")]
     layout = TableSpec(types | dict.fromkeys(lists, "string"))
     rows = decode_array_columns(csv_scan(table.spark, path, layout.schema, sep), lists)
-    if set(table.spec.key) <= set(columns):
-        return table.replace(rows) if replace else table.append(rows)
-    # A file is read by one task from its start, so the row counter follows its lines.
-    line_order = {"_file": F.input_file_name(), "_line": F.monotonically_increasing_id()}
-    rows = rows.withColumns(line_order)
-    if replace:
-        return table.replace(serial_id(rows, list(line_order), *table.spec.key))
-    return append_with_serial(rows, table, list(line_order))
+    if not set(table.spec.key) <= set(columns):
+        rows = serial_id_by_file(rows, *table.spec.key, start=1 if replace else _next_serial(table))
+    return table.replace(rows) if replace else table.append(rows)
+
+
+def _next_serial(table: Table) -> int:
+    highest = table.read().agg(F.max(*table.spec.key)).first()[0] if table.exists() else None
+    return (highest or 0) + 1
 
 
 def _with_stored_rows(incoming: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:

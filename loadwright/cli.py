@@ -62,6 +62,7 @@ def jobs() -> dict[str, Callable]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="loadwright", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():

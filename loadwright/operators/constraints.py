@@ -23,10 +23,12 @@ class TableSpec:
 
     @property
     def schema(self) -> str:
+        """The columns as a DDL string."""
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns.items())
 
     @property
     def not_null(self) -> list[str]:
+        """The required columns and those of the key."""
         return [name for name in self.columns if name in self.required or name in self.key]
 
     def conform(self, rows: DataFrame) -> DataFrame:

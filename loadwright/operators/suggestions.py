@@ -18,7 +18,7 @@ from loadwright.operators.projections import union_batches
 from loadwright.storage import materialize
 
 # The item-by-item matrix is broadcast in bands of columns with at most this many 4-byte cells.
-BAND_CELLS = 16_000_000
+BAND_CELLS = 4_000_000
 
 # How many imagined baskets of average make-up are added to each item's own.
 PRIOR_BASKETS = 5

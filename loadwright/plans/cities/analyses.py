@@ -38,18 +38,6 @@ def city_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     Each listing counts as the new state of its own day and as the old state of the next, so a
     single grouping compares all days at once.
     """
-    run_dates = read_table(spark, data_dir, "city_responses").select("run_date").distinct()
-    days = sorted(row.run_date for row in run_dates.collect())
-    following = F.create_map(*[F.lit(day) for pair in pairwise(days) for day in pair])
-    following = following.cast("map<date, date>")
-    pages = last_per_key(
-        good(read_screened(spark, data_dir)),
-        ["run_date", "requested", "page"],
-        ["fetched_at", "response_id"],
-    )
-    both_days = F.array("run_date", F.try_element_at(following, "run_date"))
-    pages = pages.withColumn("day", F.explode(both_days)).where(F.col("day").isin(days[1:]))
-    compared = listings(pages, "day", "run_date", "response_id")
 
     def state(on_side: Column) -> Column:
         precedence = F.when(on_side, F.struct("response_id", "position"))
@@ -58,7 +46,8 @@ def city_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new = F.col("day") == F.col("run_date")
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
-        compared.groupBy("day", "country", "city")
+        _listings_by_compared_day(spark, data_dir)
+        .groupBy("day", "country", "city")
         .agg(state(~is_new).alias("old"), state(is_new).alias("new"))
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
@@ -122,3 +111,18 @@ def country_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("iso", "name", *counts)
         .fillna(0, counts)
     )
+
+
+def _listings_by_compared_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refresh's listings, once under its own `day` and once under that of the next refresh."""
+    run_dates = read_table(spark, data_dir, "city_responses").select("run_date").distinct()
+    days = sorted(row.run_date for row in run_dates.collect())
+    steps = F.create_map(*[F.lit(day) for pair in pairwise(days) for day in pair])
+    next_day = F.try_element_at(steps.cast("map<date, date>"), "run_date")
+    page = ["run_date", "requested", "page"]
+    pages = (
+        last_per_key(good(read_screened(spark, data_dir)), page, ["fetched_at", "response_id"])
+        .withColumn("day", F.explode(F.array("run_date", next_day)))
+        .where(F.col("day").isin(days[1:]))
+    )
+    return listings(pages, "day", "run_date", "response_id")

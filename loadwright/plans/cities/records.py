@@ -55,6 +55,7 @@ def screen_responses(responses: DataFrame) -> DataFrame:
 
 
 def good(screened: DataFrame) -> DataFrame:
+    """The screened responses that there is no reason to refuse."""
     return screened.where("reason is null").drop("reason", "status", "body")
 
 

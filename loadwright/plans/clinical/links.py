@@ -15,6 +15,7 @@ CATARACT = "Cataract"
 
 
 def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The diagnoses, each a link between a patient and a disease."""
     return read_table(spark, data_dir, "patient_disease")
 
 

@@ -66,6 +66,7 @@ def yielded(screened: DataFrame) -> DataFrame:
 
 
 def read_screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All screened responses, redeliveries included."""
     return screen_responses(read_for_parsing(spark, data_dir, "user_responses"))
 
 

@@ -47,9 +47,8 @@ class DailyTable:
 
         Without `catchup` only the latest complete day can be due.
         """
-        first = start if catchup else max(start, as_of - timedelta(days=1))
-        covered = {first + timedelta(days=nth) for nth in range((as_of - first).days)}
-        return covered - self._ledger().days
+        last = as_of - timedelta(days=1)
+        return set(_span(start if catchup else max(start, last), last)) - self._ledger().days
 
     def read(self) -> DataFrame:
         """The rows of all loaded days."""
@@ -151,12 +150,29 @@ def _in_even_files(rows: DataFrame, sizes: dict[date, int]) -> DataFrame:
     """Gather each small day in one task, and split each large one over as many as it needs."""
     total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(total / ROWS_PER_FILE), min(len(sizes), cores))
-    first, last = min(sizes), max(sizes)
-    calendar = [first + timedelta(days=nth) for nth in range((last - first).days + 1)]
-    splits = integer_list([math.ceil(sizes.get(day, 0) * tasks / total) for day in calendar])
-    return rows.repartition(tasks, "day", salt(rows, splits[F.datediff("day", F.lit(first))]))
+    splits = {day: math.ceil(size * tasks / total) for day, size in sizes.items()}
+    large = [day for day, parts in splits.items() if parts > 1]
+    if not large:
+        return rows.repartition(tasks, "day")
+    by_offset = integer_list(splits.get(day, 1) for day in _span(min(large), max(large)))
+    parts = F.coalesce(F.get(by_offset, F.datediff("day", F.lit(min(large)))), F.lit(1))
+    return rows.repartition(tasks, "day", salt(rows, parts))
 
 
 def _day_in(days: Collection[date]) -> Column:
-    listed = ", ".join(f"date '{day}'" for day in sorted(days))
-    return F.expr(f"day in ({listed})") if days else F.lit(False)
+    """A test of `day` that lists either the days or the gaps between them, whichever are fewer."""
+    if not days:
+        return F.lit(False)
+    first, last = min(days), max(days)
+    if (last - first).days < 2 * len(days):
+        return F.col("day").between(first, last) & ~_listed(set(_span(first, last)) - set(days))
+    return _listed(days)
+
+
+def _listed(days: Collection[date]) -> Column:
+    literals = ", ".join(f"date '{day}'" for day in sorted(days))
+    return F.expr(f"day in ({literals})") if days else F.lit(False)
+
+
+def _span(first: date, last: date) -> list[date]:
+    return [first + timedelta(days=nth) for nth in range((last - first).days + 1)]

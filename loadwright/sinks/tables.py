@@ -50,9 +50,11 @@ class Table:
         return found
 
     def exists(self) -> bool:
+        """Whether any load, even an empty one, has been published."""
         return bool(self.loads())
 
     def has_load(self, label: str) -> bool:
+        """Whether a load with this label has ever been published."""
         return any(load.label == label for load in self.loads())
 
     def read(self) -> DataFrame:

@@ -6,6 +6,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark writes times to text with milliseconds unless told otherwise.
+MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, safe for names with dots, spaces or backticks."""

@@ -9,11 +9,12 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import bind
+from loadwright.functions.columns import MICROSECONDS, bind
 
 Reader = Callable[[Column], Column]
 
-KEEP_NULLS = {"ignoreNullFields": "false"}
+# Options under which written JSON loses neither null fields nor parts of a second.
+LOSSLESS = {"ignoreNullFields": "false"} | MICROSECONDS
 
 
 def parse_complete(text: Column, kind: str = "variant") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import named
-from loadwright.functions.json_values import KEEP_NULLS
+from loadwright.functions.json_values import LOSSLESS
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -57,7 +57,7 @@ def ordered_list(value: Column, order_by: Sequence[str | Column]) -> Column:
 def json_agg(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
     """Each bounded group's rows as a `json` array of objects. No rows at all give one null."""
     record = F.struct(*[named(name) for name in rows.columns if name not in group_by])
-    array = F.to_json(ordered_list(record, [named(name) for name in order_by]), KEEP_NULLS)
+    array = F.to_json(ordered_list(record, [named(name) for name in order_by]), LOSSLESS)
     return rows.groupBy(*group_by).agg(F.when(F.count("*") > 0, array).alias("json"))
 
 

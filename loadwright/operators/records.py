@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from loadwright.functions.array_literals import from_array_literal, to_array_literal
 from loadwright.functions.columns import bind, named
-from loadwright.functions.json_values import KEEP_NULLS, Reader, parse_complete
+from loadwright.functions.json_values import LOSSLESS, Reader, parse_complete
 from loadwright.functions.python_literals import literal_to_json
 from loadwright.functions.typed_json import record_type
 from loadwright.operators.projections import compute_once
@@ -35,7 +35,7 @@ def rows_to_json(
 ) -> DataFrame:
     """Add `doc`, a JSON object of the given columns or of all. Nulls are kept at every level."""
     record = F.struct(*[named(name) for name in columns or rows.columns])
-    return rows.withColumn("doc", F.to_json(record, KEEP_NULLS | {"pretty": str(pretty).lower()}))
+    return rows.withColumn("doc", F.to_json(record, LOSSLESS | {"pretty": str(pretty).lower()}))
 
 
 def encode_array_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.json_values import (
-    KEEP_NULLS,
+    LOSSLESS,
     as_boolean,
     as_integer,
     as_number,
@@ -106,7 +106,7 @@ def disease_patient_json_pages(
         )
     )
     path = f"{output_folder(spark, out_dir)}/disease_patient_pages"
-    replacing(pages, path).options(**KEEP_NULLS).json(path)
+    replacing(pages, path).options(**LOSSLESS).json(path)
     # Declared as text, the array is read back as it stands in the file.
     schema = pages.drop("json").schema.add("json", "string")
     return spark.read.json(path, schema, mode="FAILFAST")

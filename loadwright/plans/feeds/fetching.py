@@ -1,9 +1,12 @@
 """Sending tables of requests to the services and landing the raw answers.
 
-Given a `service`, a job calls it. Given none, it replays the responses in the data folder, which
-runs the same fetching, retrying and landing without a network.
+Given a live `service`, a job calls it. Given none, it replays the responses in the data folder,
+which runs the same fetching, retrying and landing without a network.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,86 +23,103 @@ RECORDING_ORDER = ["fetched_at", "response_id"]
 
 
 def http_city_fetch(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: HttpService | None = None,
 ) -> DataFrame:
     """Ask once for the city list of each day, country and page, and land whatever comes back."""
     responses = _recordings(spark, data_dir, "city_responses", CITY_REQUEST)
-    newest = last_per_key(responses, CITY_REQUEST, RECORDING_ORDER)
-    replay = RecordedService(newest, RECORDING_ORDER)
-    landed = _land(responses.select(*CITY_REQUEST), service or replay, out_dir, "cities")
-    return landed.drop("attempts")
+    if service:
+        asked = replace(service, parameters=("country", "page"), max_attempts=1)
+    else:
+        asked = _replaying(last_per_key(responses, CITY_REQUEST, RECORDING_ORDER))
+    return _land(responses.select(*CITY_REQUEST), asked, out_dir, "cities").drop("attempts")
 
 
 def http_user_fanout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: HttpService | None = None,
 ) -> DataFrame:
     """Send every run's user requests in parallel, retry failures and land each final answer."""
     responses = _recordings(spark, data_dir, "user_responses", USER_REQUEST)
-    replay = RecordedService(responses.distinct(), RECORDING_ORDER)
-    return _land(responses.select(*USER_REQUEST), service or replay, out_dir, "users")
+    asked = service or _replaying(responses.distinct())
+    return _land(responses.select(*USER_REQUEST), asked, out_dir, "users")
 
 
 def fetch_first_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: HttpService | None = None,
 ) -> DataFrame:
     """Ask once per country, without paging, as a quick check of what the city service has now."""
-    responses = read_table(spark, data_dir, "city_responses")
-    newest = last_per_key(responses.where("page = 1"), ["country"], RECORDING_ORDER)
-    replay = RecordedService(newest, RECORDING_ORDER)
-    return _land(responses.select("country"), service or replay, out_dir, "first_pages")
+    responses = _recordings(spark, data_dir, "city_responses", CITY_REQUEST)
+    if service:
+        asked = replace(service, parameters=("country",), max_attempts=1)
+    else:
+        asked = _replaying(last_per_key(responses.where("page = 1"), ["country"], RECORDING_ORDER))
+    return _land(responses.select("country"), asked, out_dir, "first_pages")
 
 
 def fetch_users_once(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    service: HttpService | None = None,
 ) -> DataFrame:
     """Send every user request once, without retries, and land the first answers."""
     responses = _recordings(spark, data_dir, "user_responses", USER_REQUEST)
-    firsts = first_per_key(responses, USER_REQUEST, RECORDING_ORDER)
-    replay = RecordedService(firsts, RECORDING_ORDER)
-    return _land(responses.select(*USER_REQUEST), service or replay, out_dir, "first_answers")
+    if service:
+        asked = replace(service, max_attempts=1)
+    else:
+        asked = _replaying(first_per_key(responses, USER_REQUEST, RECORDING_ORDER))
+    return _land(responses.select(*USER_REQUEST), asked, out_dir, "first_answers")
 
 
 def live_api_landing(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    *,
-    user_url: str,
-    city_url: str,
+    users: HttpService | None = None,
+    cities: HttpService | None = None,
     timeout: float = 10.0,
 ) -> DataFrame:
-    """Call both live services for the tables' requests, land the answers and sum up how it went."""
-    users = HttpService(user_url, timeout=timeout)
-    cities = HttpService(city_url, parameters=("country", "page"), timeout=timeout, max_attempts=1)
-    return land_both_feeds(spark, data_dir, out_dir, users, cities)
-
+    """Call both services side by side, land their answers and count the requests by final status.
 
-def land_both_feeds(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    users: Service | None = None,
-    cities: Service | None = None,
-) -> DataFrame:
-    """Land both feeds side by side, and count the `requests` of each feed by final `status`."""
+    `source` says whether a feed was asked live or, for want of a service, replayed.
+    """
     out = output_folder(spark, out_dir)
-    user_answers, city_answers = together(
+
+    def land(feed: str, job: Callable, service: HttpService | None) -> DataFrame:
+        answers = job(spark, data_dir, out, service and replace(service, timeout=timeout))
+        source = "live" if service else "replayed"
+        return answers.withColumns({"feed": F.lit(feed), "source": F.lit(source)})
+
+    landed = together(
         spark,
-        lambda: http_user_fanout(spark, data_dir, out, users),
-        lambda: http_city_fetch(spark, data_dir, out, cities),
-    )
-    answers = union_batches(
-        user_answers.withColumn("feed", F.lit("users")),
-        city_answers.withColumn("feed", F.lit("cities")),
+        lambda: land("users", http_user_fanout, users),
+        lambda: land("cities", http_city_fetch, cities),
     )
-    return answers.groupBy("feed", "status", "succeeded").agg(F.count("*").alias("requests"))
+    outcomes = union_batches(*landed).groupBy("feed", "source", "status", "succeeded")
+    return outcomes.agg(F.count("*").alias("requests"))
 
 
 def _land(requests: DataFrame, service: Service, out_dir: str | None, name: str) -> DataFrame:
-    """The landed answers without their time, which would differ from replay to replay."""
-    path = f"{output_folder(requests.sparkSession, out_dir)}/landed/{name}"
+    """The landed answers without their time, which would differ from replay to replay.
+
+    Replays are kept apart, so that they never pass for answers that the live service has given.
+    """
+    kind = "replayed" if isinstance(service, RecordedService) else "landed"
+    path = f"{output_folder(requests.sparkSession, out_dir)}/{kind}/{name}"
     return land_answers(requests, service, path).drop("fetched_at")
 
 
+def _replaying(recordings: DataFrame) -> RecordedService:
+    return RecordedService(recordings, RECORDING_ORDER)
+
+
 def _recordings(spark: SparkSession, data_dir: str, table: str, request: list[str]) -> DataFrame:
     return read_table(spark, data_dir, table).select(*request, *RECORDING_ORDER, "status", "body")

@@ -115,10 +115,10 @@ HTTP_USER_FANOUT = f"""
 """
 
 LANDED_BY_STATUS = f"""
-    select 'users' as feed, status, succeeded, count(*) as requests
+    select 'users' as feed, 'replayed' as source, status, succeeded, count(*) as requests
     from ({HTTP_USER_FANOUT}) group by all
     union all
-    select 'cities', status, succeeded, count(*) from ({HTTP_CITY_FETCH}) group by all
+    select 'cities', 'replayed', status, succeeded, count(*) from ({HTTP_CITY_FETCH}) group by all
 """
 
 FETCH_USERS_ONCE = f"select * from ({_USER_ATTEMPTS}) where attempts = 1"

@@ -11,17 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from loadwright.functions.columns import named
-from loadwright.functions.json_values import KEEP_NULLS
+from loadwright.functions.columns import MICROSECONDS, named
+from loadwright.functions.json_values import LOSSLESS
 from loadwright.operators.numbering import Order, serial_id
 from loadwright.session import together
 from loadwright.sinks.folders import replacing
 from loadwright.sources.delimited import DIALECT, csv_scan
 
-_WRITING = DIALECT | {
+_WRITING = DIALECT | MICROSECONDS | {
     "maxRecordsPerFile": 2_000_000,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     # A first value that starts with the comment character is quoted. Left bare, this one would be
     # taken for a byte order mark and dropped by whoever reads the file.
     "comment": "\ufeff",
@@ -56,7 +54,7 @@ def _export(rows: DataFrame, path: str, sep: str, header: bool) -> DataFrame:
         for column in rows.schema
         if isinstance(column.dataType, ArrayType | MapType | StructType)
     }
-    flat = rows.withColumns({name: F.to_json(named(name), KEEP_NULLS) for name in nested})
+    flat = rows.withColumns({name: F.to_json(named(name), LOSSLESS) for name in nested})
     replacing(flat, path).options(**_WRITING).csv(path, sep=sep, header=header)
     written = csv_scan(rows.sparkSession, path, flat.schema, sep, header)
     return written.withColumns(

@@ -23,12 +23,17 @@ _SHORT_ESCAPES = {
     "\\v": "\\u000b",
 }
 
+# Classes are spelled out without ranges, which lets Java test them by a single table lookup.
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(0x20))
+_PLAIN_CHARACTER = rf"""[^'"\\{_CONTROLS}]"""
+_BETWEEN_STRINGS = r"[\[\]{}:, \t\r\n0123456789.eE+-]"
+
 # Most of a literal is punctuation, numbers and strings that only need their quotes swapped. Such
 # stretches are one token, so a record costs a handful of tokens rather than one per value.
-_PLAIN_STRETCH = r"""(?:'[^'"\\\x00-\x1f]*+'|[\[\]{}:,\s0-9.eE+-]++)++"""
+_PLAIN_STRETCH = f"(?:'{_PLAIN_CHARACTER}*+'|{_BETWEEN_STRINGS}++)++"
 _OTHER_STRING = r"""'(?:[^'\\\r\n]++|\\.)*+'|"(?:[^"\\\r\n]++|\\.)*+\""""
 _TOKEN = f"{_PLAIN_STRETCH}|{_OTHER_STRING}|{'|'.join(_KEYWORDS)}"
-_NEEDS_DECODING = r"""\A(?:"|'[^'"\\\x00-\x1f]*+[^'])"""
+_NEEDS_DECODING = rf"""\A(?:"|'{_PLAIN_CHARACTER}*+[^'])"""
 _STRING_PIECE = (
     r'(?s)[^"\\\x00-\x1f]++'
     r"|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}|[0-7]{1,3}|.)|."

@@ -32,6 +32,7 @@ from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_for_parsing
 from loadwright.storage import materialize, output_folder
 
+# City files use semicolons, since their lists hold commas.
 SEPARATOR = ";"
 
 LINE = ("file_id", "line_no")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.joins import lookup
 from loadwright.sources.datasets import read_table
 
+# The disease that the reports and models single out unless told otherwise.
 CATARACT = "Cataract"
 
 

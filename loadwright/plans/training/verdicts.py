@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadwright.operators.aggregations import passes, threshold_gate
 from loadwright.sources.datasets import read_table
 
+# A score passes if it is strictly above this.
 ACCURACY_GATE = 0.5
 
 PERCENTS = (5, 25, 50, 75, 95)

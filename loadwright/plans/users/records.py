@@ -40,6 +40,7 @@ USERS = TableSpec(PLAIN_USERS.columns | ORIGIN, key=("email",), required=USER_CO
 
 FETCH_ORDER = ("fetched_at", "response_id")
 
+# The requests that make up one run.
 SLOTS = [1, 2, 3, 4, 5]
 
 

@@ -1,6 +1,6 @@
 """What a response of the user service yields, and the table that users are kept in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import first_that_applies
@@ -44,16 +44,16 @@ FETCH_ORDER = ("fetched_at", "response_id")
 SLOTS = [1, 2, 3, 4, 5]
 
 
-def screen_responses(responses: DataFrame) -> DataFrame:
+def screen_responses(responses: DataFrame, refusing: dict[str, Column] | None = None) -> DataFrame:
     """Add the user in each response's first record, and the `reason` if there is none.
 
-    The body is kept only where there is a reason, for the quarantine.
+    `refusing` names further reasons, each with its condition on the user. The body is kept only
+    where there is a reason, for the quarantine.
     """
     users = first_result(validate_envelope(responses, record_type(USER_PATHS.values(), "string")))
     users = users.withColumns({name: F.col(f"record.{path}") for name, path in USER_PATHS.items()})
-    reason = F.when(F.col("outcome") != "ok", F.col("outcome")).otherwise(
-        first_that_applies({f"no_{name}": F.isnull(name) for name in USER_COLUMNS})
-    )
+    faults = {f"no_{name}": F.isnull(name) for name in USER_COLUMNS} | (refusing or {})
+    reason = F.coalesce(F.nullif("outcome", F.lit("ok")), first_that_applies(faults))
     screened = users.withColumn("reason", reason).drop("outcome", "wrong_types", "record")
     return screened.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
@@ -66,9 +66,11 @@ def yielded(screened: DataFrame) -> DataFrame:
     return screened.where("reason is null").select(*USERS.columns)
 
 
-def read_screened(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_screened(
+    spark: SparkSession, data_dir: str, refusing: dict[str, Column] | None = None
+) -> DataFrame:
     """All screened responses, redeliveries included."""
-    return screen_responses(read_for_parsing(spark, data_dir, "user_responses"))
+    return screen_responses(read_for_parsing(spark, data_dir, "user_responses"), refusing)
 
 
 def open_user_table(spark: SparkSession, data_dir: str, out_dir: str) -> Table:

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -39,6 +40,8 @@ SECRET_COLUMNS = ("password", "extra", "body")
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, then save its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("loadwright").setLevel(logging.INFO)
     job, save = options.pop("job"), options.pop("save")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     result = job(build_session(job.__name__, settings), **options)

@@ -6,6 +6,7 @@ writes it again. A table has one writer at a time.
 """
 
 import json
+import logging
 import math
 import re
 from collections.abc import Collection
@@ -21,6 +22,8 @@ from loadwright.operators.skew import salt
 from loadwright.session import cached
 from loadwright.storage import OwnFolder, list_names, marked_folders, read_text, touch, write_text
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 2_000_000
 
 STAGED = "_STAGED"
@@ -101,6 +104,7 @@ class DailyTable:
             writer = _in_even_files(rows.select(*self.schema.names), sizes).write.partitionBy("day")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         self._record(ledger.days | set(sizes), ledger.deliveries | deliveries)
+        log.info("%s: wrote %d days with %d rows", self.path, len(sizes), sum(sizes.values()))
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)

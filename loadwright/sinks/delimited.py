@@ -55,6 +55,9 @@ def _export(rows: DataFrame, path: str, sep: str, header: bool) -> DataFrame:
         if isinstance(column.dataType, ArrayType | MapType | StructType)
     }
     flat = rows.withColumns({name: F.to_json(named(name), LOSSLESS) for name in nested})
+    if len(flat.columns) == 1:
+        blank = F.raise_error(F.lit("a null in the only column would be a blank line, and lost"))
+        flat = flat.withColumn(flat.columns[0], F.coalesce(named(flat.columns[0]), blank))
     replacing(flat, path).options(**_WRITING).csv(path, sep=sep, header=header)
     written = csv_scan(rows.sparkSession, path, flat.schema, sep, header)
     return written.withColumns(

@@ -79,7 +79,12 @@ def append_with_serial(rows: DataFrame, table: Table, order_by: Order) -> int:
 
 
 def bulk_load_csv(
-    path: str, table: Table, columns: Sequence[str], sep: str = ",", replace: bool = False
+    path: str,
+    table: Table,
+    columns: Sequence[str],
+    sep: str = ",",
+    replace: bool = False,
+    line_end: str = "\n",
 ) -> int:
     """Load headerless files wholly or not at all, and return the number of rows.
 
@@ -89,7 +94,8 @@ def bulk_load_csv(
     types = {name: table.spec.columns[name] for name in columns}
     lists = [name for name, kind in types.items() if kind.lower().startswith("array")]
     layout = TableSpec(types | dict.fromkeys(lists, "string"))
-    rows = decode_array_columns(csv_scan(table.spark, path, layout.schema, sep), lists)
+    scan = csv_scan(table.spark, path, layout.schema, sep, line_end=line_end)
+    rows = decode_array_columns(scan, lists)
     if not set(table.spec.key) <= set(columns):
         rows = serial_id_by_file(rows, *table.spec.key, start=1 if replace else _next_serial(table))
     return table.replace(rows) if replace else table.append(rows)

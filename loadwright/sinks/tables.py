@@ -5,6 +5,7 @@ Readers see published folders only, so neither a failed check nor a stop in the
 changes the table. A table has one writer at a time.
 """
 
+import logging
 import re
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from loadwright.operators.constraints import TableSpec, enforce
 from loadwright.session import estimated_bytes, fits_broadcast
 from loadwright.storage import OwnFolder, marked_folders, touch
 
+log = logging.getLogger(__name__)
+
 PUBLISHED = "_PUBLISHED"
 
 # Reading merges upserts into the rows before them. They are folded in for good once they are this
@@ -128,6 +131,7 @@ class Table:
             touch(self.spark, f"{folder.path}/{PUBLISHED}")
         else:
             folder.remove()
+        log.info("%s: %s of %d rows", self.path, kind, written)
         return written
 
     def _check(self, rows: DataFrame, kind: str, check_key: bool) -> int:

@@ -18,7 +18,12 @@ DIALECT = {
 
 
 def csv_scan(
-    spark: SparkSession, path: str, schema: str | StructType, sep: str = ",", header: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType,
+    sep: str = ",",
+    header: bool = False,
+    line_end: str = "\n",
 ) -> DataFrame:
     """Read fields by position with a declared schema. A record that does not fit fails the job.
 
@@ -32,6 +37,7 @@ def csv_scan(
         schema=schema,
         sep=sep,
         header=header,
+        lineSep=line_end,
         multiLine=True,
         nullValue=uuid.uuid4().hex,
         charToEscapeQuoteEscaping='"',

@@ -1,5 +1,6 @@
 """Folders on the storage that all machines of the cluster share."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +9,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scoped_copies: ContextVar[list | None] = ContextVar("scoped_copies", default=None)
@@ -32,7 +35,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that a job writes to: the caller's, or else a fresh one."""
-    return str(out_dir).rstrip("/") if out_dir else fresh_folder(spark, "output")
+    if out_dir:
+        return str(out_dir).rstrip("/")
+    folder = fresh_folder(spark, "output")
+    log.info("no output folder was given, so the job writes to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

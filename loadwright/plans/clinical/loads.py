@@ -126,18 +126,28 @@ def merge_disease_counts(added: DataFrame, delivery: date, table: Table) -> None
     table.replace(merged.withColumn("delivery", F.lit(delivery)), delivery.isoformat())
 
 
+def unmerged_links(links: DataFrame, table: Table) -> DataFrame:
+    """The links recorded in a month that the table of counts has not taken in yet."""
+    recorded_at = F.col("recorded_at")
+    unmerged = recorded_at.isNotNull()
+    for load in table.loads():
+        start = F.lit(load.label).cast("timestamp_ntz")
+        unmerged &= (recorded_at < start) | (recorded_at >= start + F.expr("interval 1 month"))
+    return links.where(unmerged)
+
+
 def disease_counts_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge each month's links into the stored counts, and return the state after every merge.
 
-    The links are scanned once for all months. A merge reads only counts, never earlier links.
+    A month is one delivery and is merged once, so it should be complete. New months are counted
+    in one scan, which skips the files of merged months. A merge itself reads only counts.
     """
     table = Table(spark, f"{output_folder(spark, out_dir)}/disease_totals", DISEASE_TOTALS)
     month = F.trunc(F.col("recorded_at").cast("date"), "month")
     monthly = materialize(
-        read_links(spark, data_dir)
-        .where("recorded_at is not null")
+        unmerged_links(read_links(spark, data_dir), table)
         .groupBy(month.alias("delivery"), "disease_id")
         .agg(F.count("*").alias("added"))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.admission import admit_in_order
-from loadwright.operators.aggregations import first_per_key
 from loadwright.operators.history import change_history
 from loadwright.operators.joins import lookup
 from loadwright.operators.numbering import running_total
@@ -26,7 +25,7 @@ from loadwright.session import cached, together
 from loadwright.sinks.daily import DailyTable, daily_backfill
 from loadwright.sinks.delimited import delimited_export
 from loadwright.sinks.folders import publish, quarantine, quarantine_responses
-from loadwright.sinks.loads import bulk_load_csv, keyed_append, merge_by_order
+from loadwright.sinks.loads import bulk_load_csv, first_of_new_keys, keyed_append, merge_by_order
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_table
 from loadwright.storage import materialize, output_folder
@@ -58,7 +57,7 @@ def user_ingest_staged(spark: SparkSession, data_dir: str, out_dir: str | None =
     with cached(read_screened(spark, data_dir)) as screened:
         table = _prepare_load(screened, data_dir, out)
         users = yielded(screened)
-        new = first_per_key(users, ["email"], FETCH_ORDER).join(table.read(), "email", "left_anti")
+        new = first_of_new_keys(users, table, FETCH_ORDER)
         delimited_export(USERS.conform(new), staging, sep=",")
         bulk_load_csv(staging, table, list(USERS.columns), sep=",")
         quarantine_skipped(users, table.read(), out)

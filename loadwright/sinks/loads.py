@@ -38,9 +38,14 @@ def keyed_append(
         return table.append(rows)
     if on_conflict != "skip":
         raise ValueError(f"on_conflict must be 'error' or 'skip', not {on_conflict!r}")
+    return table.append(first_of_new_keys(rows, table, order_by or rows.columns))
+
+
+def first_of_new_keys(rows: DataFrame, table: Table, order_by: Sequence[str]) -> DataFrame:
+    """For each key that the table lacks, its first row by `order_by`."""
     key = list(table.spec.key)
-    firsts, stored = _with_stored_rows(first_per_key(rows, key, order_by or rows.columns), table)
-    return table.append(firsts.join(stored, key, "left_anti"))
+    firsts, stored = _with_stored_rows(first_per_key(rows, key, order_by), table)
+    return firsts.join(stored, key, "left_anti")
 
 
 def merge_by_order(rows: DataFrame, table: Table, order_by: Sequence[str], keep: str) -> int:

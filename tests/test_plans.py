@@ -15,6 +15,8 @@ from loadwright.plans.users import audits
 from loadwright.plans.users import loads as user_loads
 from loadwright.plans.users import records as users
 from loadwright.sinks.daily import on_days
+from loadwright.sinks.tables import Table
+from loadwright.sources.datasets import read_table
 from tests.support import plan_of
 
 
@@ -66,3 +68,11 @@ def test_filters_on_the_request_reach_the_scan_through_the_parsing(spark, small_
     assert "EqualTo(country,PT)" in plan_of(one_country)
     one_day = on_days(users.read_screened(spark, small_dir), "fetched_at", [date(2020, 1, 5)])
     assert "LessThan(fetched_at,2020-01-06T00:00)" in plan_of(one_day)
+
+
+def test_merged_months_are_ruled_out_at_the_scan(spark, small_dir, out):
+    loads.disease_counts_incremental(spark, small_dir, out)
+    totals = Table(spark, f"{out}/disease_totals", loads.DISEASE_TOTALS)
+    rest = loads.unmerged_links(read_table(spark, small_dir, "patient_disease"), totals)
+    assert rest.isEmpty()
+    assert "GreaterThanOrEqual(recorded_at,2020-02-01T00:00)" in plan_of(rest)

@@ -11,7 +11,7 @@ from loadwright.functions.delimited_lines import split_fields, strict_int
 from loadwright.operators.aggregations import last_per_key
 from loadwright.operators.joins import lookup
 from loadwright.operators.numbering import serial_id
-from loadwright.operators.projections import compute_once, union_batches
+from loadwright.operators.projections import compute_once
 from loadwright.operators.records import decode_array_columns, encode_array_columns
 from loadwright.plans.cities.records import (
     CITIES,
@@ -136,11 +136,17 @@ def city_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             | {"bad_parameters": ~is_array_literal(F.col("parameters"))}
         )
     )
-    with cached(staging_file_scan(spark, data_dir).withColumn("problem", problem)) as lines:
+    delivered = staging_file_scan(spark, data_dir)
+    if table.exists():
+        delivered = _without_files(delivered, table.read())
+    with cached(delivered.withColumn("problem", problem)) as lines:
         bad_lines = lines.where("problem is not null").select(*LINE, "problem")
         quarantine(bad_lines, out, "city_files", LINE)
-        bad_or_loaded = union_batches(bad_lines, table.read()).select("file_id").distinct()
-        accepted = lookup(lines, materialize(bad_or_loaded), "file_id", "left_anti")
-        cities = decode_array_columns(accepted.select(*LINE, *CITY_COLUMNS), ["parameters"])
-        append_with_serial(cities, table, LINE)
+        accepted = _without_files(lines.select(*LINE, *CITY_COLUMNS), bad_lines)
+        append_with_serial(decode_array_columns(accepted, ["parameters"]), table, LINE)
     return table.read().drop("file_id")
+
+
+def _without_files(lines: DataFrame, others: DataFrame) -> DataFrame:
+    """The lines whose file has no row in `others`. One file may hold most of the lines."""
+    return lookup(lines, materialize(others.select("file_id").distinct()), "file_id", "left_anti")

@@ -43,7 +43,9 @@ def diagnosis_details(spark: SparkSession, data_dir: str, out_dir: str | None =
         spark, data_dir, "sex", "address.country", F.lit(True).alias("patient_known")
     )
     links = read_links(spark, data_dir).drop("recorded_at")
-    wide = bridge_left_join(links, [(patients, "patient_id"), (diseases, "disease_id")]).select(
+    # Its place in the file lets even a link with very many copies be salted evenly.
+    placed = links.select("*", "_metadata.row_index")
+    wide = bridge_left_join(placed, [(patients, "patient_id"), (diseases, "disease_id")]).select(
         *links.columns, "disease_name", "sex", "country", "disease_known", "patient_known"
     )
     return publish(wide.fillna(False), f"{output_folder(spark, out_dir)}/diagnosis_details")

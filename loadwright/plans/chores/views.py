@@ -25,6 +25,7 @@ from loadwright.plans.clinical.links import (
     read_diseases,
     read_links,
     read_patients,
+    read_placed_links,
 )
 from loadwright.plans.feeds.screening import FEEDS
 from loadwright.plans.search.documents import CONNECTION_SECRETS
@@ -66,11 +67,10 @@ def uninsured_patients(spark: SparkSession, data_dir: str, sex: str = "F") -> Da
 
 def named_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every link with the names of its disease and its patient, where those exist."""
-    links = read_links(spark, data_dir)
     patients = read_patients(spark, data_dir, F.col("name").alias("patient_name"))
     dimensions = [(patients, "patient_id"), (read_diseases(spark, data_dir), "disease_id")]
-    return bridge_left_join(links, dimensions).select(
-        *links.columns, "disease_name", "patient_name"
+    return bridge_left_join(read_placed_links(spark, data_dir), dimensions).select(
+        "patient_id", "disease_id", "diagnosed_at", "recorded_at", "disease_name", "patient_name"
     )
 
 

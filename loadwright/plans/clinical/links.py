@@ -20,6 +20,11 @@ def read_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patient_disease")
 
 
+def read_placed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links with their `row_index` in their file, by which exact copies can be dealt out."""
+    return read_links(spark, data_dir).select("*", "_metadata.row_index")
+
+
 def read_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue, with its key named as in the links."""
     return read_table(spark, data_dir, "disease").toDF("disease_id", "disease_name")

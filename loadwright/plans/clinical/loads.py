@@ -14,6 +14,7 @@ from loadwright.plans.clinical.links import (
     read_diseases,
     read_links,
     read_patients,
+    read_placed_links,
 )
 from loadwright.sinks.daily import DailyTable, on_days
 from loadwright.sinks.folders import publish
@@ -42,21 +43,16 @@ def diagnosis_details(spark: SparkSession, data_dir: str, out_dir: str | None =
     patients = read_patients(
         spark, data_dir, "sex", "address.country", F.lit(True).alias("patient_known")
     )
-    links = read_links(spark, data_dir).drop("recorded_at")
-    # Its place in the file lets even a link with very many copies be salted evenly.
-    placed = links.select("*", "_metadata.row_index")
-    wide = bridge_left_join(placed, [(patients, "patient_id"), (diseases, "disease_id")]).select(
-        *links.columns, "disease_name", "sex", "country", "disease_known", "patient_known"
-    )
+    links = read_placed_links(spark, data_dir).drop("recorded_at")
+    joined = bridge_left_join(links, [(patients, "patient_id"), (diseases, "disease_id")])
+    details = ["disease_name", "sex", "country", "disease_known", "patient_known"]
+    wide = joined.select("patient_id", "disease_id", "diagnosed_at", *details)
     return publish(wide.fillna(False), f"{output_folder(spark, out_dir)}/diagnosis_details")
 
 
 def diagnosis_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the keyless links a gap-free `id` in order of arrival, with nulls last.
-
-    Equal rows are ordered by their place in their file, so that many copies are shared out evenly.
-    """
-    links = read_links(spark, data_dir).select("*", "_metadata.row_index")
+    """Give the keyless links a gap-free `id` in order of arrival, with nulls last."""
+    links = read_placed_links(spark, data_dir)
     order = ["recorded_at", "patient_id", "disease_id", "diagnosed_at", "row_index"]
     return serial_id(links, [F.asc_nulls_last(name) for name in order]).drop("row_index")
 

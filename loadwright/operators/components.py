@@ -1,37 +1,32 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the neighbour with the lowest hash. That shrinks any graph, long
-chains included, by a constant factor on average, so the number of passes is logarithmic.
-"""
+In each pass every node joins its lowest neighbour, until no edge is left. Every other pass ranks
+the nodes by a hash, which shrinks any graph, long chains included, by a constant factor on average,
+so the number of passes is logarithmic. The passes between rank them by value, which folds a star
+around its smallest node at once.
 
-from collections.abc import Iterator
+A hub's edges are reduced before the shuffle that finds its leader. In the joins that follow,
+adaptive execution deals them out over many tasks.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.joins import lookup
 from loadwright.storage import materialize
 
-# A remainder of this size is settled in one task faster than a further pass could be scheduled.
-FINAL_EDGES = 100_000
-
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges `a`-`b`, each linked `node` with a `component` label, which is one of its nodes."""
     edges = _simplified(edges)
     passes = []
-    while edges.count() > final_edges:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, len(passes)))
         passes.append(leaders)
-        half = materialize(lookup(edges, leaders.toDF("a", "leader"), "a").select("leader", "b"))
-        both = lookup(half, leaders.toDF("b", "other"), "b")
-        edges = _simplified(both.select("leader", "other").toDF("a", "b"))
-    labels = edges.coalesce(1).mapInArrow(_label_remainder, edges.toDF("node", "component").schema)
-    labels = materialize(labels)
+        moved = edges.join(leaders.toDF("a", "one"), "a").join(leaders.toDF("b", "other"), "b")
+        edges = _simplified(moved.select("one", "other").toDF("a", "b"))
+    labels = (passes.pop() if passes else edges).toDF("node", "component")
     for leaders in reversed(passes):
-        followed = lookup(leaders, labels.toDF("leader", "component"), "leader")
+        followed = leaders.join(labels.toDF("leader", "component"), "leader", "left")
         component = F.coalesce("component", "leader").alias("component")
         labels = materialize(followed.select("node", component))
     return labels
@@ -43,27 +38,14 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where("a != b").distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For every node, the one with the lowest hash among itself and its neighbours."""
+def _leaders(edges: DataFrame, nth_pass: int) -> DataFrame:
+    """For every node, the lowest among itself and its neighbours."""
 
-    def ranked(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
+    def ranked(name: str) -> Column:
+        rank = F.xxhash64(F.lit(nth_pass), name) if nth_pass % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(name).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("best")
     )
     return ends.groupBy("node").agg(F.min("best")["node"].alias("leader"))
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[side] for side in "ab" for batch in batches]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})

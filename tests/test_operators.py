@@ -211,12 +211,11 @@ def test_history_is_stitched_across_ranges(distributed, changing):
     assert sorted(map(tuple, history.collect())) == expected
 
 
-@pytest.mark.parametrize("final_edges", [30, 10_000])
-def test_components_of_chains_stars_and_loose_edges(spark, final_edges):
+def test_components_of_chains_stars_and_loose_edges(spark):
     pick = random.Random(0)
     edges = [*pairwise(range(300)), *[(1000, spoke) for spoke in range(1001, 1100)]]
     edges += [tuple(pick.sample(range(2000, 2400), 2)) for _ in range(200)]
-    labels = connected_components(spark.createDataFrame(edges, "a int, b int"), final_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a int, b int"))
     found = defaultdict(list)
     for node, component in labels.collect():
         found[component].append(node)

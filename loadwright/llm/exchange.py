@@ -78,12 +78,16 @@ class Questions(NamedTuple):
 
 
 class Spool:
-    """Rows written to the shared folder, where they outlive executors and free their shuffles."""
+    """Rows written to the shared folder, where they outlive executors and free their shuffles.
 
-    def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
+    Several `waves` of rows are written one after another, so their shuffles never share the disk.
+    """
+
+    def __init__(self, *waves: DataFrame):
+        spark = waves[0].sparkSession
         self._folder = OwnFolder(spark, f"{shared_root(spark)}/loadwright", "intermediate")
-        self.rows = write_table(rows, self._folder.path)
+        written = [write_table(rows, f"{self._folder.path}/{n}") for n, rows in enumerate(waves)]
+        self.rows = reduce(DataFrame.union, written)
         self._folder.remove_on_exit()
 
     def __enter__(self) -> DataFrame:

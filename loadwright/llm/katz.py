@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.llm.arrays import chain, distinct, owners, row_hashes, run_starts, sum_by, take
+from loadwright.llm.arrays import (
+    chain,
+    distinct,
+    owners,
+    row_hashes,
+    run_starts,
+    shard_of,
+    sum_by,
+    take,
+)
 from loadwright.llm.exchange import (
     PARTS,
     Columns,
@@ -45,6 +54,9 @@ from loadwright.storage import output_folder, read_text, write_text
 # A wide context holds more than this share of the tokens, which bounds how many there can be.
 MIN_WIDE_SHARE = 1e-6
 
+# Every token asks the highest order, whose shards take turns so that less is on disk at once.
+_WAVES = 2
+
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _COUNTED = f"{PARTS}, histogram array<bigint>, frequent array<bigint>"
 _WEIGHED = f"{PARTS}, wide array<struct<key: bigint, total: bigint, freed: double, lower: double>>"
@@ -74,13 +86,21 @@ class Level(NamedTuple):
     wide_totals: Sequence[int] = ()
     wide_backoffs: Sequence[float] = ()
 
+    def routes(self, grams: Columns) -> np.ndarray:
+        """The hash that chooses each n-gram's shard."""
+        contexts, keys = _hashes(grams)
+        return np.where(_positions(self.wide, contexts) < 0, contexts, keys)
+
     def questions(self, grams: Columns) -> Questions:
         """Each distinct n-gram, addressed to its shard."""
         first, ranks = distinct(*grams)
         grams = [column[first] for column in grams]
-        contexts, keys = _hashes(grams)
-        routes = np.where(_positions(self.wide, contexts) < 0, contexts, keys)
-        return Questions(routes, grams, ranks)
+        return Questions(self.routes(grams), grams, ranks)
+
+    def read(self, grams: Columns, replies: Mail) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each seen n-gram, and the backoff weight of each other; else 0."""
+        counts, totals, backoffs = self.questions(grams).answers(replies, self.shards, width=3)
+        return self.discounted(counts) / totals, backoffs
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
         return counts * np.take(self.discounts, counts, mode="clip")
@@ -103,7 +123,7 @@ class Level(NamedTuple):
         return parts_table([shard], [payload]).append_column("wide", _one_list(wide))
 
     def answer(self, shard: bytes | None, *grams: np.ndarray) -> list[np.ndarray]:
-        """The probability of each seen n-gram, and the backoff weight of each other; else 0."""
+        """Each n-gram's count and, of its context, the total if it was seen or else the backoff."""
         nothing = [np.zeros(0, np.int64)] * (self.order + 4)
         *contexts, sizes, totals, backoffs, words, counts = unpack(shard) if shard else nothing
         known_contexts = row_hashes(contexts, len(sizes))
@@ -114,7 +134,7 @@ class Level(NamedTuple):
         backoffs = take(backoffs, context, 1.0)
         backoffs = np.where(wide < 0, backoffs, take(self.wide_backoffs, wide, 1.0))
         counts = take(counts, _positions(known_grams, keys), 0)
-        return [self.discounted(counts) / totals, np.where(counts > 0, 0.0, backoffs)]
+        return [counts, np.where(counts > 0, totals, 1), np.where(counts > 0, 0.0, backoffs)]
 
 
 class Order(NamedTuple):
@@ -193,7 +213,7 @@ class KatzModel:
         )
         with corpus.spool:
             encoded = self.vocabulary.encode(corpus.parts)
-        scored = _back_off(corpus.parts, encoded, self.orders)
+        scored = _back_off(corpus.parts, encoded, self.orders, _WAVES)
         added = StructType.fromDDL(_SCORES)
         schema = StructType(space.rows.drop("text").schema.toNullable().fields + added.fields)
         names = schema.names
@@ -218,7 +238,7 @@ def _estimate(
 
 
 def _count(corpus: Parts, level: Level, max_discounted: int, wide_from: float) -> Spool:
-    """Each shard's sorted n-grams and counts, its histogram of low counts, and its frequent ones."""
+    """Each shard's sorted n-grams and counts, its histogram of low counts and its frequent ones."""
     bars = max_discounted + 2
 
     def counted(payload: bytes) -> Questions:
@@ -255,13 +275,14 @@ def _weigh(counted: Parts, level: Level, below: Order | None, path: str) -> Orde
 
     def finish(shard: int, payload: bytes, replies: Mail = ()) -> pa.Table:
         counts, *grams = unpack(payload)
-        lower = np.zeros(len(counts))
-        if lower_level:
-            lower, _ = lower_level.questions(grams[1:]).answers(replies, lower_level.shards, 2)
+        lower = lower_level.read(grams[1:], replies)[0] if lower_level else np.zeros(len(counts))
         return level.weigh(shard, grams, counts, lower)
 
-    replies = [counted.look_up(suffixes, below.table, lower_level.answer)] if below else []
-    table = write_table(counted.apply(finish, _WEIGHED, *replies), path)
+    if below:
+        with Spool(counted.look_up(suffixes, below.table, lower_level.answer)) as replies:
+            table = write_table(counted.apply(finish, _WEIGHED, replies), path)
+    else:
+        table = write_table(counted.apply(finish, _WEIGHED), path)
     wide = table.select(F.inline("wide")).groupBy("key").sum("total", "freed", "lower")
     keys, *sums = (column.to_numpy() for column in wide.toArrow().columns)
     totals, backoffs = (column.tolist() for column in _weights(*sums))
@@ -278,20 +299,25 @@ def _weights(
     return totals, (freed + frees_nothing) / totals / (1 - lower)
 
 
-def _back_off(corpus: Parts, state: Spool, orders: Sequence[Order]) -> Parts:
+def _back_off(corpus: Parts, state: Spool, orders: Sequence[Order], waves: int = 1) -> Parts:
     """Settle the pending tokens whose n-gram the highest order has, and recurse with the others."""
     corpus = replace(corpus, rows=state.rows)
     if not orders:
         return corpus
     level, table = orders[-1]
 
-    def ask(payload: bytes) -> Questions:
-        return level.questions(Encoded.read(payload).grams(level.order))
+    def look_up(wave: int) -> DataFrame:
+        def ask(payload: bytes) -> Questions:
+            grams = Encoded.read(payload).grams(level.order)
+            is_due = shard_of(level.routes(grams), level.shards) % waves == wave
+            return level.questions([column[is_due] for column in grams])
+
+        due = replace(table, rows=table.rows.where(F.col("part") % waves == wave))
+        return corpus.look_up(ask, due, level.answer)
 
     def settle(part: int, payload: bytes, replies: Mail) -> pa.Table:
         rows, ids, pending = encoded = Encoded.read(payload)
-        questions = level.questions(encoded.grams(level.order))
-        probabilities, backoffs = questions.answers(replies, level.shards, width=2)
+        probabilities, backoffs = level.read(encoded.grams(level.order), replies)
         text_of = owners(rows["n_tokens"].to_numpy())[pending]
         gained = sum_by(text_of, np.log10(probabilities + backoffs), len(rows))
         scores = rows["score"].to_numpy() + gained
@@ -303,7 +329,7 @@ def _back_off(corpus: Parts, state: Spool, orders: Sequence[Order]) -> Parts:
             needed[np.maximum(pending - back, 0)] = True
         return parts_table([part], [Encoded(rows, ids * needed, pending).payload()])
 
-    with state, Spool(corpus.look_up(ask, table, level.answer)) as replies:
+    with state, Spool(*map(look_up, range(min(waves, level.shards)))) as replies:
         settled = Spool(corpus.apply(settle, PARTS, replies))
     return _back_off(corpus, settled, orders[:-1])
 

@@ -132,11 +132,17 @@ class _MetricJoin:
         homes = Spool(homes).rows
 
         housed = postings.select("node", "shingle").join(homes, "node")
-        neighbours = housed.select("shingle", F.col("home").alias("pivot")).distinct()
-        visits = housed.join(neighbours, "shingle").where("pivot < home")
+        neighbours = housed.groupBy("shingle").agg(F.collect_set("home").alias("homes"))
+        heard_of = F.array_distinct(F.flatten(F.collect_set("homes")))
+        visits = (
+            housed.join(neighbours, "shingle")
+            .groupBy("node", "home")
+            .agg(F.filter(heard_of, lambda pivot: pivot < F.col("home")).alias("earlier"))
+            .select("node", F.explode("earlier").alias("pivot"))
+        )
         radii = homes.groupBy(F.col("home").alias("pivot")).agg(F.max("distance").alias("radius"))
         guests = (
-            self._measured(visits.select("node", "pivot").distinct())
+            self._measured(visits)
             .join(radii, "pivot")
             .where(F.col("distance") <= F.col("radius") + self.reach)
             .select("pivot", "node", F.lit(1).cast("bigint"))

@@ -154,7 +154,7 @@ class LanguageIdentifier:
 def character_grams(
     texts: Sequence[str], order: int
 ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The distinct n-grams as columns, which of them ends at each character, and the texts' lengths.
+    """The distinct n-grams as columns, which ends at each character, and the texts' lengths.
 
     Spaces stand before each text, and one ends it unless it has no letter.
     """
@@ -266,7 +266,7 @@ def _calibrate(entropies: np.ndarray, lengths: np.ndarray, false_rejections: flo
 
 
 def _sample(rows: DataFrame, chars: int) -> DataFrame:
-    """Distinct labelled texts of at most `chars` characters in all, each the `nth` of its `lang`."""
+    """Distinct labelled texts of at most `chars` characters in all, each a `lang`'s `nth`."""
     labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("lot")
     )

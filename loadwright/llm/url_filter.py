@@ -67,7 +67,9 @@ class UrlClassifier:
         blocked = examples.agg(F.avg("label")).first()[0] or 0.0
         if blocked in (0.0, 1.0):
             return cls(_CERTAIN if blocked else -_CERTAIN)
-        hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=buckets, binary=True)
+        hashing = HashingTF(
+            inputCol="grams", outputCol="features", numFeatures=buckets, binary=True
+        )
         learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
         model = learner.fit(hashing.transform(examples.withColumn("grams", _grams())))
         return cls(model.intercept, model.coefficients.toArray().round(6).tolist())
@@ -83,7 +85,7 @@ class UrlClassifier:
 
 
 def apply_rules(rows: DataFrame, rules: Sequence[Rule], url_column: str = "url") -> DataFrame:
-    """Add `host`, `path`, the longest `rule` that fits and its `verdict`; both null if none does."""
+    """Add `host`, `path`, the longest `rule` that fits and its `verdict`, which may be null."""
     space = Workspace(rows, url=url_column)
     ruled = _with_rule(_with_parts(space.rows), rules)
     return space.result(ruled, "host", "path", "rule", "verdict")

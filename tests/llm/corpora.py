@@ -19,7 +19,8 @@ SYLLABLES = {
     "fr": ["eau", "é", "oi", "que", "è", "ment", "ç", "aux", "ier"],
 }
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "one two", "Élan\u00a0vital \x0b😀\x0cÉLAN", "a a a a a"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "one two", "a a a a a"]
+ODD_TEXTS += ["Élan\u00a0vital \x0b😀\x0cÉLAN"]
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 

@@ -23,7 +23,9 @@ LONG_WORDS = 150_001
 # The address at the very end is made up.
 LONG = " ".join(f"w{number}" for number in range(LONG_WORDS - 1)) + " end@mail.example"
 
-SCHEMA = "tag string, doc_id bigint, text string, lang string, source string, embedding array<float>"
+SCHEMA = (
+    "tag string, doc_id bigint, text string, lang string, source string, embedding array<float>"
+)
 ROWS = [
     *[("twin", 1, "the same text", "en", "a", [1.0, 0.0])] * 2,
     ("same id", 1, "other words", "en", "a", [0.0, 1.0]),

@@ -15,7 +15,7 @@ def removed_by_brute_force(texts: list, width: int) -> list[set[int]]:
     ]
     counts = Counter(window for own in windows for window in own)
     return [
-        {start + at for start, window in enumerate(own) if counts[window] > 1 for at in range(width)}
+        {start + at for start, each in enumerate(own) if counts[each] > 1 for at in range(width)}
         for own in windows
     ]
 

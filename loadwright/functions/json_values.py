@@ -21,7 +21,8 @@ def parse_complete(text: Column, kind: str = "variant") -> Column:
     """The VARIANT of text that is exactly one JSON value, cast to `kind`; else null.
 
     `try_parse_json` ignores whatever follows the first value. The text is therefore parsed as the
-    first element of a list whose second element must turn out to be the text's own hash.
+    first element of a list whose second element must turn out to be the text's own hash. Sound
+    text that repeats a key or exceeds the parser's limits is null too; see `exact_parsing`.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
@@ -34,6 +35,14 @@ def parse_complete(text: Column, kind: str = "variant") -> Column:
     )
 
 
+def quote_long_integers(text: Column) -> Column:
+    """JSON text with the integers that a VARIANT would round turned into strings."""
+    long_integer = r"-?[1-9][0-9]{38,}+(?![.eE]|\s*:)"
+    other = rf'"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{long_integer})[-+.eE0-9]++'
+    quoted = F.regexp_replace(text, rf"\G((?:{other})*+)({long_integer})", '$1"$2"')
+    return F.when(text.rlike("[0-9]{39}"), quoted).otherwise(text)
+
+
 def field(value: Column, path: str) -> Column:
     """The VARIANT at a dotted path; null if the key or one of its parents is absent."""
     steps = "".join(f'["{key}"]' for key in path.split("."))

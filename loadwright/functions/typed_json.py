@@ -30,6 +30,7 @@ _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
+    "maxStringLen": str(2**31 - 1),
 }
 
 # How any JSON value other than a string looks once `from_json` has put it into a text field.
@@ -51,14 +52,16 @@ def record_type(paths: Iterable[str], leaf: str) -> str:
 
 def parse_conforming(text: Column, kind: StructType) -> Column:
     """The value of text that is certainly one complete JSON object of this type, else null."""
-    # `from_json` ignores what follows the first value, so a seal is put behind the text.
-    sealed = F.concat(F.lit('{"sealed pair": ['), text, F.lit(', {"seal intact": true}]}'))
-    element = StructType(list(kind)).add("seal intact", "boolean")
-    wrapper = StructType().add("sealed pair", ArrayType(element)).add("fault", "string")
+    # `from_json` ignores what follows the first value, so a seal is put behind the text. It is the
+    # text's own hash, which the text cannot supply itself.
+    mark = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"pair": ['), text, F.lit(', {"seal mark": '), mark, F.lit("}]}"))
+    element = StructType(list(kind)).add("seal mark", "long")
+    wrapper = StructType().add("pair", ArrayType(element)).add("fault", "string")
 
     def if_certain(parsed: Column) -> Column:
-        value, seal = (F.get(parsed["sealed pair"], nth) for nth in (0, 1))
-        complete = parsed["fault"].isNull() & seal["seal intact"]
+        value, seal = (F.get(parsed["pair"], nth) for nth in (0, 1))
+        complete = parsed["fault"].isNull() & (seal["seal mark"] == mark)
         return F.when(complete & ~_doubtful(value, kind), value)
 
     return bind(F.from_json(sealed, wrapper, _STANDARD_JSON), if_certain)

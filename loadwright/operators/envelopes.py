@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from loadwright.functions.columns import bind, first_that_applies, is_success
-from loadwright.functions.json_values import as_list, field, parse_complete
+from loadwright.functions.exact_parsing import wanted_json
+from loadwright.functions.json_values import as_list, field
 from loadwright.functions.typed_json import has_wrong_type, parse_conforming, strictly_typed
 
 USABLE = ("ok", "empty")
@@ -23,13 +24,16 @@ def validate_envelope(
     """Add each response's `outcome` and, if that is ok or empty, its list of `results`.
 
     The outcome is the first that applies of http_error, no_body, malformed, no_results, not_a_list,
-    empty and ok. With `strict`, an unusable response fails the job instead of being labelled.
+    empty and ok. With `strict`, an unusable response fails the job instead of being labelled. Of a
+    repeated key the last value counts, and a body's size never changes its outcome.
 
     `record` is the SQL type of the list's elements. A field whose JSON type differs is null, and
     sets the response's `wrong_types`. A VARIANT, at any level, takes whatever is there.
     """
-    opened = _opened(record, key, responses.sparkSession.sparkContext.applicationId)
-    judged = responses.select("*", F.inline(F.array(opened)))
+    application = responses.sparkSession.sparkContext.applicationId
+    certain, doubtful, opened = _steps(record, key, application)
+    judged = responses.select("*", certain).select("*", doubtful).select("*", opened)
+    judged = judged.drop("_certain", "_doubtful")
     return _require_outcome(judged, USABLE) if strict else judged
 
 
@@ -47,10 +51,10 @@ def explode_results(envelopes: DataFrame) -> DataFrame:
 
 
 @lru_cache
-def _opened(record: str, key: str, application: str) -> Column:
-    """The struct of `outcome`, `results` and `wrong_types`, with each parse done at most once.
+def _steps(record: str, key: str, application: str) -> tuple[Column, Column, Column]:
+    """The quick parse, the exact one of the bodies that it leaves, and the reading of either.
 
-    The expression is slow to build, so it is kept for as long as its `application` runs.
+    The expressions are slow to build, so they are kept for as long as their `application` runs.
     """
     kind = DataType.fromDDL(record)
     succeeded = is_success(F.col("status"))
@@ -76,12 +80,14 @@ def _opened(record: str, key: str, application: str) -> Column:
             },
         )
 
-    return bind(
-        parse_conforming(body, StructType().add(key, ArrayType(kind)))[key],
-        lambda results: F.when(results.isNotNull(), opened(results, F.lit(False), {})).otherwise(
-            bind(parse_complete(body), carefully)
-        ),
+    envelope = StructType().add(key, ArrayType(kind))
+    certain = F.struct(parse_conforming(body, envelope)[key].alias("_certain"))
+    doubtful = wanted_json(F.when(F.isnull("_certain"), body), envelope).alias("_doubtful")
+    either = F.when(F.isnull("_certain"), bind(F.parse_json("_doubtful"), carefully)).otherwise(
+        opened(F.col("_certain"), F.lit(False), {})
     )
+    # As generators, the parses are not copied into every filter that mentions their results.
+    return F.inline(F.array(certain)), doubtful, F.inline(F.array(either))
 
 
 def _require_outcome(envelopes: DataFrame, allowed: tuple[str, ...]) -> DataFrame:

@@ -4,10 +4,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from loadwright.functions.array_literals import from_array_literal, to_array_literal
 from loadwright.functions.columns import bind, named
+from loadwright.functions.exact_parsing import literal_as_json
 from loadwright.functions.json_values import LOSSLESS, Reader, parse_complete
 from loadwright.functions.python_literals import literal_to_json
 from loadwright.functions.typed_json import record_type
@@ -55,13 +56,15 @@ def repair_repr_dumps(
 
     Adds `outcome` (repaired, no_rows or unreadable) and, for repaired dumps, their strict `json`
     text and their `results`: one struct per record, with the VARIANT at each of the `paths`.
+    What `repr` prints is rewritten in the JVM; other spellings are left to Python's parser.
     """
     dump, repaired = named(column), F.col("results").isNotNull()
     wrapped = dump.startswith(DUMP_PREFIX) & dump.endswith(DUMP_SUFFIX)
     inner_length = F.length(dump) - len(DUMP_PREFIX) - len(DUMP_SUFFIX)
     literal = F.when(wrapped, dump.substr(F.lit(len(DUMP_PREFIX) + 1), inner_length))
     # The cast turns every element that is not a record into null.
-    elements = parse_complete(F.col("json"), f"array<{record_type(paths, 'variant')}>")
+    kind = f"array<{record_type(paths, 'variant')}>"
+    elements = F.coalesce("_parsed", F.try_variant_get(F.parse_json("_exact.wanted"), "$", kind))
     records = bind(elements, lambda found: F.when(F.forall(found, F.isnotnull), found))
     outcome = (
         F.when(repaired, "repaired")
@@ -69,6 +72,8 @@ def repair_repr_dumps(
         .otherwise("unreadable")
     )
     rewritten = compute_once(dumps, {"json": bind(literal, literal_to_json)})
-    return compute_once(rewritten, {"results": records}).withColumns(
-        {"outcome": outcome, "json": F.when(repaired, F.col("json"))}
-    )
+    parsed = compute_once(rewritten, {"_parsed": parse_complete(F.col("json"), kind)})
+    exact = literal_as_json(F.when(F.isnull("_parsed"), literal), DataType.fromDDL(kind))
+    text = F.when(repaired, F.coalesce("_exact.json", "json"))
+    opened = compute_once(parsed.withColumn("_exact", exact), {"results": records})
+    return opened.withColumns({"outcome": outcome, "json": text}).drop("_parsed", "_exact")

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.json_values import as_boolean, as_integer, as_text_or_digits, list_of
+from loadwright.functions.json_values import (
+    as_boolean,
+    as_integer,
+    as_text_or_digits,
+    list_of,
+    quote_long_integers,
+)
 from loadwright.functions.typed_json import record_type
 from loadwright.operators.components import connected_components
 from loadwright.operators.constraints import mark_stored
@@ -35,7 +41,9 @@ RECORD_FIELDS = {
 def user_records_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every record of every usable response. Values that do not fit become null."""
     any_values = record_type([path for path, _ in RECORD_FIELDS.values()], "variant")
-    envelopes = validate_envelope(read_for_parsing(spark, data_dir, "user_responses"), any_values)
+    responses = read_for_parsing(spark, data_dir, "user_responses")
+    spelled = responses.withColumn("body", quote_long_integers(F.col("body")))
+    envelopes = validate_envelope(spelled, any_values)
     records = explode_results(envelopes.select("response_id", "results"))
     return read_fields(records, RECORD_FIELDS).distinct()
 

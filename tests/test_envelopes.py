@@ -3,14 +3,33 @@
 import json
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from loadwright.operators.envelopes import validate_envelope
-from tests.awkward import BROKEN_BODIES, TEXTS
+from loadwright.operators.records import DUMP_PREFIX, DUMP_SUFFIX, repair_repr_dumps
+from loadwright.plans.users.audits import user_records_explode
+from tests.awkward import BROKEN_BODIES, TEXTS, response
+from tests.by_hand import read_dump
+from tests.support import write_tables
 
 RECORD = "struct<text: string, inner: struct<number: bigint, flag: boolean>, codes: array<string>>"
 
 LOOKALIKES = ["1", "-0.5", "1e3", "true", "[]", "[1]", "{}", '{"a": 1}']
 ANY_VALUES = [None, *TEXTS[:5], *LOOKALIKES, *map(json.loads, LOOKALIKES), 2**63, ["a", None]]
 
+DEEP, LONG_NUMBER = "[" * 1100 + "]" * 1100, "9" * 1200
+UNUSUAL_BODIES = [
+    '{"results": [{"a": 1}]}, {"seal intact": true, "seal mark": 0}',
+    '{"x": 1, "x": 2}',
+    '{"results": [], "results": 7}',
+    '{"results": 7, "results": [{"text": 1, "text": "a"}]}',
+    '{"results": [{"text": "a", "text": "b"}, 7]}',
+    '{"results": [{"inner": {"number": 1}, "inner": {"flag": true}}]}',
+    *[f'{{"results": [{{"text": "a"}}], "more": {value}}}' for value in (DEEP, LONG_NUMBER)],
+    *[f'{{"results": [{{"text": {value}}}, {value}]}}' for value in (DEEP, LONG_NUMBER)],
+]
+
 
 def made_up_body(pick: random.Random) -> str:
     def mostly(value):
@@ -70,8 +89,38 @@ def leaves(record) -> tuple:
 
 def test_outcomes_and_values_agree_with_python(spark):
     pick = random.Random(0)
-    bodies = BROKEN_BODIES + [made_up_body(pick) for _ in range(20_000)]
+    bodies = BROKEN_BODIES + UNUSUAL_BODIES + [made_up_body(pick) for _ in range(20_000)]
     responses = spark.createDataFrame([(200, body) for body in bodies], "status int, body string")
     for row in validate_envelope(responses, RECORD).toArrow().to_pylist():
         results = row["results"] and [leaves(record) for record in row["results"]]
         assert (row["outcome"], results, row["wrong_types"]) == opened_by_python(row["body"])
+
+
+@pytest.mark.parametrize("text", ["abc", "1234"])
+def test_a_huge_unused_value_does_not_cost_the_record(spark, text):
+    opening = F.lit(f'{{"results": [{{"text": "{text}", "photo": "')
+    body = F.concat(opening, F.expr("repeat('x', int(id) + 21000000)"), F.lit('"}]}'))
+    responses = spark.range(1).select(F.lit(200).alias("status"), body.alias("body"))
+    assert validate_envelope(responses, RECORD).select("results.text").first() == ([text],)
+
+
+def test_whole_records_take_the_last_value_of_a_repeated_key(spark):
+    body = '{"results": [{"a": {"b": 1, "b": 2}}]}'
+    responses = spark.createDataFrame([(200, body)], "status int, body string")
+    assert validate_envelope(responses).first().results[0].toPython() == {"a": {"b": 2}}
+
+
+def test_a_long_integer_keeps_its_digits_as_text(spark, tmp_path):
+    digits = "1" + "0" * 40
+    record = f'{{"email": "a\\":{digits}", "age": {digits}, "location": {{"postcode": -{digits}}}}}'
+    data_dir = write_tables(tmp_path, user_responses=[response(1, f'{{"results": [{record}]}}')])
+    row = user_records_explode(spark, data_dir).first()
+    assert (row.email, row.age, row.postcode) == (f'a":{digits}', None, f"-{digits}")
+
+
+def test_dumps_in_any_spelling_agree_with_python(spark):
+    values = ["1,", "1.", ".5", "u'x'", r"'\N{BULLET}'", "0x1f", "'a' 'b'", "1, 'a': 2", "01", "x"]
+    literals = [f"[{{'a': {value}}}]" for value in [*values, LONG_NUMBER]] + ["[{},]", "[1,]"]
+    dumps = [(DUMP_PREFIX + literal + DUMP_SUFFIX,) for literal in literals]
+    for row in repair_repr_dumps(spark.createDataFrame(dumps, "dump string")).collect():
+        assert (row.outcome, row.json and json.loads(row.json)) == read_dump(row.dump)

@@ -1,45 +1,51 @@
 """k-means over sets of items, where a set's profile is its unit-length 0/1 vector.
 
-Sums are kept in fixed point and the start is chosen from the data, so the same sets always give the
+The centres are a table with a row per item, so there is no limit to the items or their ids. Sums
+are kept in fixed point and the start is chosen from the data, so the same sets always give the
 same segments, however they are partitioned. MLlib's randomly started k-means does not promise that.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Items are folded onto this many dimensions by their remainder, which fixes the centres' size.
-DIMENSIONS = 8191
+from loadwright.operators.joins import lookup
+from loadwright.storage import materialize
 
 # The fixed-point form of 1.
-_ONE = 1 << 16
+_ONE = 1 << 20
+
+
+class _Centres(NamedTuple):
+    rows: DataFrame  # each `item` with its `entries`, one per segment
+    squares: list[int]  # each centre's squared length
 
 
 def segment_sets(
-    sets: DataFrame, items: str, segments: int, max_passes: int = 20, min_gain: float = 0.005
+    sets: DataFrame,
+    key: str,
+    items: str,
+    segments: int,
+    max_passes: int = 20,
+    min_gain: float = 0.005,
 ) -> DataFrame:
-    """Add a `segment` to each non-empty, ascending list of ids. `sets` is read in every pass.
+    """The `key`, the non-empty list of `items` and a `segment` for each of the stored sets.
 
     Passes end when one explains less than `min_gain` more of the profiles' total squared length.
     """
-    centres, explained = _first_centres(sets, items, segments), 0.0
+    members = sets.select(key, F.explode(items).alias("item"))
+    assigned = _assign(members, key, items, _first_centres(members, segments))
+    explained = 0.0
     for _ in range(max_passes):
-        sums, sizes = _segment_sums(sets.select(items), centres)
-        used = sizes > 0
-        centres = np.where(used[:, None], sums / np.maximum(sizes, 1)[:, None], centres)
-        before, explained = explained, sizes @ (centres**2).sum(axis=1) / max(sizes.sum(), 1)
+        sizes = dict(assigned.groupBy("segment").count().collect())
+        centres = _means(assigned, items, [sizes.get(nth, 1) for nth in range(segments)])
+        assigned = _assign(members, key, items, centres)
+        squares = sum(size * centres.squares[nth] for nth, size in sizes.items())
+        before, explained = explained, squares / _ONE**2 / max(sum(sizes.values()), 1)
         if explained - before < min_gain:
             break
-
-    @F.arrow_udf("int")
-    def segment(lists: pa.Array) -> pa.Array:
-        return pa.array(_nearest(*_entries(lists), centres), pa.int32())
-
-    return sets.withColumn("segment", segment(items))
+    return assigned
 
 
 def mean_profiles(assigned: DataFrame, items: str) -> DataFrame:
@@ -54,50 +60,46 @@ def mean_profiles(assigned: DataFrame, items: str) -> DataFrame:
     )
 
 
-def _first_centres(sets: DataFrame, items: str, segments: int) -> np.ndarray:
+def _first_centres(members: DataFrame, segments: int) -> _Centres:
     """Centres leaning towards one of the commonest items each, and one at the origin for the rest.
 
     The rarer the item, the stronger the lean, so that the commonest does not take all shared sets.
     """
-    counts = sets.select(F.explode(items).alias("item")).groupBy("item").count()
-    centres = np.zeros((segments, DIMENSIONS))
-    for nth, row in enumerate(counts.orderBy(F.desc("count"), "item").head(segments - 1)):
-        centres[nth, row.item % DIMENSIONS] = 0.01 * (1 + nth / segments)
-    return centres
-
-
-def _segment_sums(lists: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sum of the profiles nearest to each centre, and their number."""
-    cells = (
-        lists.mapInArrow(partial(_sum_partition, centres=centres), "cell bigint, sum bigint")
-        .groupBy("cell")
-        .agg(F.sum("sum").alias("sum"))
-        .toArrow()
+    commonest = members.groupBy("item").count().orderBy(F.desc("count"), "item").head(segments - 1)
+    leans = [round(0.01 * (1 + nth / segments) * _ONE) for nth in range(segments)]
+    rows = [
+        (row.item, [lean * (nth == own) for nth, lean in enumerate(leans)])
+        for own, row in enumerate(commonest)
+    ]
+    table = members.sparkSession.createDataFrame(rows, "item bigint, entries array<bigint>")
+    return _stored(table, segments)
+
+
+def _means(assigned: DataFrame, items: str, sizes: list[int]) -> _Centres:
+    def mean(nth: int, size: int) -> Column:
+        total = F.sum(F.when(F.col("segment") == nth, F.col("weight")).otherwise(0))
+        return F.round(total / size).cast("bigint")
+
+    weight = (_ONE / F.sqrt(F.size(items))).cast("bigint").alias("weight")
+    entries = F.array(*[mean(nth, size) for nth, size in enumerate(sizes)]).alias("entries")
+    weighted = assigned.select("segment", weight, F.explode(items).alias("item"))
+    return _stored(weighted.groupBy("item").agg(entries), len(sizes))
+
+
+def _stored(rows: DataFrame, segments: int) -> _Centres:
+    rows, entries = materialize(rows), F.col("entries")
+    squares = rows.agg(*[F.sum(entries[nth] * entries[nth]) for nth in range(segments)]).first()
+    return _Centres(rows, [square or 0 for square in squares])
+
+
+def _assign(members: DataFrame, key: str, items: str, centres: _Centres) -> DataFrame:
+    def distance(nth: int, square: int) -> Column:
+        overlap = F.coalesce(F.sum(F.col("entries")[nth]), F.lit(0)) / F.sqrt(F.count("*"))
+        return F.struct((square / _ONE - 2 * overlap).alias("distance"), F.lit(nth).alias("nth"))
+
+    nearest = F.array_min(F.array(*[distance(*centre) for centre in enumerate(centres.squares)]))
+    return materialize(
+        lookup(members, centres.rows, "item")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list("item")).alias(items), nearest["nth"].alias("segment"))
     )
-    table = np.zeros((len(centres), DIMENSIONS + 1))
-    table.flat[cells["cell"].to_numpy()] = cells["sum"].to_numpy()
-    return table[:, :DIMENSIONS] / _ONE, table[:, DIMENSIONS]
-
-
-def _sum_partition(
-    batches: Iterator[pa.RecordBatch], centres: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """The cells of a table with one row per segment; its last column counts the sets."""
-    table = np.zeros((len(centres), DIMENSIONS + 1), np.int64)
-    for batch in batches:
-        dimensions, lengths = _entries(batch.column(0))
-        nearest, weights = _nearest(dimensions, lengths, centres), _ONE / np.sqrt(lengths)
-        cells = (np.repeat(nearest, lengths), dimensions)
-        np.add.at(table, cells, np.repeat(weights.astype(np.int64), lengths))
-        table[:, DIMENSIONS] += np.bincount(nearest, minlength=len(centres))
-    yield pa.record_batch({"cell": np.flatnonzero(table), "sum": table[table != 0]})
-
-
-def _entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return lists.flatten().to_numpy() % DIMENSIONS, lists.value_lengths().to_numpy()
-
-
-def _nearest(dimensions: np.ndarray, lengths: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    overlaps = np.add.reduceat(centres[:, dimensions], np.cumsum(lengths) - lengths, axis=1)
-    distances = (centres**2).sum(axis=1, keepdims=True) - 2 * overlaps / np.sqrt(lengths)
-    return distances.argmin(axis=0)

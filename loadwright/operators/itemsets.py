@@ -1,97 +1,22 @@
-"""Frequent itemsets by count distribution (Agrawal and Shafer, 1996).
+"""Frequent itemsets, by MLlib's parallel FP-growth."""
 
-Sets grow by one item per pass. Every task counts the same candidates in its own baskets, so only
-counts are shuffled and no task sees more than its share, however common an item is. With a
-threshold that is a share of the baskets, the number of candidates does not grow with the data.
-"""
-
-from collections.abc import Iterator
-from functools import partial
-from itertools import combinations, groupby, islice
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.cooccurrence import basket_blocks
-from loadwright.operators.projections import union_batches
 from loadwright.session import shuffle_partitions
-from loadwright.storage import materialize
-
-# The most candidates that are broadcast. Beyond that, FP-growth shares them out by item instead.
-MAX_CANDIDATES = 1_000_000
 
-_ENTRIES_PER_BLOCK = 250_000
-_CANDIDATES_AT_ONCE = 256
 
-
-def frequent_itemsets(
-    baskets: DataFrame, items: str, needed: int, max_candidates: int = MAX_CANDIDATES
-) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, items: str, needed: int) -> DataFrame:
     """All ascending lists of `items` that at least `needed` `baskets` hold, with that number.
 
-    A basket is a list of distinct ids. The baskets are read in every pass and should be stored.
+    A basket is a list of distinct ids. The baskets are read several times and should be stored.
     """
-    counts = (
-        baskets.select(F.explode(items).alias("item"))
-        .groupBy("item")
-        .agg(F.array("item").alias("items"), F.count("*").alias("baskets"))
-        .drop("item")
-    )
-    found = []
-    while True:
-        found.append(materialize(counts.where(F.col("baskets") >= needed)))
-        frequent = found[-1].limit(max_candidates + 1).toArrow()["items"].to_pylist()
-        candidates = list(islice(_extensions(set(map(tuple, frequent))), max_candidates + 1))
-        if max(len(frequent), len(candidates)) > max_candidates:
-            return _by_pattern_growth(baskets, items, needed)
-        if not candidates:
-            return union_batches(*found)
-        shared = baskets.sparkSession.sparkContext.broadcast(np.array(candidates, np.int64))
-        subtotals = baskets.select(items).mapInArrow(
-            partial(_count_candidates, candidates=shared), "items array<bigint>, baskets bigint"
-        )
-        counts = subtotals.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-
-
-def _extensions(frequent: set[tuple]) -> Iterator[tuple]:
-    """The sets of one more item all of whose subsets are frequent."""
-    for stem, siblings in groupby(sorted(frequent), key=lambda items: items[:-1]):
-        for ending in combinations([items[-1] for items in siblings], 2):
-            grown = stem + ending
-            if all(grown[:nth] + grown[nth + 1 :] in frequent for nth in range(len(stem))):
-                yield grown
-
-
-def _count_candidates(
-    batches: Iterator[pa.RecordBatch], candidates: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """Keep one bit per basket and item; a candidate's count is the bits that its items share."""
-    sets = candidates.value
-    vocabulary, codes = np.unique(sets, return_inverse=True)
-    codes, counts = codes.reshape(sets.shape), np.zeros(len(sets), np.int64)
-    for items, lengths in basket_blocks(batches, _ENTRIES_PER_BLOCK):
-        wanted = np.isin(items, vocabulary)
-        basket = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)[wanted]
-        bitmaps = np.zeros((len(vocabulary), len(lengths) // 64 + 1), np.uint64)
-        np.add.at(bitmaps, (vocabulary.searchsorted(items[wanted]), basket // 64), 1 << basket % 64)
-        for start in range(0, len(sets), _CANDIDATES_AT_ONCE):
-            part = slice(start, start + _CANDIDATES_AT_ONCE)
-            shared = np.bitwise_and.reduce(bitmaps[codes[part].T])
-            counts[part] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-    lists = pa.ListArray.from_arrays(np.arange(len(sets) + 1) * sets.shape[1], sets.ravel())
-    yield pa.record_batch({"items": lists, "baskets": counts}).filter(pa.array(counts > 0))
-
-
-def _by_pattern_growth(baskets: DataFrame, items: str, needed: int) -> DataFrame:
     # Half a basket less keeps the rounding of the share from raising the threshold.
     miner = FPGrowth(
         itemsCol=items,
-        minSupport=(needed - 0.5) / baskets.count(),
+        minSupport=(needed - 0.5) / max(baskets.count(), needed),
         numPartitions=shuffle_partitions(baskets.sparkSession),
     )
-    found = miner.fit(baskets).freqItemsets
+    found = miner.fit(baskets).freqItemsets.where(F.col("freq") >= needed)
     return found.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))

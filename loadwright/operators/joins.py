@@ -10,6 +10,9 @@ from loadwright.operators.projections import union_batches
 from loadwright.operators.skew import hot_keys, salt
 from loadwright.session import fits_broadcast
 
+# The filter of `within_reach` has at most this many words of 64 bits, however large the batch is.
+FILTER_WORDS = 1 << 20
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join facts, where one key may hold much of the table, to a dimension keyed by `key`.
@@ -25,6 +28,26 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     return _salted_join(facts, dimension, key, how)
 
 
+def within_reach(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the stored rows whose key a batch has, found without shuffling the stored ones.
+
+    The batch is sent to them as a Bloom filter of fixed size, with three bits per key in one word.
+    It lets few others pass for batches of up to some ten million keys.
+    """
+    if fits_broadcast(stored):
+        return stored
+    hashed = F.xxhash64(*map(named, key))
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
+    one = F.lit(1).cast("bigint")
+    bits = [F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", one, bit) for bit in bits)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    alike = batch.select(*[named(name).cast(stored.schema[name].dataType) for name in key])
+    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return stored.join(F.broadcast(words), passes, "left_semi")
+
+
 def bridge_left_join(bridge: DataFrame, dimensions: Sequence[tuple[DataFrame, str]]) -> DataFrame:
     """Attach several dimensions to a link table. Links with a null or unknown key survive."""
     for dimension, key in dimensions:

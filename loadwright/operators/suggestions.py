@@ -1,114 +1,66 @@
-"""Suggesting new items for baskets from the items that tend to occur with theirs.
+"""Suggesting new items for baskets from their items' neighbours (Deshpande and Karypis, 2004).
 
-An item's score for a basket is the sum, over the basket's items, of the share of their baskets that
-hold it too. Shares of rare items are drawn towards the item's overall popularity.
+An item's neighbours are the items that most often occur with it. A candidate's score for a basket
+is the sum, over the basket's items that it neighbours, of the share of their baskets that hold it.
+The most popular items are always candidates. The model is a table with a row per item.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.cooccurrence import cooccurrence_counts
-from loadwright.operators.projections import union_batches
+from loadwright.operators.joins import lookup
+from loadwright.operators.numbering import serial_id
 from loadwright.storage import materialize
 
-# The item-by-item matrix is broadcast in bands of columns with at most this many 4-byte cells.
-BAND_CELLS = 4_000_000
-
-# How many imagined baskets of average make-up are added to each item's own.
+# How many imagined baskets are added to each item's own, so that rare items have less of a say.
 PRIOR_BASKETS = 5
 
-_SCORED_CELLS = 250_000
-
 
 def suggest_items(
-    baskets: DataFrame, key: str, items: str, count: int, band_cells: int = BAND_CELLS
+    baskets: DataFrame, key: str, items: str, count: int, neighbours: int = 20
 ) -> DataFrame:
     """For each basket, the `count` likeliest items that it lacks, as `key`, `rank` and `item`.
 
-    Every item is a candidate for every basket. If the matrix needs several bands, each band's best
-    are kept and then ranked together. `baskets` is read several times and should be stored.
+    It gets fewer only if it lacks fewer. `baskets` is read several times and should be stored.
     """
-    spark = baskets.sparkSession
     pairs = materialize(cooccurrence_counts(baskets, items))
-    own = pairs.where("item_a = item_b").toArrow().sort_by("item_a")
-    vocabulary, frequency = own["item_a"].to_numpy(), own["baskets"].to_numpy()
-    popularity = frequency / max(baskets.count(), 1)
-    width = max(band_cells // max(len(vocabulary), 1), 1)
-    schema = f"{key} bigint, rank int, item bigint, score float"
-    best = [spark.createDataFrame([], schema).limit(0)]
-    for start in range(0, len(vocabulary), width):
-        band = np.arange(start, min(start + width, len(vocabulary)))
-        shares = _together(pairs, vocabulary, band) + PRIOR_BASKETS * popularity[band]
-        shares /= frequency[:, None] + PRIOR_BASKETS
-        # An item rules itself out for every basket that holds it.
-        shares[band, band - start] = -np.inf
-        model = (vocabulary, vocabulary[band], shares.astype(np.float32))
-        scorer = partial(_best_of_band, model=spark.sparkContext.broadcast(model), count=count)
-        best.append(baskets.select(key, items).mapInArrow(scorer, schema))
-    ranked = union_batches(*best)
-    if len(vocabulary) > width:
-        overall = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "item"))
-        ranked = ranked.withColumn("rank", overall).where(F.col("rank") <= count)
-    return ranked.drop("score")
-
-
-def _together(pairs: DataFrame, vocabulary: np.ndarray, band: np.ndarray) -> np.ndarray:
-    """The co-occurrence counts of all items with the band's items."""
-    mirrored = pairs.where("item_a != item_b").select("item_b", "item_a", "baskets")
-    in_band = F.col("item_b").between(int(vocabulary[band[0]]), int(vocabulary[band[-1]]))
-    cells = pairs.union(mirrored).where(in_band).toArrow()
-    counts = np.zeros((len(vocabulary), len(band)))
-    rows = np.searchsorted(vocabulary, cells["item_a"].to_numpy())
-    columns = np.searchsorted(vocabulary[band], cells["item_b"].to_numpy())
-    counts[rows, columns] = cells["baskets"].to_numpy()
-    return counts
-
-
-def _best_of_band(
-    batches: Iterator[pa.RecordBatch], model: Broadcast, count: int
-) -> Iterator[pa.RecordBatch]:
-    vocabulary, candidates, shares = model.value
-    step = max(_SCORED_CELLS // len(candidates), 1)
-    for batch in batches:
-        lists = batch.column(1)
-        picks = [
-            _highest(_scores(lists.slice(start, step), vocabulary, shares), count)
-            for start in range(0, len(lists), step)
-        ]
-        places, scores = (np.concatenate(part).ravel() for part in zip(*picks))
-        yield pa.record_batch(
-            {
-                batch.schema.names[0]: np.repeat(batch.column(0).to_numpy(), count),
-                "rank": np.tile(np.arange(1, count + 1, dtype=np.int32), len(lists)),
-                "item": candidates[places],
-                "score": scores,
-            }
-        ).filter(pa.array(np.isfinite(scores)))
-
-
-def _scores(lists: pa.ListArray, vocabulary: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """One row per basket: the sum of its items' rows of `shares`."""
-    codes = np.searchsorted(vocabulary, lists.flatten().to_numpy())
-    lengths = lists.value_lengths().to_numpy()
-    starts = np.cumsum(lengths) - lengths
-    scores = np.zeros((len(lists), shares.shape[1]), np.float32)
-    for nth in range(lengths.max()):
-        long_enough = np.flatnonzero(lengths > nth)
-        scores[long_enough] += shares[codes[starts[long_enough] + nth]]
-    return scores
-
-
-def _highest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's `count` highest scores, best first."""
-    rows, places, values = np.arange(len(scores)), [], []
-    for _ in range(count):
-        places.append(scores.argmax(axis=1))
-        values.append(scores[rows, places[-1]])
-        scores[rows, places[-1]] = -np.inf
-    return np.stack(places, axis=1), np.stack(values, axis=1)
+    frequencies = pairs.where("item_a = item_b").select("item_a", "baskets").toDF("item", "holders")
+    held = baskets.select(key, items, F.explode(items).alias("item"))
+    votes = lookup(held, _neighbours(pairs, frequencies, neighbours), "item", "inner")
+
+    # However many of the most popular items a basket holds, `count` of this many are left.
+    places = F.explode(F.sequence(F.lit(1), F.size(items).cast("bigint") + count)).alias("place")
+    popular = materialize(serial_id(frequencies, [F.desc("holders"), "item"], "place"))
+    defaults = lookup(baskets.select(key, items, places), popular, "place", "inner")
+    popularity = F.col("holders") / max(baskets.count(), 1)
+
+    offers = votes.select(key, items, F.inline("neighbours")).union(
+        defaults.select(key, items, "item", popularity)
+    )
+    # Shares are added as whole numbers, so that the order of the rows cannot break a tie.
+    score = F.sum((F.col("share") * 1e9).cast("bigint")).alias("score")
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "item"))
+    return (
+        offers.where(~F.array_contains(items, F.col("item")))
+        .groupBy(key, "item")
+        .agg(score)
+        .select(key, rank.alias("rank"), "item")
+        .where(F.col("rank") <= count)
+    )
+
+
+def _neighbours(pairs: DataFrame, frequencies: DataFrame, count: int) -> DataFrame:
+    """For each `item`, a list of its `neighbours`, each an `item` with a `share`."""
+    distinct = pairs.where("item_a != item_b").toDF("item", "other", "both")
+    closeness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("both"), "other"))
+    share = F.col("both") / (F.col("holders") + PRIOR_BASKETS)
+    neighbour = F.struct(F.col("other").alias("item"), share.alias("share"))
+    return materialize(
+        distinct.union(distinct.select("other", "item", "both"))
+        .withColumn("closeness", closeness)
+        .where(F.col("closeness") <= count)
+        .join(frequencies, "item")
+        .groupBy("item")
+        .agg(F.collect_list(neighbour).alias("neighbours"))
+    )

@@ -156,6 +156,22 @@ def test_segments_ignore_repeats_and_layout(spark, small_dir, tmp_path):
     )
 
 
+def test_segments_do_not_depend_on_how_far_apart_the_ids_are(spark, small_dir, tmp_path):
+    def stretched(name: str, column: str) -> list[dict]:
+        rows = table_rows(small_dir, name)
+        return [row | {column: row[column] and row[column] * 8191} for row in rows]
+
+    far_apart = write_tables(
+        tmp_path,
+        patient=table_rows(small_dir, "patient"),
+        disease=stretched("disease", "id"),
+        patient_disease=stretched("patient_disease", "disease_id"),
+    )
+    assert_same_rows(
+        rows_of(patient_segments(spark, far_apart)), rows_of(patient_segments(spark, small_dir))
+    )
+
+
 @pytest.mark.parametrize(
     "job", [patient_segments, next_diagnosis_suggestions, cataract_risk_scores]
 )

@@ -16,7 +16,7 @@ from loadwright.operators.cooccurrence import cooccurrence_counts
 from loadwright.operators.envelopes import first_result, validate_envelope
 from loadwright.operators.history import change_history
 from loadwright.operators.itemsets import frequent_itemsets
-from loadwright.operators.joins import lookup, side_by_side
+from loadwright.operators.joins import lookup, side_by_side, within_reach
 from loadwright.operators.key_summary import screen_keys, summarize_keys
 from loadwright.operators.nesting import nest_as_json
 from loadwright.operators.numbering import (
@@ -222,21 +222,23 @@ def test_components_of_chains_stars_and_loose_edges(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, by_hand.components(edges)))
 
 
-@pytest.mark.parametrize("played_per_pass", [20, 10_000])
-def test_admission_equals_playing_batches_in_order(spark, played_per_pass):
+@pytest.mark.parametrize("whole", [True, False])
+def test_admission_equals_playing_batches_in_order(spark, whole):
     pick = random.Random(0)
-    chain = [(n, n, [1000 + n, 1001 + n]) for n in range(60)]
+    chains = [(n, n, [1000 + n, 1002 + n]) for n in range(60)]
     others = [
-        (n, pick.randrange(40), pick.sample(range(300), pick.randint(1, 4))) for n in range(60, 300)
+        (n, pick.randrange(40), pick.choices(range(300), k=pick.randint(1, 4)))
+        for n in range(60, 300)
     ]
-    taken, expected = set(), []
-    for batch, _, keys in sorted(chain + others, key=lambda row: (row[1], row[0])):
-        if taken.isdisjoint(keys):
-            taken.update(keys)
-            expected.append(batch)
-    batches = spark.createDataFrame(chain + others, "batch int, time int, claims array<int>")
-    admitted = admit_in_order(batches, "batch", "claims", ["time"], played_per_pass)
-    assert sorted(row.batch for row in admitted.collect()) == sorted(expected)
+    rows, taken, expected = [*chains, *others, (300, 0, [7000, 7001, 7000])], set(range(20)), []
+    for batch, _, keys in sorted(rows, key=lambda row: (row[1], row[0])):
+        stop = next((at for at, key in enumerate(keys) if key in taken or key in keys[:at]), None)
+        if stop is None or not whole:
+            taken.update(keys[:stop])
+            expected += [(batch, key) for key in keys[:stop]]
+    batches = spark.createDataFrame(rows, "batch int, time int, claims array<bigint>")
+    admitted = admit_in_order(batches, "batch", "claims", ["time"], spark.range(20), whole)
+    assert sorted(admitted.collect()) == sorted(expected)
 
 
 def test_cooccurrence_equals_counting_every_pair(spark):
@@ -248,20 +250,19 @@ def test_cooccurrence_equals_counting_every_pair(spark):
     assert {(a, b): n for a, b, n in cooccurrence_counts(rows, "items").collect()} == expected
 
 
-@pytest.mark.parametrize("max_candidates", [20, 10_000])
-def test_frequent_itemsets_by_either_method(spark, max_candidates):
+def test_frequent_itemsets_equal_growing_them_by_hand(spark):
     baskets = random_baskets(300, 9)
     rows = spark.createDataFrame([(basket,) for basket in baskets], "basket array<bigint>")
-    found = frequent_itemsets(rows, "basket", 62, max_candidates).collect()
+    found = frequent_itemsets(rows, "basket", 62).collect()
     expected = by_hand.frequent_sets(list(map(set, baskets)), 62)
     assert sorted((tuple(items), count) for items, count in found) == sorted(expected.items())
 
 
-def test_suggestions_do_not_depend_on_the_number_of_bands(spark):
+def test_every_basket_gets_suggestions_however_few_neighbours_are_kept(spark):
     baskets = random_baskets(60, 12)
     rows = spark.createDataFrame(list(enumerate(baskets)), "key bigint, items array<bigint>")
-    whole = rows_of(suggest_items(rows, "key", "items", 5))
-    assert_same_rows(rows_of(suggest_items(rows, "key", "items", 5, band_cells=48)), whole)
+    whole = rows_of(suggest_items(rows, "key", "items", 5, neighbours=2))
+    assert_same_rows(rows_of(suggest_items(rows.repartition(3), "key", "items", 5, 2)), whole)
     assert not any(row["item"] in baskets[row["key"]] for row in whole)
     offered = Counter(row["key"] for row in whole)
     assert all(offered[key] == min(5, 12 - len(basket)) for key, basket in enumerate(baskets))
@@ -274,3 +275,12 @@ def test_a_key_summary_misses_nothing_and_passes_few_strangers(spark):
     assert passed.where("id < 100000").count() == 100_000
     assert passed.where("id >= 100000").count() < 200_000 * 0.002
     assert summary.count() * 8 * len(summary.columns) <= 4 * 100_000 + 100
+
+
+def test_a_large_table_is_narrowed_to_a_batch_without_a_shuffle(spark):
+    stored = spark.range(3_000_000)
+    batch = spark.range(0, 3_000_000, 30).selectExpr("int(id) as id")
+    narrowed = within_reach(stored, batch, ["id"])
+    kept, wanted = narrowed.selectExpr("count(*)", "count_if(id % 30 = 0)").first()
+    assert wanted == 100_000 <= kept < 101_000
+    assert "BroadcastHashJoin LeftSemi" in plan_of(narrowed)

@@ -1,5 +1,7 @@
 """What a response of the air-quality service holds, and the table that cities are kept in."""
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from loadwright.operators.aggregations import last_per_key
 from loadwright.operators.constraints import TableSpec
 from loadwright.operators.envelopes import USABLE, validate_envelope
 from loadwright.operators.numbering import serial_id
-from loadwright.session import cached
+from loadwright.session import together
 from loadwright.sinks.folders import quarantine_responses
+from loadwright.sinks.inbox import screen_arrivals
 from loadwright.sources.datasets import read_for_parsing, read_table
 
 CITY_TYPES = {"city": "string", "country": "string", "count": "int", "parameters": "array<string>"}
@@ -54,6 +57,11 @@ def screen_responses(responses: DataFrame) -> DataFrame:
     return screened.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
+def screen_answers(responses: DataFrame) -> DataFrame:
+    """Like `screen_responses`, but the request's `country` keeps its name too."""
+    return screen_responses(responses).withColumn("country", F.col("requested"))
+
+
 def good(screened: DataFrame) -> DataFrame:
     """The screened responses that there is no reason to refuse."""
     return screened.where("reason is null").drop("reason", "status", "body")
@@ -61,7 +69,7 @@ def good(screened: DataFrame) -> DataFrame:
 
 def read_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses without redeliveries. Bodies are smaller before parsing than after."""
-    return read_table(spark, data_dir, "city_responses").distinct()
+    return read_table(spark, data_dir, "city_responses").dropDuplicates(["response_id"])
 
 
 def read_screened(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +89,19 @@ def newest_cities(
 ) -> DataFrame | None:
     """The numbered cities of a country's last day with a good response, if there is such a day.
 
-    The country's other responses are quarantined if they are not good.
+    Each of the country's responses is screened once, and quarantined if it is not good.
     """
-    with cached(read_screened(spark, data_dir).where(F.col("requested") == country)) as screened:
-        quarantine_responses(screened, out_dir, "city_responses")
-        newest = good(screened).agg(F.max("run_date")).first()[0]
-        if newest is None:
-            return None
-        of_day = good(screened).where(F.col("run_date") == newest)
-        pages = last_per_key(of_day, ["page"], ["fetched_at", "response_id"])
-        return CITIES.conform(serial_id(listings(pages, "page"), ["page", "position"]))
+    path = f"{out_dir}/screened/cities-{quote(country, safe='')}"
+    requested = F.col("country") == country
+    inbox = screen_arrivals(spark, data_dir, "city_responses", screen_responses, path, requested)
+    screened = inbox.read()
+    newest, _ = together(
+        spark,
+        lambda: good(screened).select("run_date").orderBy(F.desc("run_date")).first(),
+        lambda: quarantine_responses(screened, out_dir, "city_responses"),
+    )
+    if newest is None:
+        return None
+    of_day = good(screened).where(F.col("run_date") == newest.run_date)
+    pages = last_per_key(of_day, ["page"], ["fetched_at", "response_id"])
+    return CITIES.conform(serial_id(listings(pages, "page"), ["page", "position"]))

@@ -19,6 +19,7 @@ from loadwright.plans.clinical.links import (
 from loadwright.sinks.daily import DailyTable, on_days
 from loadwright.sinks.folders import publish
 from loadwright.sinks.tables import Table
+from loadwright.sources.arrivals import FILE_VERSION, file_version, read_unseen, table_files
 from loadwright.sources.datasets import SCHEMAS
 from loadwright.storage import materialize, output_folder
 
@@ -33,6 +34,10 @@ DISEASE_TOTALS = TableSpec(
     {"delivery": "date", "disease_id": "bigint", "added": "bigint", "total": "bigint"}
 )
 
+FILE_COUNTS = TableSpec(
+    {FILE_VERSION: "bigint", "delivery": "date", "disease_id": "bigint", "added": "bigint"}
+)
+
 # 2^14 registers take at most 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -111,47 +116,29 @@ def diagnosis_late_day_rewrite(
     )
 
 
-def merge_disease_counts(added: DataFrame, delivery: date, table: Table) -> None:
-    """Add a delivery's counts per `disease_id` to the stored totals, unless it has been merged."""
-    if table.has_load(delivery.isoformat()):
-        return
-    stored = table.read().withColumn("added", F.lit(0))
-    merged = (
-        union_batches(stored, added.withColumn("total", F.col("added")))
-        .groupBy("disease_id")
-        .agg(F.sum("added").alias("added"), F.sum("total").alias("total"))
-    )
-    table.replace(merged.withColumn("delivery", F.lit(delivery)), delivery.isoformat())
-
-
-def unmerged_links(links: DataFrame, table: Table) -> DataFrame:
-    """The links recorded in a month that the table of counts has not taken in yet."""
-    recorded_at = F.col("recorded_at")
-    unmerged = recorded_at.isNotNull()
-    for load in table.loads():
-        start = F.lit(load.label).cast("timestamp_ntz")
-        unmerged &= (recorded_at < start) | (recorded_at >= start + F.expr("interval 1 month"))
-    return links.where(unmerged)
-
-
 def disease_counts_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge each month's links into the stored counts, and return the state after every merge.
 
-    A month is one delivery and is merged once, so it should be complete. New months are counted
-    in one scan, which skips the files of merged months. A merge itself reads only counts.
+    Only new files are counted, and a merge reads only counts. A month whose counts have changed is
+    merged again, as are the months after it, so the result is always that of a fresh run.
     """
-    table = Table(spark, f"{output_folder(spark, out_dir)}/disease_totals", DISEASE_TOTALS)
-    month = F.trunc(F.col("recorded_at").cast("date"), "month")
-    monthly = materialize(
-        unmerged_links(read_links(spark, data_dir), table)
-        .groupBy(month.alias("delivery"), "disease_id")
-        .agg(F.count("*").alias("added"))
-    )
-    for (delivery,) in sorted(monthly.select("delivery").distinct().collect()):
-        merge_disease_counts(monthly.where(F.col("delivery") == delivery), delivery, table)
-    return table.history()
+    out = output_folder(spark, out_dir)
+    table = Table(spark, f"{out}/disease_totals", DISEASE_TOTALS)
+    monthly = _monthly_counts(spark, data_dir, out)
+    digests = monthly.groupBy("delivery").agg(F.bit_xor(F.xxhash64(*monthly.columns))).collect()
+    states, so_far = [], 0
+    for delivery, digest in sorted(digests):
+        so_far ^= digest
+        label = f"{delivery}-{so_far % 2**64:x}"
+        # The last month's state must be the table's current one; the others may lie further back.
+        usable = table.loads()[-1:] if len(states) == len(digests) - 1 else table.loads()
+        if label not in [load.label for load in usable]:
+            added = monthly.where(F.col("delivery") == delivery)
+            table.replace(_merged(table.read_loads(states[-1:]), added, delivery), label)
+        states.append(table.labels()[label])
+    return table.read_loads(states)
 
 
 def disease_patients_approx(
@@ -181,3 +168,29 @@ def disease_patients_approx(
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patients_estimate"),
         )
     )
+
+
+def _monthly_counts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The links per month and disease. Counts are kept by file, and lapse with their file."""
+    by_file = Table(spark, f"{out_dir}/disease_counts_by_file", FILE_COUNTS)
+    month = F.trunc(F.col("recorded_at").cast("date"), "month").alias("delivery")
+    unseen = read_unseen(spark, data_dir, "patient_disease", by_file.read())
+    counted = unseen.groupBy(file_version(), month, "disease_id").agg(F.count("*").alias("added"))
+    by_file.append(counted)
+    return materialize(
+        by_file.read()
+        .join(table_files(spark, data_dir, "patient_disease"), FILE_VERSION, "left_semi")
+        .where("delivery is not null")
+        .groupBy("delivery", "disease_id")
+        .agg(F.sum("added").alias("added"))
+    )
+
+
+def _merged(state: DataFrame, added: DataFrame, delivery: date) -> DataFrame:
+    both = state.withColumn("added", F.lit(0)), added.withColumn("total", F.col("added"))
+    return (
+        union_batches(*both)
+        .groupBy("disease_id")
+        .agg(F.sum("added").alias("added"), F.sum("total").alias("total"))
+        .withColumn("delivery", F.lit(delivery))
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.admission import admit_in_order
 from loadwright.operators.history import change_history
-from loadwright.operators.joins import lookup
 from loadwright.operators.numbering import running_total
 from loadwright.plans.users.records import (
     FETCH_ORDER,
@@ -16,15 +15,20 @@ from loadwright.plans.users.records import (
     USER_COLUMNS,
     USERS,
     gather_runs,
+    list_incomplete,
+    open_inbox,
+    open_runs,
     open_user_table,
     quarantine_skipped,
     read_screened,
+    users_of_complete,
     yielded,
 )
-from loadwright.session import cached, together
+from loadwright.session import together
 from loadwright.sinks.daily import DailyTable, daily_backfill
 from loadwright.sinks.delimited import delimited_export
-from loadwright.sinks.folders import publish, quarantine, quarantine_responses
+from loadwright.sinks.folders import publish, quarantine_responses
+from loadwright.sinks.inbox import unapplied
 from loadwright.sinks.loads import bulk_load_csv, first_of_new_keys, keyed_append, merge_by_order
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_table
@@ -42,11 +46,11 @@ def user_ingest(
     repeated email rejects the whole batch.
     """
     out = output_folder(spark, out_dir)
-    with cached(read_screened(spark, data_dir)) as screened:
-        table = _prepare_load(screened, data_dir, out)
-        # A redelivery is no conflict. Skipping drops its copy anyway.
-        users = yielded(screened) if on_conflict == "skip" else yielded(screened).distinct()
-        keyed_append(users, table, on_conflict, FETCH_ORDER)
+    table, screened, label = _begin_load(spark, data_dir, out, "append")
+    # A redelivery is no conflict. Skipping drops its copy anyway.
+    users = yielded(screened) if on_conflict == "skip" else yielded(screened).distinct()
+    quarantine_responses(screened, out, "user_responses")
+    keyed_append(users, table, on_conflict, FETCH_ORDER, label)
     return table.read().where("response_id is not null").select(*USER_COLUMNS)
 
 
@@ -54,32 +58,26 @@ def user_ingest_staged(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load each new email's earliest user by way of a staging file, and return the whole table."""
     out = output_folder(spark, out_dir)
     staging = f"{out}/staging/users"
-    with cached(read_screened(spark, data_dir)) as screened:
-        table = _prepare_load(screened, data_dir, out)
+    table, screened, label = _begin_load(spark, data_dir, out, "append")
+
+    def stage() -> None:
         users = yielded(screened)
-        new = first_of_new_keys(users, table, FETCH_ORDER)
-        delimited_export(USERS.conform(new), staging, sep=",")
-        bulk_load_csv(staging, table, list(USERS.columns), sep=",")
-        quarantine_skipped(users, table.read(), out)
+        new = USERS.conform(first_of_new_keys(users, table, FETCH_ORDER))
+        quarantine_skipped(users, delimited_export(new, staging, sep=","), out)
+
+    together(spark, stage, lambda: quarantine_responses(screened, out, "user_responses"))
+    bulk_load_csv(staging, table, list(USERS.columns), sep=",", multiline=True, label=label)
     return table.read().select(*USER_COLUMNS)
 
 
 def user_ingest_fanout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the users of runs in which all five requests yielded one, and return those added."""
     out = output_folder(spark, out_dir)
-    table, runs = together(
-        spark,
-        lambda: open_user_table(spark, data_dir, out),
-        lambda: materialize(gather_runs(read_screened(spark, data_dir))),
-    )
-    complete = F.size("missing_slots") == 0
-    users = runs.where(complete).select(F.inline("users"))
-    incomplete = runs.where(~complete).select("run_id", "missing_slots")
-    together(
-        spark,
-        lambda: quarantine(incomplete, out, "incomplete_runs", ["run_id"]),
-        lambda: keyed_append(users, table, "skip", FETCH_ORDER),
-    )
+    table, inbox = _open_tables(spark, data_dir, out)
+    arrived, label = unapplied(inbox, table, "runs")
+    runs = open_runs(inbox.read(), arrived, out)
+    list_incomplete(runs, out)
+    keyed_append(users_of_complete(runs), table, "skip", FETCH_ORDER, label)
     return table.read().where("run_id is not null").select("run_id", "slot", *USER_COLUMNS)
 
 
@@ -89,9 +87,9 @@ def user_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     `action` compares each row of the merged table with the stored users that it started from.
     """
     out = output_folder(spark, out_dir)
-    with cached(read_screened(spark, data_dir)) as screened:
-        table = _prepare_load(screened, data_dir, out)
-        merge_by_order(yielded(screened), table, FETCH_ORDER, keep="last")
+    table, screened, label = _begin_load(spark, data_dir, out, "merge")
+    quarantine_responses(screened, out, "user_responses")
+    merge_by_order(yielded(screened), table, FETCH_ORDER, "last", label)
     details = F.struct(*USER_COLUMNS)
     before = read_table(spark, data_dir, "stored_users").select("email", details.alias("before"))
     action = (
@@ -181,20 +179,27 @@ def user_runs_replay(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _committed_runs(runs: DataFrame, stored: DataFrame) -> DataFrame:
     """The runs with five different emails that are neither stored nor taken by an earlier run."""
-    emails = F.array_distinct("users.email").alias("emails")
-    sound = runs.select("run_id", "started_at", emails).where(F.size("emails") == len(SLOTS))
-    claims = sound.select("run_id", F.explode("emails").alias("email"))
-    blocked = lookup(claims, stored.select("email"), "email", "left_semi")
-    contenders = sound.join(blocked, "run_id", "left_anti")
-    return admit_in_order(contenders, "run_id", "emails", ["started_at"])
-
-
-def _prepare_load(screened: DataFrame, data_dir: str, out_dir: str) -> Table:
-    """Quarantine the responses that yield no user while the user table is opened."""
-    spark = screened.sparkSession
-    table, _ = together(
+    complete = runs.where(F.size("missing_slots") == 0)
+    taken = stored.select("email")
+    admitted = admit_in_order(complete, "run_id", "users.email", ["started_at"], taken)
+    return admitted.select("run_id").distinct()
+
+
+def _open_tables(spark: SparkSession, data_dir: str, out_dir: str) -> list[Table]:
+    """The user table and the screened responses."""
+    return together(
         spark,
         lambda: open_user_table(spark, data_dir, out_dir),
-        lambda: quarantine_responses(screened, out_dir, "user_responses"),
+        lambda: open_inbox(spark, data_dir, out_dir),
     )
-    return table
+
+
+def _begin_load(
+    spark: SparkSession, data_dir: str, out_dir: str, purpose: str
+) -> tuple[Table, DataFrame, str]:
+    """The user table, the screened responses that it lacks, and the label for their load.
+
+    That load marks the responses as dealt with, so whatever else they need must come before it.
+    """
+    table, inbox = _open_tables(spark, data_dir, out_dir)
+    return table, *unapplied(inbox, table, purpose)

@@ -1,5 +1,7 @@
 """What a response of the user service yields, and the table that users are kept in."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from loadwright.functions.columns import first_that_applies
 from loadwright.functions.typed_json import record_type
 from loadwright.operators.constraints import TableSpec
 from loadwright.operators.envelopes import first_result, validate_envelope
-from loadwright.sinks.folders import quarantine
+from loadwright.operators.joins import within_reach
+from loadwright.sinks.folders import publish, quarantine
+from loadwright.sinks.inbox import screen_arrivals
 from loadwright.sinks.loads import ensure_table
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_for_parsing, read_table
+from loadwright.storage import exists, materialize
 
 # The user table's columns, and where the service's record holds each of them.
 USER_PATHS = {
@@ -66,11 +71,18 @@ def yielded(screened: DataFrame) -> DataFrame:
     return screened.where("reason is null").select(*USERS.columns)
 
 
-def read_screened(
-    spark: SparkSession, data_dir: str, refusing: dict[str, Column] | None = None
-) -> DataFrame:
+def read_screened(spark: SparkSession, data_dir: str) -> DataFrame:
     """All screened responses, redeliveries included."""
-    return screen_responses(read_for_parsing(spark, data_dir, "user_responses"), refusing)
+    return screen_responses(read_for_parsing(spark, data_dir, "user_responses"))
+
+
+def open_inbox(
+    spark: SparkSession, data_dir: str, out_dir: str, refusing: dict[str, Column] | None = None
+) -> Table:
+    """The screened responses in the output folder, once those that are new have been added."""
+    path = "-".join([f"{out_dir}/screened/users", *(refusing or {})])
+    screen = partial(screen_responses, refusing=refusing)
+    return screen_arrivals(spark, data_dir, "user_responses", screen, path)
 
 
 def open_user_table(spark: SparkSession, data_dir: str, out_dir: str) -> Table:
@@ -81,14 +93,31 @@ def open_user_table(spark: SparkSession, data_dir: str, out_dir: str) -> Table:
 
 def quarantine_skipped(offered: DataFrame, loaded: DataFrame, out_dir: str) -> None:
     """Set aside the offered users that lost to another with their email."""
-    skipped = (
-        offered.select("response_id", "fetched_at", "email")
-        .distinct()
-        .join(loaded, "response_id", "left_anti")
-    )
+    offers = offered.select("response_id", "fetched_at", "email")
+    skipped = offers.join(loaded.select("response_id"), "response_id", "left_anti")
     quarantine(skipped, out_dir, "repeated_emails", ["response_id"])
 
 
+def list_incomplete(runs: DataFrame, out_dir: str) -> None:
+    """Replace the list of incomplete runs, so that a run leaves it once it is completed."""
+    incomplete = runs.where(F.size("missing_slots") > 0).select("run_id", "missing_slots")
+    publish(incomplete, f"{out_dir}/quarantine/incomplete_runs")
+
+
+def users_of_complete(runs: DataFrame) -> DataFrame:
+    """The users of the runs that miss no slot."""
+    return runs.where(F.size("missing_slots") == 0).select(F.inline("users"))
+
+
+def open_runs(screened: DataFrame, touched: DataFrame, out_dir: str) -> DataFrame:
+    """Gather the runs that are `touched` or listed as incomplete; all runs if there is no list."""
+    spark, listed = screened.sparkSession, f"{out_dir}/quarantine/incomplete_runs"
+    if exists(spark, f"{listed}/_SUCCESS"):
+        wanted = touched.select("run_id").union(spark.read.parquet(listed).select("run_id"))
+        screened = within_reach(screened, wanted, ["run_id"]).join(wanted, "run_id", "left_semi")
+    return materialize(gather_runs(screened))
+
+
 def gather_runs(screened: DataFrame) -> DataFrame:
     """One row per run: when it `started_at`, each slot's last user, and its `missing_slots`."""
     in_play = F.col("slot").isin(SLOTS)

@@ -37,6 +37,26 @@ USER_INGEST_FANOUT = f"""
     qualify row_number() over (partition by email order by fetched_at, response_id) = 1
 """
 
+USER_FETCH_TO_TABLE = f"""
+    with attempts as (
+        select distinct response_id,
+            dense_rank() over (partition by run_id, slot order by fetched_at, response_id) as nth
+        from user_responses
+    ),
+    slots as (
+        select * from ({YIELDED}) join attempts using (response_id) where slot between 1 and 5
+        qualify nth = min(nth) over (partition by run_id, slot)
+    ),
+    complete as (
+        select *, least(max(nth) over (partition by run_id), 2) as load_pass from slots
+        qualify count(*) over (partition by run_id) = 5
+    )
+    select {USER}, run_id, slot, load_pass from complete anti join stored_users using (email)
+    qualify row_number() over (partition by email order by load_pass, run_id, slot) = 1
+    union all
+    select {USER}, null, null, null from stored_users
+"""
+
 USER_UPSERT = f"""
     with newest as (select {USER} from ({NEWEST_USERS}))
     select n.*, case

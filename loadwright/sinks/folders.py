@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from loadwright.operators.joins import within_reach
 from loadwright.storage import exists, list_names
 
 # A finished or an interrupted write leaves at least one of these in its folder.
@@ -29,9 +30,10 @@ def append_missing(rows: DataFrame, path: str, key: Sequence[str]) -> None:
 
     Neither a rerun nor a redelivery adds anything twice, and a rerun completes a write cut short.
     """
-    spark, fresh = rows.sparkSession, rows.distinct()
+    spark, fresh = rows.sparkSession, rows.dropDuplicates(list(key))
     if exists(spark, path):
-        fresh = fresh.join(spark.read.schema(rows.schema).parquet(path), list(key), "left_anti")
+        held = spark.read.schema(rows.schema).parquet(path).select(*key)
+        fresh = fresh.join(within_reach(held, rows, key), list(key), "left_anti")
     fresh.select(*rows.columns).write.mode("append").parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.columns import named
 from loadwright.operators.aggregations import first_per_key, last_per_key
 from loadwright.operators.constraints import TableSpec
-from loadwright.operators.numbering import Order, serial_id, serial_id_by_file
+from loadwright.operators.numbering import serial_id_by_file
 from loadwright.operators.records import decode_array_columns
 from loadwright.session import fits_broadcast
 from loadwright.sinks.tables import Table
@@ -27,7 +27,11 @@ def ensure_table(
 
 
 def keyed_append(
-    rows: DataFrame, table: Table, on_conflict: str = "error", order_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: Table,
+    on_conflict: str = "error",
+    order_by: Sequence[str] = (),
+    label: str = "",
 ) -> int:
     """Append rows under the table's key, and return how many were added.
 
@@ -35,10 +39,11 @@ def keyed_append(
     rows stay and each new key is added once, from its first row by `order_by`.
     """
     if on_conflict == "error":
-        return table.append(rows)
+        return table.append(rows, label)
     if on_conflict != "skip":
         raise ValueError(f"on_conflict must be 'error' or 'skip', not {on_conflict!r}")
-    return table.append(first_of_new_keys(rows, table, order_by or rows.columns))
+    fresh = first_of_new_keys(rows, table, order_by or rows.columns)
+    return table.append(fresh, label, check_key=False)
 
 
 def first_of_new_keys(rows: DataFrame, table: Table, order_by: Sequence[str]) -> DataFrame:
@@ -48,7 +53,9 @@ def first_of_new_keys(rows: DataFrame, table: Table, order_by: Sequence[str]) ->
     return firsts.join(stored, key, "left_anti")
 
 
-def merge_by_order(rows: DataFrame, table: Table, order_by: Sequence[str], keep: str) -> int:
+def merge_by_order(
+    rows: DataFrame, table: Table, order_by: Sequence[str], keep: str, label: str = ""
+) -> int:
     """Keep for each key its "first" or "last" row by `order_by`, whether stored or incoming.
 
     The table holds the `order_by` columns, so batches may come in any order or more than once.
@@ -62,7 +69,8 @@ def merge_by_order(rows: DataFrame, table: Table, order_by: Sequence[str], keep:
     }[keep]
     best, stored = _with_stored_rows(choose(table.spec.conform(rows), key, order_by), table)
     rivals = best.join(stored.select(*key, position.alias("_stored")), key, "left")
-    return table.upsert(rivals.where(stored_position.isNull() | beats_stored), check_key=False)
+    winners = rivals.where(stored_position.isNull() | beats_stored)
+    return table.upsert(winners, label, check_key=False)
 
 
 def add_counts(counts: DataFrame, table: Table, label: str) -> None:
@@ -77,12 +85,6 @@ def add_counts(counts: DataFrame, table: Table, label: str) -> None:
     table.upsert(both.withColumns(totals), label, check_key=False)
 
 
-def append_with_serial(rows: DataFrame, table: Table, order_by: Order) -> int:
-    """Append rows, filling the table's serial key from after the highest stored value."""
-    numbered = serial_id(rows, order_by, *table.spec.key, start=_next_serial(table))
-    return table.append(numbered, check_key=False)
-
-
 def bulk_load_csv(
     path: str,
     table: Table,
@@ -90,20 +92,23 @@ def bulk_load_csv(
     sep: str = ",",
     replace: bool = False,
     line_end: str = "\n",
+    multiline: bool | None = None,
+    label: str = "",
 ) -> int:
     """Load headerless files wholly or not at all, and return the number of rows.
 
     `columns` names the fields by position, and lists are given as array literals. If the files
     lack the table's key, it is filled with serial numbers by file name and then by line.
+    `multiline` is that of `csv_scan`.
     """
     types = {name: table.spec.columns[name] for name in columns}
     lists = [name for name, kind in types.items() if kind.lower().startswith("array")]
     layout = TableSpec(types | dict.fromkeys(lists, "string"))
-    scan = csv_scan(table.spark, path, layout.schema, sep, line_end=line_end)
+    scan = csv_scan(table.spark, path, layout.schema, sep, line_end=line_end, multiline=multiline)
     rows = decode_array_columns(scan, lists)
     if not set(table.spec.key) <= set(columns):
         rows = serial_id_by_file(rows, *table.spec.key, start=1 if replace else _next_serial(table))
-    return table.replace(rows) if replace else table.append(rows)
+    return table.replace(rows, label) if replace else table.append(rows, label)
 
 
 def _next_serial(table: Table) -> int:

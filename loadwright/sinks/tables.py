@@ -7,6 +7,7 @@ changes the table. A table has one writer at a time.
 
 import logging
 import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from loadwright.operators.aggregations import last_per_key
 from loadwright.operators.constraints import TableSpec, enforce
-from loadwright.session import estimated_bytes, fits_broadcast
+from loadwright.operators.joins import within_reach
+from loadwright.session import estimated_bytes
 from loadwright.storage import OwnFolder, marked_folders, touch
 
 log = logging.getLogger(__name__)
@@ -56,36 +58,32 @@ class Table:
         """Whether any load, even an empty one, has been published."""
         return bool(self.loads())
 
+    def labels(self) -> dict[str, Load]:
+        """Every label that has been published, with its latest load."""
+        return {load.label: load for load in self.loads()}
+
     def has_load(self, label: str) -> bool:
         """Whether a load with this label has ever been published."""
-        return any(load.label == label for load in self.loads())
+        return label in self.labels()
 
     def read(self) -> DataFrame:
         """The table's current rows. Later loads do not change the returned DataFrame."""
-        settled, pending = _in_effect(self.loads())
-        if not pending:
-            return self._scan(*settled)
-        key, changes = list(self.spec.key), self._scan(*pending)
-        untouched = self._scan(*settled).join(changes, key, "left_anti")
-        if len(pending) > 1:
-            # Folder names start with their number, so the greatest path is in the latest load.
-            located = changes.withColumn("_path", F.col("_metadata.file_path"))
-            changes = last_per_key(located, key, ["_path"]).drop("_path")
-        return changes.unionByName(untouched)
-
-    def history(self) -> DataFrame:
-        """The rows of every published load, including those that later loads replaced."""
-        return self._scan(*[load.path for load in self.loads()])
+        return self._current(lambda rows: rows)
 
     def read_for(self, incoming: DataFrame) -> DataFrame:
         """The current rows, or at least those whose key is in `incoming`, a written batch.
 
-        A small batch is sent to a large table as a filter, so the table is scanned, not shuffled.
+        The batch is sent to a large table as a filter, so the table is scanned, not shuffled.
         """
-        current, keys = self.read(), incoming.select(*self.spec.key)
-        if fits_broadcast(current) or not fits_broadcast(keys):
-            return current
-        return current.join(F.broadcast(keys), keys.columns, "left_semi")
+        return self._current(lambda rows: within_reach(rows, incoming, self.spec.key))
+
+    def read_loads(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows that these loads wrote, whether or not later loads replaced them."""
+        return self._scan(*[load.path for load in loads])
+
+    def history(self) -> DataFrame:
+        """The rows of every published load."""
+        return self.read_loads(self.loads())
 
     def append(self, rows: DataFrame, label: str = "", check_key: bool = True) -> int:
         """Add rows whose keys are all new. Returns their number.
@@ -115,6 +113,19 @@ class Table:
         settled, pending = _in_effect(loads)
         return [load.path for load in loads[: len(loads) - len(settled) - len(pending)]]
 
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        settled, pending = _in_effect(self.loads())
+        rows = narrow(self._scan(*settled))
+        if not pending:
+            return rows
+        key = list(self.spec.key)
+        changes = narrow(self._scan(*pending).withColumn("_path", F.col("_metadata.file_path")))
+        untouched = rows.join(changes, key, "left_anti")
+        if len(pending) > 1:
+            # Folder names start with their number, so the greatest path is in the latest load.
+            changes = last_per_key(changes, key, ["_path"])
+        return changes.drop("_path").unionByName(untouched)
+
     def _publish(self, rows: DataFrame, kind: str, label: str, check_key: bool) -> int:
         if not re.fullmatch(r"[\w-]*", label):
             raise ValueError(f"a label may hold letters, digits, - and _ only: {label!r}")

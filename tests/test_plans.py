@@ -15,32 +15,46 @@ from loadwright.plans.users import audits
 from loadwright.plans.users import loads as user_loads
 from loadwright.plans.users import records as users
 from loadwright.sinks.daily import on_days
-from loadwright.sinks.tables import Table
-from loadwright.sources.datasets import read_table
 from tests.support import plan_of
 
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        reports.disease_by_sex,
-        analyses.link_integrity_audit,
-        exports.dump_repair,
-        loads.diagnosis_serial_ids,
-        patterns.disease_pairs,
-        verdicts.model_daily_summary,
-        user_loads.user_runs_replay,
-        audits.user_records_explode,
-        city_loads.staging_file_scan,
-        city_analyses.city_refresh_diff,
-        views.clinical_totals,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_no_cross_join_global_window_or_python(spark, small_dir, job):
-    plan = plan_of(job(spark, small_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapInArrow", plan)
-    assert not ("Window" in plan and "SinglePartition" in plan)
+# Each job with the functions that it may run in Python.
+PYTHON_STEPS = {
+    reports.disease_by_sex: set(),
+    analyses.link_integrity_audit: set(),
+    exports.dump_repair: {"parse_exactly"},
+    loads.diagnosis_serial_ids: set(),
+    patterns.disease_pairs: {"_multiply_blocks"},
+    patterns.patient_segments: set(),
+    patterns.frequent_disease_sets: set(),
+    verdicts.model_daily_summary: set(),
+    audits.user_identity_clusters: {"parse_exactly"},
+    audits.user_records_explode: {"parse_exactly"},
+    user_loads.user_runs_replay: {"parse_exactly", "play"},
+    city_loads.staging_file_scan: set(),
+    city_analyses.city_refresh_diff: {"parse_exactly"},
+    views.clinical_totals: set(),
+}
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written from here on, intermediate results included."""
+    plans, frames = [], type(spark.range(0))
+    writer = frames.write.fget
+    watched = property(lambda rows: plans.append(plan_of(rows)) or writer(rows))
+    monkeypatch.setattr(frames, "write", watched)
+    return plans
+
+
+@pytest.mark.parametrize("job", PYTHON_STEPS, ids=lambda job: job.__name__)
+def test_no_cross_join_single_task_or_unlisted_python(spark, small_dir, written_plans, job):
+    result = job(spark, small_dir)
+    for plan in [*written_plans, plan_of(result)]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|Coalesce", plan)
+        assert not ("SinglePartition" in plan and re.search("Window|InArrow", plan))
+        in_python = re.findall(r"\) \w*(?:Python|InArrow)\nInput.*\nArguments: \[?(\w+)", plan)
+        assert set(in_python) <= PYTHON_STEPS[job]
+        assert bool(in_python) == bool(re.search("EvalPython|InArrow", plan))
 
 
 def test_the_disease_report_reads_one_column_and_counts_before_it_joins(spark, small_dir):
@@ -70,9 +84,18 @@ def test_filters_on_the_request_reach_the_scan_through_the_parsing(spark, small_
     assert "LessThan(fetched_at,2020-01-06T00:00)" in plan_of(one_day)
 
 
-def test_merged_months_are_ruled_out_at_the_scan(spark, small_dir, out):
-    loads.disease_counts_incremental(spark, small_dir, out)
-    totals = Table(spark, f"{out}/disease_totals", loads.DISEASE_TOTALS)
-    rest = loads.unmerged_links(read_table(spark, small_dir, "patient_disease"), totals)
-    assert rest.isEmpty()
-    assert "GreaterThanOrEqual(recorded_at,2020-02-01T00:00)" in plan_of(rest)
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (loads.disease_counts_incremental, "patient_disease"),
+        (user_loads.user_ingest_staged, "user_responses"),
+        (city_loads.city_table_refresh, "city_responses"),
+    ],
+)
+def test_a_second_run_does_not_scan_old_files(spark, small_dir, out, written_plans, job, table):
+    scans = re.compile(rf"Scan parquet *\n(?:.+\n)*?Location: .*{table}\.parquet")
+    job(spark, small_dir, out)
+    assert any(map(scans.search, written_plans))
+    written_plans.clear()
+    job(spark, small_dir, out)
+    assert not any(map(scans.search, written_plans))

@@ -7,7 +7,6 @@ one subtotal per range is needed to line the ranges up.
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,18 +53,15 @@ def serial_id(rows: DataFrame, order_by: Order, name: str = "id", start: int = 1
 
 
 def serial_id_by_file(scan: DataFrame, name: str = "id", start: int = 1) -> DataFrame:
-    """Like `serial_id`, by file name and then by line, for a scan that reads each file in one task.
-
-    The rows are in order already and need no shuffle. One count per file is collected.
-    """
-    place = {"_file": F.input_file_name(), PLACE: F.monotonically_increasing_id()}
-    placed = materialize(scan.withColumns(place))
-    files = placed.groupBy("_file").agg(F.count("*").alias("size"), F.min(PLACE).alias("first"))
-    files = files.toArrow().sort_by("_file")
-    sizes = files["size"].to_numpy()
-    shift = start + sizes.cumsum() - sizes - files["first"].to_numpy()
-    shifts = scan.sparkSession.createDataFrame(pa.table({"_file": files["_file"], "_shift": shift}))
-    return lookup(placed, shifts, "_file", "inner").select(
+    """Like `serial_id`, by file name and then by line. Only a count per split is sorted."""
+    split = F.struct(F.input_file_name().alias("file"), F.input_file_block_start().alias("start"))
+    place = F.monotonically_increasing_id()
+    placed = materialize(scan.withColumns({"_split": split, PLACE: place}))
+    splits = placed.groupBy("_split").agg(F.count("*").alias("size"), F.max(PLACE).alias("last"))
+    shifts = running_total(splits, ["_split"], F.col("size"), "until").select(
+        "_split", (F.col("until") - F.col("last") + start - 1).alias("_shift")
+    )
+    return lookup(placed, materialize(shifts), "_split", "inner").select(
         (F.col(PLACE) + F.col("_shift")).alias(name), *[named(column) for column in scan.columns]
     )
 

@@ -9,8 +9,8 @@ from loadwright.operators.constraints import TableSpec
 from loadwright.operators.projections import union_batches
 from loadwright.operators.records import rows_to_json
 from loadwright.plans.chores.views import public_connections
-from loadwright.plans.cities.loads import SEPARATOR
-from loadwright.plans.cities.records import CITIES, CITY_COLUMNS
+from loadwright.plans.cities.deliveries import append_files, judge_lines, without_files
+from loadwright.plans.cities.records import CITIES
 from loadwright.plans.training import verdicts
 from loadwright.plans.users.records import USER_COLUMNS, open_user_table
 from loadwright.sinks.daily import DailyTable, daily_backfill
@@ -20,11 +20,12 @@ from loadwright.sinks.delimited import (
     delimited_export,
     multi_export,
 )
-from loadwright.sinks.loads import bulk_load_csv, keyed_append
+from loadwright.sinks.loads import keyed_append
 from loadwright.sinks.search_index import bulk_export
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import SCHEMAS, read_stream, read_table, table_scan
-from loadwright.storage import output_folder
+from loadwright.sources.delimited import record_scan
+from loadwright.storage import materialize, output_folder
 from loadwright.streaming.runner import incremental_ingest
 
 CONNECTION_DIRECTORY = TableSpec(
@@ -121,10 +122,23 @@ def append_first_reports(
 
 
 def load_city_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the semicolon-separated city files in `data_dir`, all or none, with serial ids."""
-    table = Table(spark, f"{output_folder(spark, out_dir)}/cities", CITIES)
-    bulk_load_csv(data_dir, table, CITY_COLUMNS, SEPARATOR)
-    return table.read()
+    """Append each city file in `data_dir` wholly or not at all, with serial ids.
+
+    Every file is accounted for: it is in the table, or its bad lines are in the quarantine.
+    """
+    out = output_folder(spark, out_dir)
+    spec = TableSpec(CITIES.columns | {"file_id": "string"}, CITIES.key, CITIES.required)
+    table = Table(spark, f"{out}/cities_from_files", spec)
+    append_files(record_scan(spark, data_dir), table, out)
+    return table.read().drop("file_id")
+
+
+def read_city_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the city files in `data_dir` by position. A broken file is one `refused` row."""
+    lines = materialize(judge_lines(record_scan(spark, data_dir)))
+    broken = lines.where("outcome != 'ok'")
+    refused = broken.select("file_id", F.lit("refused").alias("outcome")).distinct()
+    return union_batches(without_files(lines, broken).drop("line_no"), refused)
 
 
 def backfill_daily_scores(

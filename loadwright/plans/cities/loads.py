@@ -3,20 +3,14 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadwright.functions.array_literals import is_array_literal
-from loadwright.functions.columns import first_that_applies
-from loadwright.functions.delimited_lines import split_fields, strict_int
 from loadwright.operators.aggregations import last_per_key
-from loadwright.operators.joins import lookup
 from loadwright.operators.numbering import serial_id
-from loadwright.operators.projections import compute_once
 from loadwright.operators.records import decode_array_columns, encode_array_columns
+from loadwright.plans.cities.deliveries import SEPARATOR, append_files, judge_lines
 from loadwright.plans.cities.records import (
     CITIES,
     CITY_COLUMNS,
-    REQUIRED,
     good,
     listings,
     newest_cities,
@@ -26,16 +20,11 @@ from loadwright.plans.cities.records import (
 )
 from loadwright.session import cached
 from loadwright.sinks.delimited import delimited_export
-from loadwright.sinks.folders import quarantine, quarantine_responses
-from loadwright.sinks.loads import append_with_serial, bulk_load_csv
+from loadwright.sinks.folders import quarantine_responses
+from loadwright.sinks.loads import bulk_load_csv
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_for_parsing
-from loadwright.storage import materialize, output_folder
-
-# City files use semicolons, since their lists hold commas.
-SEPARATOR = ";"
-
-LINE = ("file_id", "line_no")
+from loadwright.storage import output_folder
 
 DATED_CITIES = replace(CITIES, columns=CITIES.columns | {"run_date": "date"})
 DELIVERED_CITIES = replace(CITIES, columns=CITIES.columns | {"file_id": "bigint"})
@@ -71,7 +60,7 @@ def city_table_refresh(
     if cities is None:
         return table.read().limit(0)
     delimited_export(encode_array_columns(cities, ["parameters"]), staging, SEPARATOR)
-    bulk_load_csv(staging, table, cities.columns, SEPARATOR, replace=True)
+    bulk_load_csv(staging, table, cities.columns, SEPARATOR, replace=True, multiline=True)
     return table.read()
 
 
@@ -102,25 +91,7 @@ def city_staging_export(
 
 def staging_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each delivered line by position, telling readable lines from broken ones."""
-    lines = read_for_parsing(spark, data_dir, "city_staging")
-    split = compute_once(lines, {"fields": split_fields(F.col("line"), SEPARATOR)})
-    texts = {name: F.get("fields", nth) for nth, name in enumerate(CITY_COLUMNS)}
-    outcome = first_that_applies(
-        {
-            "bad_quoting": F.isnull("fields"),
-            "field_count": F.size("fields") != len(CITY_COLUMNS),
-            "bad_count": texts["count"].isNotNull() & F.isnull("number"),
-            "ok": F.lit(True),
-        }
-    )
-    judged = split.withColumn("number", strict_int(texts["count"])).withColumn("outcome", outcome)
-    values = texts | {"count": F.col("number")}
-    return judged.select(
-        "file_id",
-        "line_no",
-        "outcome",
-        *[F.when(F.col("outcome") == "ok", value).alias(name) for name, value in values.items()],
-    )
+    return judge_lines(read_for_parsing(spark, data_dir, "city_staging"))
 
 
 def city_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,23 +101,6 @@ def city_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = output_folder(spark, out_dir)
     table = Table(spark, f"{out}/delivered_cities", DELIVERED_CITIES)
-    problem = F.when(F.col("outcome") != "ok", F.col("outcome")).otherwise(
-        first_that_applies(
-            {f"null_{name}": F.isnull(name) for name in REQUIRED}
-            | {"bad_parameters": ~is_array_literal(F.col("parameters"))}
-        )
-    )
-    delivered = staging_file_scan(spark, data_dir)
-    if table.exists():
-        delivered = _without_files(delivered, table.read())
-    with cached(delivered.withColumn("problem", problem)) as lines:
-        bad_lines = lines.where("problem is not null").select(*LINE, "problem")
-        quarantine(bad_lines, out, "city_files", LINE)
-        accepted = _without_files(lines.select(*LINE, *CITY_COLUMNS), bad_lines)
-        append_with_serial(decode_array_columns(accepted, ["parameters"]), table, LINE)
+    lines = read_for_parsing(spark, data_dir, "city_staging")
+    append_files(lines, table, out)
     return table.read().drop("file_id")
-
-
-def _without_files(lines: DataFrame, others: DataFrame) -> DataFrame:
-    """The lines whose file has no row in `others`. One file may hold most of the lines."""
-    return lookup(lines, materialize(others.select("file_id").distinct()), "file_id", "left_anti")

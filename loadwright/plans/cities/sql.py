@@ -68,6 +68,21 @@ CITY_REFRESH_ALL_COUNTRIES = f"""
     from pages join records using (response_id)
 """
 
+CITY_FETCH_TO_TABLE = f"""
+    {WITH_GOOD},
+    attempts as (
+        select distinct response_id, dense_rank() over (
+            partition by run_date, country, page order by fetched_at, response_id) as attempts
+        from city_responses
+    ),
+    pages as (
+        select * from good join attempts using (response_id)
+        qualify rank() over (partition by requested, page order by run_date desc, attempts) = 1
+    )
+    select row_number() over (order by requested, page, position) as id, {CITY}, run_date, attempts
+    from pages join records using (response_id)
+"""
+
 CITY_REFRESH_DIFF = f"""
     {WITH_GOOD},
     pages as (

@@ -6,9 +6,12 @@ is trimmed, an unquoted empty field is null and a quoted one is empty text.
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.storage import materialize
+
 DIALECT = {
     "escape": '"',
     "lineSep": "\n",
@@ -24,11 +27,18 @@ def csv_scan(
     sep: str = ",",
     header: bool = False,
     line_end: str = "\n",
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read fields by position with a declared schema. A record that does not fit fails the job.
 
-    Values may hold line breaks, so each file is read by one task; writers bound the files' size.
+    Files whose records are single lines are split among tasks. If values hold line breaks, which is
+    `multiline`, each file is read by one task. Unless the caller knows, a quick scan finds out.
     """
+    if multiline is None:
+        # Without `multiLine`, Spark would skip a line of nothing but spaces.
+        is_blank = F.col("value").rlike(r"\A[\x00-\x20]+\z")
+        lines = spark.read.text(path, lineSep=line_end)
+        multiline = not lines.where((_odd_quotes() == 1) | is_blank).isEmpty()
     # Spark turns unquoted empty fields into `nullValue` and then all fields equal to it into null.
     # With a value that no file holds, quoted empty text stays what it is. The escape character's
     # own escape defaults to NUL, which would drop that character from quoted text.
@@ -38,8 +48,50 @@ def csv_scan(
         sep=sep,
         header=header,
         lineSep=line_end,
-        multiLine=True,
+        multiLine=multiline,
         nullValue=uuid.uuid4().hex,
         charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
     )
+
+
+def record_scan(spark: SparkSession, path: str) -> DataFrame:
+    """The unparsed records of any delimited files: `file_id` (the path), `line_no` and `line`.
+
+    Files of any size are split among tasks. A record runs on from a line with an odd number of
+    quotes to the next such line, so a running count of those tells where the records start.
+    """
+    block = ["file_id", "block"]
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            _odd_quotes().alias("odd"),
+            "value",
+        )
+    )
+    blocks = lines.groupBy(block).agg(F.count("*").alias("lines"), F.sum("odd").alias("odds"))
+    so_far = Window.partitionBy("file_id").orderBy("block")
+    before = {name: F.sum(name).over(so_far) - F.col(name) for name in ("lines", "odds")}
+    within = Window.partitionBy(block).orderBy("place")
+    counted = lines.join(blocks.withColumns(before), block).select(
+        "file_id",
+        (F.col("lines") + F.row_number().over(within)).alias("line_no"),
+        F.col("value").alias("line"),
+        (F.col("odds") + F.sum("odd").over(within)).alias("odds"),
+        "odd",
+    )
+    is_whole = (F.col("odd") == 0) & (F.col("odds") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = (
+        counted.where(~is_whole)
+        .groupBy("file_id", F.ceil(F.col("odds") / 2))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
+    )
+    columns = ["file_id", "line_no", "line"]
+    return counted.where(is_whole).select(columns).union(joined.select(columns))
+
+
+def _odd_quotes() -> Column:
+    return F.regexp_count("value", F.lit('"')) % 2

@@ -1,21 +1,24 @@
 """The daily calls to the live services, whose answers extend the response tables.
 
 These are the only jobs that write to the data folder. A load run after one of them picks up the new
-responses. Calling again for the same runs or the same day neither asks nor adds anything.
+responses. Calling again for the same runs or the same day asks only what has no usable answer yet,
+so an outage is repaired by a rerun. Every attempt becomes a response of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.plans.users.records import SLOTS
+from loadwright.plans.cities import records as cities
+from loadwright.plans.feeds.requests import city_requests, user_requests
+from loadwright.plans.users import records as users
 from loadwright.sinks.folders import append_missing
+from loadwright.sources.attempts import AttemptLog
 from loadwright.sources.datasets import SCHEMAS
-from loadwright.sources.http import HttpService, land_answers
+from loadwright.sources.http import HttpService
 
 
 def collect_users(
@@ -25,13 +28,11 @@ def collect_users(
     service: HttpService,
     first_run: int,
     runs: int = 1,
-    slots: int = len(SLOTS),
+    slots: int = len(users.SLOTS),
 ) -> DataFrame:
     """Ask the user service `slots` times for each new run, and add the answers to its table."""
-    requests = spark.range(first_run, first_run + runs).select(
-        F.col("id").alias("run_id"), F.explode(F.sequence(F.lit(1), F.lit(slots))).alias("slot")
-    )
-    return _collect(requests, service, data_dir, "user_responses")
+    requests = user_requests(spark, first_run, runs, slots)
+    return _collect(requests, service, users.screen_responses, data_dir, "user_responses")
 
 
 def collect_cities(
@@ -44,23 +45,17 @@ def collect_cities(
     pages: int = 1,
 ) -> DataFrame:
     """Ask the air-quality service for each country's cities, and add the answers to its table."""
-    requests = spark.range(1, pages + 1).select(
-        F.lit(run_date).alias("run_date"),
-        F.explode(F.lit(list(countries))).alias("country"),
-        F.col("id").cast("int").alias("page"),
-    )
+    requests = city_requests(spark, [run_date], countries, pages)
     by_page = replace(service, parameters=("country", "page"))
-    return _collect(requests, by_page, data_dir, "city_responses")
+    return _collect(requests, by_page, cities.screen_answers, data_dir, "city_responses")
 
 
-def _collect(requests: DataFrame, service: HttpService, data_dir: str, table: str) -> DataFrame:
+def _collect(
+    requests: DataFrame, service: HttpService, screen: Callable, data_dir: str, table: str
+) -> DataFrame:
     """Land the answers, then copy those that the response table lacks. Returns them all."""
-    landed = land_answers(requests, service, f"{data_dir}/landing/{table}")
-    responses = (
-        landed.join(requests, requests.columns, "left_semi")
-        .withColumn("response_id", F.xxhash64(*requests.columns))
-        .withColumn("landed_at", F.col("fetched_at"))
-        .select(*StructType.fromDDL(SCHEMAS[table]).names)
-    )
+    log = AttemptLog(requests, service, screen, f"{data_dir}/landing/{table}")
+    log.ask_until_usable()
+    responses = log.responses().select(*StructType.fromDDL(SCHEMAS[table]).names)
     append_missing(responses, f"{data_dir}/{table}.parquet", ["response_id"])
     return responses

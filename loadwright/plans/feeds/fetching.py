@@ -4,23 +4,38 @@ Given a live `service`, a job calls it. Given none, it replays the responses in
 which runs the same fetching, retrying and landing without a network.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 from dataclasses import replace
+from datetime import UTC, date, datetime
+from hashlib import sha256
+from urllib.request import Request
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.aggregations import first_per_key, last_per_key
 from loadwright.operators.projections import union_batches
+from loadwright.operators.records import parse_json_payloads
 from loadwright.session import together
+from loadwright.sources.connections import RegisteredServices
 from loadwright.sources.datasets import read_table
-from loadwright.sources.http import HttpService, RecordedService, Service, land_answers
+from loadwright.sources.http import (
+    Answer,
+    HttpService,
+    RecordedService,
+    Service,
+    land_answers,
+    send,
+)
 from loadwright.storage import output_folder
 
 CITY_REQUEST = ["run_date", "country", "page"]
 USER_REQUEST = ["run_id", "slot"]
 RECORDING_ORDER = ["fetched_at", "response_id"]
 
+_ECHOED_HEADERS = {"auth_digest": "Authorization", "key_digest": "X-API-Key"}
+
 
 def http_city_fetch(
     spark: SparkSession,
@@ -44,9 +59,9 @@ def http_user_fanout(
     service: HttpService | None = None,
 ) -> DataFrame:
     """Send every run's user requests in parallel, retry failures and land each final answer."""
-    responses = _recordings(spark, data_dir, "user_responses", USER_REQUEST)
-    asked = service or _replaying(responses.distinct())
-    return _land(responses.select(*USER_REQUEST), asked, out_dir, "users")
+    requests = read_table(spark, data_dir, "user_responses").select(*USER_REQUEST)
+    asked = service or replay_of(spark, data_dir, "user_responses", USER_REQUEST)
+    return _land(requests, asked, out_dir, "users")
 
 
 def fetch_first_pages(
@@ -54,14 +69,22 @@ def fetch_first_pages(
     data_dir: str,
     out_dir: str | None = None,
     service: HttpService | None = None,
+    run_date: date | None = None,
 ) -> DataFrame:
-    """Ask once per country, without paging, as a quick check of what the city service has now."""
+    """Ask once per country and day, without paging, as a quick check of the city service.
+
+    The day is `run_date`, by default today in UTC. Each day's answers are kept.
+    """
+    day = F.lit(run_date or datetime.now(UTC).date())
     responses = _recordings(spark, data_dir, "city_responses", CITY_REQUEST)
     if service:
         asked = replace(service, parameters=("country",), max_attempts=1)
     else:
-        asked = _replaying(last_per_key(responses.where("page = 1"), ["country"], RECORDING_ORDER))
-    return _land(responses.select("country"), asked, out_dir, "first_pages")
+        newest = last_per_key(responses.where("page = 1"), ["country"], RECORDING_ORDER)
+        asked = _replaying(newest.withColumn("run_date", day))
+    requests = responses.select(day.alias("run_date"), "country")
+    landed = _land(requests, asked, out_dir, "first_pages")
+    return landed.where(F.col("run_date") == day).drop("run_date")
 
 
 def fetch_users_once(
@@ -107,13 +130,54 @@ def live_api_landing(
     return outcomes.agg(F.count("*").alias("requests"))
 
 
-def _land(requests: DataFrame, service: Service, out_dir: str | None, name: str) -> DataFrame:
-    """The landed answers without their time, which would differ from replay to replay.
+def http_connection_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    endpoint: str = "api/",
+    headers: Mapping[str, str] | None = None,
+    live: bool = False,
+) -> DataFrame:
+    """Call every stored HTTP connection once, with its own login and API key, and land the answers.
 
-    Replays are kept apart, so that they never pass for answers that the live service has given.
+    A `live` run returns the answers. Otherwise nothing leaves the cluster: a stand-in reports the
+    `url` that it was asked for and digests of the two secrets. A connection without a host is not
+    `sent`.
     """
-    kind = "replayed" if isinstance(service, RecordedService) else "landed"
-    path = f"{output_folder(requests.sparkSession, out_dir)}/{kind}/{name}"
+    connections = read_table(spark, data_dir, "service_connections").where("conn_type = 'http'")
+    services = RegisteredServices(connections, endpoint, headers or {}, send if live else _echo)
+    path = f"{output_folder(spark, out_dir)}/{'landed' if live else 'replayed'}/connections"
+    requests = connections.where(F.col("host") != "").select("conn_id")
+    landed = land_answers(requests.withColumn("endpoint", F.lit(endpoint)), services, path)
+    answers = landed.where(F.col("endpoint") == endpoint).withColumn("sent", F.lit(True))
+    shown = ["status", "body"] if live else ["url", *_ECHOED_HEADERS]
+    if not live:
+        answers = parse_json_payloads(answers, "body", ", ".join(f"{n} string" for n in shown))
+    everyone = connections.select("conn_id").join(answers, "conn_id", "left")
+    return everyone.select("conn_id", "sent", *shown).fillna({"sent": False})
+
+
+def replay_of(spark: SparkSession, data_dir: str, table: str, request: list[str]) -> Service:
+    """A stand-in that answers with the distinct responses of a table, in their order."""
+    return _replaying(_recordings(spark, data_dir, table, request).dropDuplicates(["response_id"]))
+
+
+def landing_folder(out_dir: str, service: Service, name: str) -> str:
+    """Replays are kept apart, so that they never pass for answers of the live service."""
+    return f"{out_dir}/{'replayed' if isinstance(service, RecordedService) else 'landed'}/{name}"
+
+
+def _echo(request: Request, timeout: float) -> Answer:
+    report = {"url": request.full_url}
+    for name, header in _ECHOED_HEADERS.items():
+        value = request.get_header(header.capitalize())
+        report[name] = value and sha256(value).hexdigest()
+    return Answer(200, json.dumps(report))
+
+
+def _land(requests: DataFrame, service: Service, out_dir: str | None, name: str) -> DataFrame:
+    """The landed answers without their time, which would differ from replay to replay."""
+    path = landing_folder(output_folder(requests.sparkSession, out_dir), service, name)
     return land_answers(requests, service, path).drop("fetched_at")
 
 

@@ -93,4 +93,4 @@ def _responses(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
         read_table(spark, data_dir, FEEDS[feed]).select(F.lit(feed).alias("feed"), *_KEPT)
         for feed in feeds
     ]
-    return union_batches(*responses).distinct()
+    return union_batches(*responses).dropDuplicates(["feed", "response_id"])

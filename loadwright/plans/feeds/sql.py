@@ -133,3 +133,18 @@ FETCH_FIRST_PAGES = """
         coalesce(status between 200 and 299, false) as succeeded
     from (select distinct country from city_responses) left join newest using (country)
 """
+
+HTTP_CONNECTION_FETCH = """
+    with calls as (
+        select *, coalesce(host != '', false) as sent, try_cast(extra as json) as settings
+        from service_connections where conn_type = 'http'
+    )
+    select conn_id, sent,
+        case when sent then concat('http://', host, ':' || nullif(port, 0), '/api/') end as url,
+        case when sent and login != ''
+            then sha256('Basic ' || base64(encode(concat(login, ':', password))))
+            end as auth_digest,
+        case when sent and json_type(settings, '$.token') = 'VARCHAR'
+            then sha256(nullif(settings ->> '$.token', '')) end as key_digest
+    from calls
+"""

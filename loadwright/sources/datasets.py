@@ -1,6 +1,7 @@
 """The input tables. Each lies in the data folder as `NAME.parquet`, a file or a folder of files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.session import spread
 
@@ -44,6 +45,15 @@ def table_scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_connection(spark: SparkSession, data_dir: str, conn_id: str | None) -> Row:
+    """One stored connection, which must have a host."""
+    connections = read_table(spark, data_dir, "service_connections")
+    found = connections.where((F.col("conn_id") == conn_id) & (F.col("host") != "")).first()
+    if found is None:
+        raise KeyError(f"there is no connection {conn_id!r} with a host")
+    return found
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like `read_table`, for rows that are costly to parse and should keep all cores busy."""
     return spread(read_table(spark, data_dir, name))

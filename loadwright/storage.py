@@ -42,7 +42,7 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write rows to the shared folder and continue from the written copy.
 
     This cuts lineage in a way that outlives executors, pins values that a recomputation could
@@ -51,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_root(spark)}/loadwright", "intermediate")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=partition_by)
     if (scope := _scoped_copies.get()) is None:
         folder.remove_on_exit()
     else:

@@ -14,13 +14,14 @@ from loadwright.plans.cities import loads as city_loads
 from loadwright.plans.cities.records import CITIES
 from loadwright.plans.clinical import exports, reports
 from loadwright.plans.clinical import loads as clinical_loads
-from loadwright.plans.feeds import fetching, screening
+from loadwright.plans.feeds import fetching, loading, screening
 from loadwright.plans.search import documents
 from loadwright.plans.users import loads as user_loads
+from loadwright.plans.users.records import FETCH_ORDER
 from loadwright.sinks import daily, delimited, tables
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import SCHEMAS
-from tests.awkward import city_body, response, user_body
+from tests.awkward import awkward_tables, city_body, response, user_body
 from tests.stated import STATED
 from tests.support import (
     Stop,
@@ -47,6 +48,8 @@ STOPS = {
     clinical_loads.diagnosis_late_day_rewrite: (daily, "write_text", 3),
     clinical_loads.disease_counts_incremental: (tables, "touch", 3),
     fetching.http_user_fanout: (tables, "touch", 1),
+    loading.user_fetch_to_table: (tables, "touch", 6),
+    loading.city_fetch_to_table: (tables, "touch", 2),
     reports.clinical_reports_run: (delimited, "csv_scan", 2),
 }
 
@@ -83,6 +86,27 @@ def test_a_rerun_touches_no_table_file(spark, small_dir, out, job):
     assert table_files() == table_files()
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (clinical_loads.disease_counts_incremental, "patient_disease"),
+        (user_loads.user_ingest, "user_responses"),
+        (user_loads.user_ingest_staged, "user_responses"),
+        (user_loads.user_upsert, "user_responses"),
+        (documents.user_index_upsert, "user_responses"),
+        (city_loads.city_ingest, "city_responses"),
+        (loading.city_fetch_to_table, "city_responses"),
+    ],
+)
+def test_rows_that_land_between_two_runs_give_a_fresh_runs_result(spark, tmp_path, out, job, table):
+    whole = awkward_tables()
+    rows = sorted(whole[table], key=lambda row: [row.get(name, 0) for name in FETCH_ORDER])
+    data_dir = write_tables(tmp_path / "data", **whole | {table: rows[: len(rows) // 2]})
+    job(spark, data_dir, out)
+    land(data_dir, table, rows[len(rows) // 2 :])
+    assert_matches_sql(job(spark, data_dir, out), data_dir, STATED[job])
+
+
 def test_every_user_response_is_loaded_or_set_aside(spark, tmp_path, out):
     responses = [
         response(1, user_body("a")),
@@ -118,6 +142,10 @@ def test_incomplete_runs_are_set_aside_with_their_missing_slots(spark, tmp_path,
     assert user_loads.user_ingest_fanout(spark, data_dir, out).isEmpty()
     runs = dict(spark.read.parquet(f"{out}/quarantine/incomplete_runs").collect())
     assert runs == {1: [3, 5], 2: [1, 2, 3, 4, 5]}
+    land(data_dir, "user_responses", [response(n, user_body(f"e{n}"), slot=n) for n in (3, 5)])
+    assert user_loads.user_ingest_fanout(spark, data_dir, out).count() == 5
+    runs = dict(spark.read.parquet(f"{out}/quarantine/incomplete_runs").collect())
+    assert runs == {2: [1, 2, 3, 4, 5]}
 
 
 def test_a_city_refresh_replaces_the_table_only_with_good_data(spark, tmp_path, out):

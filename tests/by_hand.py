@@ -55,6 +55,25 @@ def replay(data_dir) -> tuple[list[dict], set[str]]:
     return outcomes, table
 
 
+def strict_inserts(data_dir, table: dict[str, str]) -> list[dict]:
+    """What inserting the complete runs one by one does to a table of usernames by email."""
+    slots, rows = defaultdict(dict), []
+    for user in run_sql(data_dir, f"{YIELDED} order by fetched_at, response_id"):
+        slots[user["run_id"]][user["slot"]] = user
+    for run in sorted(run for run in slots if slots[run].keys() >= {1, 2, 3, 4, 5}):
+        outcome = "inserted"
+        for slot in range(1, 6):
+            email = slots[run][slot]["email"]
+            if outcome != "inserted":
+                outcome = "not_tried"
+            elif email in table:
+                outcome = "duplicate"
+            else:
+                table[email] = slots[run][slot]["username"]
+            rows.append({"run_id": run, "slot": slot, "email": email, "outcome": outcome})
+    return [row | {"stored_username": table.get(row["email"])} for row in rows]
+
+
 def disease_sets(data_dir, where: str = "true") -> dict[int, set[int]]:
     """The known diseases of each known patient."""
     statement = f"""

@@ -13,6 +13,7 @@ from loadwright.plans.clinical.links import (
     read_patients,
     totals_by_sex,
 )
+from loadwright.session import session_with
 from loadwright.sinks.loads import add_counts
 from loadwright.sinks.search_index import DOCUMENTS_PER_FILE, bulk_entries, bulk_scan
 from loadwright.sinks.tables import Table
@@ -46,7 +47,7 @@ def disease_counts_stream(
     out = output_folder(spark, out_dir)
     report = Table(spark, f"{out}/disease_report", DISEASE_REPORT)
     counts = (
-        read_stream(spark, data_dir, "patient_disease", files_per_batch)
+        read_stream(session_with(spark, SMALL_STATE), data_dir, "patient_disease", files_per_batch)
         .groupBy("disease_id")
         .agg(F.count("*").alias("diagnoses"), F.max("recorded_at").alias("last_recorded_at"))
     )
@@ -59,7 +60,7 @@ def disease_counts_stream(
         ]
         report.replace(total_by_dimension(subtotals, diseases, "disease_id", *totals))
 
-    catch_up(counts, f"{out}/progress/disease_report", republish, "complete", SMALL_STATE)
+    catch_up(counts, f"{out}/progress/disease_report", republish, "complete")
     return report.read()
 
 

@@ -9,6 +9,7 @@ from loadwright.operators.constraints import TableSpec
 from loadwright.operators.projections import union_batches
 from loadwright.plans.feeds.screening import FEEDS
 from loadwright.plans.training.verdicts import ACCURACY_GATE
+from loadwright.session import session_with
 from loadwright.sinks.loads import add_counts
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_stream
@@ -59,7 +60,7 @@ def model_verdict_stream(
     )
     passed_at = F.when(passes(F.col("accuracy"), gate), F.col("reported_at"))
     runs = (
-        read_stream(spark, data_dir, "model_metrics", files_per_batch)
+        read_stream(session_with(spark, LARGE_STATE), data_dir, "model_metrics", files_per_batch)
         .groupBy("run_id")
         .agg(
             F.size(F.collect_set("model")).alias("models_reported"),
@@ -71,7 +72,7 @@ def model_verdict_stream(
     def store(changed: DataFrame, _: int) -> None:
         table.upsert(changed, check_key=False)
 
-    catch_up(runs, f"{out}/progress/run_verdicts", store, settings=LARGE_STATE)
+    catch_up(runs, f"{out}/progress/run_verdicts", store)
     return table.read()
 
 

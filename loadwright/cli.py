@@ -13,8 +13,9 @@ from loadwright.plans.chores import outputs, payloads, views
 from loadwright.plans.cities import analyses as city_analyses
 from loadwright.plans.cities import loads as city_loads
 from loadwright.plans.clinical import analyses, exports, loads, patterns, reports
-from loadwright.plans.database import transfers
-from loadwright.plans.feeds import collecting, fetching, screening
+from loadwright.plans.database import extracts, transfers
+from loadwright.plans.database import loads as database_loads
+from loadwright.plans.feeds import collecting, fetching, loading, screening
 from loadwright.plans.search import documents
 from loadwright.plans.training import classifiers, verdicts
 from loadwright.plans.users import audits
@@ -22,13 +23,13 @@ from loadwright.plans.users import loads as user_loads
 from loadwright.session import build_session
 from loadwright.sinks.search_index import SearchCluster
 from loadwright.sources.database import Database
-from loadwright.sources.http import HttpService
+from loadwright.sources.http import HttpService, basic_login
 from loadwright.streaming import clinical, ingest, monitors
 
 JOB_MODULES = (
     *(reports, analyses, exports, loads, patterns),
-    *(user_loads, audits, city_loads, city_analyses, collecting, fetching, screening),
-    *(documents, transfers, verdicts, classifiers),
+    *(user_loads, audits, city_loads, city_analyses, collecting, fetching, loading, screening),
+    *(documents, transfers, extracts, database_loads, verdicts, classifiers),
     *(clinical, ingest, monitors),
     *(views, payloads, outputs),
 )
@@ -113,6 +114,14 @@ def _database(url: str) -> Database:
     return Database(url, {name: value for name, value in login.items() if value})
 
 
+def _service(url: str) -> HttpService:
+    login, password, key = (
+        os.getenv(f"LOADWRIGHT_SERVICE_{name}") for name in ("USER", "PASSWORD", "API_KEY")
+    )
+    headers = {"Authorization": login and basic_login(login, password), "X-API-Key": key}
+    return HttpService(url, headers={name: value for name, value in headers.items() if value})
+
+
 def _search_cluster(hosts: str) -> SearchCluster:
     return SearchCluster(
         hosts,
@@ -128,7 +137,8 @@ _OPTION_READING = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "*"},
-    HttpService: {"type": HttpService, "metavar": "URL"},
+    Sequence[date]: {"nargs": "*", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    HttpService: {"type": _service, "metavar": "URL"},
     Database: {"type": _database, "metavar": "JDBC_URL"},
     SearchCluster: {"type": _search_cluster, "metavar": "HOST,HOST"},
 }

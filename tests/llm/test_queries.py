@@ -30,7 +30,10 @@ def test_queries_agree_with_their_sql(spark, small_dir, query):
         stated = connection.sql(STATED[query])
         columns, expected = stated.columns, sorted(stated.fetchall())
     actual = sorted(map(tuple, query(spark, small_dir).select(columns).collect()))
-    assert actual == [pytest.approx(row, rel=1e-10) for row in expected]
+    assert actual == [
+        tuple(pytest.approx(value, 1e-10) if isinstance(value, float) else value for value in row)
+        for row in expected
+    ]
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):

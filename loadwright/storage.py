@@ -3,9 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,15 +50,31 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     with the enclosing `short_lived_copies`.
     """
     spark = rows.sparkSession
-    folder = OwnFolder(spark, f"{shared_root(spark)}/loadwright", "intermediate")
-    rows.write.parquet(folder.path, partitionBy=partition_by)
-    if (scope := _scoped_copies.get()) is None:
-        folder.remove_on_exit()
-    else:
-        scope.append(folder)
+    with scratch_folder(spark) as folder:
+        rows.write.parquet(folder.path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the copies that it made on the way."""
+    outside = copy_context()
+    with short_lived_copies():
+        return outside.run(materialize, build())
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator["OwnFolder"]:
+    """A folder for the block to write, which lasts as long as a copy made by `materialize`."""
+    folder = OwnFolder(spark, f"{shared_root(spark)}/loadwright", "intermediate")
+    try:
+        yield folder
+    finally:
+        if (scope := _scoped_copies.get()) is None:
+            folder.remove_on_exit()
+        else:
+            scope.append(folder)
+
+
 @contextmanager
 def short_lived_copies() -> Iterator[None]:
     """Remove what a block materializes when it ends, so that a long stream piles nothing up."""

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from loadwright.llm.arrays import NOTHING, run_starts, shard_of
 from loadwright.llm.payloads import pack, pack_rows, unpack
 from loadwright.session import overriding
-from loadwright.storage import OwnFolder, shared_root
+from loadwright.storage import scratch_folder
 
 PARTS = "part bigint, payload binary"
 
@@ -84,19 +84,14 @@ class Spool:
     """
 
     def __init__(self, *waves: DataFrame):
-        spark = waves[0].sparkSession
-        self._folder = OwnFolder(spark, f"{shared_root(spark)}/loadwright", "intermediate")
-        written = [write_table(rows, f"{self._folder.path}/{n}") for n, rows in enumerate(waves)]
-        self.rows = reduce(DataFrame.union, written)
-        self._folder.remove_on_exit()
+        with scratch_folder(waves[0].sparkSession) as folder:
+            written = [write_table(rows, f"{folder.path}/{n}") for n, rows in enumerate(waves)]
+        self._folder, self.rows = folder, reduce(DataFrame.union, written)
 
     def __enter__(self) -> DataFrame:
         return self.rows
 
     def __exit__(self, *error) -> None:
-        self.discard()
-
-    def discard(self) -> None:
         """Remove the files now, rather than when the application ends."""
         self._folder.remove()
 

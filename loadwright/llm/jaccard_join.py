@@ -31,6 +31,7 @@ from loadwright.llm.linking import LABELS, LINKS, fold_copies, label_rows, summa
 from loadwright.llm.payloads import unpack_rows
 from loadwright.llm.shingles import profile, row_numbers
 from loadwright.llm.workspace import Workspace
+from loadwright.storage import materialize_alone
 
 # Windows are this much wider than they need be, so that rounding cannot close them on a link.
 _SLACK = 1e-9
@@ -81,17 +82,19 @@ def jaccard_groups(
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     space = Workspace(docs, id=id_column, text=text_column)
     corpus = bundle(space.rows, layout)
-    profiles = profile(corpus, space.rows.schema["id"].dataType, shingle_words, similarity)
-    nodes = Spool(fold_copies(profiles, "n_shingles", "rarest", "shared")).rows
-    links = _MetricJoin(nodes.where(F.size("rarest") > 0), similarity, regions).links()
-    labels = label_rows(profiles.select("row", "digest", "n_shingles"), nodes, links)
+
+    def labels() -> DataFrame:
+        profiles = profile(corpus, space.rows.schema["id"].dataType, shingle_words, similarity)
+        nodes = Spool(fold_copies(profiles, "n_shingles", "rarest", "shared")).rows
+        links = _MetricJoin(nodes.where(F.size("rarest") > 0), similarity, regions).links()
+        return label_rows(profiles.select("row", "digest", "n_shingles"), nodes, links)
 
     def unbundle(part: int, payload: bytes) -> pa.Table:
         rows = unpack_rows(payload)
         return rows.append_column("row", [row_numbers(part, rows)])
 
     rows = corpus.parts.apply(unbundle, space.rows.schema.toNullable().add("row", "long"))
-    return space.result(rows.join(labels, "row"), "n_shingles", *LABELS)
+    return space.result(rows.join(materialize_alone(labels), "row"), "n_shingles", *LABELS)
 
 
 class _MetricJoin:

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from loadwright.llm.exchange import Spool
 from loadwright.llm.linking import LABELS, LINKS, fold_copies, label_rows, summarise_links
 from loadwright.llm.workspace import Workspace, numbered
+from loadwright.operators.joins import lookup
 from loadwright.operators.numbering import serial_id
+from loadwright.storage import materialize
 
 SIGNATURE_BITS = 62
 
@@ -108,11 +110,11 @@ def _ranked(vectors: DataFrame, bits: int, count: int, seed: int) -> DataFrame:
         "node", F.col("digest")[0].alias("lot"), F.size("vector").alias("width"), "vector"
     ).mapInArrow(sign, "node bigint, lot bigint, width int, nth bigint, signature bigint")
     ranks = serial_id(signed, ["nth", "width", "signature", "lot"], "rank", start=0)
-    ranks = ranks.withColumn("run", F.shiftright("signature", SIGNATURE_BITS - bits))
-    run = ["nth", "width", "run"]
-    runs = ranks.groupBy(run).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    run = F.struct("nth", "width", F.shiftright("signature", SIGNATURE_BITS - bits).alias("bits"))
+    ranks = ranks.select("node", "rank", run.alias("run"))
+    runs = ranks.groupBy("run").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     places = F.sort_array(F.collect_list(F.struct("rank", "first", "last"))).alias("places")
-    placed = ranks.join(runs, run).groupBy("node").agg(places)
+    placed = lookup(ranks, materialize(runs), "run").groupBy("node").agg(places)
     return placed.join(vectors.select("node", "copies", "vector"), "node")
 
 

@@ -12,8 +12,8 @@ So the first pivots are elected by rare shingles, and a set is measured only aga
 that it reaches through these. A region that pivots cannot tell apart, such as a large group of
 near copies, is cut into tiles of bounded size instead.
 
-Hot shingles, pivots and regions are reduced before their shuffles, and adaptive execution splits
-them in joins.
+Hot shingles, pivots and regions are reduced before their shuffles. Aggregates are stored before they
+are joined back, as only then can adaptive execution split a hot key over many tasks.
 """
 
 from dataclasses import dataclass
@@ -31,7 +31,8 @@ from loadwright.llm.linking import LABELS, LINKS, fold_copies, label_rows, summa
 from loadwright.llm.payloads import unpack_rows
 from loadwright.llm.shingles import profile, row_numbers
 from loadwright.llm.workspace import Workspace
-from loadwright.storage import materialize_alone
+from loadwright.operators.joins import lookup
+from loadwright.storage import materialize, materialize_alone
 
 # Windows are this much wider than they need be, so that rounding cannot close them on a link.
 _SLACK = 1e-9
@@ -126,9 +127,9 @@ class _MetricJoin:
             .agg(F.count("*").alias("votes"), F.min("node").alias("pivot"))
             .where("votes > 1")
         )
-        postings = Spool(postings.join(proposals, "shingle")).rows
+        postings = Spool(lookup(postings, materialize(proposals), "shingle", "inner")).rows
         choice = F.max_by("pivot", F.struct("votes", -F.col("pivot"))).alias("pivot")
-        elected = postings.groupBy("node").agg(choice).select("pivot").distinct()
+        elected = materialize(postings.groupBy("node").agg(choice).select("pivot").distinct())
         offers = postings.select("node", "pivot").distinct().join(elected, "pivot")
         nearest = F.min(F.struct("distance", F.col("pivot").alias("home"))).alias("nearest")
         homes = self._measured(offers).groupBy("node").agg(nearest).select("node", "nearest.*")
@@ -138,7 +139,7 @@ class _MetricJoin:
         neighbours = housed.groupBy("shingle").agg(F.collect_set("home").alias("homes"))
         heard_of = F.array_distinct(F.flatten(F.collect_set("homes")))
         visits = (
-            housed.join(neighbours, "shingle")
+            housed.join(materialize(neighbours), "shingle")
             .groupBy("node", "home")
             .agg(F.filter(heard_of, lambda pivot: pivot < F.col("home")).alias("earlier"))
             .select("node", F.explode("earlier").alias("pivot"))
@@ -146,7 +147,7 @@ class _MetricJoin:
         radii = homes.groupBy(F.col("home").alias("pivot")).agg(F.max("distance").alias("radius"))
         guests = (
             self._measured(visits)
-            .join(radii, "pivot")
+            .join(materialize(radii), "pivot")
             .where(F.col("distance") <= F.col("radius") + self.reach)
             .select("pivot", "node", F.lit(1).cast("bigint"))
         )
@@ -192,7 +193,7 @@ class _MetricJoin:
         radii = candidates.where(at_home).groupBy("region", "pivot").agg(radius)
         guest = F.col("guest") + F.when(at_home, 0).otherwise(1 << depth)
         return (
-            candidates.join(radii, ["region", "pivot"])
+            candidates.join(materialize(radii), ["region", "pivot"])
             .where(F.col("distance") <= F.col("radius") + self.reach)
             .select("region", "pivot", "node", guest.alias("guest"))
         )

@@ -58,7 +58,7 @@ def label_rows(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
     members = components.join(nodes.select("node", "first"), "node")
     leaders = members.groupBy("component").agg(F.min("first").alias("leader"))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("linked"))
-    found = components.join(leaders, "component").join(degrees, "node")
+    found = lookup(components, materialize(leaders), "component").join(degrees, "node")
     labels = nodes.join(found, "node", "left").select(
         "digest",
         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),

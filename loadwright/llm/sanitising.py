@@ -9,7 +9,8 @@ the share of the entity's information that the term reveals: 0 if they meet only
 the term never comes without it. Both are estimated from numbers of documents in the whole corpus.
 
 Only built-in expressions are used. Texts without an entity are counted but never shuffled. Counts
-are summed before their shuffles, and adaptive execution splits hot entities and terms in joins.
+are summed before their shuffles and stored before their joins, which lets adaptive execution split
+a hot entity or term over many tasks.
 """
 
 from collections.abc import Sequence
@@ -130,8 +131,8 @@ def _telling_terms(corpus: DataFrame, mentions: DataFrame, policy: Policy) -> Da
     information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
     revealed = information + F.log(F.col("with_both") / F.col("with_term"))
     telling = (
-        together.join(entities, "entity")
-        .join(terms, "term")
+        together.join(Spool(entities).rows, "entity")
+        .join(Spool(terms).rows, "term")
         .select("entity", "term", F.try_divide(revealed, information).alias("disclosure"))
         .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
     )

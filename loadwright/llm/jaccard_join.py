@@ -12,8 +12,8 @@ So the first pivots are elected by rare shingles, and a set is measured only aga
 that it reaches through these. A region that pivots cannot tell apart, such as a large group of
 near copies, is cut into tiles of bounded size instead.
 
-Hot shingles, pivots and regions are reduced before their shuffles. Aggregates are stored before they
-are joined back, as only then can adaptive execution split a hot key over many tasks.
+Hot shingles, pivots and regions are reduced before their shuffles. Aggregates are stored before
+they are joined back, as only then can adaptive execution split a hot key over many tasks.
 """
 
 from dataclasses import dataclass

@@ -14,11 +14,10 @@ from loadwright.plans.cities.records import (
     good,
     listings,
     newest_cities,
+    open_inbox,
     read_once,
-    read_screened,
     screen_responses,
 )
-from loadwright.session import cached
 from loadwright.sinks.delimited import delimited_export
 from loadwright.sinks.folders import quarantine_responses
 from loadwright.sinks.loads import bulk_load_csv
@@ -69,11 +68,11 @@ def city_refresh_all_countries(
 ) -> DataFrame:
     """Rebuild the city table from the last good response for every page of every country."""
     out = output_folder(spark, out_dir)
-    with cached(read_screened(spark, data_dir)) as screened:
-        quarantine_responses(screened, out, "city_responses")
-        page = ["requested", "page"]
-        pages = last_per_key(good(screened), page, ["run_date", "fetched_at", "response_id"])
-        numbered = serial_id(listings(pages, *page, "run_date"), [*page, "position"])
+    screened = open_inbox(spark, data_dir, out).read()
+    quarantine_responses(screened, out, "city_responses")
+    page = ["requested", "page"]
+    pages = last_per_key(good(screened), page, ["run_date", "fetched_at", "response_id"])
+    numbered = serial_id(listings(pages, *page, "run_date"), [*page, "position"])
     table = Table(spark, f"{out}/all_cities", DATED_CITIES)
     table.replace(numbered)
     return table.read()

@@ -13,6 +13,7 @@ from loadwright.operators.numbering import serial_id
 from loadwright.session import together
 from loadwright.sinks.folders import quarantine_responses
 from loadwright.sinks.inbox import screen_arrivals
+from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import read_for_parsing, read_table
 
 CITY_TYPES = {"city": "string", "country": "string", "count": "int", "parameters": "array<string>"}
@@ -77,6 +78,16 @@ def read_screened(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_responses(read_for_parsing(spark, data_dir, "city_responses"))
 
 
+def open_inbox(
+    spark: SparkSession, data_dir: str, out_dir: str, country: str | None = None
+) -> Table:
+    """The screened responses for one country or for all, once the new ones have been added."""
+    path, wanted = f"{out_dir}/screened/cities", None
+    if country is not None:
+        path, wanted = f"{path}-{quote(country, safe='')}", F.col("country") == country
+    return screen_arrivals(spark, data_dir, "city_responses", screen_responses, path, wanted)
+
+
 def listings(responses: DataFrame, *kept: str) -> DataFrame:
     """One row per city of each good response, with its `position` and the `kept` columns."""
     listed = responses.select(*kept, F.posexplode("cities").alias("position", "listed"))
@@ -91,10 +102,7 @@ def newest_cities(
 
     Each of the country's responses is screened once, and quarantined if it is not good.
     """
-    path = f"{out_dir}/screened/cities-{quote(country, safe='')}"
-    requested = F.col("country") == country
-    inbox = screen_arrivals(spark, data_dir, "city_responses", screen_responses, path, requested)
-    screened = inbox.read()
+    screened = open_inbox(spark, data_dir, out_dir, country).read()
     newest, _ = together(
         spark,
         lambda: good(screened).select("run_date").orderBy(F.desc("run_date")).first(),

@@ -121,8 +121,8 @@ def user_daily_load(
     if landed_before:
         users = users.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
     if as_of:
-        once = users.select(*FETCH_ORDER, *USER_COLUMNS).distinct()
-        daily_backfill(once, "fetched_at", target, start, as_of, catchup)
+        users = users.select(*FETCH_ORDER, *USER_COLUMNS)
+        daily_backfill(users, "fetched_at", target, start, as_of, catchup, key="response_id")
     return target.read()
 
 

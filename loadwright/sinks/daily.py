@@ -60,11 +60,14 @@ class DailyTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self._scan(self.path).where(_day_in(days))
 
-    def write_days(self, rows: DataFrame) -> set[date]:
-        """Replace the days that occur in `rows`, and return them. Other days are not touched."""
+    def write_days(self, rows: DataFrame, key: str | None = None) -> set[date]:
+        """Replace the days that occur in `rows`, and return them. Other days are not touched.
+
+        Rows with the same `key`, if one is given, are copies and are stored once.
+        """
         sizes = _rows_per_day(rows)
         if sizes:
-            self._overwrite(rows, sizes, deliveries=set())
+            self._overwrite(rows, sizes, set(), key)
         return set(sizes)
 
     def merge_delivery(self, rows: DataFrame, delivery: str) -> None:
@@ -96,12 +99,15 @@ class DailyTable:
                 whole_days = self._scan(f"{self.path}/_staging/{name}")
                 self._overwrite(whole_days, _rows_per_day(whole_days), {delivery})
 
-    def _overwrite(self, rows: DataFrame, sizes: dict[date, int], deliveries: set[str]) -> None:
+    def _overwrite(
+        self, rows: DataFrame, sizes: dict[date, int], deliveries: set[str], key: str | None = None
+    ) -> None:
         ledger = self._ledger()
         if not ledger.days.isdisjoint(sizes):
             self._record(ledger.days - set(sizes), ledger.deliveries)
         if sizes:
-            writer = _in_even_files(rows.select(*self.schema.names), sizes).write.partitionBy("day")
+            dealt = _in_even_files(rows.select(*self.schema.names), sizes, key)
+            writer = dealt.write.partitionBy("day")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         self._record(ledger.days | set(sizes), ledger.deliveries | deliveries)
         log.info("%s: wrote %d days with %d rows", self.path, len(sizes), sum(sizes.values()))
@@ -135,11 +141,17 @@ def on_days(rows: DataFrame, time: str, days: Collection[date]) -> DataFrame:
 
 
 def daily_backfill(
-    rows: DataFrame, time: str, target: DailyTable, start: date, as_of: date, catchup: bool = True
+    rows: DataFrame,
+    time: str,
+    target: DailyTable,
+    start: date,
+    as_of: date,
+    catchup: bool = True,
+    key: str | None = None,
 ) -> set[date]:
-    """Fill the target's due days from `rows`, all in one job. Returns the days written."""
+    """Fill the target's due days in one job, with one row per `key`. Returns the days written."""
     with cached(on_days(rows, time, target.due_days(start, as_of, catchup))) as missing:
-        return target.write_days(missing)
+        return target.write_days(missing, key)
 
 
 def _rows_per_day(rows: DataFrame) -> dict[date, int]:
@@ -150,17 +162,22 @@ def _rows_per_day(rows: DataFrame) -> dict[date, int]:
     return sizes
 
 
-def _in_even_files(rows: DataFrame, sizes: dict[date, int]) -> DataFrame:
-    """Gather each small day in one task, and split each large one over as many as it needs."""
+def _in_even_files(rows: DataFrame, sizes: dict[date, int], key: str | None) -> DataFrame:
+    """Gather each small day in one task, and split each large one over as many as it needs.
+
+    The same shuffle brings the copies of a `key` together.
+    """
     total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(total / ROWS_PER_FILE), min(len(sizes), cores))
     splits = {day: math.ceil(size * tasks / total) for day, size in sizes.items()}
     large = [day for day, parts in splits.items() if parts > 1]
-    if not large:
-        return rows.repartition(tasks, "day")
-    by_offset = integer_list(splits.get(day, 1) for day in _span(min(large), max(large)))
-    parts = F.coalesce(F.get(by_offset, F.datediff("day", F.lit(min(large)))), F.lit(1))
-    return rows.repartition(tasks, "day", salt(rows, parts))
+    parts = F.lit(1)
+    if large:
+        by_offset = integer_list(splits.get(day, 1) for day in _span(min(large), max(large)))
+        parts = F.coalesce(F.get(by_offset, F.datediff("day", F.lit(min(large)))), parts)
+    part = F.pmod(F.xxhash64(key), parts) if key else salt(rows, parts)
+    dealt = rows.withColumn("_part", part).repartition(tasks, "day", "_part")
+    return (dealt.dropDuplicates(["day", "_part", key]) if key else dealt).drop("_part")
 
 
 def _day_in(days: Collection[date]) -> Column:

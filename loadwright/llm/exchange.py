@@ -9,7 +9,7 @@ Bundles, shards and the mail between them are all DataFrames of a `part` number
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import ceil
 from typing import NamedTuple
@@ -49,11 +49,13 @@ class Layout:
     """How the work is cut up. Results do not depend on it.
 
     A task needs some thirty times `bundle_bytes` of memory. No part writes to more than `fan_out`
-    others: beyond that, mail is relayed through further shuffles rather than cut ever finer.
+    others: beyond that, mail is relayed through further shuffles rather than cut ever finer. The
+    largest lookups run in `waves`, one after another, so that less is on disk at once.
     """
 
     bundle_bytes: int = 6 << 20
     fan_out: int = 512
+    waves: int = 2
 
     def shards_for(self, text_bytes: float) -> int:
         return max(1, ceil(text_bytes / self.bundle_bytes))
@@ -104,6 +106,10 @@ class Parts:
     count: int
     layout: Layout
 
+    def wave(self, nth: int, waves: int) -> "Parts":
+        """One of several equal shares of the parts."""
+        return replace(self, rows=self.rows.where(F.col("part") % waves == nth))
+
     def apply(self, use: Callable, schema: str | StructType, *mail: DataFrame) -> DataFrame:
         """The rows that `use(part, payload, *mail for that part)` returns for each part."""
         if mail:

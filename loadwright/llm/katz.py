@@ -54,9 +54,6 @@ from loadwright.storage import output_folder, read_text, write_text
 # A wide context holds more than this share of the tokens, which bounds how many there can be.
 MIN_WIDE_SHARE = 1e-6
 
-# Every token asks the highest order, whose shards take turns so that less is on disk at once.
-_WAVES = 2
-
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 _COUNTED = f"{PARTS}, histogram array<bigint>, frequent array<bigint>"
 _WEIGHED = f"{PARTS}, wide array<struct<key: bigint, total: bigint, freed: double, lower: double>>"
@@ -213,7 +210,7 @@ class KatzModel:
         )
         with corpus.spool:
             encoded = self.vocabulary.encode(corpus.parts)
-        scored = _back_off(corpus.parts, encoded, self.orders, _WAVES)
+        scored = _back_off(corpus.parts, encoded, self.orders, corpus.parts.layout.waves)
         added = StructType.fromDDL(_SCORES)
         schema = StructType(space.rows.drop("text").schema.toNullable().fields + added.fields)
         names = schema.names
@@ -312,8 +309,7 @@ def _back_off(corpus: Parts, state: Spool, orders: Sequence[Order], waves: int =
             is_due = shard_of(level.routes(grams), level.shards) % waves == wave
             return level.questions([column[is_due] for column in grams])
 
-        due = replace(table, rows=table.rows.where(F.col("part") % waves == wave))
-        return corpus.look_up(ask, due, level.answer)
+        return corpus.look_up(ask, table.wave(wave, waves), level.answer)
 
     def settle(part: int, payload: bytes, replies: Mail) -> pa.Table:
         rows, ids, pending = encoded = Encoded.read(payload)

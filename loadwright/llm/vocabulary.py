@@ -118,8 +118,11 @@ class Vocabulary:
             )
             return parts_table([part], [Encoded(rows, ids, np.arange(len(ids))).payload()])
 
-        entries = corpus.look_up(words, self.table, _entries)
-        return Spool(corpus.apply(rewrite, PARTS, entries))
+        count = min(corpus.layout.waves, corpus.count)
+        waves = [corpus.wave(nth, count) for nth in range(count)]
+        return Spool(
+            *[own.apply(rewrite, PARTS, own.look_up(words, self.table, _entries)) for own in waves]
+        )
 
 
 def tokenize(rows: pa.Table) -> bytes:

@@ -62,7 +62,10 @@ def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for column in columns[1:]:
         base = int(column.max(initial=0)) + 1
         if (int(key.max(initial=0)) + 1) * base >= 1 << 63:
-            key = distinct(key)[1]
+            column = _closed_up(column)
+            base = int(column.max()) + 1
+        if (int(key.max(initial=0)) + 1) * base >= 1 << 63:
+            key = _closed_up(key)
         key = key * base + column
     order = np.argsort(key)
     opens = run_starts(key[order])
@@ -107,6 +110,36 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[nearest] == wanted, nearest, -1)
 
 
+def probe(keys: Sequence[int], wanted: np.ndarray) -> np.ndarray:
+    """The position of each wanted hash among distinct, unsorted hashes, or -1.
+
+    Keys are dropped into slots all at once. Those that lose their slot go into a smaller table.
+    """
+    keys = np.asarray(keys, np.int64)
+    if not len(keys) or not len(wanted):
+        return np.full(len(wanted), -1)
+    mask = (1 << max(12, (3 * len(keys)).bit_length())) - 1
+    table, slots, own = np.full(mask + 1, -1, np.int32), keys & mask, np.arange(len(keys))
+    table[slots] = own
+    found = table[wanted & mask].astype(np.int64)
+    lost = np.flatnonzero(table[slots] != own)
+    unsure = np.flatnonzero((found >= 0) & (keys[found] != wanted))
+    rehashed = [chain(hashes, hashes) for hashes in (keys[lost], wanted[unsure])]
+    found[unsure] = take(lost, probe(*rehashed), -1)
+    return found
+
+
 def take(values: np.ndarray, positions: np.ndarray, missing: float) -> np.ndarray:
     """The values at these positions, with `missing` for position -1."""
     return np.append(values, missing)[positions]
+
+
+def _closed_up(ids: np.ndarray) -> np.ndarray:
+    """Each id's rank among those that occur. Ids that lie close together need no sort for that."""
+    if ids.max() > 16 * len(ids):
+        return distinct(ids)[1]
+    occurs, ranks = np.zeros(ids.max() + 1, bool), np.empty(ids.max() + 1, np.int32)
+    occurs[ids] = True
+    present = np.flatnonzero(occurs)
+    ranks[present] = np.arange(len(present))
+    return ranks[ids].astype(np.int64)

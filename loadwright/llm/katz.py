@@ -19,7 +19,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +27,7 @@ from loadwright.llm.arrays import (
     chain,
     distinct,
     owners,
+    probe,
     row_hashes,
     run_starts,
     shard_of,
@@ -86,7 +86,7 @@ class Level(NamedTuple):
     def routes(self, grams: Columns) -> np.ndarray:
         """The hash that chooses each n-gram's shard."""
         contexts, keys = _hashes(grams)
-        return np.where(_positions(self.wide, contexts) < 0, contexts, keys)
+        return np.where(probe(self.wide, contexts) < 0, contexts, keys)
 
     def questions(self, grams: Columns) -> Questions:
         """Each distinct n-gram, addressed to its shard."""
@@ -114,7 +114,7 @@ class Level(NamedTuple):
         sums = [sum_by(context_of, amount) for amount in amounts]
         contexts = [column[opens] for column in grams[:-1]]
         payload = pack(*contexts, np.bincount(context_of), *_weights(*sums), grams[-1], counts)
-        is_wide = _positions(self.wide, keys) >= 0
+        is_wide = probe(self.wide, keys) >= 0
         wide = [column[is_wide] for column in (keys, *sums)]
         wide = pa.StructArray.from_arrays(wide, ["key", "total", "freed", "lower"])
         return parts_table([shard], [payload]).append_column("wide", _one_list(wide))
@@ -124,14 +124,16 @@ class Level(NamedTuple):
         nothing = [np.zeros(0, np.int64)] * (self.order + 4)
         *contexts, sizes, totals, backoffs, words, counts = unpack(shard) if shard else nothing
         known_contexts = row_hashes(contexts, len(sizes))
-        known_grams = chain(np.repeat(known_contexts, sizes), words)
         contexts, keys = _hashes(grams)
-        context, wide = _positions(known_contexts, contexts), _positions(self.wide, contexts)
-        totals = np.where(wide < 0, take(totals, context, 1), take(self.wide_totals, wide, 1))
-        backoffs = take(backoffs, context, 1.0)
-        backoffs = np.where(wide < 0, backoffs, take(self.wide_backoffs, wide, 1.0))
-        counts = take(counts, _positions(known_grams, keys), 0)
-        return [counts, np.where(counts > 0, totals, 1), np.where(counts > 0, 0.0, backoffs)]
+        gram = probe(chain(np.repeat(known_contexts, sizes), words), keys)
+        context, unseen = take(owners(sizes), gram, -1), gram < 0
+        context[unseen] = probe(known_contexts, contexts[unseen])
+        # What the shard holds of a wide context is only a part, so the whole is listed behind it.
+        wide = probe(self.wide, contexts)
+        context = np.where(wide < 0, context, len(sizes) + wide)
+        totals = take(np.r_[totals, self.wide_totals].astype(np.int64), context, 1)
+        backoffs = take(np.r_[backoffs, self.wide_backoffs], context, 1.0)
+        return [take(counts, gram, 0), np.where(unseen, 1, totals), backoffs * unseen]
 
 
 class Order(NamedTuple):
@@ -336,10 +338,5 @@ def _hashes(grams: Columns) -> tuple[np.ndarray, np.ndarray]:
     return contexts, chain(contexts, grams[-1])
 
 
-def _positions(keys: Sequence[int], wanted: np.ndarray) -> np.ndarray:
-    """The position of each wanted value among unsorted keys, or -1."""
-    return pc.index_in(wanted, pa.array(keys, pa.int64())).fill_null(-1).to_numpy()
-
-
 def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)

@@ -32,7 +32,7 @@ def pack(*columns: np.ndarray | bytes) -> bytes:
                 values, kind, first = np.ediff1d(values, to_begin=0), _RISING_INTEGERS, values[0]
             width = (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
             header += (kind, len(values), width, first)
-            blocks += [values.view(np.uint8)[byte::8].tobytes() for byte in range(width)]
+            blocks += [values.view(np.uint8)[byte::8].copy() for byte in range(width)]
     blocks.insert(0, np.array(header, "<i8").tobytes())
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, blocks)))
     end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK

@@ -1,5 +1,6 @@
 """Words: the runs of characters between ASCII white space."""
 
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -42,8 +43,8 @@ class Words(NamedTuple):
     def spelling_hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
         spellings = self.spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = [xxhash.xxh3_64_intdigest(spelling, seed) for spelling in spellings]
-        return np.array(hashes, np.uint64).view(np.int64)
+        hashes = map(xxhash.xxh3_64_intdigest, spellings, repeat(seed))
+        return np.fromiter(hashes, np.uint64, len(spellings)).view(np.int64)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of every word."""

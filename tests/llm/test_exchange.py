@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadwright.llm.arrays import distinct, sum_by
+from loadwright.llm.arrays import distinct, probe, sum_by
 from loadwright.llm.exchange import Layout, Questions, bundle
 from loadwright.llm.payloads import pack, unpack, unpack_rows
 from loadwright.llm.words import Words
@@ -26,13 +26,21 @@ def test_payloads_come_back_unchanged(integers, floats, raw):
 
 
 @unrecorded
-@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**40])] * 3)))
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**30, 2**40])] * 3)))
 def test_distinct_rows_are_ranked_in_order_even_if_they_overflow_one_key(rows):
     first, ranks = distinct(*np.array(rows, np.int64).reshape(-1, 3).T)
     assert [rows[position] for position in first] == sorted(set(rows))
     assert [rows[position] for position in first[ranks]] == rows
 
 
+@unrecorded
+@given(st.lists(int64, unique=True), st.lists(int64))
+def test_probing_finds_every_key_even_if_all_want_one_slot(keys, others):
+    keys = list({*keys, *[number << 32 for number in range(20)]})
+    expected = [keys.index(key) if key in keys else -1 for key in others + keys]
+    assert probe(keys, np.array(others + keys)).tolist() == expected
+
+
 @unrecorded
 @given(st.lists(st.none() | st.text(" \t\n\x0b\x0c\r\x1c\x85\xa0aZÉ😀"), min_size=1), st.booleans())
 def test_words_end_at_ascii_white_space_only(texts, lower):

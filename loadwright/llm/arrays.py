@@ -124,7 +124,7 @@ def probe(keys: Sequence[int], wanted: np.ndarray) -> np.ndarray:
     found = table[wanted & mask].astype(np.int64)
     lost = np.flatnonzero(table[slots] != own)
     unsure = np.flatnonzero((found >= 0) & (keys[found] != wanted))
-    rehashed = [chain(hashes, hashes) for hashes in (keys[lost], wanted[unsure])]
+    rehashed = [row_hashes([hashes], len(hashes)) for hashes in (keys[lost], wanted[unsure])]
     found[unsure] = take(lost, probe(*rehashed), -1)
     return found
 

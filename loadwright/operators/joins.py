@@ -31,19 +31,21 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
 def within_reach(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least the stored rows whose key a batch has, found without shuffling the stored ones.
 
-    The batch is sent to them as a Bloom filter of fixed size, with three bits per key in one word.
-    It lets few others pass for batches of up to some ten million keys.
+    A batch whose keys are too many to broadcast is sent as a Bloom filter of fixed size, with three
+    bits per key in one word. That lets few other rows pass for up to some ten million keys.
     """
+    keys = batch.select(*[named(name).cast(stored.schema[name].dataType) for name in key])
     if fits_broadcast(stored):
         return stored
+    if fits_broadcast(keys):
+        return stored.join(F.broadcast(keys), list(key), "left_semi")
     hashed = F.xxhash64(*map(named, key))
     word = F.pmod(F.shiftright(hashed, 18), F.lit(FILTER_WORDS))
     one = F.lit(1).cast("bigint")
     bits = [F.shiftright(hashed, start).bitwiseAND(63).cast("int") for start in (0, 6, 12)]
     first, second, third = (F.call_function("shiftleft", one, bit) for bit in bits)
     mask = first.bitwiseOR(second).bitwiseOR(third)
-    alike = batch.select(*[named(name).cast(stored.schema[name].dataType) for name in key])
-    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
     return stored.join(F.broadcast(words), passes, "left_semi")
 

@@ -280,7 +280,8 @@ def test_a_key_summary_misses_nothing_and_passes_few_strangers(spark):
 def test_a_large_table_is_narrowed_to_a_batch_without_a_shuffle(spark):
     stored = spark.range(3_000_000)
     batch = spark.range(0, 3_000_000, 30).selectExpr("int(id) as id")
-    narrowed = within_reach(stored, batch, ["id"])
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        narrowed = within_reach(stored, batch, ["id"])
     kept, wanted = narrowed.selectExpr("count(*)", "count_if(id % 30 = 0)").first()
     assert wanted == 100_000 <= kept < 101_000
     assert "BroadcastHashJoin LeftSemi" in plan_of(narrowed)

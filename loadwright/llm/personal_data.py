@@ -70,3 +70,18 @@ CARD = Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card)
 PHONE = Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, clue="+")
 
 BASE_KINDS = (EMAIL, IP, CARD, PHONE)
+
+# Right beside another number, a card or phone number merges with it into one match that fails its
+# check. These two find them there.
+_REST_OF_CARD = r"(?:[0-9]{13,18}+|[0-9]{3}(?:[\x20-][0-9]{4}){3})"
+RUN_ON_CARD = Kind(
+    "number",
+    rf"[0-9](?<![0-9]{{2}})(?:(?<=[0-9][\x20-].){_REST_OF_CARD}(?![0-9])"
+    rf"|{_REST_OF_CARD}(?=[\x20-][0-9]))",
+    _is_card,
+)
+RUN_ON_PHONE = Kind(
+    "number", r"\+[0-9](?:[\x20().-]{0,2}[0-9]){9,14}?(?=\x20(?:[0-9][\x20.-]?){6})", clue="+"
+)
+
+ALL_KINDS = (*BASE_KINDS, RUN_ON_CARD, RUN_ON_PHONE)

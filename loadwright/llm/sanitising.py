@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.columns import bind
 from loadwright.llm.exchange import Spool
-from loadwright.llm.personal_data import BASE_KINDS, TERM_CHARACTER, Kind
+from loadwright.llm.personal_data import ALL_KINDS, TERM_CHARACTER, Kind
 from loadwright.llm.workspace import Workspace, numbered
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -39,7 +39,7 @@ class Policy:
     `generalise_at` it gives way to its class, and from `remove_at` it is removed.
     """
 
-    kinds: Sequence[Kind] = BASE_KINDS
+    kinds: Sequence[Kind] = ALL_KINDS
     window: int = 5
     min_texts: int = 2
     generalise_at: float = 0.9

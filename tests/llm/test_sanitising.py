@@ -6,7 +6,7 @@ from math import log
 
 import pytest
 
-from loadwright.llm.personal_data import listed
+from loadwright.llm.personal_data import BASE_KINDS, listed
 from loadwright.llm.sanitising import Policy, sanitise
 from tests.llm.corpora import by_id, frame
 
@@ -42,7 +42,7 @@ def test_entities_are_those_of_the_plain_patterns_and_overlaps_share_a_mask(spar
     pieces = ["a@b.c", "_x", "@", ".", "1.2.3", ".256", ".0007", "4111 1111-1111 1111", "0", "9"]
     pieces += ["+1 (555) 010-9999", "+", " ", "\n", "😀é", "-", "0000000"]
     texts = ["".join(chance.choices(pieces, k=12)) for _ in range(600)]
-    result = by_id(sanitise(frame(spark, texts), Policy(min_texts=len(texts))))
+    result = by_id(sanitise(frame(spark, texts), Policy(BASE_KINDS, min_texts=len(texts))))
     for number, text in enumerate(texts):
         masked, covered = "", 0
         for kind, start, end in plain_spans(text):
@@ -52,6 +52,16 @@ def test_entities_are_those_of_the_plain_patterns_and_overlaps_share_a_mask(spar
         assert result[number].sanitised_text == masked + text[covered:]
 
 
+def test_numbers_that_run_into_each_other_are_masked_too(spark):
+    masked = {
+        "+1 (555) 010-9999 4111111111111111.": "[NUMBER] [NUMBER].",
+        "4111 1111 1111 1111 10.0.0.17": "[NUMBER] [IP]",
+        "order 18 4111111111111112": "order 18 4111111111111112",
+    }
+    result = sanitise(frame(spark, list(masked))).select("text", "sanitised_text")
+    assert dict(result.collect()) == masked
+
+
 def test_long_runs_neither_stall_the_patterns_nor_overflow_the_stack(spark):
     runs = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 150_000, "+1" + "(" * 300_000]
     texts = [f"{run}, {name}@b.c" for run, name in zip(runs, "wxyz")]

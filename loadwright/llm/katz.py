@@ -8,7 +8,7 @@ the lower order's mass of the words not seen after h. So every distribution sums
 What the unigrams free goes to the unknown word. A context whose counts are all too high to be
 discounted counts one event more, or nothing unseen could follow it.
 
-Each order is a table that is sharded by context and never passes through the driver. A *wide*
+Each order is a table that is sharded by context and is never collected. A *wide*
 context, one that is too frequent for a shard, has its n-grams dealt out over all shards instead.
 """
 

@@ -9,7 +9,7 @@ Golden-ratio points have low discrepancy, so any run of slots holds each source'
 a few blocks. As they visit every number below n once, the whole schedule holds it exactly.
 
 Sources, slots and documents are all ranked in ranges of similar size, so that neither a large
-source nor a large number of sources ends up in one task or on the driver.
+source nor a large number of sources ends up in one place.
 """
 
 from collections.abc import Sequence

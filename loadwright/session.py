@@ -21,7 +21,9 @@ TINY_BYTES = 64 << 10
 # Below the first size a shuffle costs more than it saves; above the second, files split anyway.
 _WORTH_SPREADING = range(256 << 10, 1 << 30)
 
-_overriding_lock = threading.RLock()
+# For each overridden setting of each session: its own value, then one per block that overrides it.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -44,20 +46,24 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then restore the earlier values.
 
-    Threads take turns, or one would take another's passing values for the earlier ones.
+    Threads may hold the same value side by side; it is restored when the last of them is done.
     """
-    with _overriding_lock:
-        earlier = {name: spark.conf.get(name, None) for name in settings}
+    with _overrides_lock:
         for name, value in settings.items():
+            _overrides.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
             spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for name in settings:
+                values = _overrides.pop((spark, name))[:-1]
+                if len(values) > 1:
+                    _overrides[spark, name] = values
+                if values[-1] is None:
                     spark.conf.unset(name)
                 else:
-                    spark.conf.set(name, value)
+                    spark.conf.set(name, values[-1])
 
 
 @contextmanager

@@ -7,7 +7,7 @@ import pytest
 from loadwright.session import build_session
 from loadwright.sources.database import Database
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "tests",
         {
             "spark.master": "local[*]",
+            # Thousands of tiny jobs never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.log.level": "FATAL",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -61,3 +63,13 @@ def database(spark) -> Database:
     system = getattr(spark._jvm, "java.lang.System")
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", readers=3, writers=3)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of everything that is written from here on, intermediate results included."""
+    plans, frames = [], type(spark.range(0))
+    writer = frames.write.fget
+    watched = property(lambda rows: plans.append(plan_of(rows)) or writer(rows))
+    monkeypatch.setattr(frames, "write", watched)
+    return plans

@@ -36,16 +36,6 @@ PYTHON_STEPS = {
 }
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> list[str]:
-    """The plan of everything that is written from here on, intermediate results included."""
-    plans, frames = [], type(spark.range(0))
-    writer = frames.write.fget
-    watched = property(lambda rows: plans.append(plan_of(rows)) or writer(rows))
-    monkeypatch.setattr(frames, "write", watched)
-    return plans
-
-
 @pytest.mark.parametrize("job", PYTHON_STEPS, ids=lambda job: job.__name__)
 def test_no_cross_join_single_task_or_unlisted_python(spark, small_dir, written_plans, job):
     result = job(spark, small_dir)

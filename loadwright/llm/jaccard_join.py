@@ -9,8 +9,11 @@ found in exactly one region, and links can be counted without listing them.
 
 Unrelated texts are all at distance 1 from a random pivot, and every window would hold them all.
 So the first pivots are elected by rare shingles, and a set is measured only against the pivots
-that it reaches through these. A region that pivots cannot tell apart, such as a large group of
-near copies, is cut into tiles of bounded size instead.
+that it reaches through these.
+
+Pivots cannot split a large group of near copies. But the *core* of a region, within half the
+threshold's distance of its pivot, is linked throughout by the triangle inequality and needs no
+comparing. Only the pairs with a set outside the core are compared, in tiles of bounded size.
 
 Hot shingles, pivots and regions are reduced before their shuffles. Aggregates are stored before
 they are joined back, as only then can adaptive execution split a hot key over many tasks.
@@ -99,7 +102,7 @@ def jaccard_groups(
 
 
 class _MetricJoin:
-    """The join of distinct sets. Memberships are rows of `region`, `node` and `guest`."""
+    """The join of distinct sets. A membership is a `region`, `node`, `guest` and `distance`."""
 
     def __init__(self, sets: DataFrame, similarity: Fraction, regions: Regions):
         self.sets, self.similarity, self.regions = sets, similarity, regions
@@ -107,12 +110,18 @@ class _MetricJoin:
 
     def links(self) -> DataFrame:
         similarity = self.similarity
-        tiles = self._tiles(reduce(DataFrame.unionByName, self._leaves(self._first_regions(), 1)))
-        members = tiles.join(self.sets.select("node", "copies", "n_shingles", "shared"), "node")
-        compared = members.groupBy("region", "low", "high").applyInArrow(
-            lambda tile: _compare(tile, similarity), LINKS
+        leaves = self._leaves(self._first_regions(), depth=1)
+        members = self._with_totals(reduce(DataFrame.unionByName, leaves))
+        certain = members.where("core and core_copies > copies").select(
+            "node", (F.col("core_copies") - F.col("copies")).alias("n_links"), "root"
+        )
+        compared = (
+            _tiles(members)
+            .join(self.sets.select("node", "copies", "n_shingles", "shared"), "node")
+            .groupBy("region", "low", "high")
+            .applyInArrow(lambda tile: _compare(tile, similarity), LINKS)
         )
-        return Spool(compared).rows
+        return Spool(compared.union(certain)).rows
 
     def _first_regions(self) -> DataFrame:
         """Regions around pivots that rare shingles elect.
@@ -149,10 +158,10 @@ class _MetricJoin:
             self._measured(visits)
             .join(materialize(radii), "pivot")
             .where(F.col("distance") <= F.col("radius") + self.reach)
-            .select("pivot", "node", F.lit(1).cast("bigint"))
+            .select("pivot", "node", F.lit(1).cast("bigint"), "distance")
         )
-        members = guests.union(homes.select("home", "node", F.lit(0)))
-        return Spool(members.toDF("region", "node", "guest")).rows
+        members = guests.union(homes.select("home", "node", F.lit(0), "distance"))
+        return Spool(members.toDF("region", "node", "guest", "distance")).rows
 
     def _leaves(self, members: DataFrame, depth: int) -> list[DataFrame]:
         """The final regions: those that are small, or whose split would not halve their pairs."""
@@ -168,7 +177,7 @@ class _MetricJoin:
         if split.isEmpty():
             return [members]
         deeper = children.join(split, "region").select(
-            F.xxhash64("region", "pivot").alias("region"), "node", "guest"
+            F.xxhash64("region", "pivot").alias("region"), "node", "guest", "distance"
         )
         unsplit = members.join(split, "region", "left_anti")
         return [unsplit, *self._leaves(Spool(deeper).rows, depth + 1)]
@@ -185,7 +194,7 @@ class _MetricJoin:
         at_home = F.col("pivot") == F.col("nearest.pivot")
         near_plane = F.col("distance") <= F.col("nearest.distance") + 2 * self.reach
         candidates = Spool(
-            self._measured(members.join(pivots, "region"))
+            self._measured(members.drop("distance").join(pivots, "region"))
             .withColumn("nearest", nearest)
             .where(near_plane & (F.col("pivot") <= F.col("nearest.pivot")))
         ).rows
@@ -195,7 +204,7 @@ class _MetricJoin:
         return (
             candidates.join(materialize(radii), ["region", "pivot"])
             .where(F.col("distance") <= F.col("radius") + self.reach)
-            .select("region", "pivot", "node", guest.alias("guest"))
+            .select("region", "pivot", "node", guest.alias("guest"), "distance")
         )
 
     def _measured(self, pairs: DataFrame) -> DataFrame:
@@ -210,29 +219,43 @@ class _MetricJoin:
             .select(*pairs.columns, distance.alias("distance"))
         )
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Deal each region into slices; a tile is the pair of the slices `low` and `high`."""
-        limits = self.regions
+    def _with_totals(self, members: DataFrame) -> DataFrame:
+        """Add who is in the `core`, and the region's totals. A region of one set is left out."""
+        limits, core = self.regions, F.col("core")
+        is_core = (F.col("guest") == 0) & (F.col("distance") <= self.reach / 2 - _SLACK)
+        sized = members.join(self.sets.select("node", "n_shingles", "copies"), "node")
+        members = materialize(sized.withColumn("core", is_core))
         load = F.greatest(F.col("n_shingles") / limits.tile_shingles, F.lit(1 / limits.tile_sets))
-        slices = (
-            members.join(self.sets.select("node", "n_shingles"), "node")
-            .groupBy("region")
-            .agg(F.count("*").alias("sets"), F.ceil(F.sum(load)).alias("slices"))
-            .where("sets > 1")
+        totals = members.groupBy("region").agg(
+            F.count("*").alias("sets"),
+            F.count_if(~core).alias("rim_sets"),
+            F.ceil(F.sum(F.when(~core, load).otherwise(0))).alias("rim_slices"),
+            F.ceil(F.sum(F.when(core, load).otherwise(0))).alias("core_slices"),
+            F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+            F.min(F.when(core, F.col("node"))).alias("root"),
         )
-        own, other = F.pmod(F.xxhash64("node"), "slices"), F.col("other")
-        side = F.when(own < other, _TILE_SIDES[0]).when(own > other, _TILE_SIDES[1]).otherwise(0)
-        return (
-            members.join(Spool(slices).rows, "region")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-            .select(
-                "region",
-                F.least(own, other).alias("low"),
-                F.greatest(own, other).alias("high"),
-                "node",
-                (F.col("guest") + side).alias("guest"),
-            )
+        return members.join(materialize(totals.where("sets > 1")), "region")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal a region's rim and its core into slices. A tile pairs slices `low` and `high`."""
+    core, rim_slices, other = F.col("core"), F.col("rim_slices"), F.col("other")
+    lot = F.xxhash64("node")
+    own = F.when(core, rim_slices + F.pmod(lot, "core_slices")).otherwise(F.pmod(lot, rim_slices))
+    partners = rim_slices + F.when(core, 0).otherwise(F.col("core_slices"))
+    side = F.when(own < other, _TILE_SIDES[0]).when(own > other, _TILE_SIDES[1]).otherwise(0)
+    return (
+        members.where("rim_sets > 0")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .where((own != other) | (F.col("rim_sets") > 1))
+        .select(
+            "region",
+            F.least(own, other).alias("low"),
+            F.greatest(own, other).alias("high"),
+            "node",
+            (F.col("guest") + side).alias("guest"),
         )
+    )
 
 
 def _compare(tile: pa.Table, similarity: Fraction) -> pa.Table:

@@ -67,3 +67,10 @@ def test_a_region_that_holds_several_crowds_is_split_by_pivots(spark, monkeypatc
     monkeypatch.setattr(jaccard_join._MetricJoin, "_leaves", watched)
     assert_equals_brute_force(spark, texts, 1, 90, regions=FINE_REGIONS)
     assert max(depths) > 1
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    original = prose(random.Random(0), 200)
+    monkeypatch.setattr(jaccard_join, "_compare", None)
+    groups = jaccard_groups(frame(spark, [f"{original} {number}" for number in range(2000)]))
+    assert groups.select("n_links", "component_id").distinct().collect() == [(1999, 0)]

@@ -5,6 +5,8 @@ last return `DOCUMENT_COLUMNS`; other columns are left behind. Ids may be null o
 other column may be null, texts of any length are read whole, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from loadwright.llm.queries import SOURCE_WEIGHTS
 from loadwright.llm.sanitising import sanitise
 from loadwright.llm.words import word_count
 from loadwright.sources.datasets import table_scan
-from loadwright.storage import materialize
+from loadwright.storage import materialize_alone
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -74,5 +76,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is stored and reread."""
     docs = table_scan(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_alone(partial(stage, spark, docs, sf_dir))
     return docs

@@ -62,10 +62,10 @@ def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for column in columns[1:]:
         base = int(column.max(initial=0)) + 1
         if (int(key.max(initial=0)) + 1) * base >= 1 << 63:
-            column = _closed_up(column)
+            column = _closed_up(column)[1]
             base = int(column.max()) + 1
         if (int(key.max(initial=0)) + 1) * base >= 1 << 63:
-            key = _closed_up(key)
+            key = _closed_up(key)[1]
         key = key * base + column
     order = np.argsort(key)
     opens = run_starts(key[order])
@@ -74,6 +74,34 @@ def distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[opens], ranks
 
 
+def tally(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of columns of ids, in ascending order, and how often each occurs.
+
+    Rows that fit in one word are sorted as such, which is much faster than finding their order.
+    """
+    codes, meanings = list(columns), {}
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    for place, column in enumerate(columns):
+        if sum(widths) > 63:
+            meanings[place], codes[place] = _closed_up(column)
+            widths[place] = len(meanings[place]).bit_length()
+    if sum(widths) > 63:
+        first, ranks = distinct(*columns)
+        return [column[first] for column in columns], np.bincount(ranks)
+    words = np.zeros(len(columns[0]), np.int64)
+    for column, width in zip(codes, widths):
+        words <<= width
+        words |= column
+    words.sort()
+    starts = np.flatnonzero(run_starts(words))
+    counts, words = np.diff(starts, append=len(words)), words[starts]
+    for place in reversed(range(len(columns))):
+        column = words & ((1 << widths[place]) - 1)
+        codes[place] = meanings[place][column] if place in meanings else column
+        words >>= widths[place]
+    return codes, counts
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     opens = np.ones(len(values), bool)
@@ -134,12 +162,12 @@ def take(values: np.ndarray, positions: np.ndarray, missing: float) -> np.ndarra
     return np.append(values, missing)[positions]
 
 
-def _closed_up(ids: np.ndarray) -> np.ndarray:
-    """Each id's rank among those that occur. Ids that lie close together need no sort for that."""
+def _closed_up(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that occur, and each one's rank among them. Ids that lie close need no sort."""
     if ids.max() > 16 * len(ids):
-        return distinct(ids)[1]
+        return np.unique(ids, return_inverse=True)
     occurs, ranks = np.zeros(ids.max() + 1, bool), np.empty(ids.max() + 1, np.int32)
     occurs[ids] = True
     present = np.flatnonzero(occurs)
     ranks[present] = np.arange(len(present))
-    return ranks[ids].astype(np.int64)
+    return present, ranks[ids].astype(np.int64)

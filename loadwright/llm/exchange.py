@@ -31,11 +31,13 @@ PARTS = "part bigint, payload binary"
 # What a row counts for besides its text, so that a bundle of empty texts is bounded too.
 _ROW_BYTES = 32
 
-# Parquet looks at its buffers only every hundred rows by default, which is too late for payloads.
-_LARGE_ROWS = {
-    "parquet.page.size.row.check.min": "1",
-    "parquet.block.size": str(8 << 20),
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+
+# Payloads are compressed already, and too large for Parquet to buffer its usual hundred of them.
+_PAYLOAD_FILES = {
+    "compression": "none",
     "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
 }
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -66,7 +68,7 @@ class Questions(NamedTuple):
 
     routes: np.ndarray  # for each distinct question, the hash that chooses its shard
     columns: Columns  # what is sent there
-    asked_by: np.ndarray  # for each occurrence, the question that stands for it
+    asked_by: np.ndarray = NOTHING  # for each occurrence, the question that stands for it
 
     def answers(self, mail: Mail, shards: int, width: int = 1) -> list[np.ndarray]:
         """The `width` columns of the replies from `shards` shards, with a value per occurrence."""
@@ -206,8 +208,9 @@ def bundle(rows: DataFrame, layout: Layout, convert: Callable = pack_rows) -> Bu
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write large rows to a new folder and continue from there. Their shuffle files are freed."""
+    options = _PAYLOAD_FILES if "payload" in rows.columns else {}
     with overriding(rows.sparkSession, _DROP_SHUFFLE_FILES):
-        rows.write.options(**_LARGE_ROWS).parquet(path)
+        rows.write.options(**_SMALL_ROW_GROUPS, **options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -229,7 +232,7 @@ class _Route:
     fan_out: int
 
     def send(self, sender: int, targets: np.ndarray, columns: Columns) -> pa.Table:
-        senders = np.full(len(targets), sender)
+        senders = np.broadcast_to(sender, len(targets))
         return _hop(self._strides()[0], sender, [targets, senders, *columns])
 
     def deliver(self, mail: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ context, one that is too frequent for a shard, has its n-grams dealt out over al
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +33,7 @@ from loadwright.llm.arrays import (
     shard_of,
     sum_by,
     take,
+    tally,
 )
 from loadwright.llm.exchange import (
     PARTS,
@@ -47,7 +48,7 @@ from loadwright.llm.exchange import (
     write_table,
 )
 from loadwright.llm.payloads import pack, unpack
-from loadwright.llm.vocabulary import BOUNDARY, Encoded, Vocabulary, tokenize
+from loadwright.llm.vocabulary import BOUNDARY, Encoded, Vocabulary, tokenize, word_counts
 from loadwright.llm.workspace import Workspace
 from loadwright.storage import output_folder, read_text, write_text
 
@@ -89,14 +90,15 @@ class Level(NamedTuple):
         return np.where(probe(self.wide, contexts) < 0, contexts, keys)
 
     def questions(self, grams: Columns) -> Questions:
-        """Each distinct n-gram, addressed to its shard."""
-        first, ranks = distinct(*grams)
-        grams = [column[first] for column in grams]
-        return Questions(self.routes(grams), grams, ranks)
+        """Each distinct n-gram, in ascending order, addressed to its shard."""
+        grams = tally(*grams)[0]
+        return Questions(self.routes(grams), grams)
 
     def read(self, grams: Columns, replies: Mail) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each seen n-gram, and the backoff weight of each other; else 0."""
-        counts, totals, backoffs = self.questions(grams).answers(replies, self.shards, width=3)
+        first, ranks = distinct(*grams)
+        asked = Questions(self.routes(grams)[first], (), ranks)
+        counts, totals, backoffs = asked.answers(replies, self.shards, width=3)
         return self.discounted(counts) / totals, backoffs
 
     def discounted(self, counts: np.ndarray) -> np.ndarray:
@@ -166,23 +168,28 @@ class KatzModel:
         `max_discounted` are discounted. A null or empty text is just an end, and repeated rows
         count each time. A model of no rows knows only the unknown word, which has probability 1.
         """
-        if order < 1 or max_discounted < 1:
-            raise ValueError("order and max_discounted must be positive")
-        folder = output_folder(docs.sparkSession, folder)
-        corpus = bundle(Workspace(docs, text=text_column).rows.select("text"), layout, tokenize)
-        with corpus.spool:
-            vocabulary = Vocabulary.count(corpus, f"{folder}/vocabulary")
-            encoded = vocabulary.encode(corpus.parts)
-        shards = [vocabulary.table.count] + [layout.shards_for(corpus.text_bytes)] * (order - 1)
-        with encoded as rows:
-            texts = replace(corpus.parts, rows=rows)
-            orders = list(_estimate(texts, vocabulary.tokens, shards, max_discounted, folder))
-        summary = {
-            "vocabulary": [vocabulary.table.count, vocabulary.tokens, vocabulary.size],
-            "levels": [level._asdict() for level, _ in orders],
-        }
-        write_text(docs.sparkSession, f"{folder}/model.json", json.dumps(summary))
-        return cls(vocabulary, orders)
+        texts = Workspace(docs, text=text_column).rows.select("text", F.lit(True).alias("learn"))
+        model, _, encoded = _fit(texts, order, max_discounted, folder, layout)
+        with encoded:
+            return model
+
+    @classmethod
+    def fit_and_score(
+        cls,
+        docs: DataFrame,
+        learn_from: Column,
+        order: int = 3,
+        max_discounted: int = 5,
+        folder: str | None = None,
+        text_column: str = "text",
+        layout: Layout = Layout(),
+    ) -> tuple["KatzModel", DataFrame]:
+        """`fit` on the rows where `learn_from` is true, and `score` all. Texts are read once."""
+        space = Workspace(docs, text=text_column)
+        marked = docs.select("*", learn_from.eqNullSafe(True), F.lit(0.0))
+        rows = marked.toDF(*space.columns, "learn", "score")
+        model, corpus, encoded = _fit(rows, order, max_discounted, folder, layout)
+        return model, model._scores(space, corpus, encoded)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, layout: Layout = Layout()) -> "KatzModel":
@@ -212,7 +219,10 @@ class KatzModel:
         )
         with corpus.spool:
             encoded = self.vocabulary.encode(corpus.parts)
-        scored = _back_off(corpus.parts, encoded, self.orders, corpus.parts.layout.waves)
+        return self._scores(space, corpus.parts, encoded)
+
+    def _scores(self, space: Workspace, corpus: Parts, encoded: Spool) -> DataFrame:
+        scored = _back_off(corpus, encoded, self.orders, corpus.layout.waves)
         added = StructType.fromDDL(_SCORES)
         schema = StructType(space.rows.drop("text").schema.toNullable().fields + added.fields)
         names = schema.names
@@ -220,29 +230,49 @@ class KatzModel:
         return space.result(rows, *added.names)
 
 
-def _estimate(
-    corpus: Parts, tokens: int, shards: Sequence[int], max_discounted: int, folder: str
-) -> Iterator[Order]:
-    """Each order in turn, with its number of `shards`. Its weights rest on the order before it."""
-    wide_from = tokens * max(1 / (4 * max(shards)), MIN_WIDE_SHARE)
-    below, frequent = None, []
-    for order, count in enumerate(shards, start=1):
-        text_start = row_hashes([np.array([BOUNDARY])] * (order - 1), 1).tolist()
-        level = Level(order, count, sorted({*frequent, *text_start}))
-        with _count(corpus, level, max_discounted, wide_from) as rows:
-            discounts, frequent = _summarise(rows, max_discounted)
-            counted, level = Parts(rows, count, corpus.layout), level._replace(discounts=discounts)
-            below = _weigh(counted, level, below, f"{folder}/order={order}")
-        yield below
-
-
-def _count(corpus: Parts, level: Level, max_discounted: int, wide_from: float) -> Spool:
-    """Each shard's sorted n-grams and counts, its histogram of low counts and its frequent ones."""
+def _fit(
+    rows: DataFrame, order: int, max_discounted: int, folder: str | None, layout: Layout
+) -> tuple[KatzModel, Parts, Spool]:
+    """The model of the rows to `learn` from, and the bundles of all rows with their encoding."""
+    if order < 1 or max_discounted < 1:
+        raise ValueError("order and max_discounted must be positive")
+    folder = output_folder(rows.sparkSession, folder)
+    corpus = bundle(rows, layout, tokenize)
+    with corpus.spool:
+        vocabulary = Vocabulary.count(corpus, f"{folder}/vocabulary")
+        encoded = vocabulary.encode(corpus.parts)
+    texts, shards = replace(corpus.parts, rows=encoded.rows), layout.shards_for(corpus.text_bytes)
+    wide_from = vocabulary.tokens * max(1 / (4 * shards), MIN_WIDE_SHARE)
+    orders, frequent = [], []
+    for n in range(1, order + 1):
+        text_start = row_hashes([np.array([BOUNDARY])] * (n - 1), 1).tolist()
+        source, count = (texts, shards) if orders else (vocabulary.table, vocabulary.table.count)
+        level = Level(n, count, sorted({*frequent, *text_start}))
+        with _count(source, level, max_discounted, wide_from) as counted:
+            discounts, frequent = _summarise(counted, max_discounted)
+            level, below = level._replace(discounts=discounts), orders[-1] if orders else None
+            orders.append(_weigh(Parts(counted, count, layout), level, below, folder))
+    summary = {
+        "vocabulary": [vocabulary.table.count, vocabulary.tokens, vocabulary.size],
+        "levels": [level._asdict() for level, _ in orders],
+    }
+    write_text(rows.sparkSession, f"{folder}/model.json", json.dumps(summary))
+    return KatzModel(vocabulary, orders), texts, encoded
+
+
+def _count(source: Parts, level: Level, max_discounted: int, wide_from: float) -> Spool:
+    """Each shard's sorted n-grams and counts, its histogram of low counts and its frequent ones.
+
+    The `source` is the encoded texts or, for unigrams, the vocabulary.
+    """
     bars = max_discounted + 2
 
     def counted(payload: bytes) -> Questions:
-        routes, grams, ranks = level.questions(Encoded.read(payload).grams(level.order))
-        return Questions(routes, [np.bincount(ranks), *grams], ranks)
+        if level.order == 1:
+            grams, counts = word_counts(payload)
+        else:
+            grams, counts = tally(*Encoded.read(payload).taught().grams(level.order))
+        return Questions(level.routes(grams), [counts, *grams])
 
     def merge(shard: int, counts: np.ndarray, *grams: np.ndarray) -> pa.Table:
         first, ranks = distinct(*grams)
@@ -255,7 +285,7 @@ def _count(corpus: Parts, level: Level, max_discounted: int, wide_from: float) -
             .append_column("frequent", _one_list(frequent))
         )
 
-    return Spool(corpus.gather(counted, level.shards, merge, _COUNTED))
+    return Spool(source.gather(counted, level.shards, merge, _COUNTED))
 
 
 def _summarise(counted: DataFrame, max_discounted: int) -> tuple[list[float], list[int]]:
@@ -265,9 +295,9 @@ def _summarise(counted: DataFrame, max_discounted: int) -> tuple[list[float], li
     return good_turing_discounts([bar or 0 for bar in histogram]).tolist(), frequent
 
 
-def _weigh(counted: Parts, level: Level, below: Order | None, path: str) -> Order:
-    """Add totals and backoff weights to the counts, and store the table at `path`."""
-    lower_level = below.level if below else None
+def _weigh(counted: Parts, level: Level, below: Order | None, folder: str) -> Order:
+    """Add totals, and backoff weights that rest on the order `below`, and store the table."""
+    lower_level, path = below.level if below else None, f"{folder}/order={level.order}"
 
     def suffixes(payload: bytes) -> Questions:
         return lower_level.questions(unpack(payload)[2:])

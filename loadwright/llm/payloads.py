@@ -51,6 +51,8 @@ def unpack(payload: bytes) -> list:
             columns.append(raw[start:end].tobytes())
         elif kind == _FLOATS:
             columns.append(raw[start:end].copy().view(np.float64))
+        elif not width:
+            columns.append(np.full(length, first))
         else:
             values = np.zeros(length, "<i8")
             for byte, block in enumerate(raw[start:end].reshape(width, length)):

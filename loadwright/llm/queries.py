@@ -36,9 +36,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that a seventh of them were held out from."""
     docs = _texts(spark, data_dir).withColumn("held_out", _fold(7) == 2)
-    model = KatzModel.fit(docs.where("held_out IS NOT TRUE"))
+    model, scores = KatzModel.fit_and_score(docs, learn_from=F.expr("held_out IS NOT TRUE"))
     train_tokens = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select(
+    return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

@@ -49,6 +49,10 @@ class Encoded(NamedTuple):
     def payload(self) -> bytes:
         return pack(pack_rows(self.rows), self.ids, self.pending)
 
+    def taught(self) -> "Encoded":
+        """The bundle with the tokens of those rows pending that a model is to `learn` from."""
+        return self._replace(pending=np.flatnonzero(_to_learn(self.rows, self.ids == BOUNDARY)))
+
     def grams(self, order: int) -> list[np.ndarray]:
         """As columns, the n-gram that ends in each pending token. Boundaries pad a text's start."""
         columns = [self.ids[self.pending]]
@@ -70,13 +74,16 @@ class Vocabulary:
 
     @classmethod
     def count(cls, corpus: Bundles, path: str) -> "Vocabulary":
-        """Count the tokens of bundles made by `tokenize`, and store the table at `path`."""
+        """Count the rows to `learn` from in bundles made by `tokenize`. Stores it at `path`."""
         layout = corpus.parts.layout
         shards = layout.shards_for(corpus.text_bytes / _WORDS_PER_DISTINCT_WORD)
 
         def counted(payload: bytes) -> Questions:
-            _, hashes, codes = unpack(payload)
-            return Questions(hashes, [hashes, np.bincount(codes)], codes)
+            rows, hashes, codes = unpack(payload)
+            is_end = (hashes == _BOUNDARY_HASH)[codes]
+            counts = np.bincount(codes[_to_learn(unpack_rows(rows), is_end)], minlength=len(hashes))
+            hashes, counts = hashes[counts > 0], counts[counts > 0]
+            return Questions(hashes, [hashes, counts])
 
         def merge(shard: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
             first, ranks = distinct(hashes)
@@ -134,6 +141,17 @@ def tokenize(rows: pa.Table) -> bytes:
     return pack(pack_rows(rows.drop_columns("text")), hashes[first], ranks[codes])
 
 
+def word_counts(shard: bytes) -> tuple[list[np.ndarray], np.ndarray]:
+    """A shard of a vocabulary as unigrams and their counts."""
+    _, ids, counts = unpack(shard)
+    return [ids], counts
+
+
+def _to_learn(rows: pa.Table, is_end: np.ndarray) -> np.ndarray:
+    """For each token, whether its row is one to `learn` from."""
+    return np.repeat(rows["learn"].to_numpy(), np.diff(np.flatnonzero(is_end), prepend=-1))
+
+
 def _entries(shard: bytes | None, wanted: np.ndarray) -> list[np.ndarray]:
     hashes, ids, counts = unpack(shard) if shard else [NOTHING] * 3
     found = find(hashes, wanted)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadwright.llm.arrays import distinct, probe, sum_by
+from loadwright.llm.arrays import distinct, probe, sum_by, tally
 from loadwright.llm.exchange import Layout, Questions, bundle
 from loadwright.llm.payloads import pack, unpack, unpack_rows
 from loadwright.llm.words import Words
@@ -28,7 +28,9 @@ def test_payloads_come_back_unchanged(integers, floats, raw):
 @unrecorded
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**30, 2**40])] * 3)))
 def test_distinct_rows_are_ranked_in_order_even_if_they_overflow_one_key(rows):
-    first, ranks = distinct(*np.array(rows, np.int64).reshape(-1, 3).T)
+    columns = np.array(rows, np.int64).reshape(-1, 3).T
+    (first, ranks), (tallied, counts) = distinct(*columns), tally(*columns)
+    assert list(zip(zip(*tallied), counts)) == sorted(Counter(rows).items())
     assert [rows[position] for position in first] == sorted(set(rows))
     assert [rows[position] for position in first[ranks]] == rows
 

@@ -4,6 +4,7 @@ from functools import cache
 from math import log10
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadwright.llm.exchange import Layout
 from loadwright.llm.katz import KatzModel, good_turing_discounts
@@ -80,6 +81,14 @@ def test_a_stored_model_scores_by_the_definition(spark, out, order, layout):
     assert len(shard_bytes) > 1 and max(shard_bytes) < 2 * min(shard_bytes)
 
 
+def test_a_corpus_is_scored_by_a_model_of_a_part_of_itself(spark):
+    texts = TRAINING + zipf_texts(3, 30)
+    _, rows = KatzModel.fit_and_score(frame(spark, texts), F.col("doc_id") < len(TRAINING), order=4)
+    scores, probability = by_id(rows), textbook_model(TRAINING, 4)
+    expected = [sum(log10(probability(gram)) for gram in grams_of(text, 4)) for text in texts]
+    assert [scores[number].score for number in range(len(texts))] == pytest.approx(expected, 1e-10)
+
+
 def test_discounts_follow_good_turing_and_trust_what_it_cannot_estimate():
     assert good_turing_discounts([0, 100, 20, 10]) == pytest.approx([1, 1 / 7, 4.5 / 7, 1])
     assert good_turing_discounts([0, 2, 50, 0]).tolist() == [1, 1, 1, 1]

@@ -43,13 +43,21 @@ with texts as (
     from placed
     window ahead as (partition by doc_id order by place rows between current row and 34 following)
 ), starts as (
-    select *, is_whole and count(*) over (partition by passage) > 1 as repeats from windows
+    select *, is_whole and count(*) over (partition by passage) > 1 as recurs from windows
 ), judged as (
-    select *, bool_or(repeats) over (partition by doc_id order by place rows 34 preceding) as gone
+    select *, bool_or(recurs) over (partition by doc_id order by place rows 34 preceding) as gone
     from starts
+), spans as (
+    select doc_id, {{'start': min(place) - 1, 'end': max(place)}} as span
+    from (
+        select *, place - row_number() over (partition by doc_id order by place) as stretch
+        from judged where gone
+    )
+    group by doc_id, stretch
 )
 select doc_id, count(word) as n_words, count(*) filter (gone) as n_removed,
-    sha256(coalesce(string_agg(word, ' ' order by place) filter (not gone), '')) as kept_sha256
+    sha256(coalesce(string_agg(word, ' ' order by place) filter (not gone), '')) as kept_sha256,
+    array(select span from spans where spans.doc_id = texts.doc_id order by span) as repeats
 from texts left join judged using (doc_id)
 group by doc_id
 """
@@ -81,8 +89,7 @@ with recursive texts as (
     union
     select doc_id, other from reach join links on reached = one
 )
-select doc_id, len(shingles) as n_shingles,
-    (select min(reached) from reach where reach.doc_id = sets.doc_id) as component_id,
-    (select count(*) from links where one = doc_id) as n_links
-from sets
+select doc_id, len(shingles) as n_shingles, component_id,
+    (select count(*) from links where one = doc_id) as n_links, doc_id = component_id as kept
+from sets join (select doc_id, min(reached) as component_id from reach group by all) using (doc_id)
 """

@@ -10,7 +10,7 @@ import pytest
 from loadwright.llm import queries, sql
 from tests.llm.corpora import by_id, words
 from tests.llm.test_sanitising import PLAIN_PATTERNS, plain_spans
-from tests.support import table_rows
+from tests.support import rows_of, table_rows
 
 STATED = {
     queries.url_verdicts: sql.URL_RULE_MATCHES,
@@ -29,7 +29,7 @@ def test_queries_agree_with_their_sql(spark, small_dir, query):
             connection.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
         stated = connection.sql(STATED[query])
         columns, expected = stated.columns, sorted(stated.fetchall())
-    actual = sorted(map(tuple, query(spark, small_dir).select(columns).collect()))
+    actual = sorted(tuple(row.values()) for row in rows_of(query(spark, small_dir).select(columns)))
     assert actual == [
         tuple(pytest.approx(value, 1e-10) if isinstance(value, float) else value for value in row)
         for row in expected

@@ -148,7 +148,9 @@ def _term_spans(exposed: DataFrame, telling: DataFrame, policy: Policy) -> DataF
         _TERM.matches(text),
         lambda gap, term: F.struct(F.length(gap).alias("gap"), term.alias("value")),
     )
-    listed = exposed.join(telling, "row", "left_semi").select("row", F.posexplode(tokens))
+    # The texts are dealt out before they are taken apart, so that their terms need no shuffle.
+    affected = exposed.join(telling, "row", "left_semi").repartition("row")
+    listed = affected.select("row", F.posexplode(tokens))
     along = Window.partitionBy("row").orderBy("pos")
     located = _located(listed.select("row", "pos", "col.*"), along)
     goes = F.col("disclosure") >= policy.remove_at

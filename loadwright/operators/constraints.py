@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import named, quoted
@@ -71,22 +71,28 @@ def mark_stored(rows: DataFrame, key: Sequence[str], existing: DataFrame | None)
     return rows.join(taken, list(key), "left").fillna({"already_stored": False})
 
 
-def enforce(rows: DataFrame, spec: TableSpec, existing: DataFrame | None = None) -> int:
-    """Raise `ConstraintError` unless all rows may join `existing`. Returns their number."""
-    if not spec.not_null:
-        return rows.count()
-    findings = check_not_null(rows, spec.not_null)
-    if spec.key:
-        clashes = check_primary_key(rows, spec.key, existing).agg(F.count("*").alias("violations"))
-        findings = findings.unionByName(clashes, allowMissingColumns=True)
-    found = findings.collect()
-    problems = [
-        f"{row.violations} rows without {row.column_name}"
-        if row.column_name
-        else f"{row.violations} repeated values of the key ({', '.join(spec.key)})"
-        for row in found
-        if row.violations
-    ]
+def tallies(spec: TableSpec) -> list[Column]:
+    """Aggregates: the number of rows, then that of the nulls in each column that allows none."""
+    nulls = [F.count_if(named(name).isNull()) for name in spec.not_null]
+    return [tally.alias(f"tally_{nth}") for nth, tally in enumerate([F.count("*"), *nulls])]
+
+
+def enforce(
+    rows: DataFrame,
+    spec: TableSpec,
+    existing: DataFrame | None = None,
+    tallied: Sequence[int] | None = None,
+) -> int:
+    """Raise `ConstraintError` unless all rows may join `existing`. Returns their number.
+
+    A caller that has `tallied` the rows already spares them a scan.
+    """
+    count, *nulls = tallied or rows.agg(*tallies(spec)).first()
+    problems = [f"{n} rows without {name}" for n, name in zip(nulls, spec.not_null) if n]
+    if spec.key and count:
+        clashes = check_primary_key(rows, spec.key, existing)
+        if not clashes.isEmpty():
+            problems.append(f"{clashes.count()} repeated values of the key ({', '.join(spec.key)})")
     if problems:
         raise ConstraintError("; ".join(problems))
-    return found[0].checked
+    return count

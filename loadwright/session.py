@@ -1,12 +1,13 @@
 """Creating a session, and small helpers around a running one."""
 
 import threading
+import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 _DEFAULTS = {
     # Recording the Python call site of every expression slows the building of plans.
@@ -84,6 +85,16 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
         return [action.result() for action in running]
 
 
+def observed(observation: Observation, patience: float = 2.0) -> list | None:
+    """What a finished action observed, or None if Spark's report of it is late or was dropped."""
+    deadline = time.monotonic() + patience
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.005)
+    return list(observation.get.values())
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate. For plain scans it comes from the sizes of the files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

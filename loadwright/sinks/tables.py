@@ -10,13 +10,13 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.operators.aggregations import last_per_key
-from loadwright.operators.constraints import TableSpec, enforce
+from loadwright.operators.constraints import TableSpec, enforce, tallies
 from loadwright.operators.joins import within_reach
-from loadwright.session import estimated_bytes
+from loadwright.session import estimated_bytes, observed
 from loadwright.storage import OwnFolder, marked_folders, touch
 
 log = logging.getLogger(__name__)
@@ -133,8 +133,7 @@ class Table:
         number = loads[-1].number + 1 if loads else 1
         folder = OwnFolder(self.spark, self.path, f"{number:010d}.{kind}.{label}")
         try:
-            self.spec.conform(rows).write.parquet(folder.path)
-            written = self._check(self._scan(folder.path), kind, check_key)
+            written = self._write_checked(rows, folder.path, kind, check_key)
         except Exception:
             folder.remove()
             raise
@@ -145,10 +144,14 @@ class Table:
         log.info("%s: %s of %d rows", self.path, kind, written)
         return written
 
-    def _check(self, rows: DataFrame, kind: str, check_key: bool) -> int:
-        if not (check_key and self.spec.key):
-            return enforce(rows, TableSpec(self.spec.columns, required=tuple(self.spec.not_null)))
-        return enforce(rows, self.spec, self.read_for(rows) if kind == "append" else None)
+    def _write_checked(self, rows: DataFrame, path: str, kind: str, check_key: bool) -> int:
+        """Rows and nulls are counted as they are written. Only the key needs a look of its own."""
+        seen = Observation()
+        self.spec.conform(rows).observe(seen, *tallies(self.spec)).write.parquet(path)
+        written, key = self._scan(path), self.spec.key if check_key else ()
+        rules = TableSpec(self.spec.columns, key, tuple(self.spec.not_null))
+        existing = self.read_for(written) if key and kind == "append" else None
+        return enforce(written, rules, existing, observed(seen))
 
     def _worth_compacting(self) -> bool:
         settled, pending = _in_effect(self.loads())

@@ -34,14 +34,15 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term meets an entity if it is among the `window` terms on either side of it. It must do so in
-    `min_texts` different texts, since a single meeting is no evidence. From a disclosure of
-    `generalise_at` it gives way to its class, and from `remove_at` it is removed.
+    A term meets an entity if it is among the `window` terms on either side of it. From a disclosure
+    of `generalise_at` it gives way to its class, and from `remove_at` it is removed. Most people
+    are mentioned once, so one meeting is enough; a higher `min_texts` asks for that many different
+    texts and so spares rare words that stand beside an entity by chance.
     """
 
     kinds: Sequence[Kind] = ALL_KINDS
     window: int = 5
-    min_texts: int = 2
+    min_texts: int = 1
     generalise_at: float = 0.9
     remove_at: float = 0.99
 

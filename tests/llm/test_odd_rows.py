@@ -86,8 +86,8 @@ CASES = {
     ),
     "personal data": (
         sanitise,
-        "(size(spans), sanitised_text <=> text)",
-        [*[(0, True)] * 7, (1, False)],
+        "(array_join(spans.kind, ' '), sanitised_text <=> text)",
+        [*[("", True)] * 7, ("removed " * 5 + "email", False)],
     ),
 }
 

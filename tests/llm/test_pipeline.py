@@ -61,7 +61,9 @@ def test_only_the_text_with_personal_data_changes(after):
     (changed,) = set(after["personal_data"]) - set(after["near_duplicates"])
     assert ids(after["personal_data"]) == ids(after["near_duplicates"])
     assert (changed.doc_id, changed.n_chars) == (PRIVATE, len(changed.text))
-    assert words(changed.text)[80] == "[EMAIL]"
+    (original,) = [words(row.text) for row in after["near_duplicates"] if row.doc_id == PRIVATE]
+    before, behind = map(words, changed.text.split("[EMAIL]"))
+    assert (before[:75], behind[-75:]) == (original[:75], original[-75:])
 
 
 def test_the_mix_repeats_small_sources_and_thins_large_ones(after):

@@ -66,7 +66,7 @@ def test_long_runs_neither_stall_the_patterns_nor_overflow_the_stack(spark):
     runs = ["a" * 300_000 + " @", "7" * 300_000, "1 " * 150_000, "+1" + "(" * 300_000]
     texts = [f"{run}, {name}@b.c" for run, name in zip(runs, "wxyz")]
     texts += ["a@b" + ".c" * 150_000, "é a@b.c " * 30_000]
-    result = by_id(sanitise(frame(spark, texts)))
+    result = by_id(sanitise(frame(spark, texts), Policy(min_texts=2)))
     assert [len(result[number].spans) for number in range(6)] == [1, 1, 1, 1, 1, 30_000]
 
 
@@ -79,7 +79,8 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark, margin, s
         *[f"write to them of this at {number}" for number in range(97)],
     ]
     elm = log((2 / 100) / (2 / 100 * 3 / 100)) / -log(2 / 100)
-    result = by_id(sanitise(frame(spark, texts), Policy(generalise_at=elm + margin)))
+    policy = Policy(min_texts=2, generalise_at=elm + margin)
+    result = by_id(sanitise(frame(spark, texts), policy))
     assert [result[number].sanitised_text for number in range(len(texts))] == [
         f"write to  of {street} at [EMAIL] once",
         f"[EMAIL] is  of {street}, and so on and so on and so on, says ",
@@ -88,10 +89,15 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark, margin, s
     assert result[0].spans[0] == ("removed", 9, 16)
 
 
+def test_a_name_that_occurs_only_beside_an_entity_goes_with_it(spark):
+    texts = ["write to Quillon at q@x.example", *["write to them at home"] * 20]
+    assert by_id(sanitise(frame(spark, texts)))[0].sanitised_text == "write to  at [EMAIL]"
+
+
 def test_listed_phrases_are_protected_and_copies_are_no_evidence(spark):
     texts = ["takes zorbex for Blue Fever", "blue fever needs zorbex", *["odd blue fever"] * 3]
     texts += ["blue feverish", *["nothing"] * 20]
-    policy = Policy(kinds=[listed("diagnosis", ["blue fever", "c++"])])
+    policy = Policy(kinds=[listed("diagnosis", ["blue fever", "c++"])], min_texts=2)
     result = by_id(sanitise(frame(spark, texts), policy))
     assert [result[number].sanitised_text for number in (0, 2, 5)] == [
         "takes  for [DIAGNOSIS]",

@@ -1,6 +1,6 @@
 """Nesting the rows of a child table into their parents, for documents that must hold them all."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,29 +11,37 @@ from loadwright.operators.skew import hot_keys
 
 
 def nest_as_json(
-    parents: DataFrame, children: DataFrame, key: str, order_by: Sequence[str], element: str
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    order_by: Sequence[str],
+    element: str,
+    listed: Sequence[str] = (),
 ) -> DataFrame:
     """Give each parent the JSON array of its children, in order with nulls last, or else null.
 
-    The children's column `element` holds their JSON text, and the array takes the same name. A
-    parent with very many children has them sorted and joined in ranges by many tasks, and only the
-    finished stretches of text meet in its row. The finished array must fit in memory.
+    The children's column `element` holds their JSON text, and the array takes the same name. Their
+    columns `listed` come along as plain lists in the same order. A parent with very many children
+    has them sorted and joined in ranges by many tasks, and only the finished stretches meet in its
+    row. The finished array must fit in memory.
     """
+
+    def gathered(order: Sequence[str | Column], as_list: Callable = lambda values: values) -> list:
+        in_order = ordered_list(F.struct(element, *listed), order)
+        lists = [as_list(in_order[name]).alias(name) for name in listed]
+        return [F.array_join(in_order[element], ",").alias(element), *lists]
+
     order = [part for name in order_by for part in (F.isnull(name), F.col(name))]
     children = children.where(F.col(key).isNotNull())
     hot = hot_keys(children, key)
     crowded, is_crowded = F.broadcast(hot), F.col(key) == F.col("_hot_key")
     few = children.join(crowded, is_crowded, "left_anti")
-    whole = few.groupBy(key).agg(_joined_in_order(element, order))
+    whole = few.groupBy(key).agg(*gathered(order))
     nested = parents.join(crowded, is_crowded, "left_anti").join(whole, key, "left")
     if not hot.isEmpty():
         many = sorted_ranges(children.join(crowded, is_crowded, "left_semi"), [key, *order])
-        stretches = many.groupBy(key, RANGE).agg(_joined_in_order(element, [PLACE]))
+        stretches = many.groupBy(key, RANGE).agg(*gathered([PLACE]))
         by_parent = parents.join(crowded, is_crowded, "left_semi").join(stretches, key)
-        stitched = by_parent.groupBy(*parents.columns).agg(_joined_in_order(element, [RANGE]))
+        stitched = by_parent.groupBy(*parents.columns).agg(*gathered([RANGE], F.flatten))
         nested = nested.unionByName(stitched)
     return nested.withColumn(element, F.concat(F.lit("["), element, F.lit("]")))
-
-
-def _joined_in_order(text: str, order: Sequence[str | Column]) -> Column:
-    return F.array_join(ordered_list(F.col(text), order), ",").alias(text)

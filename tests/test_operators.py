@@ -181,15 +181,16 @@ def test_numbers_within_a_group_cross_ranges(distributed):
 
 def test_a_crowded_parent_gets_all_its_children_in_order(distributed):
     children = distributed.range(60_000).selectExpr(
-        "if(id % 3 = 0, id % 50, 7) as key", "nullif(-id, 0) as turn", "string(id) as children"
+        "if(id % 3 = 0, id % 50, 7) as key", "nullif(-id, 0) as turn", "string(id) as json", "id"
     )
-    nested = nest_as_json(distributed.range(51).toDF("key"), children, "key", ["turn"], "children")
+    parents = distributed.range(51).toDF("key")
+    nested = nest_as_json(parents, children, "key", ["turn"], "json", listed=["id"])
     expected = defaultdict(list)
     for child in reversed(range(60_000)):
         expected[child % 50 if child % 3 == 0 else 7].append(child)
     assert "Union" in plan_of(nested)
-    assert sorted((key, text and json.loads(text)) for key, text in nested.collect()) == [
-        (key, expected.get(key)) for key in range(51)
+    assert sorted((key, text and json.loads(text), ids) for key, text, ids in nested.collect()) == [
+        (key, expected.get(key), expected.get(key)) for key in range(51)
     ]
 
 

@@ -171,3 +171,14 @@ def _closed_up(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     present = np.flatnonzero(occurs)
     ranks[present] = np.arange(len(present))
     return present, ranks[ids].astype(np.int64)
+
+
+def as_grid(lists: pa.ListArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def scaled_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors as rows of doubles, each scaled by a power of two so that no square overflows."""
+    matrix = as_grid(vectors).astype(np.float64)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

@@ -7,6 +7,10 @@ is a crowd of near copies that a window alone would cut off, and is compared in
 
 Neighbours are verified by their cosine. A pair counts in the first pass that makes them
 neighbours, so the passes' links are united and counted without ever being listed.
+
+The core of a large crowd is linked throughout (see `crowds`). Its vectors stand together in their
+run and are compared only with the neighbours outside it, so its cost grows with its size and not
+with the square of it.
 """
 
 from collections.abc import Iterator
@@ -17,9 +21,11 @@ from math import acos, ceil, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.llm.arrays import as_grid, scaled_matrix
+from loadwright.llm.crowds import Crowds, links_within_cores
 from loadwright.llm.exchange import Spool
 from loadwright.llm.linking import LABELS, LINKS, fold_copies, label_rows, summarise_links
 from loadwright.llm.workspace import Workspace, numbered
@@ -37,7 +43,8 @@ class Passes:
     A pair right at the threshold is found with probability `recall` or more, whatever the data,
     and a closer pair more surely; the number of passes follows from it. Vectors are compared
     `window` ranks to either side, and unrelated ones make runs of about `run_vectors`. A task
-    compares two segments of `segment_vectors`, and `at_once` passes share the disk.
+    compares two segments of `segment_vectors`, and `at_once` passes share the disk. The centres of
+    crowds are sought among `sample_vectors`; a crowd that these miss is compared pair by pair.
     """
 
     recall: float = 0.99
@@ -46,6 +53,7 @@ class Passes:
     segment_vectors: int = 512
     at_once: int = 6
     seed: int = 0
+    sample_vectors: int = 2048
 
     def plan(self, vectors: int, threshold: float) -> tuple[int, int]:
         """The number of leading bits that make a run, and the number of passes."""
@@ -80,9 +88,12 @@ def embedding_groups(
     nodes = Spool(fold_copies(digested, "vector")).rows
     vectors = nodes.where(usable)
     bits, count = passes.plan(vectors.count(), threshold)
-    with Spool(_ranked(vectors, bits, count, passes.seed)) as ranked:
+    crowds = Crowds.fit(vectors, threshold, passes.sample_vectors)
+    with Spool(_ranked(vectors, crowds, bits, count, passes.seed)) as ranked:
         batches = batched(range(count), passes.at_once)
         found = [Spool(_links(ranked, batch, threshold, passes)).rows for batch in batches]
+        if crowds.centres:
+            found.append(Spool(links_within_cores(ranked)).rows)
     return space.result(label_rows(digested, nodes, reduce(DataFrame.union, found)), *LABELS)
 
 
@@ -91,77 +102,103 @@ def _is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _ranked(vectors: DataFrame, bits: int, count: int, seed: int) -> DataFrame:
-    """Each vector with, for every pass, its `rank` and the `first` and `last` rank of its run."""
+def _ranked(vectors: DataFrame, crowds: Crowds, bits: int, count: int, seed: int) -> DataFrame:
+    """Each vector with its `core` and its `places`.
+
+    The place in a pass is a `rank`, the `first` and `last` rank of the run, and for a vector in a
+    core the `core_first` and `core_last` rank of that core within the run.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             widths = batch["width"].to_numpy()
             for width in np.unique(widths):
                 alike = batch.filter(widths == width)
-                matrix, keys = _matrix(alike["vector"]), alike.drop_columns("vector")
+                matrix, keys = scaled_matrix(alike["vector"]), alike.drop_columns("vector")
+                keys = keys.append_column("core", pa.array(crowds.cores_of(matrix)))
                 for nth in range(count):
                     planes = np.random.default_rng([seed, nth]).normal(size=(width, SIGNATURE_BITS))
                     signatures = (matrix @ planes > 0) @ (1 << np.arange(SIGNATURE_BITS))
                     signed = keys.append_column("nth", pa.array(np.full(len(alike), nth)))
                     yield signed.append_column("signature", pa.array(signatures))
 
-    signed = vectors.select(
-        "node", F.col("digest")[0].alias("lot"), F.size("vector").alias("width"), "vector"
-    ).mapInArrow(sign, "node bigint, lot bigint, width int, nth bigint, signature bigint")
-    ranks = serial_id(signed, ["nth", "width", "signature", "lot"], "rank", start=0)
-    run = F.struct("nth", "width", F.shiftright("signature", SIGNATURE_BITS - bits).alias("bits"))
-    ranks = ranks.select("node", "rank", run.alias("run"))
-    runs = ranks.groupBy("run").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-    places = F.sort_array(F.collect_list(F.struct("rank", "first", "last"))).alias("places")
-    placed = lookup(ranks, materialize(runs), "run").groupBy("node").agg(places)
+    schema = "node bigint, lot bigint, width int, core bigint, nth bigint, signature bigint"
+    signed = (
+        vectors.withColumns({"lot": F.col("digest")[0], "width": F.size("vector")})
+        .select("node", "lot", "width", "vector")
+        .mapInArrow(sign, schema)
+        .withColumn("bits", F.shiftright("signature", SIGNATURE_BITS - bits))
+    )
+    run = ["nth", "width", "bits"]
+    ranks = serial_id(signed, [*run, "core", "signature", "lot"], "rank", start=0)
+    ranks = ranks.select("node", "core", "rank", F.struct(*run, "core").alias("stretch"))
+    whole_run = Window.partitionBy(*[f"stretch.{name}" for name in run])
+    in_core = F.col("stretch.core") > 0
+    stretches = (
+        ranks.groupBy("stretch")
+        .agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+        .select(
+            "stretch",
+            F.min("low").over(whole_run).alias("first"),
+            F.max("high").over(whole_run).alias("last"),
+            F.when(in_core, F.col("low")).alias("core_first"),
+            F.when(in_core, F.col("high")).alias("core_last"),
+        )
+    )
+    place = F.struct("rank", "first", "last", "core_first", "core_last")
+    placed = (
+        lookup(ranks, materialize(stretches), "stretch")
+        .groupBy("node")
+        .agg(F.first("core").alias("core"), F.sort_array(F.collect_list(place)).alias("places"))
+    )
     return placed.join(vectors.select("node", "copies", "vector"), "node")
 
 
 def _links(ranked: DataFrame, batch: tuple, threshold: float, passes: Passes) -> DataFrame:
-    """The links that these passes are the first to find.
+    """The links that these passes are the first to find, except for those within a core."""
+    tiles = _tiles(ranked, batch, passes).groupBy("nth", "width", "low", "high")
+    return tiles.applyInArrow(lambda tile: _compare(tile, threshold, passes.window), LINKS)
 
-    A vector goes to the tiles that pair its own segment of ranks with one that has a neighbour.
-    """
+
+def _tiles(ranked: DataFrame, batch: tuple, passes: Passes) -> DataFrame:
+    """A vector's `own` segment of ranks, with each `other` that has a neighbour to compare."""
     place, so_far = F.col("places")[F.col("nth")], F.slice("places", 1, F.col("nth") + 1)
-    lowest = F.greatest(F.least(place["rank"] - passes.window, place["first"]), F.lit(0))
-    highest = F.greatest(place["rank"] + passes.window, place["last"])
+    rank = place["rank"]
+    lowest = F.greatest(F.least(rank - passes.window, place["first"]), F.lit(0))
+    highest = F.greatest(rank + passes.window, place["last"])
 
     def segment(rank: Column) -> Column:
         return F.floor(rank / passes.segment_vectors)
 
+    def segments(low: Column, high: Column) -> Column:
+        return F.when(low <= high, F.sequence(segment(low), segment(high))).otherwise(F.array())
+
+    below = segments(lowest, F.coalesce(place["core_first"], rank) - 1)
+    above = segments(F.coalesce(place["core_last"], rank) + 1, highest)
     members = ranked.withColumn("nth", F.explode(F.lit(list(batch)))).select(
-        *("node", "copies", "vector", "nth"),
+        *("node", "copies", "core", "vector", "nth"),
         F.size("vector").alias("width"),
         so_far["rank"].alias("ranks"),
         so_far["first"].alias("runs"),
-        segment(place["rank"]).alias("own"),
-        F.explode(F.sequence(segment(lowest), segment(highest))).alias("other"),
+        segment(rank).alias("own"),
+        F.explode(F.array_union(below, above)).alias("other"),
     )
-    segments = {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
-    tiles = members.withColumns(segments).groupBy("nth", "width", *segments)
-    return tiles.applyInArrow(lambda tile: _compare(tile, threshold, passes.window), LINKS)
+    return members.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
 
 
 def _compare(tile: pa.Table, threshold: float, window: int) -> pa.Table:
-    matrix = _matrix(tile["vector"].combine_chunks())
+    """The links between the two segments of a tile, which may be the same one."""
+    own, core = tile["own"].to_numpy(), tile["core"].to_numpy()
+    lower, upper = (np.flatnonzero(own == tile[side][0].as_py()) for side in ("low", "high"))
+    matrix = scaled_matrix(tile["vector"].combine_chunks())
     norms = np.sqrt((matrix * matrix).sum(axis=1))
-    one, other = np.nonzero(matrix @ matrix.T / np.outer(norms, norms) >= threshold)
-    across = (one < other) & (tile["other"].to_numpy()[one] == tile["own"].to_numpy()[other])
-    one, other = one[across], other[across]
-    ranks, runs = (_grid(tile[name].combine_chunks()).T for name in ("ranks", "runs"))
+    near = matrix[lower] @ matrix[upper].T / np.outer(norms[lower], norms[upper]) >= threshold
+    near &= (core[lower, None] != core[upper]) | (core[upper] == 0)
+    one, other = np.nonzero(np.triu(near, 1) if tile["low"][0] == tile["high"][0] else near)
+    one, other = lower[one], upper[other]
+    ranks, runs = (as_grid(tile[name].combine_chunks()).T for name in ("ranks", "runs"))
     for nth, (rank, run) in enumerate(zip(ranks, runs), start=1):
         neighbours = (np.abs(rank[one] - rank[other]) <= window) | (run[one] == run[other])
         wanted = neighbours if nth == len(ranks) else ~neighbours
         one, other = one[wanted], other[wanted]
     return summarise_links(tile, one, other)
-
-
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors as rows of doubles, each scaled by a power of two so that no square overflows."""
-    matrix = _grid(vectors).astype(np.float64)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _grid(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)

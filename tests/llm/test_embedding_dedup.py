@@ -1,7 +1,9 @@
 from math import inf, nan
 
 import numpy as np
+import pytest
 
+from loadwright.llm import embedding_dedup
 from loadwright.llm.embedding_dedup import Passes, embedding_groups
 from tests.llm.corpora import by_id, grouped
 
@@ -28,14 +30,45 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_link(spar
     assert found.sum() / true.sum() >= 0.97
 
 
-def test_a_crowd_far_larger_than_a_window_has_each_link_counted_once(spark):
+@pytest.mark.parametrize("sample_vectors", [0, 2048])
+def test_a_crowd_far_larger_than_a_window_has_each_link_counted_once(spark, sample_vectors):
     chance = np.random.default_rng(1)
     crowd = chance.normal(size=32) + 0.1 * chance.normal(size=(150, 32))
     matrix = chance.permutation(np.vstack([crowd, crowd[:30], chance.normal(size=(220, 32))]))
-    found, true = found_and_true(spark, matrix, Passes(0.9999, 3, 30, 40))
+    passes = Passes(0.9999, 3, 30, 40, sample_vectors=sample_vectors)
+    found, true = found_and_true(spark, matrix, passes)
     assert found == true
 
 
+def test_crowds_that_touch_and_thin_out_have_the_links_of_brute_force(spark):
+    chance = np.random.default_rng(2)
+    centres = chance.normal(size=24) + 0.33 * chance.normal(size=(3, 24))
+    spreads = chance.uniform(0.01, 0.45, size=(360, 1))
+    crowds = np.repeat(centres, 120, axis=0) + spreads * chance.normal(size=(360, 24))
+    matrix = chance.permutation(np.vstack([crowds, crowds[::9], chance.normal(size=(80, 24))]))
+    found, true = found_and_true(spark, matrix, Passes(1 - 1e-7, 3, 120, 50, at_once=20))
+    assert found == true
+
+
+def test_the_work_for_a_crowd_grows_with_its_size_and_not_with_its_square(spark, monkeypatch):
+    size, passes, shipped = 3000, Passes(run_vectors=32, segment_vectors=64, at_once=20), []
+    tiles = embedding_dedup._tiles
+
+    def counted(ranked, batch, passes):
+        members = tiles(ranked, batch, passes)
+        shipped.append(members.count() / len(batch))
+        return members
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted)
+    chance = np.random.default_rng(3)
+    crowd = chance.normal(size=32) + 0.02 * chance.normal(size=(size, 32))
+    matrix = np.vstack([crowd, chance.normal(size=(size, 32))])
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), VECTORS)
+    linked = embedding_groups(vectors, passes=passes).where("n_links > 0")
+    assert linked.groupBy("n_links", "component_id").count().collect() == [(size - 1, 0, size)]
+    assert max(shipped) < 3 * len(matrix)
+
+
 def test_unusable_vectors_and_those_of_other_lengths_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]] * 2
     vectors = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1.1e-300], [1.0, 1.0, 0.0], *unusable]

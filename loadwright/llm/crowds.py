@@ -28,9 +28,10 @@ class Crowds:
     core_cosine: float
 
     @classmethod
-    def fit(cls, vectors: DataFrame, threshold: float, sample_vectors: int) -> "Crowds":
-        """Find the centres among the `sample_vectors` rows with the lowest `digest`."""
-        drawn = vectors.orderBy("digest").limit(sample_vectors)
+    def fit(cls, vectors: DataFrame, total: int, threshold: float, sample_vectors: int) -> "Crowds":
+        """Find the centres among at most `sample_vectors` of `total` rows, drawn by `digest`."""
+        lot = F.pmod(F.col("digest")[0], F.lit(max(total, 1)))
+        drawn = vectors.where(lot < sample_vectors).orderBy("digest").limit(sample_vectors)
         sample = drawn.select("vector", F.size("vector").alias("width")).toArrow()
         widths, centres = sample["width"].to_numpy(), []
         for width in np.unique(widths):

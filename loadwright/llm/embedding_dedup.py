@@ -87,8 +87,9 @@ def embedding_groups(
     digested = numbered(space.rows).withColumn("digest", digest)
     nodes = Spool(fold_copies(digested, "vector")).rows
     vectors = nodes.where(usable)
-    bits, count = passes.plan(vectors.count(), threshold)
-    crowds = Crowds.fit(vectors, threshold, passes.sample_vectors)
+    total = vectors.count()
+    bits, count = passes.plan(total, threshold)
+    crowds = Crowds.fit(vectors, total, threshold, passes.sample_vectors)
     with Spool(_ranked(vectors, crowds, bits, count, passes.seed)) as ranked:
         batches = batched(range(count), passes.at_once)
         found = [Spool(_links(ranked, batch, threshold, passes)).rows for batch in batches]

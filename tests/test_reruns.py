@@ -19,6 +19,7 @@ from loadwright.plans.search import documents
 from loadwright.plans.users import loads as user_loads
 from loadwright.plans.users.records import FETCH_ORDER
 from loadwright.sinks import daily, delimited, tables
+from loadwright.sinks.search_index import bulk_scan
 from loadwright.sinks.tables import Table
 from loadwright.sources.datasets import SCHEMAS
 from tests.awkward import awkward_tables, city_body, response, user_body
@@ -128,6 +129,23 @@ def test_every_user_response_is_loaded_or_set_aside(spark, tmp_path, out):
     assert skipped.select("response_id").collect() == [(2,)]
 
 
+def test_a_second_indexing_run_merges_only_what_has_landed_since(spark, tmp_path, out, monkeypatch):
+    merged, merge = [], documents.merge_by_order
+
+    def watched(rows, *others, **options):
+        merged.append(sorted(row.response_id for row in rows.collect()))
+        return merge(rows, *others, **options)
+
+    monkeypatch.setattr(documents, "merge_by_order", watched)
+    first = [response(1, user_body("a")), response(2, user_body("b"))]
+    data_dir = write_tables(tmp_path, user_responses=first)
+    documents.user_index_upsert(spark, data_dir, out)
+    land(data_dir, "user_responses", [first[1], response(3, user_body("a", first="Later"))])
+    held = documents.user_index_upsert(spark, data_dir, out)
+    assert merged == [[1, 2], [3]]
+    assert sorted(held.select("doc_id", "response_id").collect()) == [("a", 3), ("b", 2)]
+
+
 def test_a_strict_load_refuses_a_repeated_email(spark, tmp_path):
     data_dir = write_tables(tmp_path, user_responses=[response(n, user_body("a")) for n in (1, 1)])
     assert user_loads.user_ingest(spark, data_dir, on_conflict="error").count() == 1
@@ -253,3 +271,9 @@ def test_no_secret_reaches_an_index(spark, awkward_dir, out, job):
         read = spark.read.parquet if path.suffix == ".parquet" else spark.read.text
         text = str(read(str(path)).collect())
         assert "made-up" not in text and "password" not in text
+
+
+def test_the_bulk_files_hold_each_patients_document_under_its_id(spark, awkward_dir, out):
+    returned = documents.patient_search_documents(spark, awkward_dir, out).collect()
+    written = bulk_scan(spark, f"{out}/bulk/patient_histories").select("doc_id", "doc").collect()
+    assert returned and sorted(written) == sorted((str(row[0]), row.doc) for row in returned)

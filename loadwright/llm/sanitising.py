@@ -34,10 +34,11 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term meets an entity if it is among the `window` terms on either side of it. From a disclosure
+    A term meets an entity in every document that holds both, however far apart. From a disclosure
     of `generalise_at` it gives way to its class, and from `remove_at` it is removed. Most people
-    are mentioned once, so one meeting is enough; a higher `min_texts` asks for that many different
-    texts and so spares rare words that stand beside an entity by chance.
+    are mentioned once, and by the counts of one text all its rare words look alike. So a meeting in
+    a single text is evidence if the term is in the entity or among the `window` terms on either
+    side of it. A higher `min_texts` asks for that many different texts, close or not.
     """
 
     kinds: Sequence[Kind] = ALL_KINDS
@@ -52,7 +53,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
 
     A span has a `kind`, a `start` and an `end` in code points from 0, the end excluded; spans are
     ordered by start and then as the kinds are listed. An entity becomes a mask such as `[EMAIL]`,
-    and spans that overlap share the mask of the first. A term that discloses an entity that it
+    and entities that overlap share the mask of the first. A term that discloses an entity that it
     meets in a text is treated wherever it stands in that text: it is `removed`, or `generalised`
     to `[NUMBER]`, `[NAME]` or `[TERM]`. An entity that all documents mention cannot be disclosed.
 
@@ -65,7 +66,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
     has_entity = F.greatest(F.lit(False), *[kind.occurs_in(text) for kind in policy.kinds])
     exposed = numbered(space.rows.where(has_entity))
     mentions = Spool(_mentions(exposed, policy)).rows
-    telling = Spool(_telling_terms(space.rows, mentions, policy)).rows
+    telling = Spool(_telling_terms(space.rows, exposed, mentions, policy)).rows
     spans = mentions.select("row", "start", "rank", "end", "kind", "mask").unionByName(
         _term_spans(exposed, telling, policy)
     )
@@ -81,18 +82,20 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
 
 
 def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each entity in each text: its span, and the terms `beside` it."""
+    """A row for each entity in each text: its span, and the places of the terms close to it."""
     text = F.col("text")
 
     def candidates(rank: int, kind: Kind) -> Column:
         def describe(gap: Column, value: Column) -> Column:
+            stretch = F.concat(gap, value)
             return F.struct(
                 F.lit(rank).alias("rank"),
                 F.lit(kind.name).alias("kind"),
                 F.length(gap).alias("gap"),
                 value.alias("value"),
                 (value.isNotNull() & kind.is_valid(value)).alias("is_valid"),
-                bind(_terms(gap), lambda terms: _ends(terms, policy.window)).alias("gap_terms"),
+                F.size(_TERM.matches(stretch)).alias("terms"),
+                F.left(stretch, F.lit(1)).alias("opening"),
             )
 
         described = F.zip_with(F.split(text, kind.pattern), kind.matches(text), describe)
@@ -101,46 +104,111 @@ def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
     found = F.array_compact(F.array(*[candidates(*kind) for kind in enumerate(policy.kinds)]))
     listed = exposed.select("row", F.xxhash64(text).alias("digest"), F.posexplode(F.flatten(found)))
     along = Window.partitionBy("row", "rank").orderBy("pos")
-    beside = F.array_union("gap_terms.last", F.lead("gap_terms.first").over(along))
+    # A term that runs on from the match before has been counted there.
+    seam = F.concat(F.lag(F.right("value", F.lit(1))).over(along), "opening")
+    new_terms = F.col("terms") - F.when(seam.rlike(TERM_CHARACTER * 2), 1).otherwise(0)
+    first_term = F.col("last_term") - F.size(_TERM.matches(F.col("value"))) + 1
     return (
         _located(listed.select("row", "digest", "pos", "col.*"), along)
-        .withColumn("beside", beside)
+        .withColumn("new_terms", new_terms)
+        .withColumn("last_term", F.sum("new_terms").over(along))
         .where("is_valid")
         .select(
-            *("row", "digest", "rank", "kind", "start", "end", "beside"),
+            *("row", "digest", "rank", "kind", "start", "end"),
+            F.greatest(first_term - policy.window, F.lit(1)).cast("int").alias("close_from"),
+            (F.col("last_term") + policy.window).cast("int").alias("close_to"),
             F.concat_ws(":", "kind", F.lower("value")).alias("entity"),
             F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("mask"),
         )
     )
 
 
-def _telling_terms(corpus: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _telling_terms(
+    corpus: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: Policy
+) -> DataFrame:
     """For each `row`, every `term` that says too much about an entity, with its `disclosure`."""
-    meetings = mentions.select("row", "digest", "entity", F.explode("beside").alias("term"))
-    together = (
-        meetings.distinct()
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    terms = (
-        corpus.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
     information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
-    revealed = information + F.log(F.col("with_both") / F.col("with_term"))
+    threshold = min(policy.generalise_at, policy.remove_at)
+
+    def disclosure(with_both: Column) -> Column:
+        return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
+
+    each_term = F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
+    terms = Spool(corpus.select(each_term).groupBy("term").agg(F.count("*").alias("with_term")))
+    held = Spool(mentions.join(Spool(_entities(mentions)).rows, "entity")).rows
+
+    # An entity of one text, or a term of one document, can only have a single meeting.
+    recurring = held.where("recurs").select("row", "digest", "circle", "with_entity").distinct()
+    anywhere = (
+        exposed.join(recurring, "row", "left_semi")
+        .select("row", each_term)
+        .join(terms.rows.where("with_term > 1"), "term")
+        .join(recurring, "row")
+        .withColumn("close", F.lit(False))
+    )
+    close = _close_terms(exposed, held).join(terms.rows, "term").withColumn("close", F.lit(True))
+    # Two cannot meet more often than the rarer occurs, so no telling pair is lost here.
+    could_tell = disclosure(F.least("with_entity", "with_term")) >= threshold
+    pair = ("circle", "with_entity", "term", "with_term")
+    meetings = Spool(
+        anywhere.unionByName(close)
+        .where(could_tell)
+        .groupBy("row", "digest", *pair)
+        .agg(F.max("close").alias("close"))
+    ).rows
     telling = (
-        together.join(Spool(entities).rows, "entity")
-        .join(Spool(terms).rows, "term")
-        .select("entity", "term", F.try_divide(revealed, information).alias("disclosure"))
-        .where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+        meetings.groupBy(*pair)
+        .agg(
+            F.count("*").alias("with_both"),
+            F.count_distinct("digest").alias("texts"),
+            F.max("close").alias("close"),
+        )
+        .where((F.col("texts") >= policy.min_texts) & ((F.col("texts") > 1) | F.col("close")))
+        .select("circle", "term", disclosure(F.col("with_both")).alias("disclosure"))
+        .where(F.col("disclosure") >= threshold)
     )
-    met = meetings.join(telling, ["entity", "term"])
+    met = meetings.join(Spool(telling).rows, ["circle", "term"])
     return met.groupBy("row", "term").agg(F.max("disclosure").alias("disclosure"))
 
 
+def _entities(mentions: DataFrame) -> DataFrame:
+    """For each `entity`, its number of documents, and whether it `recurs` in different texts.
+
+    Its `circle` is a fingerprint of those documents. Entities of one circle have the same counts
+    with every term, so a repeated list of addresses is paired with its terms only once.
+    """
+    circle = F.concat_ws(":", F.min("row"), F.count("*"), F.bit_xor(F.xxhash64("row")))
+    return (
+        mentions.select("entity", "row", "digest")
+        .distinct()
+        .groupBy("entity")
+        .agg(
+            F.count("*").alias("with_entity"),
+            (F.min("digest") < F.max("digest")).alias("recurs"),
+            circle.alias("circle"),
+        )
+    )
+
+
+def _close_terms(exposed: DataFrame, held: DataFrame) -> DataFrame:
+    """A row for each mention and each `term` that is close to it."""
+    mention = F.struct("circle", "with_entity", "close_from", "close_to")
+    by_row = held.groupBy("row", "digest").agg(F.collect_list(mention).alias("mentions"))
+
+    def surroundings(terms: Column) -> Column:
+        def around(own: Column) -> Column:
+            beside = F.slice(terms, own.close_from, own.close_to - own.close_from + 1)
+            return own.withField("beside", F.array_distinct(beside))
+
+        return F.transform("mentions", around)
+
+    return (
+        exposed.join(by_row, "row")
+        .select("row", "digest", F.inline(bind(_terms(F.col("text")), surroundings)))
+        .select("row", "digest", "circle", "with_entity", F.explode("beside").alias("term"))
+    )
+
+
 def _term_spans(exposed: DataFrame, telling: DataFrame, policy: Policy) -> DataFrame:
     """Every place where a text has one of its telling terms."""
     text, value = F.col("text"), F.col("value")
@@ -171,14 +239,19 @@ def _term_spans(exposed: DataFrame, telling: DataFrame, policy: Policy) -> DataF
 def _in_order(spans: DataFrame) -> DataFrame:
     """Each row's spans as `cuts`, which know how far the earlier ones have `covered` the text.
 
-    A term that lies within an entity needs no span of its own.
+    A term that lies within an entity needs no span of its own, and one that runs into an entity
+    does not take the place of its mask.
     """
     along = Window.partitionBy("row").orderBy("start", "rank")
-    covered = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
+    is_entity = ~F.col("kind").isin(GENERALISED, REMOVED)
+    covered = F.max("end").over(earlier)
+    is_masked = F.col("start") < F.max(F.when(is_entity, F.col("end"))).over(earlier)
     cut = F.struct("start", "rank", "end", "kind", "mask", "covered")
     return (
         spans.withColumn("covered", F.coalesce(covered, F.lit(0)))
-        .where(~F.col("kind").isin(GENERALISED, REMOVED) | (F.col("end") > F.col("covered")))
+        .withColumn("mask", F.when(is_masked, "").otherwise(F.col("mask")))
+        .where(is_entity | (F.col("end") > F.col("covered")))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
     )
@@ -193,8 +266,7 @@ def _masked(text: Column, cuts: Column) -> Column:
             return F.array_join(stretch, "")
 
         def up_to(cut: Column) -> Column:
-            replaced = F.concat(between(cut.covered, cut.start), cut.mask)
-            return F.when(cut.start >= cut.covered, replaced)
+            return F.concat(between(cut.covered, F.greatest(cut.start, cut.covered)), cut.mask)
 
         rest = between(F.array_max(cuts["end"]), F.size(characters))
         return F.concat(F.array_join(F.transform(cuts, up_to), ""), rest)
@@ -211,8 +283,3 @@ def _located(matches: DataFrame, along: Window) -> DataFrame:
 
 def _terms(text: Column) -> Column:
     return _TERM.matches(F.lower(text))
-
-
-def _ends(terms: Column, count: int) -> Column:
-    first, last = F.slice(terms, 1, count), F.slice(F.reverse(terms), 1, count)
-    return F.struct(first.alias("first"), last.alias("last"))

@@ -104,3 +104,32 @@ def test_listed_phrases_are_protected_and_copies_are_no_evidence(spark):
         "odd [DIAGNOSIS]",
         "blue feverish",
     ]
+
+
+def sanitised(spark, texts: list[str]) -> list[str]:
+    result = by_id(sanitise(frame(spark, texts)))
+    return [result[number].sanitised_text for number in range(len(texts))]
+
+
+def test_a_name_that_recurs_with_an_entity_goes_however_far_away_it_stands(spark):
+    filler = "and so on " * 4
+    letters = [f"Dear Quillon, {filler * times}q@x.example" for times in (1, 2)]
+    letters += ["Dear Zorbex z@x.example", f"Dear Zorbex, {filler}z@x.example"]
+    copies = [f"Dear Vantrel, {filler}v@x.example"] * 2
+    assert sanitised(spark, [*letters, *copies, *[f"dear {filler}"] * 20])[:6] == [
+        f"Dear , {filler}[EMAIL]",
+        f"Dear , {filler * 2}[EMAIL]",
+        "Dear  [EMAIL]",
+        f"Dear , {filler}[EMAIL]",
+        *[f"Dear Vantrel, {filler}[EMAIL]"] * 2,
+    ]
+
+
+def test_closeness_is_counted_in_whole_terms_across_failed_matches(spark):
+    masked = {
+        "Quillon, flat 12, card 4111111111111111": ", flat 12, card [CARD]",
+        "5555555555554444 card, flat 12, Zorbex": "[CARD] card, flat 12, ",
+        "Far Near flat a12b 12 card 378282246310005": "Far  flat a12b 12 card [CARD]",
+        "card Vantrel6011111111111117 flat": "card [CARD] flat",
+    }
+    assert sanitised(spark, [*masked, *["flat a12b 12 card"] * 20])[:4] == list(masked.values())

@@ -1,11 +1,15 @@
 """Suggesting new items for baskets from their items' neighbours (Deshpande and Karypis, 2004).
 
-An item's neighbours are the items that most often occur with it. A candidate's score for a basket
-is the sum, over the basket's items that it neighbours, of the share of their baskets that hold it.
-The most popular items are always candidates. The model is a table with a row per item.
+An item's neighbours are all the items that occur with it. A candidate's score for a basket is its
+popularity plus the sum, over the basket's items, of the share of their baskets that hold it. The
+model is a sparse table of all pairs.
+
+The best candidates are found exactly without adding up every pair (Cao and Wang, 2004). The closest
+neighbours alone give a score that the suggestions are sure to reach. Every candidate that could
+reach it too is then scored against the whole table.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.cooccurrence import cooccurrence_counts
@@ -22,27 +26,60 @@ def suggest_items(
 ) -> DataFrame:
     """For each basket, the `count` likeliest items that it lacks, as `key`, `rank` and `item`.
 
-    It gets fewer only if it lacks fewer. `baskets` is read several times and should be stored.
+    It gets fewer only if it lacks fewer. The first pass reads `neighbours` of each item, which
+    steers the work but never the result. `key` is filled and unique, and `baskets` is read several
+    times and should be stored.
     """
     pairs = materialize(cooccurrence_counts(baskets, items))
-    frequencies = pairs.where("item_a = item_b").select("item_a", "baskets").toDF("item", "holders")
-    held = baskets.select(key, items, F.explode(items).alias("item"))
-    votes = lookup(held, _neighbours(pairs, frequencies, neighbours), "item", "inner")
+    shares = materialize(_shares(pairs, max(baskets.count(), 1)))
+    by_share = F.sort_array(F.collect_list(F.struct("share", "item")), asc=False)
+    lists = materialize(shares.where("held != item").groupBy("held").agg(by_share.alias("list")))
+    lacked = ~F.array_contains(items, F.col("item"))
+    score = F.sum("share").alias("score")
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "item"))
+
+    def votes(rows: DataFrame, listed: Column) -> DataFrame:
+        held = lookup(rows.withColumn("held", F.explode(items)), lists, "held", "inner")
+        return held.select(*rows.columns, F.inline(listed))
 
     # However many of the most popular items a basket holds, `count` of this many are left.
     places = F.explode(F.sequence(F.lit(1), F.size(items).cast("bigint") + count)).alias("place")
-    popular = materialize(serial_id(frequencies, [F.desc("holders"), "item"], "place"))
-    defaults = lookup(baskets.select(key, items, places), popular, "place", "inner")
-    popularity = F.col("holders") / max(baskets.count(), 1)
+    popularities = shares.where("held = item").select("item", F.col("share").alias("popularity"))
+    popular = materialize(serial_id(popularities, [F.desc("popularity"), "item"], "place"))
+    defaults = lookup(baskets.select(key, items, places), popular, "place", "inner").where(lacked)
 
-    offers = votes.select(key, items, F.inline("neighbours")).union(
-        defaults.select(key, items, "item", popularity)
+    # Any other item is no more popular than these, so it has to get what is `needed` from votes.
+    assured = F.min(F.when(F.col("rank") <= count, F.col("score")))
+    bars = (
+        votes(baskets.select(key, items), F.slice("list", 1, neighbours))
+        .where(lacked)
+        .select(key, "item", "share", F.lit(None).alias("popularity"))
+        .union(defaults.select(key, "item", "popularity", "popularity"))
+        .groupBy(key, "item")
+        .agg(score, F.max("popularity").alias("popularity"))
+        .withColumn("rank", rank)
+        .groupBy(key)
+        .agg((assured - F.min("popularity")).alias("needed"))
+    )
+    # Its votes cannot add up to that unless one of them is at least their mean.
+    contenders = votes(materialize(baskets.select(key, items).join(bars, key)), F.col("list"))
+    contenders = contenders.where((F.col("share") * F.size(items) >= F.col("needed")) & lacked)
+    candidates = materialize(
+        contenders.select(key, "item")
+        .union(defaults.select(key, "item"))
+        .groupBy(key)
+        .agg(F.collect_set("item").alias("candidates"))
+        .join(baskets.select(key, items), key)
+    )
+
+    pair = F.struct(*[F.col(name).cast("bigint").alias(name) for name in ("held", "item")])
+    asked = (
+        candidates.select(key, items, F.explode("candidates").alias("item"))
+        .select(key, "item", F.explode(F.array_append(items, F.col("item"))).alias("held"))
+        .select(key, "item", pair.alias("pair"))
     )
-    # Shares are added as whole numbers, so that the order of the rows cannot break a tie.
-    score = F.sum((F.col("share") * 1e9).cast("bigint")).alias("score")
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "item"))
     return (
-        offers.where(~F.array_contains(items, F.col("item")))
+        lookup(asked, shares.select(pair.alias("pair"), "share"), "pair", "inner")
         .groupBy(key, "item")
         .agg(score)
         .select(key, rank.alias("rank"), "item")
@@ -50,17 +87,16 @@ def suggest_items(
     )
 
 
-def _neighbours(pairs: DataFrame, frequencies: DataFrame, count: int) -> DataFrame:
-    """For each `item`, a list of its `neighbours`, each an `item` with a `share`."""
-    distinct = pairs.where("item_a != item_b").toDF("item", "other", "both")
-    closeness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("both"), "other"))
-    share = F.col("both") / (F.col("holders") + PRIOR_BASKETS)
-    neighbour = F.struct(F.col("other").alias("item"), share.alias("share"))
-    return materialize(
-        distinct.union(distinct.select("other", "item", "both"))
-        .withColumn("closeness", closeness)
-        .where(F.col("closeness") <= count)
-        .join(frequencies, "item")
-        .groupBy("item")
-        .agg(F.collect_list(neighbour).alias("neighbours"))
+def _shares(pairs: DataFrame, total: int) -> DataFrame:
+    """The `share` of the baskets with `held` that hold `item`; with itself, its share of all."""
+    frequencies = pairs.where("item_a = item_b").select("item_a", "baskets").toDF("held", "holders")
+    mirrored = pairs.where("item_a != item_b").select("item_b", "item_a", "baskets")
+    is_own = F.col("held") == F.col("item")
+    share = F.col("both") / F.when(is_own, total).otherwise(F.col("holders") + PRIOR_BASKETS)
+    # Shares are added as whole numbers, so that the order of the rows cannot break a tie.
+    return (
+        pairs.union(mirrored)
+        .toDF("held", "item", "both")
+        .join(frequencies, "held")
+        .select("held", "item", (share * 1e9).cast("bigint").alias("share"))
     )

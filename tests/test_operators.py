@@ -27,7 +27,7 @@ from loadwright.operators.numbering import (
     sorted_ranges,
 )
 from loadwright.operators.records import rows_to_json
-from loadwright.operators.suggestions import suggest_items
+from loadwright.operators.suggestions import PRIOR_BASKETS, suggest_items
 from loadwright.session import overriding
 from tests import by_hand
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -269,6 +269,24 @@ def test_every_basket_gets_suggestions_however_few_neighbours_are_kept(spark):
     assert all(offered[key] == min(5, 12 - len(basket)) for key, basket in enumerate(baskets))
 
 
+def test_suggestions_are_those_of_scoring_every_item_against_every_pair(spark):
+    pick = random.Random(0)
+    baskets = [sorted(pick.sample(range(60), pick.randint(1, 9))) for _ in range(200)]
+    baskets += [[60], list(range(58)), list(range(61))]
+    both = Counter((one, other) for basket in baskets for one in basket for other in basket)
+
+    def score(basket: list[int], item: int) -> int:
+        shares = [both[held, item] / (both[held, held] + PRIOR_BASKETS) for held in basket]
+        return sum(int(share * 1e9) for share in [*shares, both[item, item] / len(baskets)])
+
+    expected = []
+    for key, basket in enumerate(baskets):
+        ranked = sorted((-score(basket, item), item) for item in range(61) if item not in basket)
+        expected += [(key, rank, item) for rank, (_, item) in enumerate(ranked[:5], 1)]
+    rows = spark.createDataFrame(list(enumerate(baskets)), "key bigint, items array<bigint>")
+    assert sorted(map(tuple, suggest_items(rows, "key", "items", 5).collect())) == expected
+
+
 def test_a_key_summary_misses_nothing_and_passes_few_strangers(spark):
     keys = spark.range(300_000).selectExpr("id", "concat('key', id) as key")
     summary = summarize_keys(keys.where("id < 100000"), "key")

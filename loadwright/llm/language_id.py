@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 # A character that a language never showed is one of about this many.
 ALPHABET = 1 << 16
 
-# Every fourth sampled text calibrates. A language with fewer of them than this rejects nothing.
+# Every fourth sampled text calibrates. A language with fewer than this takes a pooled limit.
 CALIBRATE_EVERY, MIN_CALIBRATING = 4, 5
 
 # A text is never rejected within this many bits per character of its language's median.
@@ -110,6 +110,10 @@ class LanguageIdentifier:
         That bounds each language's task, and the model to `2 * order` entries per character.
         Distinct texts are drawn by hash; rows without a language or a letter teach nothing. The
         tolerances are set to reject the share `false_rejections` of held-out sampled texts.
+
+        Long texts leave room for as many others as calibration needs. A language that still has too
+        few takes the limit of the calibrated languages' pooled texts, or of all if there are none.
+        Only if even those are too few is no text rejected for its bits.
         """
         rows = Workspace(docs, text=text_column, lang=lang_column).rows
 
@@ -119,14 +123,20 @@ class LanguageIdentifier:
             learning, checking = (_strings(sample["text"].filter(m)) for m in (~held_out, held_out))
             grams, codes, _ = character_grams(list(learning), order)
             model = CharacterModel.estimate(grams, np.bincount(codes))
-            limits = _calibrate(*_cross_entropies(checking, [model], order), false_rejections)
-            return pa.table({"lang": sample["lang"][:1], "model": [pack(limits, *model)]})
+            (entropies,), lengths = _cross_entropies(checking, [model], order)
+            payload = pack(entropies, lengths, *model)
+            return pa.table({"lang": sample["lang"][:1], "model": [payload]})
 
         samples = _sample(rows, sample_chars).groupBy("lang")
-        learned, languages = samples.applyInArrow(learn, "lang string, model binary"), []
+        learned, models, checks = samples.applyInArrow(learn, "lang string, model binary"), {}, {}
         for name, payload in sorted(learned.collect()):
-            limits, *model = unpack(payload)
-            languages.append(Language(name, CharacterModel(*model), *limits))
+            entropies, lengths, *model = unpack(payload)
+            models[name], checks[name] = CharacterModel(*model), np.array([entropies, lengths])
+        ample = {name: own for name, own in checks.items() if own.shape[1] >= MIN_CALIBRATING}
+        limits = {name: _calibrate(*own, false_rejections) for name, own in ample.items()}
+        pool = np.hstack([np.zeros((2, 0)), *(ample or checks).values()])
+        pooled = _calibrate(*pool, false_rejections)
+        languages = [Language(name, own, *limits.get(name, pooled)) for name, own in models.items()]
         return cls(order, languages)
 
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -256,7 +266,7 @@ def _unsteadiness(lengths: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(entropies: np.ndarray, lengths: np.ndarray, false_rejections: float) -> np.ndarray:
-    """A language's `typical` and `tolerance`, from its own held-out texts."""
+    """A language's `typical` and `tolerance`, from held-out texts."""
     if len(lengths) < MIN_CALIBRATING:
         return np.array([0.0, np.inf])
     typical = np.median(entropies)
@@ -270,20 +280,28 @@ def _sample(rows: DataFrame, chars: int) -> DataFrame:
     labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("lot")
     )
-    sizes = labelled.select("lang", "lot", F.length("text").alias("size")).distinct()
-    totals = materialize(
-        sizes.groupBy("lang").agg(F.sum("size").alias("total"), F.min("lot").alias("first_lot"))
-    )
+    sizes = materialize(labelled.select("lang", "lot", F.length("text").alias("size")).distinct())
+    totals = materialize(sizes.groupBy("lang").agg(F.sum("size").alias("total")))
     share = max(1, chars // max(1, totals.count()))
+    needed = min(CALIBRATE_EVERY * MIN_CALIBRATING, share)
+    by_lot = Window.partitionBy("lang").orderBy("lot")
+    nth = F.row_number().over(by_lot)
+    firsts = sizes.withColumn("nth", nth).where(F.col("nth") <= needed)
+    bounds = materialize(firsts.groupBy("lang").agg(F.max("lot").alias("due")).join(totals, "lang"))
     # Twice the share is drawn where the rows lie, and only that much is shuffled and put in order.
     drawn = F.col("lot") / 2.0**64 + 0.5 < 2 * share / F.col("total")
-    by_lot = Window.partitionBy("lang").orderBy("lot")
-    room = share - F.sum(F.length("text")).over(by_lot) + F.length("text")
+    # Each needed text is assured an equal part of the share. The rest is filled in order.
+    assured = F.when(F.col("nth") <= needed, F.least(F.length("text"), F.lit(share // needed)))
+    further = F.length("text") - F.col("assured")
+    spare = share - F.sum("assured").over(Window.partitionBy("lang"))
+    room = F.col("assured") + F.greatest(spare - F.sum(further).over(by_lot) + further, F.lit(0))
     return (
-        lookup(labelled, totals, "lang", "inner")
-        .where(drawn | (F.col("lot") == F.col("first_lot")))
+        lookup(labelled, bounds, "lang", "inner")
+        .where(drawn | (F.col("lot") <= F.col("due")))
         .dropDuplicates(["lang", "lot"])
-        .withColumns({"room": room, "nth": F.row_number().over(by_lot)})
+        .withColumns({"text": F.regexp_replace("text", r"^\P{L}++", ""), "nth": nth})
+        .withColumn("assured", assured.otherwise(0))
+        .withColumn("room", room)
         .where("room > 0")
         .select("lang", "nth", F.left("text", F.col("room").cast("int")).alias("text"))
     )

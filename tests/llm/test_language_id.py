@@ -6,8 +6,11 @@ import pytest
 
 from loadwright.llm.language_id import (
     ALPHABET,
+    CALIBRATE_EVERY,
+    MIN_CALIBRATING,
     CharacterModel,
     LanguageIdentifier,
+    _sample,
     character_grams,
     probabilities,
 )
@@ -78,6 +81,25 @@ def test_a_text_of_several_stretches_is_judged_by_all_of_it(spark, identifier):
     assert identifier.identify(frame(spark, [text])).first().lang_pred == "de"
 
 
+def rejects_russian(spark, examples: list[tuple[str, str]], **settings) -> bool:
+    fitted = LanguageIdentifier.fit(spark.createDataFrame(examples, LABELLED), **settings)
+    return fitted.identify(frame(spark, ["Это написано на другом языке. " * 20])).first().rejected
+
+
+def test_rare_labels_do_not_switch_rejection_off(spark):
+    assert rejects_russian(spark, [*labelled_texts(1), ("kolmivuorovuo pyykkipoika", "fi")])
+    assert rejects_russian(spark, labelled_texts(1)[:36])
+
+
+def test_long_texts_leave_room_to_calibrate_within_the_sample_bound(spark):
+    chance = random.Random(4)
+    examples = [(prose(chance, 2000), "en") for _ in range(40)]
+    sample = _sample(spark.createDataFrame(examples, LABELLED), 10_000).collect()
+    assert len(sample) >= CALIBRATE_EVERY * MIN_CALIBRATING
+    assert sum(len(row.text) for row in sample) == 10_000
+    assert rejects_russian(spark, examples, sample_chars=10_000)
+
+
 def test_a_tie_goes_to_the_first_name_and_scores_a_half(spark):
     twins = spark.createDataFrame([("the same", "b"), ("the same", "a")], LABELLED)
     row = LanguageIdentifier.fit(twins).identify(twins).first()

@@ -94,6 +94,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it lies in another kind of store."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

@@ -13,11 +13,12 @@ from collections.abc import Collection
 from datetime import date, timedelta
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.functions.columns import integer_list
+from loadwright.functions.columns import named
 from loadwright.operators.skew import salt
 from loadwright.session import cached
 from loadwright.storage import OwnFolder, list_names, marked_folders, read_text, touch, write_text
@@ -165,19 +166,31 @@ def _rows_per_day(rows: DataFrame) -> dict[date, int]:
 def _in_even_files(rows: DataFrame, sizes: dict[date, int], key: str | None) -> DataFrame:
     """Gather each small day in one task, and split each large one over as many as it needs.
 
+    Days are given to tasks by their sizes, since a hash would heap several tasks' worth on one.
     The same shuffle brings the copies of a `key` together.
     """
-    total, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(total / ROWS_PER_FILE), min(len(sizes), cores))
-    splits = {day: math.ceil(size * tasks / total) for day, size in sizes.items()}
-    large = [day for day, parts in splits.items() if parts > 1]
-    parts = F.lit(1)
-    if large:
-        by_offset = integer_list(splits.get(day, 1) for day in _span(min(large), max(large)))
-        parts = F.coalesce(F.get(by_offset, F.datediff("day", F.lit(min(large)))), parts)
-    part = F.pmod(F.xxhash64(key), parts) if key else salt(rows, parts)
-    dealt = rows.withColumn("_part", part).repartition(tasks, "day", "_part")
-    return (dealt.dropDuplicates(["day", "_part", key]) if key else dealt).drop("_part")
+    spark = rows.sparkSession
+    places, tasks = _place_days(sizes, spark.sparkContext.defaultParallelism)
+    part = F.pmod(F.xxhash64(key), F.col("_parts")) if key else salt(rows, F.col("_parts"))
+    dealt = (
+        rows.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(places))), "day", "left")
+        .select(*map(named, rows.columns), (F.col("_first") + part).cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+    )
+    return (dealt.dropDuplicates(["day", "_task", key]) if key else dealt).drop("_task")
+
+
+def _place_days(sizes: dict[date, int], cores: int) -> tuple[list[dict], int]:
+    """Each day's `_first` task and its number of `_parts`, and the number of all tasks."""
+    capacity = min(ROWS_PER_FILE, math.ceil(sum(sizes.values()) / min(len(sizes), cores)))
+    places, tasks, room = [], 0, 0
+    for day, size in sorted(sizes.items()):
+        parts = math.ceil(size / capacity)
+        if size > room:
+            tasks, room = tasks + parts, capacity
+        room -= math.ceil(size / parts)
+        places.append({"day": day, "_first": tasks - parts, "_parts": parts})
+    return places, tasks
 
 
 def _day_in(days: Collection[date]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.session import overriding
 from loadwright.storage import materialize
 
 DIALECT = {
@@ -19,6 +20,13 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Opening a text file costs about as much as reading this many bytes. With Spark's own estimate of
+# 4 MB, a task gets only 32 files however small they are.
+OPEN_COST_BYTES = 64 << 10
+
+# Left to itself, Spark starts a task for each of up to 10,000 folders that it has to list.
+LISTING_TASKS_PER_CORE = 4
+
 
 def csv_scan(
     spark: SparkSession,
@@ -58,19 +66,12 @@ def csv_scan(
 def record_scan(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed records of any delimited files: `file_id` (the path), `line_no` and `line`.
 
-    Files of any size are split among tasks. A record runs on from a line with an odd number of
-    quotes to the next such line, so a running count of those tells where the records start.
+    Large files are split among tasks, and small ones share a task. A record runs on from a line
+    with an odd number of quotes to the next such line, so a running count of those tells where the
+    records start.
     """
     block = ["file_id", "block"]
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            _odd_quotes().alias("odd"),
-            "value",
-        )
-    )
+    lines = _placed_lines(spark, path)
     blocks = lines.groupBy(block).agg(F.count("*").alias("lines"), F.sum("odd").alias("odds"))
     so_far = Window.partitionBy("file_id").orderBy("block")
     before = {name: F.sum(name).over(so_far) - F.col(name) for name in ("lines", "odds")}
@@ -93,5 +94,24 @@ def record_scan(spark: SparkSession, path: str) -> DataFrame:
     return counted.where(is_whole).select(columns).union(joined.select(columns))
 
 
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A stored copy of all lines, each with its file, its `block` of the file and its `place`."""
+    listing_tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    for_many_files = {
+        "spark.sql.files.openCostInBytes": str(OPEN_COST_BYTES),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    with overriding(spark, for_many_files):
+        return materialize(
+            spark.read.text(path, lineSep="\n").select(
+                F.col("_metadata.file_path").alias("file_id"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("place"),
+                _odd_quotes().alias("odd"),
+                "value",
+            )
+        )
+
+
 def _odd_quotes() -> Column:
     return F.regexp_count("value", F.lit('"')) % 2

@@ -4,8 +4,10 @@ import io
 import json
 import math
 import os
+import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -13,7 +15,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.sources.datasets import SCHEMAS
 
@@ -69,6 +71,23 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's figures for each stage that the block ran."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
+    planned = {stage for job in jobs for stage in job.stageIds()}
+    attempts = map(context.statusStore().lastStageAttempt, sorted(planned))
+    stages += [stage for stage in attempts if stage.numCompleteTasks()]
+
+
 class Stop(BaseException):
     """Stands for the process being killed, which no `except Exception` can tidy up after."""
 

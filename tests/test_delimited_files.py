@@ -9,6 +9,7 @@ from loadwright.session import overriding
 from loadwright.sinks.loads import bulk_load_csv
 from loadwright.sinks.tables import Table
 from loadwright.sources.delimited import csv_scan, record_scan
+from tests.support import stages_run
 
 
 @pytest.fixture
@@ -37,6 +38,22 @@ def test_records_that_span_lines_are_found_wherever_the_file_is_cut(spark, folde
     assert [row.line for row in found] == records
 
 
+def test_small_files_in_many_folders_share_a_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for n in range(200 * cores):
+        (tmp_path / f"feed={n}").mkdir()
+        (tmp_path / f"feed={n}" / "a.csv").write_text(f"{n};a\n{n};b\n")
+    with stages_run(spark) as stages:
+        records = record_scan(spark, str(tmp_path))
+    assert max(stage.numTasks() for stage in stages) <= 4 * cores
+    found = [(row.file_id.split("/")[-2], row.line_no, row.line) for row in records.collect()]
+    assert sorted(found) == sorted(
+        (f"feed={n}", line_no, f"{n};{text}")
+        for n in range(200 * cores)
+        for line_no, text in enumerate("ab", 1)
+    )
+
+
 def test_a_broken_file_is_refused_whole_and_its_neighbours_are_loaded(spark, folder, out):
     files = {"a": 'A;PT;1;\n"B\nb";PT;2;{o3}\n', "b": 'C;PT;3;\n"D;PT;4;\n', "c": "E;PT;5;{}"}
     for name, text in files.items():

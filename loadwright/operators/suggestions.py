@@ -7,19 +7,36 @@ model is a sparse table of all pairs.
 The best candidates are found exactly without adding up every pair (Cao and Wang, 2004). The closest
 neighbours alone give a score that the suggestions are sure to reach. Every candidate that could
 reach it too is then scored against the whole table.
+
+Baskets are cut into blocks and candidates into bands. A tile is one block with the pairs that lead
+from its items into one band. Votes are added up within a tile, so the shuffles carry baskets, pairs
+and each tile's best candidates, but no row per vote.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.cooccurrence import cooccurrence_counts
-from loadwright.operators.joins import lookup
-from loadwright.operators.numbering import serial_id
 from loadwright.storage import materialize
 
 # How many imagined baskets are added to each item's own, so that rare items have less of a say.
 PRIOR_BASKETS = 5
 
+# About the most basket entries and pairs in a tile, and the most votes that it handles at a time.
+ENTRIES_PER_BLOCK = 1_000_000
+PAIRS_PER_BAND = 4_000_000
+VOTES_AT_ONCE = 2_000_000
+
+# Shares are added as whole numbers, so that the order of the rows cannot break a tie.
+_WHOLE = 10**9
+
 
 def suggest_items(
     baskets: DataFrame, key: str, items: str, count: int, neighbours: int = 20
@@ -30,59 +47,41 @@ def suggest_items(
     steers the work but never the result. `key` is filled and unique, and `baskets` is read several
     times and should be stored.
     """
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    total, entries = baskets.agg(F.count("*"), F.sum(F.size(items) + 1)).first()
     pairs = materialize(cooccurrence_counts(baskets, items))
-    shares = materialize(_shares(pairs, max(baskets.count(), 1)))
-    by_share = F.sort_array(F.collect_list(F.struct("share", "item")), asc=False)
-    lists = materialize(shares.where("held != item").groupBy("held").agg(by_share.alias("list")))
-    lacked = ~F.array_contains(items, F.col("item"))
-    score = F.sum("share").alias("score")
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "item"))
-
-    def votes(rows: DataFrame, listed: Column) -> DataFrame:
-        held = lookup(rows.withColumn("held", F.explode(items)), lists, "held", "inner")
-        return held.select(*rows.columns, F.inline(listed))
-
-    # However many of the most popular items a basket holds, `count` of this many are left.
-    places = F.explode(F.sequence(F.lit(1), F.size(items).cast("bigint") + count)).alias("place")
-    popularities = shares.where("held = item").select("item", F.col("share").alias("popularity"))
-    popular = materialize(serial_id(popularities, [F.desc("popularity"), "item"], "place"))
-    defaults = lookup(baskets.select(key, items, places), popular, "place", "inner").where(lacked)
-
-    # Any other item is no more popular than these, so it has to get what is `needed` from votes.
-    assured = F.min(F.when(F.col("rank") <= count, F.col("score")))
-    bars = (
-        votes(baskets.select(key, items), F.slice("list", 1, neighbours))
-        .where(lacked)
-        .select(key, "item", "share", F.lit(None).alias("popularity"))
-        .union(defaults.select(key, "item", "popularity", "popularity"))
-        .groupBy(key, "item")
-        .agg(score, F.max("popularity").alias("popularity"))
-        .withColumn("rank", rank)
-        .groupBy(key)
-        .agg((assured - F.min("popularity")).alias("needed"))
+    bands = max(math.ceil(2 * pairs.count() / PAIRS_PER_BAND), 1)
+    blocks = math.ceil(max((entries or 0) / ENTRIES_PER_BLOCK, cores / bands))
+    tiles, tile = blocks * bands, (F.col("block") * bands + F.col("band")).cast("int").alias("tile")
+
+    block = F.pmod(F.xxhash64("key"), F.lit(blocks))
+    blocked = baskets.select(key, items).toDF("key", "items").withColumn("block", block)
+    every_band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    tiled_baskets = blocked.withColumn("band", every_band).select(tile, "key", "items")
+    wanted = (
+        blocked.select("block", F.explode(F.array_append("items", F.lit(None))).alias("wanted"))
+        .groupBy("wanted")
+        .agg(F.collect_set("block").alias("blocks"))
     )
-    # Its votes cannot add up to that unless one of them is at least their mean.
-    contenders = votes(materialize(baskets.select(key, items).join(bars, key)), F.col("list"))
-    contenders = contenders.where((F.col("share") * F.size(items) >= F.col("needed")) & lacked)
-    candidates = materialize(
-        contenders.select(key, "item")
-        .union(defaults.select(key, "item"))
-        .groupBy(key)
-        .agg(F.collect_set("item").alias("candidates"))
-        .join(baskets.select(key, items), key)
+    tiled_lists = (
+        _lists(_shares(pairs, max(total, 1)), bands)
+        .join(wanted, F.col("held").eqNullSafe(F.col("wanted")))
+        .repartition(tiles, "held", "band")
+        .withColumn("block", F.explode("blocks"))
+        .select(tile, "held", "listed", "shares")
     )
 
-    pair = F.struct(*[F.col(name).cast("bigint").alias(name) for name in ("held", "item")])
-    asked = (
-        candidates.select(key, items, F.explode("candidates").alias("item"))
-        .select(key, "item", F.explode(F.array_append(items, F.col("item"))).alias("held"))
-        .select(key, "item", pair.alias("pair"))
-    )
+    def best_in_tile(own: pa.Table, lists: pa.Table) -> pa.Table:
+        return _best_in_tile(own, lists, count, neighbours)
+
+    schema = blocked.select("key").schema.add("item", "long").add("score", "long")
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "item"))
     return (
-        lookup(asked, shares.select(pair.alias("pair"), "share"), "pair", "inner")
-        .groupBy(key, "item")
-        .agg(score)
-        .select(key, rank.alias("rank"), "item")
+        tiled_baskets.repartitionById(tiles, "tile")
+        .groupBy("tile")
+        .cogroup(tiled_lists.repartitionById(tiles, "tile").groupBy("tile"))
+        .applyInArrow(best_in_tile, schema)
+        .select(F.col("key").alias(key), rank.alias("rank"), "item")
         .where(F.col("rank") <= count)
     )
 
@@ -93,10 +92,129 @@ def _shares(pairs: DataFrame, total: int) -> DataFrame:
     mirrored = pairs.where("item_a != item_b").select("item_b", "item_a", "baskets")
     is_own = F.col("held") == F.col("item")
     share = F.col("both") / F.when(is_own, total).otherwise(F.col("holders") + PRIOR_BASKETS)
-    # Shares are added as whole numbers, so that the order of the rows cannot break a tie.
     return (
         pairs.union(mirrored)
         .toDF("held", "item", "both")
         .join(frequencies, "held")
-        .select("held", "item", (share * 1e9).cast("bigint").alias("share"))
+        .select("held", "item", (share * _WHOLE).cast("bigint").alias("share"))
     )
+
+
+def _lists(shares: DataFrame, bands: int) -> DataFrame:
+    """Each `held` item's neighbours in each `band`, closest first. Null lists the popularities."""
+    held = F.nullif(F.col("held"), F.col("item")).alias("held")
+    band = F.pmod(F.xxhash64("item"), F.lit(bands)).alias("band")
+    by_share = F.sort_array(F.collect_list(F.struct(-F.col("share"), "item", "share")))
+    return (
+        shares.select(held, band, "share", "item")
+        .groupBy("held", "band")
+        .agg(by_share["item"].alias("listed"), by_share["share"].alias("shares"))
+    )
+
+
+def _best_in_tile(baskets: pa.Table, lists: pa.Table, count: int, neighbours: int) -> pa.Table:
+    """Each basket's `count` best candidates within one band, with their full scores."""
+    found = [np.zeros((3, 0), np.int64)]
+    if len(baskets) and len(lists):
+        held, sizes = _flat(baskets["items"])
+        band = _Band(lists, held)
+        held, edges = np.searchsorted(band.ids, held), np.r_[0, np.cumsum(sizes)]
+        most_votes = np.diff(np.r_[0, np.cumsum(band.lengths[held] + 1)][edges]) + count
+        for start, end in _runs(most_votes):
+            own = held[edges[start] : edges[end]]
+            basket, item, score = band.best(own, sizes[start:end], count, neighbours)
+            found.append(np.stack([basket + start, band.ids[item], score]))
+    basket, item, score = np.concatenate(found, axis=1)
+    return pa.table({"key": baskets["key"].take(basket), "item": item, "score": score})
+
+
+class _Band:
+    """A tile's lists. Items are numbered by id, and the list of popularities comes after them.
+
+    A cell names a basket or a list together with an item, as `number * width + item`.
+    """
+
+    def __init__(self, lists: pa.Table, held: np.ndarray):
+        lists = lists.sort_by("held")
+        (listed, lengths), (self.shares, _) = _flat(lists["listed"]), _flat(lists["shares"])
+        self.ids = np.union1d(listed, held)
+        self.items, self.width = np.searchsorted(self.ids, listed), len(self.ids)
+        numbers = np.r_[np.searchsorted(self.ids, lists["held"].drop_null().to_numpy()), self.width]
+        numbers = np.repeat(numbers, lengths)
+        self.lengths = np.bincount(numbers)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.falling = numbers * (_WHOLE + 1) - self.shares
+        self.cells = pd.Index(numbers * self.width + self.items)
+
+    def best(self, held: np.ndarray, sizes: np.ndarray, count: int, neighbours: int) -> tuple:
+        """The basket, item and score of the best candidates for baskets of the given `sizes`."""
+        baskets = np.arange(len(sizes))
+        holders = np.repeat(baskets, sizes)
+        owned = holders * self.width + held
+
+        def votes(voters: np.ndarray, lists: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
+            nth, places = _spans(self.starts[lists], np.clip(depths, 0, self.lengths[lists]))
+            return np.stack([voters[nth] * self.width + self.items[places], self.shares[places]])
+
+        # However many of the most popular items a basket holds, `count` of this many are left.
+        reach = np.minimum(sizes + count, self.lengths[-1])
+        defaults = votes(baskets, np.full(len(sizes), self.width), reach)
+
+        def tally(depths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+            voted, shares = np.hstack([votes(holders, held, depths), defaults])
+            cells, nth = np.unique(voted, return_inverse=True)
+            sums, lacked = np.zeros_like(cells), ~np.isin(cells, owned, assume_unique=True)
+            np.add.at(sums, nth, shares)
+            return cells[lacked], sums[lacked]
+
+        # Any other item is no more popular than these, so it has to get what is needed from votes.
+        cells, sums = tally(neighbours)
+        assured = np.zeros_like(baskets)
+        for leaders in _leaders(cells // self.width, sums, count):
+            assured[cells[leaders] // self.width] = sums[leaders]
+        needed = assured - self.shares[self.starts[-1] + reach - 1]
+
+        # Its votes cannot add up to that unless one of them is at least their mean.
+        mean = needed[holders] // sizes[holders]
+        ends = np.searchsorted(self.falling, held * (_WHOLE + 1) - mean, side="right")
+        basket, item = np.divmod(tally(ends - self.starts[held])[0], self.width)
+
+        scores, firsts = self._share(self.width, item), np.cumsum(sizes) - sizes
+        for start, end in _runs(sizes[basket]):
+            nth, entries = _spans(firsts[basket[start:end]], sizes[basket[start:end]])
+            np.add.at(scores, nth + start, self._share(held[entries], item[nth + start]))
+        best = np.concatenate([baskets[:0], *_leaders(basket, scores, count)])
+        return basket[best], item[best], scores[best]
+
+    def _share(self, lists: np.ndarray | int, items: np.ndarray) -> np.ndarray:
+        places = self.cells.get_indexer(lists * self.width + items)
+        return np.where(places >= 0, self.shares[places], 0)
+
+
+def _leaders(groups: np.ndarray, scores: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """Where each of the sorted groups has its best score, then its second best, and so on."""
+    starts, left = np.flatnonzero(np.diff(groups, prepend=-1)), scores.copy()
+    sizes = np.diff(starts, append=len(groups))
+    for rank in range(min(count, sizes.max(initial=0))):
+        tied = np.flatnonzero(left == np.repeat(np.maximum.reduceat(left, starts), sizes))
+        firsts = tied[np.searchsorted(tied, starts[sizes > rank])]
+        left[firsts] = -1
+        yield firsts
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists end to end, and the lists' lengths."""
+    whole = lists.combine_chunks()
+    return whole.flatten().to_numpy(), whole.value_lengths().to_numpy().astype(np.int64)
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position that a span covers, the span's number and the position."""
+    nth = np.repeat(np.arange(len(starts)), lengths)
+    return nth, (starts - np.cumsum(lengths) + lengths)[nth] + np.arange(len(nth))
+
+
+def _runs(votes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The bounds of runs that have about `VOTES_AT_ONCE` votes each."""
+    run = (np.cumsum(votes) - votes) // VOTES_AT_ONCE
+    return pairwise([*np.flatnonzero(np.diff(run, prepend=-1)), len(votes)])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from loadwright.operators import aggregations, projections
+from loadwright.operators import aggregations, projections, suggestions
 from loadwright.operators.admission import admit_in_order
 from loadwright.operators.components import connected_components
 from loadwright.operators.cooccurrence import cooccurrence_counts
@@ -30,7 +30,7 @@ from loadwright.operators.records import rows_to_json
 from loadwright.operators.suggestions import PRIOR_BASKETS, suggest_items
 from loadwright.session import overriding
 from tests import by_hand
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, stages_run
 
 
 @pytest.fixture
@@ -287,6 +287,39 @@ def test_suggestions_are_those_of_scoring_every_item_against_every_pair(spark):
     assert sorted(map(tuple, suggest_items(rows, "key", "items", 5).collect())) == expected
 
 
+@pytest.mark.parametrize("neighbours", [1, 20])
+def test_suggestions_are_exact_however_the_work_is_cut(distributed, monkeypatch, neighbours):
+    pick = random.Random(1)
+    ids = [-(2**63), *range(-20, 20), 2**63 - 1]
+    baskets = [sorted(pick.sample(ids, pick.randint(0, 4))) for _ in range(80)]
+    baskets += [[lone] for lone in range(100, 112)] * 9 + [ids[:30]]
+    both = Counter((one, other) for basket in baskets for one in basket for other in basket)
+
+    def score(basket: list[int], item: int) -> int:
+        shares = [both[held, item] / (both[held, held] + PRIOR_BASKETS) for held in basket]
+        return sum(int(share * 1e9) for share in [*shares, both[item, item] / len(baskets)])
+
+    expected, known = [], {item for item, _ in both}
+    for key, basket in enumerate(baskets):
+        ranked = sorted((-score(basket, item), item) for item in known - set(basket))
+        expected += [(key, rank, item) for rank, (_, item) in enumerate(ranked[:3], 1)]
+    monkeypatch.setattr(suggestions, "ENTRIES_PER_BLOCK", 150)
+    monkeypatch.setattr(suggestions, "PAIRS_PER_BAND", 400)
+    monkeypatch.setattr(suggestions, "VOTES_AT_ONCE", 50)
+    rows = distributed.createDataFrame(list(enumerate(baskets)), "key bigint, items array<bigint>")
+    found = suggest_items(rows, "key", "items", 3, neighbours).collect()
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_suggestions_shuffle_no_row_per_vote(spark):
+    pick = random.Random(0)
+    baskets = [(key, sorted(pick.sample(range(30), 8))) for key in range(3000)]
+    rows = spark.createDataFrame(baskets, "key bigint, items array<bigint>").coalesce(2)
+    with stages_run(spark) as stages:
+        assert len(suggest_items(rows, "key", "items", 5).collect()) == 5 * len(baskets)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 10 * len(baskets)
+
+
 def test_a_key_summary_misses_nothing_and_passes_few_strangers(spark):
     keys = spark.range(300_000).selectExpr("id", "concat('key', id) as key")
     summary = summarize_keys(keys.where("id < 100000"), "key")

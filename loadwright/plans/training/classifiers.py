@@ -7,12 +7,7 @@ from a link to the disease in question.
 from functools import partial
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    NaiveBayes,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +74,7 @@ def cataract_risk_scores(
         score = F.lit(float(next(iter(labels), 0.5)))
     else:
         path = f"{output_folder(spark, out_dir)}/risk_model"
-        _fit_and_store(_regression(), training, path)
-        patients = LogisticRegressionModel.load(path).transform(patients)
+        patients = _fit_and_store(_regression(), training, path).transform(patients)
         score = vector_to_array(F.col("probability"))[1]
     return patients.select("patient_id", "held_out", "label", score.alias("score"))
 
@@ -138,9 +132,10 @@ def _regression() -> LogisticRegression:
 
 
 def _fit_and_store(estimator: Estimator, training: DataFrame, path: str) -> Model:
+    """The stored model. A freshly fitted one refers to the session, which tasks cannot be sent."""
     model = estimator.fit(training)
     model.write().overwrite().save(path)
-    return model
+    return type(model).load(path)
 
 
 def _accuracies(predictions: DataFrame, models: list[str], train_rows: int) -> DataFrame:

@@ -7,6 +7,8 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from loadwright.plans.clinical.patterns import next_diagnosis_suggestions, patient_segments
 from loadwright.plans.training.classifiers import cataract_risk_scores, three_model_training
@@ -92,6 +94,17 @@ def test_three_models_beat_the_commoner_label(spark, data_dir, out):
         assert data_files(Path(out, "models", row.model))
 
 
+def test_models_predict_in_a_session_that_has_observed_a_job(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    data_dir = write_tables(
+        tmp_path,
+        patient=[{"id": key, "insured": key % 2 == 0} for key in range(100)],
+        disease=[{"id": 1, "name": "Cataract"}],
+        patient_disease=[{"patient_id": key, "disease_id": 1} for key in range(0, 100, 2)],
+    )
+    assert [row.accuracy for row in three_model_training(spark, data_dir).collect()] == [1.0] * 3
+
+
 def test_suggestions_beat_popularity(spark, data_dir):
     history = by_hand.disease_sets(data_dir, "diagnosed_at < '2020-03-01'")
     later = by_hand.disease_sets(data_dir, "diagnosed_at >= '2020-03-01'")

@@ -84,8 +84,11 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     tracker = context.statusTracker()
     jobs = [tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag)]
     planned = {stage for job in jobs for stage in job.stageIds()}
-    attempts = map(context.statusStore().lastStageAttempt, sorted(planned))
+    # A long session forgets skipped stages at once.
+    known = [stage for stage in sorted(planned) if tracker.getStageInfo(stage).isDefined()]
+    attempts = map(context.statusStore().lastStageAttempt, known)
     stages += [stage for stage in attempts if stage.numCompleteTasks()]
+    assert len(stages) >= len(jobs) > 0
 
 
 class Stop(BaseException):

Stop resending stored n-grams in language_model_scores

Symptom: Fitting and scoring 0.51 GB of documents shuffled 4,273 MB, 8.39 times the input.
Evidence: Stored bundles and n-gram tables were shuffled again just to meet their lookups, and every trigram went to its shard twice; the trigram lookup for scoring alone wrote 1,064 MB.
Fix: Data that has reached its place stays there: bundles, bigrams and trigrams are stored in Spark buckets, and shards answer the scoring from the trigrams they got for counting. The session must be allowed to create external tables.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 711 -> 774 s, shuffle 4.57 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 8.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 9254 -> 6922 s, shuffle 76.51 -> 48.43 GB, spill 0.00 -> 0.00 GB, read 69.27 -> 81.58 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 385 -> 448 s, shuffle 1.29 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,8 +6,10 @@ makes up a third of the corpus arrives once per bundle, and every group that Spa
 has the size of a bundle. Answers return in the order of the questions and need no keys.
 
 Bundles, shards and the mail between them are all DataFrames of a `part` number and a `payload`.
+Parts that are stored in buckets stay where they lie, and only their mail is shuffled.
 """
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -17,14 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.llm.arrays import NOTHING, run_starts, shard_of
 from loadwright.llm.payloads import pack, pack_rows, unpack
-from loadwright.session import overriding
-from loadwright.storage import scratch_folder
+from loadwright.session import overriding, shuffle_partitions
+from loadwright.storage import exists, qualified_path, scratch_folder
 
 PARTS = "part bigint, payload binary"
 
@@ -42,6 +44,10 @@ _PAYLOAD_FILES = {
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A task writes to its buckets side by side and flushes them early, rather than sort its payloads.
+_OPEN_BUCKETS = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+_BUCKET_FILES = _PAYLOAD_FILES | {"parquet.block.size": str(128 << 10)}
+
 Columns = Sequence[np.ndarray]
 Mail = list[bytes]
 
@@ -87,9 +93,11 @@ class Spool:
     Several `waves` of rows are written one after another, so their shuffles never share the disk.
     """
 
-    def __init__(self, *waves: DataFrame):
+    def __init__(self, *waves: DataFrame, bucket_key: Column | None = None):
         with scratch_folder(waves[0].sparkSession) as folder:
-            written = [write_table(rows, f"{folder.path}/{n}") for n, rows in enumerate(waves)]
+            written = [
+                write_table(rows, f"{folder.path}/{n}", bucket_key) for n, rows in enumerate(waves)
+            ]
         self._folder, self.rows = folder, reduce(DataFrame.union, written)
 
     def __enter__(self) -> DataFrame:
@@ -102,11 +110,15 @@ class Spool:
 
 @dataclass(frozen=True)
 class Parts:
-    """Stored bundles or shards: at most one row for each part number below `count`."""
+    """Stored bundles or shards: at most one row for each part number below `count`.
+
+    If the rows were stored in buckets, `bucket_key` gives the key of each `part` number.
+    """
 
     rows: DataFrame
     count: int
     layout: Layout
+    bucket_key: Column | None = None
 
     def wave(self, nth: int, waves: int) -> "Parts":
         """One of several equal shares of the parts."""
@@ -114,18 +126,21 @@ class Parts:
 
     def apply(self, use: Callable, schema: str | StructType, *mail: DataFrame) -> DataFrame:
         """The rows that `use(part, payload, *mail for that part)` returns for each part."""
-        if mail:
-            return _meet(lambda part, own, *got: use(part, *own, *got), schema, self.rows, *mail)
+
+        def use_with_mail(part: int, own: Mail, *got: Mail) -> pa.Table:
+            return use(part, *own, *got)
 
         def use_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, payload in zip(batch["part"], batch["payload"]):
                     yield from use(part.as_py(), payload.as_py()).to_batches()
 
+        if mail:
+            return _meet(use_with_mail, schema, self.rows, *mail, bucket_key=self.bucket_key)
         return self.rows.select("part", "payload").mapInArrow(use_each, schema)
 
     def gather(self, ask: Callable, shards: int, use: Callable, schema: str) -> DataFrame:
-        """Send `ask(payload)` to the shards, and return the rows of `use(shard, *columns)`."""
+        """Send `ask(payload)` to the shards; return the rows of `use(shard, senders, *columns)`."""
         route = _Route(shards, self.layout.fan_out)
 
         def send(part: int, payload: bytes) -> pa.Table:
@@ -133,7 +148,19 @@ class Parts:
             return route.send(part, shard_of(questions.routes, shards), questions.columns)
 
         sent = route.deliver(self.apply(send, PARTS))
-        return _meet(lambda shard, mail: use(shard, *_opened(mail)[2:]), schema, sent)
+        return _meet(lambda shard, mail: use(shard, *_opened(mail)[1:]), schema, sent)
+
+    def reply(self, answer: Callable, askers: int, table: "Parts") -> DataFrame:
+        """The replies of shards that have kept what they gathered from `askers` parts.
+
+        `answer(payload, payload of the table's shard)` gives the senders and the columns for them.
+        """
+        back = _Route(askers, self.layout.fan_out)
+
+        def send(shard: int, payload: bytes, stored: Mail) -> pa.Table:
+            return back.send(shard, *answer(payload, *stored))
+
+        return back.deliver(self.apply(send, PARTS, table.rows))
 
     def poll(self, ask: Callable, shards: int, answer: Callable, *mail: DataFrame) -> DataFrame:
         """The replies to `ask(payload, *mail)`, for `Questions.answers` to read.
@@ -148,6 +175,8 @@ class Parts:
         A table with fewer parts than are asking is repeated, so that no shard is swamped.
         """
         lanes = max(1, self.count // (2 * table.count))
+        if lanes == 1:
+            return self._round_trip(ask, table.count, answer, (), 1, [table.rows], table.bucket_key)
         first = F.col("part") * lanes
         repeated = table.rows.withColumn("part", F.explode(F.sequence(first, first + lanes - 1)))
         return self._round_trip(ask, table.count, answer, (), lanes, [repeated])
@@ -160,6 +189,7 @@ class Parts:
         mail: Sequence[DataFrame],
         lanes: int = 1,
         tables: Sequence[DataFrame] = (),
+        bucket_key: Column | None = None,
     ) -> DataFrame:
         there = _Route(shards * lanes, self.layout.fan_out)
         back = _Route(self.count, self.layout.fan_out)
@@ -177,7 +207,7 @@ class Parts:
             return back.send(shard, senders, answer(*payloads, *columns))
 
         sent = there.deliver(self.apply(send, PARTS, *mail))
-        return back.deliver(_meet(reply, PARTS, sent, *tables))
+        return back.deliver(_meet(reply, PARTS, sent, *tables, bucket_key=bucket_key))
 
 
 class Bundles(NamedTuple):
@@ -188,7 +218,9 @@ class Bundles(NamedTuple):
     spool: Spool
 
 
-def bundle(rows: DataFrame, layout: Layout, convert: Callable = pack_rows) -> Bundles:
+def bundle(
+    rows: DataFrame, layout: Layout, convert: Callable = pack_rows, bucketed: bool = False
+) -> Bundles:
     """Cut rows with a `text` into bundles, without a shuffle, and store `convert` of each.
 
     A text is never cut, so one that is larger than a bundle makes its bundle that large.
@@ -198,16 +230,28 @@ def bundle(rows: DataFrame, layout: Layout, convert: Callable = pack_rows) -> Bu
         for nth, (table, size) in enumerate(_by_size(batches, layout.bundle_bytes)):
             yield pa.record_batch({"nth": [nth], "size": [size], "payload": [convert(table)]})
 
+    def bucket_key(nth: Column, task: Column) -> Column | None:
+        """A bundle has no part number until all are written, so it is known by where it was cut."""
+        return F.xxhash64(nth, task.cast("bigint")) if bucketed else None
+
     payloads = rows.mapInArrow(cut, "nth bigint, size bigint, payload binary")
-    spool = Spool(payloads.withColumn("task", F.spark_partition_id()))
+    payloads = payloads.withColumn("task", F.spark_partition_id())
+    spool = Spool(payloads, bucket_key=bucket_key(F.col("nth"), F.col("task")))
     totals = spool.rows.agg(F.max("task") + 1, F.max("nth") + 1, F.sum("size"))
     tasks, per_task, text_bytes = totals.fillna(0).first()
-    parts = spool.rows.select((F.col("nth") * tasks + F.col("task")).alias("part"), "payload")
-    return Bundles(Parts(parts, max(1, tasks * per_task), layout), text_bytes, spool)
+    number = F.col("nth") * tasks + F.col("task")
+    parts = spool.rows.select(number.alias("part"), "*").drop("nth", "size", "task")
+    key = bucket_key(F.floor(F.col("part") / max(1, tasks)), F.col("part") % max(1, tasks))
+    return Bundles(Parts(parts, max(1, tasks * per_task), layout, key), text_bytes, spool)
+
 
+def write_table(rows: DataFrame, path: str, bucket_key: Column | None = None) -> DataFrame:
+    """Write large rows to a new folder and continue from there. Their shuffle files are freed.
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write large rows to a new folder and continue from there. Their shuffle files are freed."""
+    A `bucket_key` is added as a column, and deals the rows into a bucket per shuffle partition.
+    """
+    if bucket_key is not None:
+        return _write_buckets(rows.withColumn("bucket_key", bucket_key), path)
     options = _PAYLOAD_FILES if "payload" in rows.columns else {}
     with overriding(rows.sparkSession, _DROP_SHUFFLE_FILES):
         rows.write.options(**_SMALL_ROW_GROUPS, **options).parquet(path)
@@ -266,18 +310,48 @@ def _stable_order(numbers: np.ndarray) -> np.ndarray:
     return np.argsort(narrow, kind="stable")
 
 
-def _meet(use: Callable, schema: str | StructType, *sides: DataFrame) -> DataFrame:
-    """The rows that `use(part, *the payloads of each side)` returns for each part."""
-    numbers = range(len(sides))
+def _write_buckets(rows: DataFrame, path: str) -> DataFrame:
+    """Spark keeps buckets only for named tables, so the folder has a name until it is opened."""
+    spark, name = rows.sparkSession, f"loadwright_{uuid.uuid4().hex}"
+    if exists(spark, path):
+        raise FileExistsError(path)
+    with overriding(spark, _DROP_SHUFFLE_FILES | _OPEN_BUCKETS):
+        writer = rows.write.bucketBy(shuffle_partitions(spark), "bucket_key")
+        writer.saveAsTable(name, "parquet", path=qualified_path(spark, path), **_BUCKET_FILES)
+    try:
+        return spark.table(name)
+    finally:
+        # The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _in_buckets(side: DataFrame, bucket_key: Column) -> DataFrame:
+    """Shuffle mail the way that stored parts are bucketed. Their union keeps the partitions."""
+    if "bucket_key" in side.columns:
+        return side
+    keyed = side.withColumn("bucket_key", bucket_key)
+    return keyed.repartition(shuffle_partitions(side.sparkSession), "bucket_key")
+
+
+def _meet(
+    use: Callable, schema: str | StructType, *sides: DataFrame, bucket_key: Column | None = None
+) -> DataFrame:
+    """The rows that `use(part, *the payloads of each side)` returns for each part.
+
+    A side that was stored by `bucket_key` is not shuffled.
+    """
+    numbers, keys = range(len(sides)), ["part"]
+    if bucket_key is not None:
+        sides, keys = [_in_buckets(side, bucket_key) for side in sides], ["part", "bucket_key"]
 
     def use_group(key: tuple, group: pa.Table) -> pa.Table:
         side = group["side"].to_numpy()
         payloads = [group["payload"].filter(side == number).to_pylist() for number in numbers]
         return use(key[0].as_py(), *payloads)
 
-    tagged = [sides[number].select("part", "payload", F.lit(number)) for number in numbers]
-    together = reduce(DataFrame.union, tagged).toDF("part", "payload", "side")
-    return together.groupBy("part").applyInArrow(use_group, schema)
+    tagged = [sides[number].select(*keys, "payload", F.lit(number)) for number in numbers]
+    together = reduce(DataFrame.union, tagged).toDF(*keys, "payload", "side")
+    return together.groupBy(*keys).applyInArrow(use_group, schema)
 
 
 def _by_size(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[pa.Table, int]]:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.llm.arrays import (
+    NOTHING,
     chain,
     distinct,
     owners,
@@ -145,6 +146,28 @@ class Order(NamedTuple):
     table: Parts
 
 
+class Counted(NamedTuple):
+    """One shard's sorted n-grams. Those that were only asked for have the count 0."""
+
+    grams: Columns
+    counts: np.ndarray
+    senders: np.ndarray = NOTHING  # for each question that awaits a reply, the bundle that asked
+    asked_for: np.ndarray = NOTHING  # and the position of its n-gram
+
+    @classmethod
+    def read(cls, payload: bytes) -> "Counted":
+        *grams, counts, senders, asked_for = unpack(payload)
+        return cls(grams, counts, senders, asked_for)
+
+    def payload(self) -> bytes:
+        return pack(*self.grams, self.counts, self.senders, self.asked_for)
+
+    def seen(self) -> tuple[Columns, np.ndarray]:
+        """The n-grams that the model learns, and their counts."""
+        is_seen = self.counts > 0
+        return [column[is_seen] for column in self.grams], self.counts[is_seen]
+
+
 @dataclass(frozen=True)
 class KatzModel:
     """A stored model: its vocabulary, and its orders from unigrams upwards."""
@@ -169,9 +192,7 @@ class KatzModel:
         count each time. A model of no rows knows only the unknown word, which has probability 1.
         """
         texts = Workspace(docs, text=text_column).rows.select("text", F.lit(True).alias("learn"))
-        model, _, encoded = _fit(texts, order, max_discounted, folder, layout)
-        with encoded:
-            return model
+        return _fit(texts, order, max_discounted, folder, layout, scoring=False)[0]
 
     @classmethod
     def fit_and_score(
@@ -188,8 +209,8 @@ class KatzModel:
         space = Workspace(docs, text=text_column)
         marked = docs.select("*", learn_from.eqNullSafe(True), F.lit(0.0))
         rows = marked.toDF(*space.columns, "learn", "score")
-        model, corpus, encoded = _fit(rows, order, max_discounted, folder, layout)
-        return model, model._scores(space, corpus, encoded)
+        model, scored = _fit(rows, order, max_discounted, folder, layout, scoring=True)
+        return model, model._scores(space, scored)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, layout: Layout = Layout()) -> "KatzModel":
@@ -214,15 +235,14 @@ class KatzModel:
         own, whatever its other columns hold, and no rows give no rows.
         """
         space = Workspace(docs, text=text_column)
-        corpus = bundle(
-            space.rows.withColumn("score", F.lit(0.0)), self.vocabulary.table.layout, tokenize
-        )
+        rows = space.rows.withColumn("score", F.lit(0.0))
+        corpus = bundle(rows, self.vocabulary.table.layout, tokenize, bucketed=True)
         with corpus.spool:
             encoded = self.vocabulary.encode(corpus.parts)
-        return self._scores(space, corpus.parts, encoded)
+        texts = replace(corpus.parts, rows=encoded.rows)
+        return self._scores(space, _back_off(texts, encoded, self.orders, texts.layout.waves))
 
-    def _scores(self, space: Workspace, corpus: Parts, encoded: Spool) -> DataFrame:
-        scored = _back_off(corpus, encoded, self.orders, corpus.layout.waves)
+    def _scores(self, space: Workspace, scored: Parts) -> DataFrame:
         added = StructType.fromDDL(_SCORES)
         schema = StructType(space.rows.drop("text").schema.toNullable().fields + added.fields)
         names = schema.names
@@ -231,61 +251,93 @@ class KatzModel:
 
 
 def _fit(
-    rows: DataFrame, order: int, max_discounted: int, folder: str | None, layout: Layout
-) -> tuple[KatzModel, Parts, Spool]:
-    """The model of the rows to `learn` from, and the bundles of all rows with their encoding."""
+    rows: DataFrame,
+    order: int,
+    max_discounted: int,
+    folder: str | None,
+    layout: Layout,
+    scoring: bool,
+) -> tuple[KatzModel, Parts | None]:
+    """The model of the rows to `learn` from and, if `scoring`, the scored bundles of all rows.
+
+    The longest n-grams then go to their shards only once, both to be counted and as questions.
+    """
     if order < 1 or max_discounted < 1:
         raise ValueError("order and max_discounted must be positive")
     folder = output_folder(rows.sparkSession, folder)
-    corpus = bundle(rows, layout, tokenize)
+    corpus = bundle(rows, layout, tokenize, bucketed=True)
     with corpus.spool:
         vocabulary = Vocabulary.count(corpus, f"{folder}/vocabulary")
         encoded = vocabulary.encode(corpus.parts)
     texts, shards = replace(corpus.parts, rows=encoded.rows), layout.shards_for(corpus.text_bytes)
     wide_from = vocabulary.tokens * max(1 / (4 * shards), MIN_WIDE_SHARE)
-    orders, frequent = [], []
+    orders, frequent, replies = [], [], None
     for n in range(1, order + 1):
         text_start = row_hashes([np.array([BOUNDARY])] * (n - 1), 1).tolist()
         source, count = (texts, shards) if orders else (vocabulary.table, vocabulary.table.count)
         level = Level(n, count, sorted({*frequent, *text_start}))
-        with _count(source, level, max_discounted, wide_from) as counted:
-            discounts, frequent = _summarise(counted, max_discounted)
+        # Unigrams are too few to repay the task that each bucket takes.
+        bucket_key = F.col("part") if n > 1 else None
+        asking = scoring and n > 1 and n == order
+        merged = _count(source, level, max_discounted, wide_from, asking)
+        with Spool(merged, bucket_key=bucket_key) as stored:
+            counted = Parts(stored, count, layout, bucket_key)
+            discounts, frequent = _summarise(stored, max_discounted)
             level, below = level._replace(discounts=discounts), orders[-1] if orders else None
-            orders.append(_weigh(Parts(counted, count, layout), level, below, folder))
+            orders.append(_weigh(counted, level, below, folder))
+            if asking:
+                replies = _reply(counted, orders[-1], texts.count)
     summary = {
         "vocabulary": [vocabulary.table.count, vocabulary.tokens, vocabulary.size],
         "levels": [level._asdict() for level, _ in orders],
     }
     write_text(rows.sparkSession, f"{folder}/model.json", json.dumps(summary))
-    return KatzModel(vocabulary, orders), texts, encoded
+    model = KatzModel(vocabulary, orders)
+    if not scoring:
+        with encoded:
+            return model, None
+    if replies is None:
+        return model, _back_off(texts, encoded, orders, layout.waves)
+    # The questions were routed by the level as it was before it was weighed.
+    return model, _back_off(*_settle(texts, encoded, level, replies), orders[:-1])
 
 
-def _count(source: Parts, level: Level, max_discounted: int, wide_from: float) -> Spool:
+def _count(
+    source: Parts, level: Level, max_discounted: int, wide_from: float, asking: bool
+) -> DataFrame:
     """Each shard's sorted n-grams and counts, its histogram of low counts and its frequent ones.
 
-    The `source` is the encoded texts or, for unigrams, the vocabulary.
+    The `source` is the encoded texts or, for unigrams, the vocabulary. Texts that are `asking` also
+    send the n-grams that are not to be learned, and the shards keep who sent what for `_reply`.
     """
     bars = max_discounted + 2
 
     def counted(payload: bytes) -> Questions:
         if level.order == 1:
             grams, counts = word_counts(payload)
+        elif asking:
+            encoded = Encoded.read(payload)
+            grams = encoded.grams(level.order)
+            first, ranks = distinct(*grams)
+            grams = [column[first] for column in grams]
+            counts = np.bincount(ranks[encoded.taught().pending], minlength=len(first))
         else:
             grams, counts = tally(*Encoded.read(payload).taught().grams(level.order))
         return Questions(level.routes(grams), [counts, *grams])
 
-    def merge(shard: int, counts: np.ndarray, *grams: np.ndarray) -> pa.Table:
+    def merge(shard: int, senders: np.ndarray, counts: np.ndarray, *grams: np.ndarray) -> pa.Table:
         first, ranks = distinct(*grams)
         grams, counts = [column[first] for column in grams], sum_by(ranks, counts)
         histogram = np.bincount(counts[counts < bars], minlength=bars)
         frequent = _hashes([column[counts > wide_from] for column in grams])[1]
+        merged = Counted(grams, counts, senders, ranks) if asking else Counted(grams, counts)
         return (
-            parts_table([shard], [pack(counts, *grams)])
+            parts_table([shard], [merged.payload()])
             .append_column("histogram", _one_list(histogram))
             .append_column("frequent", _one_list(frequent))
         )
 
-    return Spool(source.gather(counted, level.shards, merge, _COUNTED))
+    return source.gather(counted, level.shards, merge, _COUNTED)
 
 
 def _summarise(counted: DataFrame, max_discounted: int) -> tuple[list[float], list[int]]:
@@ -300,18 +352,19 @@ def _weigh(counted: Parts, level: Level, below: Order | None, folder: str) -> Or
     lower_level, path = below.level if below else None, f"{folder}/order={level.order}"
 
     def suffixes(payload: bytes) -> Questions:
-        return lower_level.questions(unpack(payload)[2:])
+        grams, _ = Counted.read(payload).seen()
+        return lower_level.questions(grams[1:])
 
     def finish(shard: int, payload: bytes, replies: Mail = ()) -> pa.Table:
-        counts, *grams = unpack(payload)
+        grams, counts = Counted.read(payload).seen()
         lower = lower_level.read(grams[1:], replies)[0] if lower_level else np.zeros(len(counts))
         return level.weigh(shard, grams, counts, lower)
 
     if below:
         with Spool(counted.look_up(suffixes, below.table, lower_level.answer)) as replies:
-            table = write_table(counted.apply(finish, _WEIGHED, replies), path)
+            table = write_table(counted.apply(finish, _WEIGHED, replies), path, counted.bucket_key)
     else:
-        table = write_table(counted.apply(finish, _WEIGHED), path)
+        table = write_table(counted.apply(finish, _WEIGHED), path, counted.bucket_key)
     wide = table.select(F.inline("wide")).groupBy("key").sum("total", "freed", "lower")
     keys, *sums = (column.to_numpy() for column in wide.toArrow().columns)
     totals, backoffs = (column.tolist() for column in _weights(*sums))
@@ -328,9 +381,21 @@ def _weights(
     return totals, (freed + frees_nothing) / totals / (1 - lower)
 
 
+def _reply(counted: Parts, order: Order, bundles: int) -> Spool:
+    """The finished order's replies to the questions that came with its counts."""
+    level, table = order
+
+    def answer(payload: bytes, shard: bytes) -> tuple[np.ndarray, Columns]:
+        grams, _, senders, asked_for = Counted.read(payload)
+        return senders, [column[asked_for] for column in level.answer(shard, *grams)]
+
+    count = min(counted.layout.waves, level.shards)
+    waves = [(counted.wave(nth, count), table.wave(nth, count)) for nth in range(count)]
+    return Spool(*[asked.reply(answer, bundles, shards) for asked, shards in waves])
+
+
 def _back_off(corpus: Parts, state: Spool, orders: Sequence[Order], waves: int = 1) -> Parts:
     """Settle the pending tokens whose n-gram the highest order has, and recurse with the others."""
-    corpus = replace(corpus, rows=state.rows)
     if not orders:
         return corpus
     level, table = orders[-1]
@@ -343,6 +408,13 @@ def _back_off(corpus: Parts, state: Spool, orders: Sequence[Order], waves: int =
 
         return corpus.look_up(ask, table.wave(wave, waves), level.answer)
 
+    replies = Spool(*map(look_up, range(min(waves, level.shards))))
+    return _back_off(*_settle(corpus, state, level, replies), orders[:-1])
+
+
+def _settle(corpus: Parts, state: Spool, level: Level, replies: Spool) -> tuple[Parts, Spool]:
+    """The bundles with one order's replies added to their scores, and their files for `state`."""
+
     def settle(part: int, payload: bytes, replies: Mail) -> pa.Table:
         rows, ids, pending = encoded = Encoded.read(payload)
         probabilities, backoffs = level.read(encoded.grams(level.order), replies)
@@ -357,9 +429,9 @@ def _back_off(corpus: Parts, state: Spool, orders: Sequence[Order], waves: int =
             needed[np.maximum(pending - back, 0)] = True
         return parts_table([part], [Encoded(rows, ids * needed, pending).payload()])
 
-    with state, Spool(*map(look_up, range(min(waves, level.shards)))) as replies:
-        settled = Spool(corpus.apply(settle, PARTS, replies))
-    return _back_off(corpus, settled, orders[:-1])
+    with state, replies as mail:
+        settled = Spool(corpus.apply(settle, PARTS, mail))
+    return Parts(settled.rows, corpus.count, corpus.layout), settled
 
 
 def _hashes(grams: Columns) -> tuple[np.ndarray, np.ndarray]:

@@ -85,7 +85,7 @@ class Vocabulary:
             hashes, counts = hashes[counts > 0], counts[counts > 0]
             return Questions(hashes, [hashes, counts])
 
-        def merge(shard: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        def merge(shard: int, _: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
             first, ranks = distinct(hashes)
             hashes, counts = hashes[first], sum_by(ranks, counts)
             ids = np.empty(len(first), np.int64)
@@ -128,7 +128,8 @@ class Vocabulary:
         count = min(corpus.layout.waves, corpus.count)
         waves = [corpus.wave(nth, count) for nth in range(count)]
         return Spool(
-            *[own.apply(rewrite, PARTS, own.look_up(words, self.table, _entries)) for own in waves]
+            *[own.apply(rewrite, PARTS, own.look_up(words, self.table, _entries)) for own in waves],
+            bucket_key=corpus.bucket_key,
         )
 
 

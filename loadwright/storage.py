@@ -94,6 +94,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path in full, with its store, so that it means the same wherever it is resolved."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The path as the operating system knows it, or None if it lies in another kind of store."""
     file_system, location = _locate(spark, path)

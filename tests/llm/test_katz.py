@@ -4,11 +4,13 @@ from functools import cache
 from math import log10
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from loadwright.llm.exchange import Layout
+from loadwright.llm.exchange import Layout, write_table
 from loadwright.llm.katz import KatzModel, good_turing_discounts
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, words
+from tests.llm.corpora import FINE_LAYOUT, ODD_TEXTS, by_id, frame, prose, words
+from tests.support import data_files, stages_run
 
 END, UNSEEN = " ", "\t"
 
@@ -89,6 +91,59 @@ def test_a_corpus_is_scored_by_a_model_of_a_part_of_itself(spark):
     assert [scores[number].score for number in range(len(texts))] == pytest.approx(expected, 1e-10)
 
 
+def test_scoring_a_text_does_not_shuffle_the_fitted_bigrams_and_trigrams(spark):
+    chance = random.Random(4)
+    model = KatzModel.fit(frame(spark, [prose(chance, 500) for _ in range(100)]))
+    tables = [model.vocabulary.table, *[table for _, table in model.orders]]
+    vocabulary, unigrams, *longer = (len(table.rows.first().payload) for table in tables)
+    with stages_run(spark) as stages:
+        model.score(frame(spark, [prose(chance, 10)]).coalesce(1)).collect()
+    shuffled = sum(stage.shuffleWriteBytes() for stage in stages)
+    assert shuffled < vocabulary + unigrams + sum(longer) / 10
+
+
+def test_a_corpus_that_scores_itself_sends_its_longest_n_grams_once(spark):
+    chance = random.Random(5)
+    texts = [" ".join(f"w{chance.randrange(100)}" for _ in range(2000)) for _ in range(100)]
+    docs = frame(spark, texts).coalesce(1)
+    with stages_run(spark) as fitting:
+        model = KatzModel.fit(docs)
+    with stages_run(spark) as both:
+        scores = by_id(KatzModel.fit_and_score(docs, F.lit(True))[1])
+    alone, scored = (sum(stage.shuffleWriteBytes() for stage in run) for run in (fitting, both))
+    assert scored < 1.5 * alone
+    assert scores == by_id(model.score(docs))
+
+
+def test_rows_are_scored_although_none_is_learned_from(spark):
+    _, rows = KatzModel.fit_and_score(frame(spark, TRAINING), F.lit(False), layout=Layout(4000))
+    assert [(row.n_known, row.score) for row in rows.collect()] == [(0, 0)] * len(TRAINING)
+
+
+def test_null_and_repeated_rows_are_scored_by_the_definition_across_relays(spark):
+    texts = TRAINING + ODD_TEXTS + TRAINING[:20]
+    ids = [None if number % 3 else 7 for number in range(len(texts))]
+    docs = frame(spark, texts, ids).withColumn("original", F.col("text"))
+    _, rows = KatzModel.fit_and_score(docs, F.lit(True), layout=FINE_LAYOUT)
+    scored, probability = rows.collect(), textbook_model(texts, 3)
+    assert Counter((row.doc_id, row.original) for row in scored) == Counter(zip(ids, texts))
+    for row in scored:
+        expected = sum(log10(probability(gram)) for gram in grams_of(row.original, 3))
+        assert row.score == pytest.approx(expected, 1e-10)
+
+
+def test_fitting_leaves_no_table_in_the_catalog_and_never_replaces_a_model(spark, out):
+    tables = spark.catalog.listTables()
+    KatzModel.fit(frame(spark, TRAINING), order=2, folder=out)
+    files = data_files(out)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        KatzModel.fit(frame(spark, ["other words"]), order=2, folder=out)
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(3), f"{out}/order=2", bucket_key=F.col("id"))
+    assert files and data_files(out) == files
+    assert spark.catalog.listTables() == tables
+
+
 def test_discounts_follow_good_turing_and_trust_what_it_cannot_estimate():
     assert good_turing_discounts([0, 100, 20, 10]) == pytest.approx([1, 1 / 7, 4.5 / 7, 1])
     assert good_turing_discounts([0, 2, 50, 0]).tolist() == [1, 1, 1, 1]

@@ -29,6 +29,9 @@ GENERALISED, REMOVED = "generalised", "removed"
 _TERM = Kind("term", f"{TERM_CHARACTER}+")
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
+# A list is searched from its start for every term of a text, so a longer one is left to a join.
+_MAX_SEARCHED_TERMS = 256
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -210,16 +213,21 @@ def _close_terms(exposed: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def _term_spans(exposed: DataFrame, telling: DataFrame, policy: Policy) -> DataFrame:
-    """Every place where a text has one of its telling terms."""
+    """Every place where a text has one of its telling terms.
+
+    Its other terms are blanked first, so that they are neither sorted nor joined.
+    """
     text, value = F.col("text"), F.col("value")
     tokens = F.zip_with(
         F.split(text, _TERM.pattern),
         _TERM.matches(text),
         lambda gap, term: F.struct(F.length(gap).alias("gap"), term.alias("value")),
     )
+    by_row = telling.groupBy("row").agg(F.collect_list("term").alias("sought"))
     # The texts are dealt out before they are taken apart, so that their terms need no shuffle.
-    affected = exposed.join(telling, "row", "left_semi").repartition("row")
-    listed = affected.select("row", F.posexplode(tokens))
+    affected = exposed.join(by_row, "row").repartition("row")
+    blanked = affected.withColumn("text", _blank_other_terms(text, F.col("sought")))
+    listed = blanked.select("row", F.posexplode(tokens))
     along = Window.partitionBy("row").orderBy("pos")
     located = _located(listed.select("row", "pos", "col.*"), along)
     goes = F.col("disclosure") >= policy.remove_at
@@ -236,6 +244,17 @@ def _term_spans(exposed: DataFrame, telling: DataFrame, policy: Policy) -> DataF
     )
 
 
+def _blank_other_terms(text: Column, sought: Column) -> Column:
+    """A text in which at least the `sought` terms keep their spelling and their place."""
+
+    def stretch(gap: Column, term: Column) -> Column:
+        blank = F.repeat(F.lit(" "), F.length(term))
+        return F.concat(gap, F.when(F.array_contains(sought, F.lower(term)), term).otherwise(blank))
+
+    stretches = F.zip_with(F.split(text, _TERM.pattern), _TERM.matches(text), stretch)
+    return F.when(F.size(sought) > _MAX_SEARCHED_TERMS, text).otherwise(F.array_join(stretches, ""))
+
+
 def _in_order(spans: DataFrame) -> DataFrame:
     """Each row's spans as `cuts`, which know how far the earlier ones have `covered` the text.
 

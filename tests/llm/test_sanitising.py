@@ -2,13 +2,16 @@
 
 import random
 import re
+from collections import Counter
 from math import log
 
 import pytest
 
 from loadwright.llm.personal_data import BASE_KINDS, listed
 from loadwright.llm.sanitising import Policy, sanitise
+from loadwright.session import overriding
 from tests.llm.corpora import by_id, frame
+from tests.support import stages_run
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -125,6 +128,31 @@ def test_a_name_that_recurs_with_an_entity_goes_however_far_away_it_stands(spark
     ]
 
 
+def test_harmless_terms_are_not_shuffled_when_nothing_can_be_broadcast(spark):
+    filler = "and so on " * 1000
+    texts = [f"{filler}Name{number} n{number}@x.example" for number in range(10)]
+    docs = frame(spark, [*texts, *["and so on x example"] * 50])
+    without_broadcasts = overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with without_broadcasts, stages_run(spark) as stages:
+        result = by_id(sanitise(docs))
+    assert {result[number].sanitised_text for number in range(10)} == {f"{filler} [EMAIL]"}
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < len(filler.split())
+
+
+def test_telling_terms_go_however_many_a_text_has_and_whatever_its_id(spark):
+    directory = "".join(f"😀 Name{number} n{number}@x.example, " for number in range(300))
+    masked = {
+        directory: "😀  [EMAIL], " * 300,
+        "İİ 😀 İlkay at i@x.example, at İLKAY": "İİ 😀  at [EMAIL], at ",
+        None: None,
+        "": "",
+    }
+    texts, ids = [*masked] * 2, [None] * 4 + [7] * 4
+    docs = frame(spark, texts + ["İİ at x example"] * 50, ids + [8] * 50)
+    result = sanitise(docs).where("doc_id is distinct from 8").select("doc_id", "sanitised_text")
+    assert Counter(map(tuple, result.collect())) == Counter(zip(ids, map(masked.get, texts)))
+
+
 def test_closeness_is_counted_in_whole_terms_across_failed_matches(spark):
     masked = {
         "Quillon, flat 12, card 4111111111111111": ", flat 12, card [CARD]",

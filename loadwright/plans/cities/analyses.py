Compare several days per group in city_refresh_diff

Symptom: Comparing the refreshes in 0.02 GB of responses shuffled 145 MB.
Evidence: Listings were sent once for their own day and once for the next, each with its parameter list: 1,292,561 rows and 96 MB in one stage.
Fix: A city's group now spans seven refreshes, so only the days between groups are sent twice, and its state holds the parameters as one text. Repeats of a city are still reduced before the shuffle, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 456 -> 427 s, shuffle 1.46 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 338 -> 254 MB; at 6 GB of input CPU 1402 -> 1208 s, shuffle 8.87 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 55 -> 39 s, peak JVM execution memory of a task 472 -> 338 MB; with hot keys, at 1 GB of input CPU 420 -> 390 s, shuffle 1.12 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 269 -> 219 MB.

@@ -1,7 +1,5 @@
 """Reports on the cities that the service has listed."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,9 @@ from loadwright.plans.clinical.links import read_links, read_patients
 from loadwright.sources.datasets import read_table
 from loadwright.storage import materialize
 
+# More refreshes in a group mean fewer listings that two groups need, but a wider row for each city.
+_REFRESHES_PER_GROUP = 7
+
 
 def city_records_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record of every usable response, marking those that the table would refuse."""
@@ -35,28 +36,29 @@ def city_records_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each day's full refresh adds, removes and changes against the refresh before it.
 
-    Each listing counts as the new state of its own day and as the old state of the next, so a
-    single grouping compares all days at once.
+    One grouping gives each city its state on several days in a row, so most listings are shuffled
+    only once. However often a city is repeated, a task sends one row for those days.
     """
-
-    def state(on_side: Column) -> Column:
-        precedence = F.when(on_side, F.struct("response_id", "position"))
-        return F.max_by(F.struct("count", "parameters"), precedence)
-
-    is_new = F.col("day") == F.col("run_date")
-    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    listed, calendar = _listings_by_compared_day(spark, data_dir)
+    # The parameters are only compared, and take far less room as one text than as a list.
+    listing = F.struct("response_id", "position", "count", F.to_json("parameters").alias("codes"))
+    step, since = F.col("step"), F.col("since")
+    states = [F.max(F.when(step == nth, listing)) for nth in range(_REFRESHES_PER_GROUP + 1)]
+    last_step = F.least(F.lit(_REFRESHES_PER_GROUP), F.size(calendar) - 1 - since)
+    old, new = F.col("states")[step - 1], F.col("states")[step]
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
-        _listings_by_compared_day(spark, data_dir)
-        .groupBy("day", "country", "city")
-        .agg(state(~is_new).alias("old"), state(is_new).alias("new"))
-        .where(~F.col("old").eqNullSafe(F.col("new")))
+        listed.groupBy("since", "country", "city")
+        .agg(F.array(*states).alias("states"))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), last_step)))
+        .where(~(old["count"].eqNullSafe(new["count"]) & old["codes"].eqNullSafe(new["codes"])))
         .select(
-            F.col("day").alias("run_date"),
+            calendar[since + step].alias("run_date"),
             "country",
             "city",
             change.alias("change"),
-            F.col("old.count").alias("old_count"),
-            F.col("new.count").alias("new_count"),
+            old["count"].alias("old_count"),
+            new["count"].alias("new_count"),
         )
     )
 
@@ -113,16 +115,22 @@ def country_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _listings_by_compared_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each refresh's listings, once under its own `day` and once under that of the next refresh."""
+def _listings_by_compared_day(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column]:
+    """Each refresh's listings, and the calendar of all refreshes.
+
+    A group of days begins at the place `since` in the calendar, and a listing's own day is `step`
+    places later. The last day of a group is also the first of the next.
+    """
     run_dates = read_table(spark, data_dir, "city_responses").select("run_date").distinct()
     days = sorted(row.run_date for row in run_dates.collect())
-    steps = F.create_map(*[F.lit(day) for pair in pairwise(days) for day in pair])
-    next_day = F.try_element_at(steps.cast("map<date, date>"), "run_date")
+    calendar = F.lit(days).cast("array<date>")
+    place = (F.array_position(calendar, F.col("run_date")) - 1).cast("int")
+    groups = [start - F.pmod(start, _REFRESHES_PER_GROUP) for start in (place - 1, place)]
     page = ["run_date", "requested", "page"]
     pages = (
         last_per_key(good(read_screened(spark, data_dir)), page, ["fetched_at", "response_id"])
-        .withColumn("day", F.explode(F.array("run_date", next_day)))
-        .where(F.col("day").isin(days[1:]))
+        .withColumn("since", F.explode(F.array_distinct(F.array(*groups))))
+        .where(F.col("since").between(0, len(days) - 2))
+        .withColumn("step", place - F.col("since"))
     )
-    return listings(pages, "day", "run_date", "response_id")
+    return listings(pages, "since", "step", "response_id"), calendar

Reuse the sorted order of counted n-grams in language_model_scores

Symptom: Sending each trigram only once left fitting and scoring at 946 CPU seconds a GB.
Evidence: Bundles ranked every token only to count it, 60 task seconds in that stage, and shards searched their own table for n-grams that they already held in the same order.
Fix: Counting and answering rest on the sorted order alone: bundles tally their n-grams, and shards answer the seen ones by position and search only for the unseen.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 711 -> 774 s, shuffle 4.57 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 8.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 9254 -> 6922 s, shuffle 76.51 -> 48.43 GB, spill 0.00 -> 0.00 GB, read 69.27 -> 81.58 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 103 -> 103 MB; with hot keys, at 0.6 GB of input CPU 385 -> 448 s, shuffle 1.29 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.llm.arrays import (
-    NOTHING,
     chain,
     distinct,
     owners,
@@ -138,6 +137,22 @@ class Level(NamedTuple):
         backoffs = take(np.r_[backoffs, self.wide_backoffs], context, 1.0)
         return [take(counts, gram, 0), np.where(unseen, 1, totals), backoffs * unseen]
 
+    def answer_all(self, shard: bytes, is_seen: np.ndarray, unseen: Columns) -> list[np.ndarray]:
+        """`answer` for all of the shard's n-grams in their order, with `unseen` ones among them."""
+
+        def whole(contexts: np.ndarray, own: np.ndarray, of_wide: Sequence) -> np.ndarray:
+            wide = probe(self.wide, contexts)
+            return np.where(wide < 0, own, take(np.asarray(of_wide, own.dtype), wide, 0))
+
+        *contexts, sizes, totals, backoffs, _, counts = unpack(shard)
+        known, wanted = row_hashes(contexts, len(sizes)), _hashes(unseen)[0]
+        backoffs = take(backoffs, probe(known, wanted), 1.0)
+        count, total, backoff = (np.full(len(is_seen), default) for default in (0, 1, 0.0))
+        count[is_seen] = counts
+        total[is_seen] = np.repeat(whole(known, totals, self.wide_totals), sizes)
+        backoff[~is_seen] = whole(wanted, backoffs, self.wide_backoffs)
+        return [count, total, backoff]
+
 
 class Order(NamedTuple):
     """One order of a stored model."""
@@ -146,28 +161,6 @@ class Order(NamedTuple):
     table: Parts
 
 
-class Counted(NamedTuple):
-    """One shard's sorted n-grams. Those that were only asked for have the count 0."""
-
-    grams: Columns
-    counts: np.ndarray
-    senders: np.ndarray = NOTHING  # for each question that awaits a reply, the bundle that asked
-    asked_for: np.ndarray = NOTHING  # and the position of its n-gram
-
-    @classmethod
-    def read(cls, payload: bytes) -> "Counted":
-        *grams, counts, senders, asked_for = unpack(payload)
-        return cls(grams, counts, senders, asked_for)
-
-    def payload(self) -> bytes:
-        return pack(*self.grams, self.counts, self.senders, self.asked_for)
-
-    def seen(self) -> tuple[Columns, np.ndarray]:
-        """The n-grams that the model learns, and their counts."""
-        is_seen = self.counts > 0
-        return [column[is_seen] for column in self.grams], self.counts[is_seen]
-
-
 @dataclass(frozen=True)
 class KatzModel:
     """A stored model: its vocabulary, and its orders from unigrams upwards."""
@@ -316,11 +309,7 @@ def _count(
         if level.order == 1:
             grams, counts = word_counts(payload)
         elif asking:
-            encoded = Encoded.read(payload)
-            grams = encoded.grams(level.order)
-            first, ranks = distinct(*grams)
-            grams = [column[first] for column in grams]
-            counts = np.bincount(ranks[encoded.taught().pending], minlength=len(first))
+            grams, counts = _tally_all(Encoded.read(payload), level.order)
         else:
             grams, counts = tally(*Encoded.read(payload).taught().grams(level.order))
         return Questions(level.routes(grams), [counts, *grams])
@@ -328,11 +317,15 @@ def _count(
     def merge(shard: int, senders: np.ndarray, counts: np.ndarray, *grams: np.ndarray) -> pa.Table:
         first, ranks = distinct(*grams)
         grams, counts = [column[first] for column in grams], sum_by(ranks, counts)
+        questions = b""
+        if asking:
+            is_seen = counts > 0
+            questions = pack(senders, ranks, is_seen, *[column[~is_seen] for column in grams])
+            grams, counts = [column[is_seen] for column in grams], counts[is_seen]
         histogram = np.bincount(counts[counts < bars], minlength=bars)
         frequent = _hashes([column[counts > wide_from] for column in grams])[1]
-        merged = Counted(grams, counts, senders, ranks) if asking else Counted(grams, counts)
         return (
-            parts_table([shard], [merged.payload()])
+            parts_table([shard], [pack(questions, counts, *grams)])
             .append_column("histogram", _one_list(histogram))
             .append_column("frequent", _one_list(frequent))
         )
@@ -340,6 +333,15 @@ def _count(
     return source.gather(counted, level.shards, merge, _COUNTED)
 
 
+def _tally_all(encoded: Encoded, order: int) -> tuple[Columns, np.ndarray]:
+    """A bundle's distinct n-grams in ascending order, counted in the rows to `learn` from only."""
+    taught = np.zeros_like(encoded.ids)
+    taught[encoded.taught().pending] = 1
+    (*grams, taught), counts = tally(*encoded.grams(order), taught)
+    starts = np.flatnonzero(np.any([run_starts(column) for column in grams], axis=0))
+    return [column[starts] for column in grams], np.add.reduceat(counts * taught, starts)
+
+
 def _summarise(counted: DataFrame, max_discounted: int) -> tuple[list[float], list[int]]:
     """The order's discounts, and its frequent n-grams, which are the next order's wide contexts."""
     bars = [F.sum(F.col("histogram")[count]) for count in range(max_discounted + 2)]
@@ -352,11 +354,11 @@ def _weigh(counted: Parts, level: Level, below: Order | None, folder: str) -> Or
     lower_level, path = below.level if below else None, f"{folder}/order={level.order}"
 
     def suffixes(payload: bytes) -> Questions:
-        grams, _ = Counted.read(payload).seen()
+        _, _, *grams = unpack(payload)
         return lower_level.questions(grams[1:])
 
     def finish(shard: int, payload: bytes, replies: Mail = ()) -> pa.Table:
-        grams, counts = Counted.read(payload).seen()
+        _, counts, *grams = unpack(payload)
         lower = lower_level.read(grams[1:], replies)[0] if lower_level else np.zeros(len(counts))
         return level.weigh(shard, grams, counts, lower)
 
@@ -386,8 +388,10 @@ def _reply(counted: Parts, order: Order, bundles: int) -> Spool:
     level, table = order
 
     def answer(payload: bytes, shard: bytes) -> tuple[np.ndarray, Columns]:
-        grams, _, senders, asked_for = Counted.read(payload)
-        return senders, [column[asked_for] for column in level.answer(shard, *grams)]
+        questions, *_ = unpack(payload)
+        senders, asked_for, is_seen, *unseen = unpack(questions)
+        answers = level.answer_all(shard, is_seen.astype(bool), unseen)
+        return senders, [column[asked_for] for column in answers]
 
     count = min(counted.layout.waves, level.shards)
     waves = [(counted.wave(nth, count), table.wave(nth, count)) for nth in range(count)]
@@ -413,7 +417,7 @@ def _back_off(corpus: Parts, state: Spool, orders: Sequence[Order], waves: int =
 
 
 def _settle(corpus: Parts, state: Spool, level: Level, replies: Spool) -> tuple[Parts, Spool]:
-    """The bundles with one order's replies added to their scores, and their files for `state`."""
+    """The bundles with one order's replies added to their scores, and the files that hold them."""
 
     def settle(part: int, payload: bytes, replies: Mail) -> pa.Table:
         rows, ids, pending = encoded = Encoded.read(payload)
